@@ -11,9 +11,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quayside.functions.names import column
 
+# A quantile sketch of this size is within about 0.1% in rank.
+_SKETCH_SIZE = 4_000
+
 
 def balanced_cuts(rows: DataFrame, key: str, pieces: int) -> list[Any]:
     """Up to `pieces` - 1 ascending cuts through a numeric or time column; no range is left empty."""
@@ -21,7 +25,13 @@ def balanced_cuts(rows: DataFrame, key: str, pieces: int) -> list[Any]:
         return []
     value = column(key)
     shares = [number / pieces for number in range(1, pieces)]
-    quantiles, low, high = rows.agg(F.percentile_approx(value, shares), F.min(value), F.max(value)).first()
+    if isinstance(rows.select(value).schema[0].dataType, IntegralType):
+        # percentile_approx goes through doubles, which cannot tell huge keys apart.
+        sketch = F.kll_sketch_agg_bigint(value, _SKETCH_SIZE)
+        estimates = F.when(F.count(value) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(shares)))
+    else:
+        estimates = F.percentile_approx(value, shares)
+    quantiles, low, high = rows.agg(estimates, F.min(value), F.max(value)).first()
     if low == high:
         return []
     # If the greatest key holds nearly all rows, every quantile equals it.

@@ -1,24 +1,21 @@
-"""Two small models, trained with Spark ML in one distributed pass each and applied without a shuffle."""
+"""Two small models that learn from what is already in the warehouse: upload times and issue types."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import collect_metadata
+from quayside.scratch import materialize
 
 # Upload time is a fixed overhead plus a cost per byte, which on log scales is a bent line. These
 # are the powers of ten at which the fitted line may bend.
 _BENDS = {"size_bytes": (0, 5, 6, 7, 8, 9), "source_rows": (0, 3, 4, 5, 6, 7)}
 
-# A classifier holds one weight per type and word bucket, and must fit in every task.
-_MAX_WEIGHTS = 2**22
-_MAX_WORD_BUCKETS = 2**16
-_MAX_TYPES = 2**14
+# A word counts as if it had also been seen in this many issues of average type.
+_SMOOTHING = 10
+_COMMON_TERM = ""
 
 
 def _with_upload_features(attempts: DataFrame) -> DataFrame:
@@ -45,23 +42,44 @@ def predict_upload_seconds(past: DataFrame, planned: DataFrame) -> DataFrame:
     return predicted.selectExpr(*planned.columns, "exp(least(greatest(prediction, -700), 700)) AS predicted_seconds")
 
 
-def _with_word_counts(issues: DataFrame, buckets: int) -> DataFrame:
+def _terms() -> Column:
+    """What speaks for a type: the distinct words of the summary, the project, and a term that all issues have."""
     words = F.regexp_extract_all(F.lower(F.coalesce("summary", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    terms = F.array_append(F.array_distinct(words), F.concat(F.lit("project "), "project_key"))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets).transform(issues.withColumn("terms", terms))
+    others = F.array(F.concat(F.lit("project "), "project_key"), F.lit(_COMMON_TERM))
+    return F.explode(F.array_union(words, others)).alias("term")
+
+
+def _term_weights(examples: DataFrame) -> DataFrame:
+    """Naive Bayes as a table of (`term`, `suggested_type`, `weight`, `prior`).
+
+    Each term's counts are smoothed towards the overall shares of the types. A pair that was never
+    seen then weighs exactly nothing, and needs no row.
+    """
+    counts = materialize(examples.select(_terms(), "type_name").groupBy("term", "type_name").agg(F.count("*").alias("n")))
+    per_type = counts.where(F.col("term") == _COMMON_TERM)
+    shares = per_type.select("type_name", (F.col("n") / per_type.agg(F.sum("n")).scalar()).alias("share"))
+    # An issue without any known term gets the commonest type, so that alone has to be a candidate for all.
+    fallback = per_type.orderBy(F.desc("n"), "type_name").limit(1).withColumn("n", F.lit(0))
+    return (
+        counts.where(F.col("term") != _COMMON_TERM)
+        .union(fallback)
+        .join(shares, "type_name")
+        .selectExpr("term", "type_name AS suggested_type", f"log1p(n / {_SMOOTHING} / share) AS weight", "ln(share) AS prior")
+    )
 
 
 def suggest_types(examples: DataFrame, issues: DataFrame) -> DataFrame:
-    """Add `suggested_type` to `issues`, by naive Bayes on their `summary` and `project_key`.
+    """Replace the `summary` of distinct `issues` by a `suggested_type`, chosen from it and `project_key`.
 
     `examples` have those two columns and their `type_name`. Without any, the suggestion is null.
+    The model stays a table, so its vocabulary needs no limit.
     """
-    found = collect_metadata(examples.select("type_name").distinct(), "issue types", _MAX_TYPES)
-    types = sorted(row.type_name for row in found)
-    if not types:
-        return issues.withColumn("suggested_type", F.lit(None).cast("string"))
-    buckets = min(_MAX_WORD_BUCKETS, _MAX_WEIGHTS // len(types))
-    labelled = StringIndexerModel.from_labels(types, inputCol="type_name", outputCol="label").transform(examples)
-    model = NaiveBayes(smoothing=0.05).fit(_with_word_counts(labelled, buckets))
-    names = IndexToString(inputCol="prediction", outputCol="suggested_type", labels=types)
-    return names.transform(model.transform(_with_word_counts(issues, buckets))).select(*issues.columns, "suggested_type")
+    issue = [name for name in issues.columns if name != "summary"]
+    return (
+        issues.select(*issue, _terms())
+        .join(materialize(_term_weights(examples)), "term", "left")
+        .groupBy(*issue, "suggested_type")
+        .agg(F.expr("round(-sum(weight) - max(prior), 9) AS surprise"))
+        .groupBy(*issue)
+        .agg(F.expr("min_by(suggested_type, nvl2(surprise, (surprise, suggested_type), NULL)) AS suggested_type"))
+    )

@@ -23,9 +23,11 @@ MAX_METADATA_ROWS = 1_000_000
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    current = {key: spark.conf.get(key, None) for key in settings}
+    # A setting that already has its value belongs to whoever set it, such as another thread.
+    before = {key: value for key, value in current.items() if value != settings[key]}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

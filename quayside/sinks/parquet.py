@@ -31,6 +31,12 @@ from quayside.storage import StoragePath
 # Chooses partitions by their values, such as {"project_key": "OPS", "table_name": "Bug"}.
 PartitionTest = Callable[[dict], bool]
 
+# The only partition of a table without partition columns.
+_WHOLE_TABLE = "{}"
+
+# Many small partitions cost time per file rather than per byte, so they must not be merged into one task.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -120,13 +126,17 @@ class ParquetTable:
 
     def write(self, rows: DataFrame, **options: str) -> Load:
         """Write `rows` to a new folder, which nobody reads until it is published."""
-        folder, seen = f"data/{uuid.uuid4().hex}", Observation()
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by).observe(seen, F.collect_set(self._partition()).alias("all"))
-        rows.write.options(**options).partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        partitions = sorted(seen.get["all"]) if self.partition_by else ["{}"]
-        return Load(folder, nullable(rows.schema).json(), partitions, len(partitions))
+        folder, schema = f"data/{uuid.uuid4().hex}", nullable(rows.schema).json()
+        if not self.partition_by:
+            rows.write.options(**options).parquet(f"{self.path}/{folder}")
+            return Load(folder, schema, [_WHOLE_TABLE], 1)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        seen = Observation()
+        rows = rows.hint("rebalance", *self.partition_by).observe(seen, F.collect_set(self._partition()).alias("all"))
+        with session_settings(self.spark, _USE_ALL_CORES):
+            rows.write.options(**options).partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        partitions = sorted(seen.get["all"])
+        return Load(folder, schema, partitions, len(partitions))
 
     def publish(self, base: Version, loads: list[Load]) -> None:
         """Make `loads` the contents. Fails if another writer has published since `base`."""
@@ -165,7 +175,7 @@ class ParquetTable:
 
     def _partition(self) -> Column:
         """A row's partition, encoded as in `Load.partitions`."""
-        return F.to_json(F.struct(*self.partition_by)) if self.partition_by else F.lit("{}")
+        return F.to_json(F.struct(*self.partition_by)) if self.partition_by else F.lit(_WHOLE_TABLE)
 
     def _scan(self, schema: str, *folders: str) -> DataFrame:
         """The rows in `folders`. They never change, so their files are listed only once."""
@@ -190,7 +200,9 @@ class ParquetTable:
 
     def _read_partitions(self, load: Load) -> DataFrame:
         rows = self._scan(load.schema, load.folder)
-        return rows if len(load.partitions) == load.n_written else rows.where(self._partition().isin(load.partitions))
+        if len(load.partitions) == load.n_written:
+            return rows
+        return rows.where(F.array_contains(F.split(F.lit("\n".join(load.partitions)), "\n"), self._partition()))
 
 
 class ParquetDataset:

@@ -40,7 +40,7 @@ _RECORDS = [
     issue("A-12", id=None, changelog="shadowed", customfield_10002="2024-01-01T08:30:00.123-03:30", created=EARLY),
     issue("A-13", customfield_10004={"child": {}}, customfield_10009=[{}, {"meta": {}}], timetracking={}, created="x"),
     issue("A-14", customfield_10005=[["a"], [], [[True, None], 2.5], {"b": 1, "a": [2]}], description='":{} \\"{}'),
-    issue("A-15", envelope={"changelog": {}}, **{"odd.name `x`": 1, "ETAT": "shouted", "Intitule": "unlisted", "": 0}),
+    issue("A-15", envelope={"changelog": {}}, **{"odd.name `x`": 1, "priority": {"name": "Haute"}, "PRIORITE": "shouted", "": 0}),
     issue("A-16", envelope={"changelog": {"histories": "none"}}, timetracking={"timeSpentSeconds": 60}),
     issue("A-17", timetracking={"timeSpentSeconds": 1.5}, customfield_10004={"child": {"value": "é🚧"}}, summary=""),
     issue("", summary=" "),
