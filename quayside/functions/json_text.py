@@ -19,8 +19,11 @@ _EMPTY_VALUE = r"\s*+:\s*+\{\s*+\}"
 # reaches a member name that is followed by an empty object.
 _UP_TO_EMPTY_MEMBER = rf'\G((?:[^"]*+{_STRING}(?!{_EMPTY_VALUE}))*+[^"]*+{_STRING}){_EMPTY_VALUE}'
 
-# The opening quote of a string value that is made of the characters of a time, escaped or not.
-_QUOTE_BEFORE_TIME = r'"(?=(?:[-0-9T:.+Z]|\\u00[2-5]\p{XDigit}){22,32}+"(?!\s*+:))(?<!\\")'
+# A string value that is made of the characters of a time, escaped or not.
+_TIME_LIKE_VALUE = r'"(?=[0-9\\])(?<!\\")((?:[-0-9T:.+Z]|\\u00[2-5]\p{XDigit}){22,32}+)"(?!\s*+:)'
+
+# JSON text holds no raw control characters, so one of them can serve as a separator.
+_CUT = "\x01"
 
 
 def null_empty_objects(text: Column) -> Column:
@@ -31,14 +34,14 @@ def null_empty_objects(text: Column) -> Column:
 def times_to_utc(text: Column, offset: str | None = TRACKER_OFFSET) -> Column:
     """Rewrite as UTC text every string value that is a tracker time at `offset` (None: at any)."""
 
-    def convert_first_string(piece: Column) -> Column:
-        spelled = F.substring_index(piece, '"', 1)
-        unescaped = F.get_json_object(F.concat(F.lit('"'), spelled, F.lit('"')), "$")
-        value = F.when(spelled.contains("\\"), unescaped).otherwise(spelled)
-        rest = F.substr(piece, F.length(spelled) + 1)
-        return F.coalesce(F.concat(utc_text(tracker_time(value, offset)), rest), piece)
+    def convert(piece: Column, position: Column) -> Column:
+        unescaped = F.get_json_object(F.concat(F.lit('"'), piece, F.lit('"')), "$")
+        value = F.when(piece.contains("\\"), unescaped).otherwise(piece)
+        return F.coalesce(F.when(position % 2 == 1, utc_text(tracker_time(value, offset))), piece)
 
-    return F.array_join(F.transform(F.split(text, _QUOTE_BEFORE_TIME), convert_first_string), '"')
+    # Cutting around each candidate makes every second piece one.
+    pieces = F.split(F.regexp_replace(text, _TIME_LIKE_VALUE, f'"{_CUT}$1{_CUT}"'), _CUT)
+    return F.array_join(F.transform(pieces, convert), "")
 
 
 def replace_string_values(text: Column, pattern: str, literal: str) -> Column:

@@ -66,6 +66,11 @@ def members_at(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
+def is_object(value: Column) -> Column:
+    # Casting to a struct of one member is cheap, and fails for all but objects.
+    return F.isnotnull(F.try_variant_get(value, "$", "struct<any variant>"))
+
+
 def child_count(value: Column) -> Column:
     """How many elements an array has, or members an object; null for anything else."""
     return F.coalesce(F.array_size(elements_at(value)), F.array_size(F.map_keys(members_at(value))))

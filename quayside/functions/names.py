@@ -19,6 +19,11 @@ def spark_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spark_literal(text: str) -> str:
+    """`text` as a string literal of Spark's SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(spark_identifier(name))

@@ -29,6 +29,9 @@ _ANY_OFFSET = "(?:Z|[+-](?:(?:0[0-9]|1[0-7]):?[0-5][0-9]|18:?00))"
 
 UTC_TEXT_PATTERN = f"{_DATE} {_CLOCK}[.][0-9]{{6}}"
 
+# A cast drops the trailing zeros of a time. Laid over this, it gets them back.
+_PADDED_TIME = "0000-00-00 00:00:00.000000"
+
 
 def tracker_time_pattern(offset: str | None = None) -> str:
     """Matches times like 2024-03-01T10:59:59.5+1100 that end in `offset`, or in any offset."""
@@ -48,7 +51,12 @@ def tracker_time(text: Column, offset: str | None = None) -> Column:
 
 def utc_text(instant: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss.SSSSSS`, always with six fraction digits."""
-    return F.overlay(F.lit("0000-00-00 00:00:00.000000"), instant.cast("string"), 1)
+    return F.overlay(F.lit(_PADDED_TIME), instant.cast("string"), 1)
+
+
+def utc_text_sql(instant: str) -> str:
+    """`utc_text` of a SQL expression."""
+    return f"overlay('{_PADDED_TIME}', string({instant}), 1)"
 
 
 def to_utc_text(text: Column, offset: str | None = None) -> Column:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.keyed import join_per_key
 from quayside.scratch import Scratch
 
 # Around a cycle a lead doubles with every pass. This stops it short of overflow, far above any real wave.
@@ -23,26 +24,16 @@ def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled:
     """Repeat `step` until the aggregate `unsettled` is zero or stops changing."""
     before, held = None, None
     while True:
-        observation, scratch = Observation(), Scratch(state.sparkSession, "pass")
-        state = scratch.hold(state.observe(observation, unsettled.alias("unsettled")))
+        scratch = Scratch(state.sparkSession, "pass")
+        state, measured = scratch.hold_and_measure(state, unsettled.alias("unsettled"))
         if held:
             held.remove()
-        now = observation.get["unsettled"]
+        now = measured["unsettled"]
         if not now or now == before:
             return state
         before, held, state = now, scratch, step(state)
 
 
-def _join_per_node(rows: DataFrame, on: str, per_node: DataFrame, how: str = "inner") -> DataFrame:
-    """Join `rows` to an aggregate with one row per `on`, in a way that lets Spark split a hub's rows.
-
-    Spark splits a skewed join only when it shuffles both sides for it. The derived key keeps it
-    from reusing the aggregate's own partitioning.
-    """
-    left, right = (side.withColumn("_hash", F.hash(on)) for side in (rows, per_node))
-    return left.join(right, [on, "_hash"], how).drop("_hash")
-
-
 def _double_jumps(state: DataFrame) -> DataFrame:
     further = state.selectExpr("node AS ancestor", "ancestor AS above", "depth AS more", "rooted AS ends")
     climbing = state.where("NOT rooted").join(further, "ancestor")
@@ -67,9 +58,9 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
 def _contract_stars(edges: DataFrame) -> DataFrame:
     """A large-star and a small-star step (Kiveris et al., "Connected Components in MapReduce and Beyond")."""
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    edges = _join_per_node(edges, "low", lowest, "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    edges = join_per_key(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = _join_per_node(edges, "high", lowest)
+    moved = join_per_key(edges, lowest, ["high"])
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -106,7 +97,7 @@ def _substitute_needs(bounds: DataFrame) -> DataFrame:
         .where("n_open <= 1")
     )
     waiting = bounds.where("needs IS NOT NULL").selectExpr("node", "needs AS needed", "lead AS gap")
-    replaced = _join_per_node(waiting, "needed", known, "left").selectExpr(
+    replaced = join_per_key(waiting, known, ["needed"], "left").selectExpr(
         "node",
         f"""inline(CASE n_open
                 WHEN 0 THEN array((NULL, gap + its_floor, 1L))

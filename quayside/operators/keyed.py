@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import spark_identifier
-from quayside.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -16,15 +15,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
     This is an aggregation, not a window: each task sends one row per key to the shuffle.
     """
-    others = [spark_identifier(name) for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*map(spark_identifier, order)))
-    grouped = rows.groupBy(*map(spark_identifier, keys)).agg(latest.alias("_latest"), *aggregates)
-    return grouped.select(*("_latest.*" if name == "_latest" else spark_identifier(name) for name in grouped.columns))
+    others = ", ".join(spark_identifier(name) for name in rows.columns if name not in keys)
+    latest = F.expr(f"max_by(struct({others}), struct({', '.join(map(spark_identifier, order))})) AS _latest")
+    grouped = rows.groupBy(*map(spark_identifier, keys)).agg(latest, *aggregates)
+    return grouped.selectExpr(*("_latest.*" if name == "_latest" else spark_identifier(name) for name in grouped.columns))
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to an aggregate with one row per key, in a way that lets Spark split a hot key's rows.
+
+    Spark splits a skewed join only when it shuffles both sides for it. The derived key keeps it
+    from reusing the aggregate's own partitioning.
+    """
+    left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, per_key))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 def with_name_sharing(rows: DataFrame, name: str, scope: Sequence[str] = ()) -> DataFrame:
     """Add `n_sharing`: how many rows of the same `scope` have this `name`, ignoring case."""
     keys = [*scope, "_folded"]
     folded = rows.withColumn("_folded", F.lower(name))
-    shared = materialize(folded.groupBy(*keys).agg(F.count("*").alias("n_sharing")).where("n_sharing > 1"))
-    return folded.join(shared, keys, "left").select(*rows.columns, F.coalesce("n_sharing", F.lit(1)).alias("n_sharing"))
+    shared = folded.groupBy(*keys).agg(F.count("*").alias("n_sharing")).where("n_sharing > 1")
+    return join_per_key(folded, shared, keys, "left").selectExpr(*rows.columns, "coalesce(n_sharing, 1) AS n_sharing")

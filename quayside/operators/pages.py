@@ -10,25 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import elements_at, integer_at, string_at
+from quayside.functions.json_values import elements_at, integer_at, is_object, string_at
 from quayside.operators.columns import with_costly_columns
-from quayside.operators.keyed import latest_per_key
+from quayside.operators.keyed import join_per_key, latest_per_key
 from quayside.operators.parsing import with_json_object
 from quayside.operators.records import rejection_reason, with_issue_identity
 from quayside.scratch import materialize
 
+# A body with an empty `issues` array matches the first pattern, unless it spells letters as escapes.
+_EMPTY_ISSUES = r'"issues"\s*:\s*\[\s*\]'
+_ESCAPED_LETTER = r"\\u00[67]"
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add the array `issues`, null for an unreadable page, and the `total` that the page announces."""
+
+def outline_pages(pages: DataFrame) -> DataFrame:
+    """Add each page's `keys`, one per element, their number `n_issues`, and the `total` it announces.
+
+    `keys` and `n_issues` are null for an unreadable page, and only such a page keeps its body.
+    """
     page = F.col("_page")
-    parsed = with_json_object(pages, "body", "_page")
-    return with_costly_columns(parsed, issues=elements_at(page, "$.issues"), total=integer_at(page, "$.total")).drop(
-        "_page"
+    elements = F.try_variant_get(page, "$.issues", "array<struct<key variant>>")
+    keys = F.transform(elements, lambda element: string_at(element["key"]))
+    return (
+        with_costly_columns(with_json_object(pages, "body", "_page"), keys=keys, total=integer_at(page, "$.total"))
+        .withColumns({"n_issues": F.array_size("keys"), "body": F.when(F.isnull("keys"), F.col("body"))})
+        .drop("_page")
     )
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    return parse_pages(pages).where("issues IS NULL").select(*pages.columns)
+def unreadable_pages(outlines: DataFrame) -> DataFrame:
+    """The pages of `outline_pages` that are unreadable, as they were fetched."""
+    return outlines.where("n_issues IS NULL").drop("keys", "total", "n_issues")
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
@@ -37,65 +48,56 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     `fetch_id` is the page's id and `position` the place in its array. An unreadable page gives one
     rejected record without a position, whose payload is the body.
     """
-    # Variants sort their members, so an element's text is cut from the body instead. Only for a
-    # string does that lose something: its quotes.
-    texts = F.from_json("body", "issues array<string>")["issues"]
+    # Variants sort their members, so the text of a record is cut from the body instead.
     elements = F.zip_with(
-        "issues",
-        texts,
+        elements_at(F.col("_page"), "$.issues"),
+        F.from_json("body", "issues array<string>")["issues"],
         lambda record, text: F.struct(
-            record.alias("record"),
-            F.when(F.isnotnull(F.try_variant_get(record, "$", "struct<key variant>")), text)
-            .otherwise(F.to_json(record))
-            .alias("text"),
+            record.alias("record"), F.when(is_object(record), text).otherwise(F.to_json(record)).alias("text")
         ),
     )
     # The body is dropped before the array is exploded, so that it is not carried once per element.
     kept = [name for name in pages.columns if name != "body"]
     unpacked = (
-        parse_pages(pages)
-        .select(*kept, F.when(F.isnull("issues"), F.col("body")).alias("_body"), elements.alias("_elements"))
-        .select(*kept, "_body", F.posexplode_outer("_elements").alias("position", "_element"), F.isnull("_elements").alias("_unreadable"))
+        with_costly_columns(with_json_object(pages, "body", "_page"), _elements=elements)
+        .selectExpr(*kept, "_elements", "_elements IS NULL AS _unreadable", "if(_unreadable, body, NULL) AS _body")
+        .selectExpr(*kept, "_unreadable", "_body", "posexplode_outer(_elements) AS (position, _element)")
         .where("position IS NOT NULL OR _unreadable")
-        .selectExpr(*kept, "page_id AS fetch_id", "position", "_element.record", "coalesce(_element.text, _body) AS payload")
+        .selectExpr(*kept, "page_id AS fetch_id", "position", "_element.record", "nvl(_element.text, _body) AS payload")
     )
     reason = F.when(F.isnull("position"), "unreadable_page").otherwise(rejection_reason())
     return with_issue_identity(unpacked).withColumn("reason", reason)
 
 
-def _scan_ends(parsed: DataFrame) -> DataFrame:
-    ends = parsed.where("n_issues = 0").groupBy("scan_id").agg(F.min("start_at").alias("end_at"))
-    return materialize(ends)
+def _scan_ends(outlines: DataFrame) -> DataFrame:
+    return outlines.where("n_issues = 0").groupBy("scan_id").agg(F.min("start_at").alias("end_at"))
 
 
-def _before(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    return rows.join(ends, "scan_id", "left").where("end_at IS NULL OR start_at < end_at").drop("end_at")
-
-
-def _counted(pages: DataFrame) -> DataFrame:
-    return parse_pages(pages).withColumn("n_issues", F.array_size("issues"))
+_BEFORE_END = "end_at IS NULL OR start_at < end_at"
 
 
 def pages_before_end(pages: DataFrame) -> DataFrame:
     """All pages, retried and unreadable ones too, that lie before the end of their scan."""
-    return _before(pages, _scan_ends(_counted(pages)))
+    # Searching the text first spares nearly all bodies a second parse.
+    maybe_last = pages.where(F.col("body").rlike(_EMPTY_ISSUES) | F.col("body").rlike(_ESCAPED_LETTER))
+    ends = materialize(_scan_ends(outline_pages(maybe_last)))
+    return pages.join(ends, "scan_id", "left").where(_BEFORE_END).drop("end_at")
 
 
-def _counting(summaries: DataFrame) -> DataFrame:
+def _counting(outlines: DataFrame, *columns: str) -> DataFrame:
     """At each offset before a scan's end, the readable page that was fetched last."""
-    readable = summaries.where("n_issues IS NOT NULL")
-    return latest_per_key(_before(readable, _scan_ends(readable)), ["scan_id", "start_at"], ["page_id"])
+    readable = outlines.where("n_issues > 0").select("scan_id", "start_at", "page_id", *columns)
+    before_end = join_per_key(readable, _scan_ends(outlines), ["scan_id"], "left").where(_BEFORE_END)
+    return latest_per_key(before_end, ["scan_id", "start_at"], ["page_id"])
 
 
-def scan_issues(pages: DataFrame) -> DataFrame:
+def scan_issues(pages: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each scan's issues, once per key: the last one seen on the pages that count, and `times_seen`."""
-    summaries = materialize(_counted(pages).select("page_id", "scan_id", "start_at", "n_issues"))
-    # Few pages are superseded, so listing those instead of the others spares the bodies a shuffle.
-    superseded = summaries.where("n_issues > 0").join(_counting(summaries), "page_id", "left_anti")
-    counting = pages.join(materialize(superseded.select("page_id")), "page_id", "left_anti")
+    # Few pages are passed over, so listing those instead of the others spares the bodies a shuffle.
+    passed_over = outlines.where("n_issues > 0").select("page_id").join(_counting(outlines), "page_id", "left_anti")
     record = F.col("record")
     issues = (
-        unpack_pages(counting)
+        unpack_pages(pages.join(materialize(passed_over), "page_id", "left_anti"))
         .where("jira IS NOT NULL")
         .select(
             "scan_id",
@@ -114,15 +116,14 @@ def scan_issues(pages: DataFrame) -> DataFrame:
 
 def audit_scans(pages: DataFrame) -> DataFrame:
     """One row per scan. It is `complete` if it ended and delivered as many keys as it announced."""
-    keys = F.transform("issues", lambda issue: string_at(issue, "$.key")).alias("keys")
-    summaries = materialize(_counted(pages).select("page_id", "scan_id", "start_at", "n_issues", "total", keys))
-    responses = summaries.groupBy("scan_id").agg(
+    outlines = materialize(outline_pages(pages).select("page_id", "scan_id", "start_at", "n_issues", "total", "keys"))
+    responses = outlines.groupBy("scan_id").agg(
         F.expr("count_if(n_issues IS NULL) AS n_unreadable"),
         F.expr("max(total) FILTER (WHERE n_issues IS NOT NULL) AS announced"),
         F.expr("count_if(n_issues = 0) > 0 AS ended"),
     )
     received = (
-        _counting(summaries)
+        _counting(outlines, "keys")
         .select("scan_id", F.posexplode("keys").alias("position", "key"))
         .groupBy("scan_id")
         .agg(
@@ -132,8 +133,6 @@ def audit_scans(pages: DataFrame) -> DataFrame:
         )
     )
     counts = ["n_pages", "n_received", "n_keys"]
-    return (
-        responses.join(received, "scan_id", "left")
-        .fillna(0, counts)
-        .selectExpr("scan_id", "n_unreadable", *counts, "announced", "ended", "ended AND n_keys <=> announced AS complete")
-    )
+    complete = "ended AND n_keys <=> announced AS complete"
+    audited = responses.join(received, "scan_id", "left").fillna(0, counts)
+    return audited.selectExpr("scan_id", "n_unreadable", *counts, "announced", "ended", complete)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.json_values import value_at
-from quayside.functions.names import column
-from quayside.functions.times import utc_text
+from quayside.functions.names import spark_identifier
+from quayside.functions.times import utc_text_sql
 
 _MAX_DECIMAL_DIGITS = 38
 
@@ -45,6 +45,17 @@ def nullable(data_type: T.DataType) -> T.DataType:
     return rewrite_type(data_type, lambda unchanged: unchanged)
 
 
+def type_sql(data_type: T.DataType) -> str:
+    """The type as SQL spells it. Unlike in `simpleString`, member names are quoted."""
+    if isinstance(data_type, T.StructType):
+        return f"struct< {', '.join(f'{spark_identifier(f.name)} {type_sql(f.dataType)}' for f in data_type)} >"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{type_sql(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<{type_sql(data_type.keyType)}, {type_sql(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
 def _merge_numbers(left: T.NumericType, right: T.NumericType) -> T.DataType:
     if left in _INTEGER_DIGITS and right in _INTEGER_DIGITS:
         return max(left, right, key=_INTEGER_DIGITS.get)
@@ -83,46 +94,49 @@ def merge_types(left: T.DataType, right: T.DataType) -> T.DataType:
     return T.VariantType()
 
 
-def _to_variant(value: Column, have: T.DataType) -> Column:
+def _to_variant(value: str, have: T.DataType) -> str:
     """The value as the JSON it was loaded from would parse: times go back to UTC text."""
     as_text = (T.NullType, T.TimestampNTZType)
     plain = rewrite_type(have, lambda part: T.StringType() if isinstance(part, as_text) else part)
     value = convert(value, have, plain)
-    return value.cast("variant") if isinstance(plain, T.AtomicType) else F.to_variant_object(value)
+    return f"CAST({value} AS variant)" if isinstance(plain, T.AtomicType) else f"to_variant_object({value})"
 
 
-def _converted_fields(member: Callable[[str], Column], have: T.StructType, want: T.StructType) -> list[Column]:
+def _converted_fields(prefix: str, have: T.StructType, want: T.StructType) -> list[str]:
     present = fields_by_name(have)
     values = []
     for field in want:
         old = present.get(field.name.lower())
-        value = convert(member(old.name), old.dataType, field.dataType) if old else F.lit(None).cast(field.dataType)
-        values.append(value.alias(field.name))
+        value, had = (prefix + spark_identifier(old.name), old.dataType) if old else ("NULL", T.NullType())
+        values.append(f"{convert(value, had, field.dataType)} AS {spark_identifier(field.name)}")
     return values
 
 
-def convert(value: Column, have: T.DataType, want: T.DataType) -> Column:
-    """A value of type `have` as type `want`, with struct members matched by name at any depth."""
+def convert(value: str, have: T.DataType, want: T.DataType) -> str:
+    """SQL for a `value` of type `have` as type `want`, with struct members matched by name at any depth.
+
+    Issue tables have hundreds of nested members. As text, their conversion reaches Spark in one call.
+    """
     if nullable(have) == nullable(want):
         return value
     if isinstance(want, T.VariantType):
         return _to_variant(value, have)
     if isinstance(have, T.StructType) and isinstance(want, T.StructType):
-        return F.when(value.isNotNull(), F.struct(*_converted_fields(value.getField, have, want)))
+        return f"if({value} IS NULL, NULL, struct({', '.join(_converted_fields(f'{value}.', have, want))}))"
     if isinstance(have, T.ArrayType) and isinstance(want, T.ArrayType):
-        return F.transform(value, lambda element: convert(element, have.elementType, want.elementType))
+        return f"transform({value}, element -> {convert('element', have.elementType, want.elementType)})"
     if isinstance(have, T.MapType) and isinstance(want, T.MapType):
-        return F.transform_values(value, lambda _, member: convert(member, have.valueType, want.valueType))
+        return f"transform_values({value}, (name, member) -> {convert('member', have.valueType, want.valueType)})"
     if isinstance(have, T.TimestampNTZType) and isinstance(want, T.StringType):
-        return utc_text(value)
-    return value.cast(want)
+        return utc_text_sql(value)
+    return f"CAST({value} AS {type_sql(want)})"
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """`rows` with exactly the columns of `schema`. The ones they lack are null."""
     if nullable(rows.schema) == nullable(schema):
         return rows
-    return rows.select(*_converted_fields(column, rows.schema, schema))
+    return rows.selectExpr(*_converted_fields("", rows.schema, schema))
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
@@ -138,12 +152,13 @@ def json_member(schema: T.StructType, *path: str) -> Column:
     One odd record can turn a struct column into a variant, and a field that no record had has no
     column at all. Read through this and `functions.json_values` to be independent of both.
     """
-    value, data_type = None, schema
+    steps, data_type = [], schema
     for depth, name in enumerate(path):
         if isinstance(data_type, T.VariantType):
-            return value_at(value, ".".join(("$", *path[depth:])))
+            return value_at(F.expr(".".join(steps)), ".".join(("$", *path[depth:])))
         field = fields_by_name(data_type).get(name.lower()) if isinstance(data_type, T.StructType) else None
         if field is None:
             return F.lit(None).cast("variant")
-        value, data_type = column(field.name) if value is None else value[field.name], field.dataType
-    return convert(value, data_type, T.VariantType())
+        steps.append(spark_identifier(field.name))
+        data_type = field.dataType
+    return F.expr(convert(".".join(steps), data_type, T.VariantType()))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.json_text import null_empty_objects, times_to_utc
+from quayside.functions.names import spark_identifier, spark_literal
 from quayside.functions.times import TRACKER_OFFSET
 from quayside.operators.columns import with_costly_columns
 from quayside.operators.inference import storable
@@ -32,44 +32,66 @@ def normalize_payload(payload: Column, offset: str | None = TRACKER_OFFSET) -> C
 
 @dataclass(frozen=True, eq=False)
 class _Member:
-    """A member of the records, and the column it goes to."""
+    """A member of the records and the column it goes to. Its methods give SQL over the parsed record."""
 
     name: str
     in_envelope: bool
     column_name: str
     data_type: T.DataType
-    slot: str
+    number: int
 
-    def value(self, data_type: T.DataType) -> Column:
-        value = F.col(self.slot)
+    @property
+    def slot(self) -> str:
+        """Its name once parsed. Members are numbered, since their own names may be equal but for case."""
+        return f"member_{self.number}"
+
+    def value(self, data_type: T.DataType | None = None) -> str:
+        value = f"_typed.{self.slot}" if self.in_envelope else f"_typed.fields.{self.slot}"
         if isinstance(self.data_type, T.VariantType):
-            value = F.when(~F.is_variant_null(value), value)
-        return convert(value, self.data_type, data_type)
+            value = f"if(is_variant_null({value}), NULL, {value})"
+        return convert(value, self.data_type, self.data_type if data_type is None else data_type)
 
-    def place(self) -> Column:
+    def place(self) -> str:
         """Where it stands in a record, or -1 in a record that lacks it."""
         if self.in_envelope:
-            return F.lit(_ENVELOPE_PLACES[self.name])
-        return F.coalesce(F.nullifzero(F.array_position("_names", self.name)), F.lit(-1))
+            return str(_ENVELOPE_PLACES[self.name])
+        return f"coalesce(nullifzero(array_position(_order, {spark_literal(self.name)})), -1)"
+
+
+def _parsed(members: list[_Member]) -> Column:
+    """The payload as a struct of the members' slots."""
+
+    def layout(name_of: Callable[[_Member], str]) -> T.StructType:
+        fields = [T.StructField(name_of(m), m.data_type) for m in members if not m.in_envelope]
+        envelope = [T.StructField(name_of(m), m.data_type) for m in members if m.in_envelope]
+        return T.StructType([T.StructField("fields", T.StructType(fields)), *envelope])
+
+    return F.from_json("payload", layout(lambda member: member.name)).cast(layout(lambda member: member.slot))
 
 
-def _column_value(members: list[_Member]) -> Column:
+def _field_order(contested: list[_Member]) -> Column:
+    """The names in `fields` as the payload orders them, read only where a contested member has a value."""
+    needed = " OR ".join(f"{member.value()} IS NOT NULL" for member in contested)
+    return F.expr(f"if({needed}, json_object_keys(get_json_object(payload, '$.fields')), NULL)")
+
+
+def _column_value(members: list[_Member]) -> str:
     """The value of a column that one or more members go to.
 
     Among members with the very same column name the later one wins, even when it is null. Names
     equal but for case share the column too, and there the later non-null value is kept.
     """
-    data_type = reduce(merge_types, (member.data_type for member in members))
     if len(members) == 1:
-        return members[0].value(data_type)
-    places = {member: member.place() for member in members}
-    ranks = {}
-    for member in members:
-        rivals = [rival for rival in members if rival is not member and rival.column_name == member.column_name]
-        stands = [F.isnotnull(member.value(member.data_type)), *(places[member] > places[rival] for rival in rivals)]
-        ranks[member] = F.when(reduce(and_, stands), places[member])
-    best = F.greatest(*ranks.values())
-    return F.coalesce(*(F.when(ranks[member] == best, member.value(data_type)) for member in members))
+        return members[0].value()
+
+    def rank(member: _Member) -> str:
+        rivals = (rival for rival in members if rival is not member and rival.column_name == member.column_name)
+        stands = [f"{member.value()} IS NOT NULL", *(f"{member.place()} > {rival.place()}" for rival in rivals)]
+        return f"if({' AND '.join(stands)}, {member.place()}, NULL)"
+
+    data_type = reduce(merge_types, (member.data_type for member in members))
+    choices = " ".join(f"WHEN {rank(member)} THEN {member.value(data_type)}" for member in members)
+    return f"CASE greatest({', '.join(map(rank, members))}) {choices} END"
 
 
 @dataclass(frozen=True)
@@ -93,27 +115,6 @@ class IssueShape:
         taken = name.lower() in (*ROUTE_COLUMNS, "jira", self.update_column.lower())
         return f"{name}_" if taken and member != "updated" else name
 
-    def _members(self, schema: T.StructType) -> list[_Member]:
-        """The members to load, in the order id, fields, changelog."""
-        envelope = {field.name: field for field in schema}
-        fields = envelope["fields"].dataType if envelope else []
-        found = [
-            (envelope.get("id"), True),
-            *((field, False) for field in fields if field.name not in ("updated", "changelog")),
-            (envelope.get("changelog"), True),
-        ]
-        return [
-            _Member(
-                field.name,
-                in_envelope,
-                self.column_of(field.name),
-                storable(field.dataType),
-                slot=f"_typed.{field.name}" if in_envelope else f"_typed.fields.member_{number}",
-            )
-            for number, (field, in_envelope) in enumerate(found)
-            if field and self.column_names.get(field.name, field.name) not in self.exclude_fields
-        ]
-
     def typed_rows(self, issues: DataFrame, schema: T.StructType) -> DataFrame:
         """Parse routed versions, whose normalised payloads have the inferred `schema`.
 
@@ -124,31 +125,28 @@ class IssueShape:
         by_column = defaultdict(list)
         for member in members:
             by_column[member.column_name.lower()].append(member)
-        parsed = with_costly_columns(issues, _typed=_parse_members(members))
+        parsed = with_costly_columns(issues, _typed=_parsed(members))
         contested = [member for group in by_column.values() if len(group) > 1 for member in group]
         if contested:
-            parsed = with_costly_columns(parsed, _names=_field_order(contested))
-        return parsed.select(
+            parsed = with_costly_columns(parsed, _order=_field_order(contested))
+        return parsed.selectExpr(
             *ROUTE_COLUMNS,
             "jira",
-            F.col("updated").alias(self.update_column),
-            *(_column_value(group).alias(group[0].column_name) for group in by_column.values()),
+            f"updated AS {spark_identifier(self.update_column)}",
+            *(f"{_column_value(group)} AS {spark_identifier(group[0].column_name)}" for group in by_column.values()),
         )
 
-
-def _parse_members(members: list[_Member]) -> Column:
-    """The payload as a struct. Fields are numbered, since their own names may be equal but for case."""
-
-    def layout(field_name) -> T.StructType:
-        fields = T.StructType([T.StructField(field_name(m), m.data_type) for m in members if not m.in_envelope])
-        envelope = [T.StructField(m.name, m.data_type) for m in members if m.in_envelope]
-        return T.StructType([T.StructField("fields", fields), *envelope])
-
-    parsed = F.from_json("payload", layout(lambda member: member.name))
-    return parsed.cast(layout(lambda member: member.slot.rpartition(".")[2]))
-
-
-def _field_order(contested: list[_Member]) -> Column:
-    """The names in `fields` as the payload orders them, read only where a contested member has a value."""
-    needed = reduce(or_, (F.isnotnull(member.slot) for member in contested))
-    return F.when(needed, F.json_object_keys(F.get_json_object("payload", "$.fields")))
+    def _members(self, schema: T.StructType) -> list[_Member]:
+        """The members to load, in the order id, fields, changelog."""
+        envelope = {field.name: field for field in schema}
+        fields = envelope["fields"].dataType if envelope else []
+        found = [
+            (envelope.get("id"), True),
+            *((field, False) for field in fields if field.name not in ("updated", "changelog")),
+            (envelope.get("changelog"), True),
+        ]
+        return [
+            _Member(field.name, in_envelope, self.column_of(field.name), storable(field.dataType), number)
+            for number, (field, in_envelope) in enumerate(found)
+            if field and self.column_names.get(field.name, field.name) not in self.exclude_fields
+        ]

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.times import TRACKER_OFFSET
 from quayside.operators.cursor import high_water_marks, is_after_cursor, with_cursor
-from quayside.operators.dictionaries import TYPE_KEY, column_names, of_projects, type_tables, without_types
+from quayside.operators.dictionaries import TYPE_KEY, column_names, type_tables, without_types
 from quayside.operators.inference import infer_schemas
 from quayside.operators.records import ISSUE_KEY, newest_and_rejected
 from quayside.operators.shaping import IssueShape, normalize_payload
-from quayside.scratch import materialize, staged
-from quayside.session import collect_metadata, local_table, run_side_by_side
+from quayside.scratch import Scratch
+from quayside.session import collect_metadata, local_table, on_all_cores
 from quayside.sinks.issue_tables import IssueTables
-from quayside.sinks.parquet import Load, PartitionTest
+from quayside.sinks.target import Target
 from quayside.sources.issues import IssueSource
 
 log = logging.getLogger(__name__)
 
-_MARK_COLUMNS = "project_key string, last_update timestamp_ntz, cursor timestamp_ntz"
+_COUNTS = ["count_if(reason IS NULL) AS n_changed", "count(table_name) AS n_written", "count(reason) AS n_rejected"]
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,32 @@ class SyncResult:
     n_rejected: int
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Changes that are on storage, so that the source is read once however many steps need them."""
+
+    rows: DataFrame
+    counts: SyncResult
+
+    @property
+    def changed(self) -> DataFrame:
+        """The newest versions. One of an excluded or unlisted type has no `table_name`, yet its key is deleted."""
+        return self.rows.where("reason IS NULL")
+
+    @property
+    def routed(self) -> DataFrame:
+        return self.rows.where("table_name IS NOT NULL")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.rows.where("reason IS NOT NULL")
+
+    def without(self, keys: DataFrame) -> Batch:
+        """The batch without the versions of the issues in `keys`."""
+        rows = self.changed.join(keys, ISSUE_KEY, "left_anti").unionByName(self.rejected)
+        return Batch(rows, SyncResult(*rows.selectExpr(*_COUNTS).first()))
+
+
 class IssueLoader:
     """Applies batches of changed issues to the type tables. Scheduled syncs and streams share it."""
 
@@ -66,68 +93,75 @@ class IssueLoader:
         self.tables = tables
         self.settings = settings
         self.shape = IssueShape(names, settings.exclude_fields)
-        self.routes = materialize(without_types(type_tables(types), settings.exclude_types))
+        self.routes = without_types(type_tables(types), settings.exclude_types)
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        """A batch from checked records: the newest versions, routed and normalised, and the rejects.
-
-        `table_name` is null for a version of an excluded or unlisted type. Its key still counts as
-        changed, so an issue that moves to such a type leaves the warehouse.
-        """
-        batch = newest_and_rejected(records).join(self.routes, TYPE_KEY, "left")
+    @contextmanager
+    def staged(self, changes: DataFrame) -> Iterator[Batch]:
+        """Route and normalise the result of `newest_and_rejected`, and keep it for the length of the block."""
         is_version = F.isnull("reason")
-        payload = F.when(~is_version, F.col("payload")).when(
-            F.isnotnull("table_name"), normalize_payload(F.col("payload"), self.settings.offset)
+        normalized = F.when(F.isnotnull("table_name"), normalize_payload(F.col("payload"), self.settings.offset))
+        rows = changes.join(self.routes, TYPE_KEY, "left").withColumns(
+            {
+                "table_name": F.when(is_version, F.col("table_name")),
+                "payload": F.when(is_version, normalized).otherwise(F.col("payload")),
+            }
+        )
+        if self.settings.schema_per_type:
+            # Sorted by table, the copy lets each type's write skip the rows of the others.
+            rows = rows.hint("rebalance", "table_name").sortWithinPartitions("table_name")
+        with Scratch(self.tables.spark, "batch") as scratch:
+            with on_all_cores(rows.sparkSession):
+                held, counted = scratch.hold_and_measure(rows, *map(F.expr, _COUNTS))
+            yield Batch(held, SyncResult(**counted))
+
+    def apply(self, batch: Batch, replace_projects: Collection[str] = ()) -> None:
+        """Publish the deletes and inserts of `batch` together, after emptying `replace_projects`."""
+        if batch.counts.n_rejected:
+            self.tables.set_aside(batch.rejected)
+        self.tables.store.merge(
+            delete=batch.changed.select(*ISSUE_KEY) if batch.counts.n_changed else None,
+            insert=self._typed(batch.routed) if batch.counts.n_written else [],
+            clear=lambda table: table["project_key"] in replace_projects,
         )
-        return batch.withColumns({"table_name": F.when(is_version, F.col("table_name")), "payload": payload})
-
-    def apply(self, batch: DataFrame, replace_projects: Collection[str] = ()) -> SyncResult:
-        """Publish the deletes and inserts of a staged batch together, after emptying `replace_projects`."""
-        result = SyncResult(*batch.selectExpr("count_if(reason IS NULL)", "count(table_name)", "count(reason)").first())
-        if result.n_rejected:
-            self.tables.set_aside(batch.where("reason IS NOT NULL"))
-        if result.n_changed or replace_projects:
-            keys = batch.where("reason IS NULL").select(*ISSUE_KEY)
-            merge = self._merge_per_type if self.settings.schema_per_type and result.n_written else self._merge
-            merge(keys, batch.where("table_name IS NOT NULL"), lambda table: table["project_key"] in replace_projects)
-        log.info("%s: %s", self.tables.path, result)
-        return result
-
-    def _merge(self, keys: DataFrame, routed: DataFrame, clear: PartitionTest) -> None:
-        schema = infer_schemas(routed, "payload")[()]
-        self.tables.store.merge(keys, self.shape.typed_rows(routed, schema), clear)
-
-    def _merge_per_type(self, keys: DataFrame, routed: DataFrame, clear: PartitionTest) -> None:
-        store = self.tables.store
-        base = store.version()
-        loads, survivors = store.without_keys(base, keys, clear)
-        if survivors is not None:
-            loads.append(store.write(survivors))
-        # Sorted by table, the copy lets each write skip the other types' rows.
-        with staged(routed.hint("rebalance", "table_name").sortWithinPartitions("table_name")) as by_table:
-            schemas = infer_schemas(by_table, "payload", by=["table_name"])
-
-            def write(group: tuple[str]) -> Load:
-                return store.write(self.shape.typed_rows(by_table.where(F.col("table_name") == group[0]), schemas[group]))
-
-            loads += run_side_by_side(self.tables.spark, write, schemas, at_once=4)
-        store.publish(base, loads)
-
-
-def sync_issues(source: IssueSource, tables: IssueTables, settings: SyncSettings = SyncSettings()) -> SyncResult:
+        log.info("%s: %s", self.tables.path, batch.counts)
+
+    def _typed(self, routed: DataFrame) -> list[DataFrame]:
+        """The warehouse rows, as one DataFrame per schema."""
+        if not self.settings.schema_per_type:
+            return [self.shape.typed_rows(routed, infer_schemas(routed, "payload")[()])]
+        return [
+            self.shape.typed_rows(routed.where(F.col("table_name") == table_name), schema)
+            for (table_name,), schema in infer_schemas(routed, "payload", by=["table_name"]).items()
+        ]
+
+
+def _cursors(tables: IssueTables, projects: Collection[str], update_column: str) -> list[Row]:
+    """(`project_key`, `cursor`) of those `projects` whose tables hold an update time."""
+    if not projects:
+        return []
+    marks = high_water_marks(tables.of_projects(projects), update_column)
+    return collect_metadata(marks.where("cursor IS NOT NULL").select("project_key", "cursor"), "projects")
+
+
+def sync_issues(
+    source: IssueSource, tables: IssueTables, settings: SyncSettings = SyncSettings(), account: Target | None = None
+) -> SyncResult:
     """Bring the type tables up to date. The tables are the only state, so a failed run is simply repeated.
 
     A project whose tables hold an update time gets the issues changed since then, each replaced
-    whole, even across types. Any other project is loaded in full.
+    whole, even across types. Any other project is loaded in full. `account` is overwritten with
+    the number of changed issues per project and type, including the types that have no table.
     """
     loader = IssueLoader(tables, source.fields(), source.types(settings.projects), settings)
-    stored = of_projects(tables.read(), settings.projects)
-    found = [] if settings.full else collect_metadata(high_water_marks(stored, loader.shape.update_column), "projects")
-    marks = local_table(tables.spark, found, _MARK_COLUMNS)
-    in_scope = {project for project, _ in tables.names() if settings.projects is None or project in settings.projects}
-    without_cursor = in_scope - {mark.project_key for mark in found if mark.cursor}
-
-    records = with_cursor(source.records(settings.projects, marks), marks)
-    wanted = records.where(F.isnotnull("reason") | is_after_cursor(F.col("updated")))
-    with staged(loader.prepare(wanted)) as batch:
-        return loader.apply(batch, replace_projects=without_cursor)
+    stored = {project for project, _ in tables.names() if settings.projects is None or project in settings.projects}
+    cursors = [] if settings.full else _cursors(tables, stored, loader.shape.update_column)
+    marks = local_table(tables.spark, cursors, "project_key string, cursor timestamp_ntz")
+
+    records = source.records(settings.projects, marks)
+    if cursors:
+        records = with_cursor(records, marks).where(F.isnotnull("reason") | is_after_cursor(F.col("updated")))
+    with loader.staged(newest_and_rejected(records)) as batch:
+        loader.apply(batch, replace_projects=stored - {mark.project_key for mark in cursors})
+        if account:
+            account.overwrite(batch.changed.groupBy(*TYPE_KEY).agg(F.count("*").alias("n_issues")))
+        return batch.counts

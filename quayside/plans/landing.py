@@ -11,7 +11,7 @@ from quayside.functions.json_values import string_at
 from quayside.functions.times import tracker_time_pattern
 from quayside.operators.dictionaries import with_routed_flag
 from quayside.operators.inference import infer_schemas, storable
-from quayside.operators.pages import scan_issues, unreadable_pages
+from quayside.operators.pages import outline_pages, scan_issues, unreadable_pages
 from quayside.operators.parsing import with_json_object
 from quayside.operators.records import check_records, once_per_fetch
 from quayside.scratch import staged
@@ -20,8 +20,9 @@ from quayside.sinks.target import Target
 
 def land_scans(pages: DataFrame, issues: Target, set_aside: Target) -> None:
     """Write each scan's issues, whole and once per key, and set the unreadable pages aside."""
-    set_aside.overwrite(unreadable_pages(pages))
-    issues.overwrite(scan_issues(pages))
+    with staged(outline_pages(pages).drop("keys")) as outlines:
+        set_aside.overwrite(unreadable_pages(outlines))
+        issues.overwrite(scan_issues(pages, outlines))
 
 
 def load_json_records(feed: DataFrame, records: Target, set_aside: Target) -> None:

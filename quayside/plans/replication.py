@@ -53,6 +53,10 @@ class TableOutcome:
 class ReplicationReport:
     outcomes: list[TableOutcome]
 
+    @property
+    def copied_tables(self) -> list[str]:
+        return [outcome.table_name for outcome in self.outcomes if outcome.status == "ok"]
+
     @property
     def failed_tables(self) -> list[str]:
         """The allow-list of a run that would finish this one."""

@@ -21,7 +21,7 @@ def upsert(target: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
         return
     with staged(rows) as changes:
         if not changes.isEmpty():
-            target.merge(delete=changes.select(*map(column, keys)), insert=changes)
+            target.merge(delete=changes.select(*map(column, keys)), insert=[changes])
 
 
 def sync_table(source: DataFrame, target: ParquetTable, keys: Sequence[str], update_column: str) -> None:

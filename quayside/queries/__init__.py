@@ -7,3 +7,33 @@ what it reads back. To keep the output, call the job in `quayside.plans` with a
 
 Beside each module, `<module>_sql` states the same results in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+MODULES = (
+    "replication",
+    "catalogs",
+    "table_checks",
+    "copy_log",
+    "issue_loads",
+    "issue_records",
+    "issue_checks",
+    "issue_analytics",
+    "streams",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions that the `MODULES` define."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

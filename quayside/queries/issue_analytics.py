@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json_values import string_at
 from quayside.operators.records import ISSUE_KEY, newest_versions
-from quayside.queries.site import read_tables
+from quayside.queries.site import read_feed
 from quayside.reports import issues
 from quayside.reports.models import suggest_types
 from quayside.sources.folder import read_table
@@ -40,9 +40,10 @@ def linked_issue_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_type_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely type for each issue that is not stored, learned from the summaries of those that are."""
-    stored, feed = read_tables(spark, data_dir, "stored_issues", "issue_feed")
-    current = newest_versions(feed, summary=string_at(F.col("record"), "$.fields.summary"))
+    stored = read_table(spark, data_dir, "stored_issues")
+    current = newest_versions(read_feed(spark, data_dir), summary=string_at(F.col("record"), "$.fields.summary"))
     unstored = current.join(stored.select(*ISSUE_KEY).distinct(), ISSUE_KEY, "left_anti")
-    examples = stored.selectExpr("project_key", "intitule AS summary", "type_name")
-    suggested = suggest_types(examples, unstored.selectExpr("project_key", "jira", "type_name AS actual_type", "summary"))
-    return suggested.drop("summary")
+    return suggest_types(
+        examples=stored.selectExpr("project_key", "intitule AS summary", "type_name"),
+        issues=unstored.selectExpr("project_key", "jira", "type_name AS actual_type", "summary"),
+    )

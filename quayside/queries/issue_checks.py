@@ -11,7 +11,7 @@ from quayside.operators.dictionaries import TYPE_KEY
 from quayside.operators.records import versions
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans import maintenance
-from quayside.queries.site import EXCLUDED_TYPES, read_tables
+from quayside.queries.site import EXCLUDED_TYPES, read_feed, read_tables
 from quayside.reports import fields, syncs
 from quayside.scratch import materialize
 from quayside.sources.folder import read_table
@@ -35,42 +35,44 @@ def format_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def updated_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions after their project's cursor, and all versions of a project that has none."""
-    feed, stored = read_tables(spark, data_dir, "issue_feed", "stored_issues")
-    later = cursor.updated_since(versions(feed), materialize(cursor.high_water_marks(stored, UPDATE_COLUMN)))
+    marks = materialize(cursor.high_water_marks(read_table(spark, data_dir, "stored_issues"), UPDATE_COLUMN))
+    later = cursor.updated_since(versions(read_feed(spark, data_dir)), marks)
     return later.select("fetch_id", "project_key", "jira", "updated").distinct()
 
 
 def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the next incremental sync would delete before it inserts."""
-    keys = maintenance.changed_keys(*read_tables(spark, data_dir, "issue_feed", "stored_issues"))
+    keys = maintenance.changed_keys(read_feed(spark, data_dir), read_table(spark, data_dir, "stored_issues"))
     return keys.select("project_key", "jira")
 
 
 def sync_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the next sync: the issues it would take, and what would happen to each."""
-    return syncs.change_plan(*read_tables(spark, data_dir, "issue_feed", "stored_issues", "issue_types"), EXCLUDED_TYPES)
+    stored, types = read_tables(spark, data_dir, "stored_issues", "issue_types")
+    return syncs.change_plan(read_feed(spark, data_dir), stored, types, EXCLUDED_TYPES)
 
 
 def issue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the warehouse differs from the tracker, including what incremental syncs never repair."""
-    return syncs.reconcile(*read_tables(spark, data_dir, "issue_feed", "stored_issues", "issue_types"), EXCLUDED_TYPES)
+    stored, types = read_tables(spark, data_dir, "stored_issues", "issue_types")
+    return syncs.reconcile(read_feed(spark, data_dir), stored, types, EXCLUDED_TYPES)
 
 
 def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long updates take to land in each project, which is how much a cursor can miss."""
-    return syncs.landing_lags(read_table(spark, data_dir, "issue_feed"))
+    return syncs.landing_lags(read_feed(spark, data_dir))
 
 
 def issue_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every nested field path of each issue type, with its column type."""
-    return fields.path_types(read_table(spark, data_dir, "issue_feed"))
+    return fields.path_types(read_feed(spark, data_dir))
 
 
 def field_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields whose JSON type differs between a project's records, and since when."""
-    return fields.type_conflicts(*read_tables(spark, data_dir, "issue_feed", "tracker_fields"))
+    return fields.type_conflicts(read_feed(spark, data_dir), read_table(spark, data_dir, "tracker_fields"))
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is filled in each project, for choosing the fields to exclude."""
-    return fields.fill_rates(*read_tables(spark, data_dir, "issue_feed", "tracker_fields"))
+    return fields.fill_rates(read_feed(spark, data_dir), read_table(spark, data_dir, "tracker_fields"))

@@ -7,48 +7,44 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import elements_at, string_at
-from quayside.functions.names import column
+from quayside.functions.names import spark_identifier, spark_literal
 from quayside.operators.cursor import update_time
 from quayside.operators.dictionaries import TYPE_KEY
-from quayside.operators.records import newest_versions
-from quayside.operators.schemas import json_member, union_by_name
+from quayside.operators.schemas import union_by_name
 from quayside.operators.shaping import ROUTE_COLUMNS
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans import maintenance
+from quayside.plans.issue_export import export_project
 from quayside.plans.issue_sync import sync_issues
-from quayside.queries.site import EXCLUDED_TYPES, SYNC, new_issue_tables, read_tables, stored_issue_tables
+from quayside.queries.site import (
+    EXCLUDED_TYPES,
+    SYNC,
+    busiest_projects,
+    issue_states,
+    new_dataset,
+    new_issue_tables,
+    read_feed,
+    read_tables,
+    stored_issue_tables,
+    text_of,
+)
 from quayside.reports.profiles import count_values
 from quayside.reports.syncs import compare_tables, fanout_account
 from quayside.session import local_table
-from quayside.sources.folder import read_table
 from quayside.sources.issues import LandedFeed, LandedPages
 
 # The times of the scheduled runs before the last one, which sees everything.
 EARLIER_RUNS = ("2024-03-01", "2024-05-01")
 
-
-def text_of(rows: DataFrame, *path: str) -> Column:
-    """The string at a path of the type tables; null where there is none."""
-    return string_at(json_member(rows.schema, *path))
-
-
-def issue_states(rows: DataFrame) -> DataFrame:
-    """The rows of the type tables in brief."""
-    return rows.select(
-        "project_key",
-        "jira",
-        "type_name",
-        update_time(rows.schema, UPDATE_COLUMN).alias("updated"),
-        text_of(rows, "Etat", "name").alias("status"),
-        text_of(rows, "Intitule").alias("summary"),
-        F.array_size(elements_at(json_member(rows.schema, "changelog", "histories"))).alias("n_histories"),
-    )
+_COLUMN_FACTS = """
+    project_key string, table_name string, column_name string, data_type string, n_rows bigint, n_values bigint
+"""
 
 
 def _filled_columns(rows: DataFrame) -> Column:
     names = sorted((name for name in rows.columns if name not in ROUTE_COLUMNS), key=str.lower)
-    return F.concat_ws(",", *(F.when(F.isnotnull(column(name)), name.lower()) for name in names))
+    filled = (f"nvl2({spark_identifier(name)}, {spark_literal(name.lower())}, NULL)" for name in names)
+    return F.expr(f"concat_ws(',', {', '.join(filled)})")
 
 
 def issue_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +92,9 @@ def issue_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def fanout_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the current issues into type tables, and account for those that got none."""
     tables, source = new_issue_tables(spark), LandedFeed.in_folder(spark, data_dir)
-    sync_issues(source, tables, replace(SYNC, full=True, exclude_fields=()))
-    return fanout_account(newest_versions(source.landed), source.types(None), tables.read(), EXCLUDED_TYPES)
+    account = new_dataset(spark).table("issues_per_type")
+    sync_issues(source, tables, replace(SYNC, full=True, exclude_fields=()), account)
+    return fanout_account(account.read(), source.types(None), tables.read(), EXCLUDED_TYPES)
 
 
 def per_type_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +106,28 @@ def per_type_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = tables.store.read(lambda table: table["table_name"] == table_name)
         return count_values(rows.drop("type_name"), by=["project_key", "table_name"]).drop("ordinal")
 
-    columns = "project_key string, table_name string, column_name string, data_type string, n_rows bigint, n_values bigint"
     table_names = sorted({table_name for _, table_name in tables.names()})
-    return union_by_name([local_table(spark, [], columns), *map(describe, table_names)])
+    return union_by_name([local_table(spark, [], _COLUMN_FACTS), *map(describe, table_names)])
+
+
+def issue_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the busiest project and hand its type tables to a warehouse dataset, each write confirmed."""
+    tables, source = new_issue_tables(spark), LandedFeed.in_folder(spark, data_dir)
+    projects = busiest_projects(source.landed)
+    sync_issues(source, tables, replace(SYNC, projects=projects))
+    exported = [
+        (project, name.lower(), result.action, result.check.n_found)
+        for project in projects
+        for name, result in export_project(tables, project, source.types(None), new_dataset(spark)).items()
+    ]
+    return local_table(spark, exported, "project_key string, table_name string, action string, n_rows bigint")
 
 
 def delete_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the keys that changed since the cursor from every stored table, and count what each lost."""
     tables = stored_issue_tables(spark, data_dir)
     before = tables.read()
-    maintenance.delete_keys(tables, maintenance.changed_keys(read_table(spark, data_dir, "issue_feed"), before))
+    maintenance.delete_keys(tables, maintenance.changed_keys(read_feed(spark, data_dir), before))
     held, left = (rows.groupBy(*TYPE_KEY).count() for rows in (before, tables.read()))
     return (
         held.withColumnRenamed("count", "n_before")

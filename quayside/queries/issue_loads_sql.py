@@ -1,6 +1,7 @@
 """The results of `issue_loads`, stated in DuckDB's SQL."""
 
 from quayside.queries.shared_sql import (
+    BUSIEST_PROJECT,
     CHANGES,
     CURSORS,
     IS_CURRENT,
@@ -65,7 +66,8 @@ changes_{run} AS (FROM seen_{run} LEFT JOIN cursors_{run} USING (project_key) WH
 target_{run} AS (
     FROM target_{run - 1} ANTI JOIN changes_{run} USING (project_key, jira)
     UNION ALL
-    SELECT project_key, jira, type_name, updated, status FROM changes_{run} SEMI JOIN routes USING (project_key, type_name)
+    SELECT project_key, jira, type_name, updated, status
+    FROM changes_{run} SEMI JOIN routes USING (project_key, type_name)
 )"""
     for run, landed_before in enumerate(["2024-03-01", "2024-05-01", "infinity"], start=1)
 )
@@ -104,6 +106,13 @@ SELECT project_key, name AS type_name,
 FROM counts FULL JOIN issue_types USING (project_key, name)
 """
 
+ISSUE_TABLE_EXPORT_SQL = f"""
+WITH {NEWEST}, {ROUTES}
+SELECT project_key, lower({legal_name("type_name")} || if(subtask, '_subtask', '')) AS table_name,
+       'created' AS action, count(*) AS n_rows
+FROM newest JOIN routes USING (project_key, type_name) WHERE project_key = {BUSIEST_PROJECT} GROUP BY ALL
+"""
+
 DELETE_CHANGED_KEYS_SQL = f"""
 WITH {VERSIONS}, {CURSORS},
 changed AS (SELECT DISTINCT project_key, jira, true AS gone FROM versions JOIN cursors USING (project_key)

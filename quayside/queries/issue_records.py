@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import json_text, names
-from quayside.functions.json_values import boolean_at, child_count, elements_at, kind, number_at, string_at, time_at, whole_number_at
+from quayside.functions.json_values import (
+    boolean_at,
+    child_count,
+    elements_at,
+    kind,
+    number_at,
+    string_at,
+    time_at,
+    whole_number_at,
+)
 from quayside.functions.json_walk import strings_starting_with
 from quayside.functions.times import TRACKER_OFFSET, to_utc_text
 from quayside.operators import dictionaries, members
@@ -16,7 +25,7 @@ from quayside.operators.pages import audit_scans
 from quayside.operators.records import json_objects, newest_versions, once_per_fetch, version_history
 from quayside.operators.schemas import json_member
 from quayside.plans.landing import land_scans, load_json_records, quarantine_records
-from quayside.queries.site import EXCLUDED_TYPES, new_dataset, read_tables
+from quayside.queries.site import EXCLUDED_TYPES, busiest_projects, new_dataset, read_feed, read_pages, read_tables
 from quayside.sources.folder import read_table
 
 UNWANTED_COLUMNS = ("Description", "Suivi_temporel", "etat", "summary")
@@ -29,7 +38,7 @@ def paged_issue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each scan's issues once, despite retries, repeats and pages past the end."""
     dataset = new_dataset(spark)
     landed = dataset.table("scan_issues")
-    land_scans(read_table(spark, data_dir, "search_pages"), landed, dataset.table("unreadable_pages"))
+    land_scans(read_pages(spark, data_dir), landed, dataset.table("unreadable_pages"))
     return landed.read().select(
         "scan_id", "issue_key", "times_seen", "start_at", "position", "issue_id", "updated_text", "n_histories"
     )
@@ -37,7 +46,7 @@ def paged_issue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which scans are complete, and which skipped or repeated issues or never ended."""
-    return audit_scans(read_table(spark, data_dir, "search_pages"))
+    return audit_scans(read_pages(spark, data_dir))
 
 
 def json_infer_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +75,15 @@ def issue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the records that no load could place, and list them with their reasons."""
     dataset = new_dataset(spark)
     rejected = dataset.table("quarantine")
-    quarantine_records(*read_tables(spark, data_dir, "issue_feed", "issue_types"), dataset.table("accepted"), rejected)
+    types = read_table(spark, data_dir, "issue_types")
+    quarantine_records(read_feed(spark, data_dir), types, dataset.table("accepted"), rejected)
     return rejected.read().select("fetch_id", "project_key", "fetched_at", "reason", "n_copies")
 
 
 def issue_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of every state of each issue, with its period of validity."""
     table = new_dataset(spark).table("issue_history")
-    table.overwrite(version_history(read_table(spark, data_dir, "issue_feed")))
+    table.overwrite(version_history(read_feed(spark, data_dir)))
     return table.read()
 
 
@@ -89,21 +99,20 @@ def type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current issues of the project with the most records, which is the one worth syncing on its own."""
+    """The current issues of the busiest project."""
     feed = read_table(spark, data_dir, "issue_feed")
-    busiest = feed.groupBy("project_key").count().orderBy(F.desc("count"), "project_key").take(1)
-    return newest_versions(dictionaries.of_projects(feed, [row.project_key for row in busiest])).select(*_ISSUE_COLUMNS)
+    return newest_versions(dictionaries.of_projects(feed, busiest_projects(feed))).select(*_ISSUE_COLUMNS)
 
 
 def type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues that are now of type Anomalie."""
-    issues = newest_versions(read_table(spark, data_dir, "issue_feed"))
+    issues = newest_versions(read_feed(spark, data_dir))
     return dictionaries.of_type(issues, "Anomalie").select(*_ISSUE_COLUMNS)
 
 
 def exclude_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues that are not now of an excluded type."""
-    issues = newest_versions(read_table(spark, data_dir, "issue_feed"))
+    issues = newest_versions(read_feed(spark, data_dir))
     return dictionaries.without_types(issues, EXCLUDED_TYPES).select(*_ISSUE_COLUMNS)
 
 
@@ -149,7 +158,7 @@ def strip_accents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamps_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-entered times of first contact in UTC. Text that is no time stays as it is."""
-    records = json_objects(read_table(spark, data_dir, "issue_feed"))
+    records = json_objects(read_feed(spark, data_dir))
     entered = with_costly_columns(records, raw_text=string_at(F.col("record"), "$.fields.customfield_10002"))
     texts = once_per_fetch(entered.select("fetch_id", "raw_text").where("raw_text IS NOT NULL"))
     return texts.withColumn("utc_text", to_utc_text(F.col("raw_text"))).selectExpr(
@@ -163,8 +172,9 @@ def _object_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_timestamps_to_utc(spark: SparkSession, data_dir: str, offset: str = TRACKER_OFFSET) -> DataFrame:
     """Rewrite the local times in whole records as UTC, and list every date-like string of the result."""
-    converted = _object_payloads(spark, data_dir).withColumn("payload", json_text.times_to_utc(F.col("payload"), offset))
-    return converted.select("fetch_id", F.inline(strings_starting_with(F.col("payload"), DATE_SHAPE)))
+    payload = F.col("payload")
+    converted = _object_payloads(spark, data_dir).withColumn("payload", json_text.times_to_utc(payload, offset))
+    return converted.select("fetch_id", F.inline(strings_starting_with(payload, DATE_SHAPE)))
 
 
 def null_empty_structs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,4 +199,4 @@ def null_empty_structs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stringify_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels and the nested lots of each record as comma-separated text."""
-    return members.lists_as_text(read_table(spark, data_dir, "issue_feed"), ["labels", "customfield_10005"])
+    return members.lists_as_text(read_feed(spark, data_dir), ["labels", "customfield_10005"])

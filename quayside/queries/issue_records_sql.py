@@ -1,6 +1,7 @@
 """The results of `issue_records`, stated in DuckDB's SQL."""
 
 from quayside.queries.shared_sql import (
+    BUSIEST_PROJECT,
     FETCHES,
     FIELD_MEMBERS,
     NEWEST,
@@ -89,9 +90,7 @@ FROM (
 
 _CURRENT_ISSUES = f"WITH {NEWEST} SELECT project_key, jira, type_name, updated FROM newest"
 
-PROJECT_FILTER_SQL = f"""{_CURRENT_ISSUES}
-WHERE project_key = (SELECT project_key FROM issue_feed GROUP BY ALL ORDER BY count(*) DESC, project_key LIMIT 1)
-"""
+PROJECT_FILTER_SQL = f"{_CURRENT_ISSUES} WHERE project_key = {BUSIEST_PROJECT}"
 
 TYPE_FILTER_SQL = f"{_CURRENT_ISSUES} WHERE type_name = 'Anomalie'"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
@@ -12,12 +14,14 @@ from quayside.operators.schemas import union_by_name
 from quayside.plans import replication
 from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationReport, copy_schema
 from quayside.plans.table_sync import sync_table
-from quayside.queries.site import new_dataset, read_tables, registry_source
+from quayside.queries.site import REGISTRY_KEYS, new_dataset, read_tables, registry_source
 from quayside.reports.profiles import count_values, measure_size, per_table
+from quayside.scratch import Scratch
 from quayside.session import local_table
+from quayside.sinks.catalog import CatalogDataset, connector_options
 from quayside.sinks.target import Dataset
 from quayside.sinks.writer import write_table
-from quayside.sources.folder import read_table
+from quayside.sources.folder import FolderSource, read_table
 from quayside.sources.relational import open_source
 
 MONTHLY_FEES_QUERY = """
@@ -31,6 +35,12 @@ MONTHLY_FEES_QUERY = """
     GROUP BY 1, 2, 3
 """
 
+_COPY_FACTS = "table_name string, status string, n_rows bigint, column_names string, n_floats int, error_text string"
+
+_COLUMN_FACTS = """
+    table_name string, column_name string, status string, ordinal int, is_float boolean, n_rows bigint, n_values bigint
+"""
+
 
 def _describe_copies(spark: SparkSession, report: ReplicationReport, dataset: Dataset) -> DataFrame:
     rows = []
@@ -41,9 +51,7 @@ def _describe_copies(spark: SparkSession, report: ReplicationReport, dataset: Da
             n_floats = sum(isinstance(field.dataType, FloatType) for field in copy.schema)
             facts = check.n_found if check else copy.count(), ",".join(copy.columns), n_floats
         rows.append((outcome.table_name, outcome.status, *facts, outcome.error))
-    return local_table(
-        spark, rows, "table_name string, status string, n_rows bigint, column_names string, n_floats int, error_text string"
-    )
+    return local_table(spark, rows, _COPY_FACTS)
 
 
 def replicate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,16 +65,13 @@ def replicate_owner_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the base tables of the treasury database's owner REGISTRY, and account for every copied column."""
     dataset, source = new_dataset(spark), registry_source(spark, data_dir, "treasury", upper_case=True)
     report = copy_schema(spark, source, "REGISTRY", dataset, CopySettings(piece_bytes=None), exclude=["AUDIT_TRAIL"])
-    failed = local_table(
-        spark,
-        [(name, "", "failed", None, None, None, None) for name in report.failed_tables],
-        "table_name string, column_name string, status string, ordinal int, is_float boolean, n_rows bigint, n_values bigint",
-    )
-    copies = {done.table_name: dataset.table(done.table_name).read() for done in report.outcomes if done.status == "ok"}
-    if not copies:
+    blanks = [(name, "", "failed", None, None, None, None) for name in report.failed_tables]
+    failed = local_table(spark, blanks, _COLUMN_FACTS)
+    if not report.copied_tables:
         return failed
-    counted = per_table(copies, count_values)
-    return failed.union(counted.selectExpr("table_name", "column_name", "'ok'", "ordinal", "data_type = 'float'", "n_rows", "n_values"))
+    counted = per_table({name: dataset.table(name).read() for name in report.copied_tables}, count_values)
+    copied = counted.withColumns({"status": F.lit("ok"), "is_float": F.col("data_type") == "float"})
+    return failed.union(copied.select(*failed.columns))
 
 
 def replicate_without_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +81,37 @@ def replicate_without_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _describe_copies(spark, report, dataset).drop("error_text")
 
 
+def warehouse_connector_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the registry into a new catalog dataset, by both of a warehouse connector's ways of loading.
+
+    A light copy goes in directly. The whole one then replaces it through a temporary bucket, which
+    adds the binary columns. The session's own catalog serves here; see the README for a warehouse's.
+    """
+    source = FolderSource(spark, data_dir, exports={name: name for name in REGISTRY_KEYS})
+    namespace, folder, rows = f"registry_{uuid.uuid4().hex}", Scratch(spark, "catalog").path, []
+
+    def load(way: str, options: dict[str, str], **changes) -> None:
+        dataset = CatalogDataset(spark, namespace, options=options, location=f"{folder}/{namespace}")
+        for done in replication.replicate_schema(spark, source, "registry", dataset, **changes).outcomes:
+            result = done.result
+            rows.append((way, done.table_name, result.action, ",".join(result.added), result.check.n_found))
+
+    try:
+        load("direct", connector_options(), drop_types=["binary"])
+        load("bucket", connector_options(f"{folder}/bucket"))
+    finally:
+        spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
+    return local_table(spark, rows, "way string, table_name string, action string, added string, n_rows bigint")
+
+
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the permits over an outdated copy with other columns. Bytes and maps are shown as text."""
     target = new_dataset(spark).table("permits")
     prior, permits = read_tables(spark, data_dir, "permits_prior", "permits")
     target.overwrite(prior)
     replication.copy_table(permits, target)
-    shown = {
-        "seal": "hex(seal) AS seal_hex",
-        "attrs": "array_join(transform(sort_array(map_entries(attrs)), e -> concat_ws('=', e.key, e.value)), ';') AS attrs_text",
-    }
+    entries = "transform(sort_array(map_entries(attrs)), entry -> concat_ws('=', entry.key, entry.value))"
+    shown = {"seal": "hex(seal) AS seal_hex", "attrs": f"array_join({entries}, ';') AS attrs_text"}
     copy = target.read()
     return copy.selectExpr(*(shown.get(name, name) for name in copy.columns))
 

@@ -55,7 +55,20 @@ SELECT permit_id, office_id, holder, stage, filed_on, changed_at,
 FROM permits
 """
 
-WRITE_OVERWRITE_SQL = "SELECT stage, count(*) AS n_rows, sum(fee)::DECIMAL(22, 2) AS total_fee FROM permits GROUP BY stage"
+WAREHOUSE_CONNECTOR_LOAD_SQL = """
+WITH registry AS (
+    SELECT 'permits' AS table_name, 'seal' AS binary_column, count(*) AS n_rows FROM permits
+    UNION ALL SELECT 'fee_entries', 'voucher', count(*) FROM fee_entries
+    UNION ALL SELECT 'offices', '', count(*) FROM offices
+)
+SELECT 'direct' AS way, table_name, 'created' AS action, '' AS added, n_rows FROM registry
+UNION ALL
+SELECT 'bucket', table_name, if(binary_column = '', 'overwritten', 'recreated'), binary_column, n_rows FROM registry
+"""
+
+WRITE_OVERWRITE_SQL = """
+SELECT stage, count(*) AS n_rows, sum(fee)::DECIMAL(22, 2) AS total_fee FROM permits GROUP BY stage
+"""
 
 WRITE_EVOLVE_SCHEMA_SQL = """
 SELECT permit_id, holder, stage, changed_at, fee::VARCHAR::FLOAT AS fee, desk_code, channel

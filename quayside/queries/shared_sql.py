@@ -76,6 +76,8 @@ IS_NEWEST = "row_number() OVER (PARTITION BY project_key, jira ORDER BY updated
 
 NEWEST = f"{VERSIONS},\nnewest AS (SELECT * FROM versions QUALIFY {IS_NEWEST})"
 
+BUSIEST_PROJECT = "(SELECT project_key FROM issue_feed GROUP BY ALL ORDER BY count(*) DESC, project_key LIMIT 1)"
+
 ROUTES = "routes AS (SELECT project_key, name AS type_name, subtask FROM issue_types WHERE name <> 'Épopée')"
 
 CURSORS = """cursors AS (

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.json_values import elements_at, string_at
+from quayside.operators.cursor import update_time
+from quayside.operators.schemas import json_member
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans.issue_sync import SyncSettings
 from quayside.scratch import Scratch
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetDataset
-from quayside.sources.folder import FolderSource, read_table
+from quayside.sources.folder import FolderSource, read_json_table, read_table
 
 # The permit registry: its tables and their primary keys.
 REGISTRY_KEYS = {"permits": "permit_id", "fee_entries": "entry_id", "offices": "office_id"}
@@ -25,13 +28,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return dict(zip(names, read_tables(spark, data_dir, *names)))
+
+
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_json_table(spark, data_dir, "issue_feed")
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_json_table(spark, data_dir, "search_pages")
+
+
+def busiest_projects(feed: DataFrame, how_many: int = 1) -> list[str]:
+    """The projects with the most records, which are the ones worth a run of their own."""
+    ranked = feed.groupBy("project_key").count().orderBy(F.desc("count"), "project_key")
+    return [row.project_key for row in ranked.take(how_many)]
 
 
 def registry_source(spark: SparkSession, data_dir: str, source_name: str, upper_case: bool = False) -> FolderSource:
     """One database's catalog, with the registry's exports as the contents of the tables of those names."""
     catalog = read_table(spark, data_dir, "source_tables").where(F.col("source_name") == source_name)
-    return FolderSource(spark, data_dir, catalog, {name.upper() if upper_case else name: name for name in REGISTRY_KEYS})
+    exports = {name.upper() if upper_case else name: name for name in REGISTRY_KEYS}
+    return FolderSource(spark, data_dir, catalog, exports)
 
 
 def new_dataset(spark: SparkSession) -> ParquetDataset:
@@ -47,3 +65,21 @@ def stored_issue_tables(spark: SparkSession, data_dir: str) -> IssueTables:
     tables = new_issue_tables(spark)
     tables.restore(*read_tables(spark, data_dir, "stored_issues", "issue_types"))
     return tables
+
+
+def text_of(rows: DataFrame, *path: str) -> Column:
+    """The string at a path of the type tables; null where there is none."""
+    return string_at(json_member(rows.schema, *path))
+
+
+def issue_states(rows: DataFrame) -> DataFrame:
+    """The rows of the type tables in brief."""
+    return rows.select(
+        "project_key",
+        "jira",
+        "type_name",
+        update_time(rows.schema, UPDATE_COLUMN).alias("updated"),
+        text_of(rows, "Etat", "name").alias("status"),
+        text_of(rows, "Intitule").alias("summary"),
+        F.array_size(elements_at(json_member(rows.schema, "changelog", "histories"))).alias("n_histories"),
+    )

@@ -6,9 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.queries.issue_loads import issue_states
-from quayside.queries.site import SYNC, new_dataset, new_issue_tables, read_tables
-from quayside.sources.folder import read_table, stream_table
+from quayside.queries.site import SYNC, issue_states, new_dataset, new_issue_tables, read_tables
+from quayside.sources.folder import read_table, spread, stream_table
 from quayside.streaming.appends import append_table, land_pages
 from quayside.streaming.monitors import watch_feed_health, watch_fields
 from quayside.streaming.runner import await_all, rows_per_batch
@@ -17,9 +16,13 @@ from quayside.streaming.upserts import upsert_issues
 log = logging.getLogger(__name__)
 
 
+def _json_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(stream_table(spark, data_dir, name), data_dir, name)
+
+
 def stream_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the type tables from the feed as a stream, late records and type changes included."""
-    tables, feed = new_issue_tables(spark), stream_table(spark, data_dir, "issue_feed")
+    tables, feed = new_issue_tables(spark), _json_stream(spark, data_dir, "issue_feed")
     fields, types = read_tables(spark, data_dir, "tracker_fields", "issue_types")
     await_all(upsert_issues(feed, tables, fields, types, f"{tables.path}/checkpoint", SYNC))
     return issue_states(tables.read()).drop("n_histories")
@@ -27,7 +30,7 @@ def stream_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack search pages into a landing table of issue records as they arrive."""
-    folder, pages = new_dataset(spark).path, stream_table(spark, data_dir, "search_pages")
+    folder, pages = new_dataset(spark).path, _json_stream(spark, data_dir, "search_pages")
     await_all(*land_pages(pages, f"{folder}/landing", f"{folder}/quarantine", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/landing").drop("payload")
 
@@ -45,13 +48,13 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per project and day of update, and how late they land, kept current from the stream."""
     dataset = new_dataset(spark)
     health = dataset.table("feed_health")
-    await_all(watch_feed_health(stream_table(spark, data_dir, "issue_feed"), health, f"{dataset.path}/checkpoint"))
+    await_all(watch_feed_health(_json_stream(spark, data_dir, "issue_feed"), health, f"{dataset.path}/checkpoint"))
     return health.read()
 
 
 def stream_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each project started to use each field, kept current from the stream."""
-    dataset, feed = new_dataset(spark), stream_table(spark, data_dir, "issue_feed")
+    dataset, feed = new_dataset(spark), _json_stream(spark, data_dir, "issue_feed")
     seen = dataset.table("fields_seen")
     await_all(watch_fields(feed, read_table(spark, data_dir, "tracker_fields"), seen, f"{dataset.path}/checkpoint"))
     return seen.read()

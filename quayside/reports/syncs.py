@@ -88,9 +88,11 @@ def reconcile(
     return with_cursor(findings, marks).select("project_key", "jira", "finding", "source_updated", "stored_updated", repairs)
 
 
-def fanout_account(issues: DataFrame, types: DataFrame, written: DataFrame, exclude_types: Collection[str] = ()) -> DataFrame:
-    """Per project and type: its current `issues`, the rows `written`, and why any were not."""
-    counted = issues.fillna("", ["type_name"]).groupBy(*TYPE_KEY).agg(F.count("*").alias("n_issues"))
+def fanout_account(
+    account: DataFrame, types: DataFrame, written: DataFrame, exclude_types: Collection[str] = ()
+) -> DataFrame:
+    """Per project and type: the issues in the `account` of a full load, the rows `written`, and why any were not."""
+    counted = account.fillna("", ["type_name"]).groupBy(*TYPE_KEY).agg(F.sum("n_issues").alias("n_issues"))
     listed = types.selectExpr("project_key", "name AS type_name", "true AS listed")
     outcome = (
         F.when(F.isnull("listed"), "unlisted")

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quayside.storage import TemporaryFolder
 
@@ -31,18 +33,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch(TemporaryFolder):
-    """A fresh folder inside `parent`, by default inside the shared folder."""
+    """A fresh folder inside `parent`, by default inside the shared folder. A `with` block removes it."""
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         super().__init__(spark, parent or shared_folder(spark), label)
         self._spark = spark
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write `rows` here and return them as read back."""
-        path = f"{self.path}/rows"
+        path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def hold_and_measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like `hold`, but also compute named `aggregates` of the rows on their way out."""
+        observation = Observation()
+        held = self.hold(rows.observe(observation, *aggregates))
+        return held, observation.get
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that is read later or more than once."""
@@ -52,8 +66,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, parent: str | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is removed when the block ends."""
-    scratch = Scratch(rows.sparkSession, "stage", parent)
-    try:
+    with Scratch(rows.sparkSession, "stage", parent) as scratch:
         yield scratch.hold(rows)
-    finally:
-        scratch.remove()

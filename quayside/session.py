@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -38,6 +38,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from merging small shuffle partitions, for work that costs far more than its bytes suggest.
+
+    Parsing JSON that compresses tenfold is such work, and so is writing many small tables.
+    """
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"})
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A small table of Python rows with DDL `columns`. Going through Arrow lets Spark know its size."""
     schema = StructType.fromDDL(columns)
@@ -54,7 +62,7 @@ def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS)
 
 
 def run_side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
     """Run one Spark job per item, `at_once` at a time, in the caller's job group."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.dictionaries import TYPE_KEY, type_tables
-from quayside.scratch import materialize
+from quayside.scratch import staged
 from quayside.session import local_table
 from quayside.sinks.parquet import ParquetTable
 
@@ -37,9 +39,12 @@ class IssueTables:
             return self.store.read()
         return local_table(self.spark, [], "project_key string, table_name string, type_name string, jira string")
 
+    def of_projects(self, projects: Collection[str]) -> DataFrame:
+        return self.store.read(lambda table: table["project_key"] in projects)
+
     def table(self, project_key: str, table_name: str) -> DataFrame:
         """The rows of one table, under that table's own schema."""
-        return self.store.read({"project_key": project_key, "table_name": table_name}.__eq__)
+        return self.store.read(lambda table: table == {"project_key": project_key, "table_name": table_name})
 
     def restore(self, export: DataFrame, types: DataFrame) -> None:
         """Replace the contents by an export of all tables, in which `type_name` says where a row belongs.
@@ -47,14 +52,16 @@ class IssueTables:
         A type that is no longer among the `types` keeps its rows, in a table named after it.
         """
         found = export.select("project_key", F.col("type_name").alias("name")).distinct()
-        routes = materialize(type_tables(found.join(types, found.columns, "left")))
-        self.store.overwrite(export.join(routes, TYPE_KEY))
+        with staged(type_tables(found.join(types, found.columns, "left"))) as routes:
+            self.store.overwrite(export.join(routes, TYPE_KEY))
 
     def set_aside(self, rejected: DataFrame) -> None:
         """Add rejected records to the quarantine, except those that an earlier run put there."""
         rejected = rejected.select("project_key", *_REJECT_KEY, "reason", "payload")
         if self.quarantine.exists():
             held = self.quarantine.read()
-            rejected = rejected.join(held, [rejected[name].eqNullSafe(held[name]) for name in _REJECT_KEY], "left_anti")
-        if not rejected.isEmpty():
-            self.quarantine.append(rejected.hint("rebalance"))
+            is_held = [rejected[name].eqNullSafe(held[name]) for name in _REJECT_KEY]
+            rejected = rejected.join(held, is_held, "left_anti")
+            if rejected.isEmpty():
+                return
+        self.quarantine.append(rejected.hint("rebalance"))

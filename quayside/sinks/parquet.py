@@ -1,7 +1,7 @@
 """Tables kept as plain Parquet folders.
 
 Overwriting a folder in place empties it first, so a failed job would leave nothing. Here every
-write goes to a new folder, and becomes visible when a small pointer file that lists the current
+write goes to a new folder, and becomes visible when a small pointer file that names the current
 folders is created:
 
     <table>/data/<load>/[<column>=<value>/...]part-*.parquet
@@ -16,40 +16,44 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
-from urllib.parse import quote
+from urllib.parse import quote, unquote_plus
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.schemas import nullable, union_by_name
-from quayside.session import session_settings
+from quayside.functions.names import spark_identifier
+from quayside.operators.schemas import conform, merge_types, nullable, union_by_name
+from quayside.session import on_all_cores, run_side_by_side
 from quayside.storage import StoragePath
 
 # Chooses partitions by their values, such as {"project_key": "OPS", "table_name": "Bug"}.
-PartitionTest = Callable[[dict], bool]
+PartitionTest = Callable[[dict[str, str]], bool]
 
-# The only partition of a table without partition columns.
-_WHOLE_TABLE = "{}"
-
-# Many small partitions cost time per file rather than per byte, so they must not be merged into one task.
-_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Each load is a scan of its own, so a merge that meets this many writes the table afresh.
+MAX_LOADS = 64
 
 
 @dataclass(frozen=True)
 class Load:
-    """One written folder. `partitions` are the JSON-encoded ones still in use, out of `n_written`."""
+    """One written folder, and the labels of its partitions that are still in use, like "OPS/Bug"."""
 
     folder: str
     schema: str
     partitions: list[str]
-    n_written: int
 
-    def keeping(self, test: Callable[[str], bool]) -> Load:
-        return replace(self, partitions=list(filter(test, self.partitions)))
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
+
+    def without(self, labels: Collection[str]) -> Load:
+        return replace(self, partitions=[label for label in self.partitions if label not in labels])
+
+    def within(self, labels: Collection[str]) -> Load:
+        return replace(self, partitions=[label for label in self.partitions if label in labels])
 
 
 @dataclass(frozen=True)
@@ -60,14 +64,20 @@ class Version:
     published_at: datetime | None = None
     loads: list[Load] = field(default_factory=list)
 
+    @property
+    def partitions(self) -> set[str]:
+        return {label for load in self.loads for label in load.partitions}
+
 
 class ParquetTable:
-    """A table under `path`, for one writer at a time. Text partition columns must not hold nulls."""
+    """A table under `path`, for one writer at a time. Partition columns are text without nulls."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.name = self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        encoded = "".join(f", url_encode({spark_identifier(name)})" for name in partition_by)
+        self._label = f"concat_ws('/'{encoded})"
         self._known: Version | None = None
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
@@ -77,77 +87,49 @@ class ParquetTable:
     def modified(self) -> datetime | None:
         return self.version().published_at
 
-    def partitions(self) -> list[dict]:
+    def partitions(self) -> list[dict[str, str]]:
         """The values of the partitions that hold rows."""
-        encoded = {partition for load in self.version().loads for partition in load.partitions}
-        return [json.loads(partition) for partition in sorted(encoded)]
+        return [self._values(label) for label in sorted(self.version().partitions)]
 
     def read(self, only: PartitionTest | None = None) -> DataFrame:
         """The current rows, or those of the partitions that pass `only`."""
-        loads = self.version().loads
-        if not loads:
+        current = self.version()
+        if not current.loads:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        if only:
-            loads = [load.keeping(lambda partition: only(json.loads(partition))) for load in loads]
-        return self._read(loads)
+        chosen = self._passing(current, only) if only else current.partitions
+        return self._read([load.within(chosen) for load in current.loads])
 
     def overwrite(self, rows: DataFrame, **options: str) -> None:
         base = self.version()
-        self.publish(base, [self.write(rows, **options)])
+        self._publish(base, [self._write(rows, **options)])
 
     def append(self, rows: DataFrame, **options: str) -> None:
         base = self.version()
         if base.loads:
-            rows = union_by_name([self._read(base.loads).limit(0), rows])
-        self.publish(base, [*base.loads, self.write(rows, **options)])
+            rows = conform(rows, merge_types(base.loads[-1].columns, rows.schema))
+        self._publish(base, [*base.loads, self._write(rows, **options)])
 
-    def merge(self, delete: DataFrame, insert: DataFrame | None = None, clear: PartitionTest | None = None) -> None:
-        """In one step: empty the partitions that pass `clear`, delete by key, and add `insert`.
+    def merge(
+        self, delete: DataFrame | None = None, insert: Iterable[DataFrame] = (), clear: PartitionTest | None = None
+    ) -> None:
+        """In one step: empty the partitions that pass `clear`, delete by key, and add the rows of `insert`.
 
         `delete` holds the key columns; a row with a null key is never deleted. Only partitions
-        that lose a row are rewritten, and finding them reads the key columns alone.
+        that lose a row are rewritten, and finding them reads the key columns alone. Each DataFrame
+        of `insert` is written under its own schema; the rewritten rows go with it if there is just one.
         """
         base = self.version()
-        kept, survivors = self.without_keys(base, delete, clear)
-        parts = [rows for rows in (survivors, insert) if rows is not None]
-        self.publish(base, [*kept, self.write(union_by_name(parts))])
-
-    def without_keys(
-        self, base: Version, keys: DataFrame, clear: PartitionTest | None = None
-    ) -> tuple[list[Load], DataFrame | None]:
-        """Split `base` into the loads that a delete leaves as they are, and the rows it has to write again."""
-        if not base.loads:
-            return [], None
-        loads = [load.keeping(lambda partition: not (clear and clear(json.loads(partition)))) for load in base.loads]
-        hit = self._read(loads).join(keys, keys.columns, "left_semi")
-        touched = set(hit.agg(F.collect_set(self._partition())).first()[0])
-        rewritten = self._read([load.keeping(touched.__contains__) for load in loads])
-        kept = [load.keeping(lambda partition: partition not in touched) for load in loads]
-        return kept, rewritten.join(keys, keys.columns, "left_anti").select(rewritten["*"])
-
-    def write(self, rows: DataFrame, **options: str) -> Load:
-        """Write `rows` to a new folder, which nobody reads until it is published."""
-        folder, schema = f"data/{uuid.uuid4().hex}", nullable(rows.schema).json()
-        if not self.partition_by:
-            rows.write.options(**options).parquet(f"{self.path}/{folder}")
-            return Load(folder, schema, [_WHOLE_TABLE], 1)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        seen = Observation()
-        rows = rows.hint("rebalance", *self.partition_by).observe(seen, F.collect_set(self._partition()).alias("all"))
-        with session_settings(self.spark, _USE_ALL_CORES):
-            rows.write.options(**options).partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        partitions = sorted(seen.get["all"])
-        return Load(folder, schema, partitions, len(partitions))
-
-    def publish(self, base: Version, loads: list[Load]) -> None:
-        """Make `loads` the contents. Fails if another writer has published since `base`."""
-        now = datetime.now(UTC)
-        if base.published_at:
-            now = max(now, base.published_at + timedelta(microseconds=1))
-        # An emptied table keeps its last load for the schema.
-        in_use = [load for load in loads if load.partitions] or loads[-1:]
-        pointer = {"published_at": now.isoformat(), "loads": [asdict(load) for load in in_use]}
-        self._pointer(base.number + 1).create_text(json.dumps(pointer, indent=1))
+        cleared = self._passing(base, clear) if clear else set()
+        loads = [load.without(cleared) for load in base.loads]
+        touched = base.partitions - cleared if len(loads) >= MAX_LOADS else self._holding(loads, delete)
+        parts = list(insert)
+        if touched:
+            stayed = self._read([load.within(touched) for load in loads])
+            if delete is not None:
+                stayed = stayed.join(delete, delete.columns, "left_anti").select(stayed["*"])
+            parts = [union_by_name([stayed, *parts])] if len(parts) == 1 else [stayed, *parts]
+        if parts or cleared:
+            self._publish(base, [*(load.without(touched) for load in loads), *self._write_all(parts)])
 
     def version(self) -> Version:
         """The newest published version. The pointers are listed once and followed from there."""
@@ -166,6 +148,48 @@ class ParquetTable:
         written = {f"data/{name}" for name in StoragePath(self.spark, f"{self.path}/data").child_names()}
         return [f"{self.path}/{folder}" for folder in sorted(written - {load.folder for load in self.version().loads})]
 
+    def _values(self, label: str) -> dict[str, str]:
+        return dict(zip(self.partition_by, map(unquote_plus, label.split("/"))))
+
+    def _passing(self, version: Version, test: PartitionTest) -> set[str]:
+        return {label for label in version.partitions if test(self._values(label))}
+
+    def _holding(self, loads: list[Load], keys: DataFrame | None) -> set[str]:
+        """The partitions that hold one of the `keys`."""
+        if keys is None or not any(load.partitions for load in loads):
+            return set()
+        hit = self._read(loads).join(keys, keys.columns, "left_semi")
+        return set(hit.selectExpr(f"collect_set({self._label})").first()[0])
+
+    def _write(self, rows: DataFrame, **options: str) -> Load:
+        """Write `rows` to a new folder, which nobody reads until it is published."""
+        folder, schema = f"data/{uuid.uuid4().hex}", nullable(rows.schema).json()
+        if not self.partition_by:
+            rows.write.options(**options).parquet(f"{self.path}/{folder}")
+            return Load(folder, schema, [""])
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        seen, labels = Observation(), F.expr(f"collect_set({self._label}) AS labels")
+        rows = rows.hint("rebalance", *self.partition_by).observe(seen, labels)
+        with on_all_cores(rows.sparkSession):
+            rows.write.options(**options).partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        return Load(folder, schema, sorted(seen.get["labels"]))
+
+    def _write_all(self, parts: list[DataFrame]) -> list[Load]:
+        if len(parts) == 1:
+            return [self._write(parts[0])]
+        with on_all_cores(self.spark):
+            return run_side_by_side(self.spark, self._write, parts)
+
+    def _publish(self, base: Version, loads: list[Load]) -> None:
+        """Make `loads` the contents. Fails if another writer has published since `base`."""
+        now = datetime.now(UTC)
+        if base.published_at:
+            now = max(now, base.published_at + timedelta(microseconds=1))
+        # An emptied table keeps its last load for the schema.
+        in_use = [load for load in loads if load.partitions] or loads[-1:]
+        pointer = {"published_at": now.isoformat(), "loads": [asdict(load) for load in in_use]}
+        self._pointer(base.number + 1).create_text(json.dumps(pointer, indent=1))
+
     def _pointer(self, number: int) -> StoragePath:
         return StoragePath(self.spark, f"{self.path}/published/{number:010d}.json")
 
@@ -174,14 +198,10 @@ class ParquetTable:
         loads = [Load(**load) for load in pointer["loads"]]
         return Version(number, datetime.fromisoformat(pointer["published_at"]), loads)
 
-    def _partition(self) -> Column:
-        """A row's partition, encoded as in `Load.partitions`."""
-        return F.to_json(F.struct(*self.partition_by)) if self.partition_by else F.lit(_WHOLE_TABLE)
-
-    def _scan(self, schema: str, *folders: str) -> DataFrame:
-        """The rows in `folders`. They never change, so their files are listed only once."""
+    def _scan(self, *loads: Load) -> DataFrame:
+        """The rows of loads with one schema. They never change, so their files are listed only once."""
+        columns, folders = loads[0].columns, tuple(load.folder for load in loads)
         if folders not in self._scans:
-            columns = StructType.fromJson(json.loads(schema))
             rows = self.spark.read.schema(columns).parquet(*(f"{self.path}/{folder}" for folder in folders))
             # Spark reads partition columns last, and an empty partition value as null.
             self._scans[folders] = rows.fillna("", self.partition_by).to(columns) if self.partition_by else rows
@@ -190,20 +210,18 @@ class ParquetTable:
     def _read(self, loads: list[Load]) -> DataFrame:
         in_use = [load for load in loads if load.partitions]
         if not in_use:
-            columns = StructType.fromJson(json.loads(loads[-1].schema))
-            return self.spark.read.schema(columns).parquet()
-        if not self.partition_by:
-            folders = defaultdict(list)
-            for load in in_use:
-                folders[load.schema].append(load.folder)
-            return union_by_name(self._scan(schema, *alike) for schema, alike in folders.items())
-        return union_by_name(self._read_partitions(load) for load in in_use)
+            return self.spark.read.schema(loads[-1].columns).parquet()
+        if self.partition_by:
+            return union_by_name(map(self._read_partitions, in_use))
+        by_schema = defaultdict(list)
+        for load in in_use:
+            by_schema[load.schema].append(load)
+        return union_by_name(self._scan(*alike) for alike in by_schema.values())
 
     def _read_partitions(self, load: Load) -> DataFrame:
-        rows = self._scan(load.schema, load.folder)
-        if len(load.partitions) == load.n_written:
-            return rows
-        return rows.where(F.array_contains(F.split(F.lit("\n".join(load.partitions)), "\n"), self._partition()))
+        # Labels are URL-encoded, so they need no escaping. The filter prunes folders, not rows.
+        labels = ", ".join(f"'{label}'" for label in load.partitions)
+        return self._scan(load).where(f"{self._label} IN ({labels})")
 
 
 class ParquetDataset:

@@ -61,6 +61,12 @@ DERBY = Dialect(
         FROM sys.systables t JOIN sys.sysschemas s ON s.schemaid = t.schemaid
         WHERE s.schemaname = {schema}
     """,
+    sizes_sql="""
+        SELECT t.tablename, SUM(p.numallocatedpages * p.pagesize) size_bytes
+        FROM sys.systables t, sys.sysschemas s, TABLE(syscs_diag.space_table()) p
+        WHERE s.schemaid = t.schemaid AND p.tableid = t.tableid AND s.schemaname = {schema}
+        GROUP BY t.tablename
+    """,
 )
 
 DIALECTS = {dialect.name: dialect for dialect in (POSTGRESQL, ORACLE, DERBY)}

@@ -15,6 +15,9 @@ from quayside.storage import StoragePath
 
 _SUFFIX = ".parquet"
 
+# Spark gives a task at least this much of a file to read.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}{_SUFFIX}"
@@ -25,6 +28,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal the `rows` of a table out to all cores, if it is too small on storage for Spark to split it that far.
+
+    A few megabytes of compressed JSON take seconds to parse. A larger table is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size_bytes = StoragePath(rows.sparkSession, table_path(folder, name)).size_bytes()
+    return rows.repartition(cores) if size_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def read_json_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """`read_table` for a table whose rows are about to be parsed; see `spread`."""
+    return spread(read_table(spark, folder, name), folder, name)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """`read_table` as a stream of its files. `options` such as maxBytesPerTrigger size the batches."""
     # A file stream takes a single file only by way of a pattern; this one has one alternative.
@@ -78,7 +96,7 @@ class FolderSource:
     def query(self, text: str) -> DataFrame:
         """Run Spark SQL over the tables that the text names, without touching the session's views."""
         named = [table for table in self.exports if re.search(rf"(?<!\w){re.escape(table)}(?!\w)", text, re.I)]
-        tables = {f"table_{number}": read_table(self.spark, self.folder, self.exports[name]) for number, name in enumerate(named)}
+        tables = {f"table_{number}": self.read("", name) for number, name in enumerate(named)}
         bindings = ", ".join(f"{spark_identifier(name)} AS (TABLE {{{slot}}})" for name, slot in zip(named, tables))
         if not tables:
             return self.spark.sql(text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.operators.dictionaries import of_projects
 from quayside.operators.pages import pages_before_end, unpack_pages
 from quayside.operators.records import check_records
-from quayside.sources.folder import read_table
+from quayside.sources.folder import read_json_table, read_table
 
 
 class IssueSource(Protocol):
@@ -36,7 +36,8 @@ class _Landed:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read the landed table, `tracker_fields` and `issue_types` from `folder`."""
-        return cls(*(read_table(spark, folder, name) for name in (cls.table_name, "tracker_fields", "issue_types")))
+        fields, types = (read_table(spark, folder, name) for name in ("tracker_fields", "issue_types"))
+        return cls(read_json_table(spark, folder, cls.table_name), fields, types)
 
     def landed_before(self, time: str) -> Self:
         """The source as it was at a UTC time like "2024-03-01 06:00", for replaying past runs."""

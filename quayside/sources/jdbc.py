@@ -80,7 +80,10 @@ class JdbcSource:
     def tables(self, schema: str) -> DataFrame:
         listed = self._ask(self.dialect.tables_sql, schema).toDF("table_name", "table_type")
         sizes = self._sizes(schema)
-        listed = listed.withColumn("size_bytes", F.lit(None)) if sizes is None else listed.join(sizes, "table_name", "left")
+        if sizes is None:
+            listed = listed.withColumn("size_bytes", F.lit(None))
+        else:
+            listed = listed.join(sizes, "table_name", "left")
         return listed.select(
             F.lit(self.dialect.name).alias("dialect"),
             F.lit(schema).alias("table_schema"),

@@ -25,8 +25,10 @@ class RelationalSource(Protocol):
         """The result of a SQL query over the source's tables."""
 
 
-def open_source(spark: SparkSession, source: RelationalSource | str) -> RelationalSource:
-    """A database for an address like `[jdbc:]postgresql://host/db`, a folder for any other text."""
+def open_source(spark: SparkSession, source: RelationalSource | str, **database_settings) -> RelationalSource:
+    """A `JdbcSource` for an address like `[jdbc:]postgresql://host/db`, a `FolderSource` for any other text."""
     if not isinstance(source, str):
         return source
-    return JdbcSource(spark, source) if source.startswith("jdbc:") or dialect_of(source) else FolderSource(spark, source)
+    if source.startswith("jdbc:") or dialect_of(source):
+        return JdbcSource(spark, source, **database_settings)
+    return FolderSource(spark, source)

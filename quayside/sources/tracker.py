@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection
 from urllib.parse import quote
 
@@ -11,24 +12,37 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import TRACKER_ZONE, cursor_text
 from quayside.operators.cursor import with_cursor
-from quayside.operators.pages import audit_scans, parse_pages, unpack_pages
+from quayside.operators.pages import audit_scans, outline_pages, unpack_pages
 from quayside.scratch import materialize
 from quayside.session import local_table
 from quayside.sources.tracker_client import FETCHED_COLUMNS, TrackerClient
 
+log = logging.getLogger(__name__)
+
 
 class IncompleteHarvestError(RuntimeError):
     """Issues moved between pages during the harvest. Loading it could carry the cursor past a missed one."""
 
 
 class Tracker:
-    """The tracker behind `client`, asked over at most `connections` at a time. It searches in time zone `zone`."""
-
-    def __init__(self, spark: SparkSession, client: TrackerClient, connections: int = 8, zone: str = TRACKER_ZONE):
+    """The tracker behind `client`, asked over at most `connections` at a time. It searches in time zone `zone`.
+
+    A harvest during which issues moved between pages is made again, up to `attempts` times in all.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        client: TrackerClient,
+        connections: int = 8,
+        zone: str = TRACKER_ZONE,
+        attempts: int = 3,
+    ):
         self.spark = spark
         self.client = client
         self.connections = connections
         self.zone = zone
+        self.attempts = attempts
 
     def fields(self) -> DataFrame:
         rows = [(field["id"], field["name"]) for field in json.loads(self.client.get("field"))]
@@ -48,29 +62,35 @@ class Tracker:
     def harvest(self, projects: Collection[str] | None, marks: DataFrame) -> DataFrame:
         """The landed pages of one scan per project, for the issues updated after its cursor in `marks`.
 
-        The first pages tell how many issues there are, so the others can be fetched side by side.
         A failed request or an incomplete scan raises an error here, before any table is written.
         """
-        size = self.client.page_size
         scans = self._scans(projects, marks)
+        for _ in range(self.attempts):
+            pages = self._pages(scans)
+            gap = audit_scans(pages).where("NOT complete").join(scans, "scan_id").first()
+            if gap is None:
+                return pages
+            log.warning("Issues of %s moved between pages during the harvest", gap.project_key)
+        raise IncompleteHarvestError(f"{gap.project_key}: received {gap.n_keys} of {gap.announced} issues")
+
+    def _pages(self, scans: DataFrame) -> DataFrame:
+        """The first pages tell how many issues there are, so the others can be fetched side by side."""
+        size = self.client.page_size
         first = self._fetch(scans.selectExpr("*", "0 AS start_at", f"{size} AS stop_at"))
         unfinished = (
-            parse_pages(first)
+            outline_pages(first)
             .groupBy("scan_id")
-            .agg(F.max("total").alias("total"), F.min(F.array_size("issues")).alias("fewest"))
+            .agg(F.max("total").alias("total"), F.min("n_issues").alias("fewest"))
             .where("fewest > 0")
         )
         # The last span has no stop: it reads on to the empty page, and so catches issues added meanwhile.
+        stop_at = f"if(start_at + {size} < total, start_at + {size}, NULL) AS stop_at"
         spans = (
             scans.join(unfinished, "scan_id")
             .selectExpr("*", f"explode(sequence({size}, greatest(int(total) - 1, {size}), {size})) AS start_at")
-            .selectExpr(*scans.columns, "start_at", f"if(start_at + {size} < total, start_at + {size}, NULL) AS stop_at")
+            .selectExpr(*scans.columns, "start_at", stop_at)
         )
-        pages = first.union(self._fetch(spans)).selectExpr("shiftleft(scan_id, 32) + start_at AS page_id", "*")
-        gap = audit_scans(pages).where("NOT complete").join(scans, "scan_id").first()
-        if gap:
-            raise IncompleteHarvestError(f"{gap.project_key}: received {gap.n_keys} of {gap.announced} issues")
-        return pages
+        return first.union(self._fetch(spans)).selectExpr("shiftleft(scan_id, 32) + start_at AS page_id", "*")
 
     def _keys(self, projects: Collection[str] | None) -> list[str]:
         if projects is None:

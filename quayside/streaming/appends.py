@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.pages import unpack_pages, unreadable_pages
+from quayside.operators.pages import outline_pages, unpack_pages, unreadable_pages
 from quayside.plans.replication import CopySettings, adapt_types
 from quayside.streaming.runner import start
 
@@ -35,5 +35,5 @@ def land_pages(
     )
     return (
         _append(records, landing, f"{checkpoint}/landing", every),
-        _append(unreadable_pages(pages), quarantine, f"{checkpoint}/quarantine", every),
+        _append(unreadable_pages(outline_pages(pages)), quarantine, f"{checkpoint}/quarantine", every),
     )

@@ -22,9 +22,8 @@ from quayside.streaming.runner import start
 
 LATE_HOURS = 24
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 
 
 def _keep_current(

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.dictionaries import of_projects
-from quayside.operators.records import ISSUE_KEY, VERSION_ORDER, check_records
+from quayside.operators.records import ISSUE_KEY, VERSION_ORDER, check_records, newest_and_rejected
 from quayside.plans.issue_sync import IssueLoader, SyncSettings
-from quayside.scratch import staged
+from quayside.scratch import Scratch
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetTable
 from quayside.streaming.runner import start
 
 
+def _outdated(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The keys whose version in `arrived` is older than the one in `ledger`."""
+    version = F.struct(*VERSION_ORDER)
+    known = ledger.select(*ISSUE_KEY, version.alias("newest"))
+    return arrived.join(known, ISSUE_KEY).where(version < F.col("newest")).select(*ISSUE_KEY)
+
+
 def apply_arrivals(feed: DataFrame, loader: IssueLoader, ledger: ParquetTable) -> None:
     """Upsert the versions in `feed` that are not older than the ones in `ledger`.
 
@@ -22,15 +29,14 @@ def apply_arrivals(feed: DataFrame, loader: IssueLoader, ledger: ParquetTable) -
     version of a wanted type cannot bring it back. It is written last, and an equal version is
     applied again, so repeating a batch that broke off anywhere gives the same tables.
     """
-    with staged(loader.prepare(check_records(of_projects(feed, loader.settings.projects)))) as batch:
+    changes = newest_and_rejected(check_records(of_projects(feed, loader.settings.projects)))
+    with loader.staged(changes) as batch, Scratch(ledger.spark, "outdated") as scratch:
         if ledger.exists():
-            newest = ledger.read().select(*ISSUE_KEY, F.struct(*VERSION_ORDER).alias("newest"))
-            current = batch.where("reason IS NULL").join(newest, ISSUE_KEY, "left")
-            current = current.where(F.isnull("newest") | (F.struct(*VERSION_ORDER) >= F.col("newest")))
-            batch = current.drop("newest").unionByName(batch.where("reason IS NOT NULL"))
-        if loader.apply(batch).n_changed:
-            applied = batch.where("reason IS NULL").select(*ISSUE_KEY, *VERSION_ORDER)
-            ledger.merge(delete=applied.select(*ISSUE_KEY), insert=applied)
+            batch = batch.without(scratch.hold(_outdated(batch.changed, ledger.read())))
+        loader.apply(batch)
+        if batch.counts.n_changed:
+            applied = batch.changed.select(*ISSUE_KEY, *VERSION_ORDER)
+            ledger.merge(delete=applied.select(*ISSUE_KEY), insert=[applied])
 
 
 def upsert_issues(
@@ -45,4 +51,5 @@ def upsert_issues(
     """Upsert each batch of the streaming `feed` into `tables`. No version is dropped for being late."""
     loader = IssueLoader(tables, fields, types, settings)
     ledger = ParquetTable(tables.spark, f"{tables.path}/ledger")
-    return start(feed.writeStream.foreachBatch(lambda batch, _: apply_arrivals(batch, loader, ledger)), checkpoint, every)
+    writer = feed.writeStream.foreachBatch(lambda arrived, _: apply_arrivals(arrived, loader, ledger))
+    return start(writer, checkpoint, every)
