@@ -117,5 +117,5 @@ def count_path_kinds(rows: DataFrame, group: str, text: Column, time_pattern: st
             ]
             yield pa.RecordBatch.from_pylist(counted, schema)
 
-    counted = rows.select(group, text.alias("text")).mapInArrow(count, "group string, path string, kind string, n bigint")
-    return counted.withColumnRenamed("group", group)
+    columns = "group string, path string, kind string, n bigint"
+    return rows.select(group, text.alias("text")).mapInArrow(count, columns).withColumnRenamed("group", group)

@@ -122,7 +122,8 @@ def dependency_waves(nodes: DataFrame, needs: DataFrame) -> DataFrame:
     edges = needs.where("node != needs").distinct()
     for end in ("node", "needs"):
         edges = edges.join(nodes.withColumnRenamed("node", end), end, "left_semi")
-    start = edges.selectExpr("node", "needs", "1L AS lead", "0L AS met").union(nodes.selectExpr("node", "NULL", "0L", "0L"))
+    floors = nodes.selectExpr("node", "NULL AS needs", "0L AS lead")
+    start = edges.selectExpr("node", "needs", "1L AS lead").union(floors).selectExpr("*", "0L AS met")
     # Once a pass meets no need, every unfinished node waits for another unfinished one.
     settled = _settle(start, _substitute_needs, F.expr("if(count(needs) > 0, 1 + sum(met), 0)"))
     return settled.groupBy("node").agg(F.expr("if(count(needs) = 0, int(max(lead)), NULL) AS wave"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     others = ", ".join(spark_identifier(name) for name in rows.columns if name not in keys)
     latest = F.expr(f"max_by(struct({others}), struct({', '.join(map(spark_identifier, order))})) AS _latest")
     grouped = rows.groupBy(*map(spark_identifier, keys)).agg(latest, *aggregates)
-    return grouped.selectExpr(*("_latest.*" if name == "_latest" else spark_identifier(name) for name in grouped.columns))
+    columns = ("_latest.*" if name == "_latest" else spark_identifier(name) for name in grouped.columns)
+    return grouped.selectExpr(*columns)
+
+
+def distinct_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of a stream once, where rows with equal `keys` are copies.
+
+    On a stream Spark sends every copy to the task that holds its key, so most are dropped beforehand.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(list(keys))
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

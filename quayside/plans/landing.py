@@ -43,7 +43,11 @@ def load_json_records(feed: DataFrame, records: Target, set_aside: Target) -> No
 
 def quarantine_records(feed: DataFrame, types: DataFrame, accepted: Target, rejected: Target) -> None:
     """Split the feed into the records that a load could place and the others, each with its `reason`."""
-    reason = F.expr("coalesce(reason, CASE WHEN type_name IS NULL THEN 'no_type' WHEN NOT routed THEN 'unlisted_type' END)")
+    reason = F.expr("""
+        CASE WHEN reason IS NOT NULL THEN reason
+             WHEN type_name IS NULL THEN 'no_type'
+             WHEN NOT routed THEN 'unlisted_type' END
+    """)
     rejects = with_routed_flag(check_records(feed), types).withColumn("reason", reason).where("reason IS NOT NULL")
     rejected.overwrite(rejects.groupBy(*feed.columns, "reason").agg(F.count("*").alias("n_copies")))
     accepted.overwrite(once_per_fetch(feed).join(rejected.read().select("fetch_id"), "fetch_id", "left_anti"))

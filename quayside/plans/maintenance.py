@@ -29,7 +29,8 @@ def repair_repeated_keys(export: DataFrame, types: DataFrame, tables: IssueTable
     """Write `export` to `tables` with only the latest row of each key, and return the keys that repeated."""
     keyed = export.where("jira IS NOT NULL").select(*ISSUE_KEY, *STORED_ORDER, "type_name")
     per_type = latest_per_key(keyed, [*ISSUE_KEY, "type_name"], STORED_ORDER, F.count("*").alias("n"))
-    per_key = latest_per_key(per_type, ISSUE_KEY, STORED_ORDER, F.sum("n").alias("n_rows"), F.count("*").alias("n_types"))
+    counts = F.sum("n").alias("n_rows"), F.count("*").alias("n_types")
+    per_key = latest_per_key(per_type, ISSUE_KEY, STORED_ORDER, *counts)
     repeated = materialize(
         per_key.where("n_rows > 1").selectExpr(
             "project_key", "jira", "n_rows", "n_types", "row_id AS kept_row_id", "type_name AS kept_type"

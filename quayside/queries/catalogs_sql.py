@@ -17,7 +17,8 @@ _NAME_SETS = """name_sets AS (
 )"""
 
 CATALOG_DISCOVERY_SQL = f"""
-SELECT {_NAMES}, '"' || replace(table_schema, '"', '""') || '"."' || replace(table_name, '"', '""') || '"' AS quoted_name,
+SELECT {_NAMES},
+       '"' || replace(table_schema, '"', '""') || '"."' || replace(table_name, '"', '""') || '"' AS quoted_name,
        {_NOT_DENIED} AS with_deny, {_ALLOWED} AS with_both
 FROM {_LISTED}
 """
@@ -73,7 +74,9 @@ reaches AS (
     FROM needs
     UNION SELECT r.table_id, n.ref_table_id FROM reaches r JOIN needs n ON n.table_id = r.ref_table_id
 ),
-stuck AS (SELECT table_id FROM reaches WHERE ref_table_id IN (SELECT table_id FROM reaches WHERE table_id = ref_table_id)),
+stuck AS (
+    SELECT table_id FROM reaches WHERE ref_table_id IN (SELECT table_id FROM reaches WHERE table_id = ref_table_id)
+),
 chains AS (
     SELECT table_id, 0 AS length FROM source_tables ANTI JOIN stuck USING (table_id)
     UNION SELECT n.table_id, length + 1 FROM chains c JOIN needs n ON n.ref_table_id = c.table_id

@@ -34,7 +34,8 @@ WITH {_ATTEMPTS},
 refreshes AS (SELECT table_id, max(started_at) AS last_refresh FROM attempts WHERE refreshed GROUP BY table_id)
 SELECT table_id, last_refresh,
        (SELECT count(*) FROM attempts a
-        WHERE a.table_id = t.table_id AND failed AND started_at > coalesce(last_refresh, '-infinity')) AS failures_since,
+        WHERE a.table_id = t.table_id AND failed
+          AND started_at > coalesce(last_refresh, '-infinity')) AS failures_since,
        last_refresh IS NULL OR last_refresh + INTERVAL 168 HOUR < (SELECT max(started_at) FROM copy_log) AS overdue
 FROM source_tables t LEFT JOIN refreshes USING (table_id)
 """

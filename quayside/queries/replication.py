@@ -11,6 +11,7 @@ from pyspark.sql.types import FloatType
 from quayside.functions.sizes import PIECE_BYTES, piece_count
 from quayside.operators import columns
 from quayside.operators.schemas import union_by_name
+from quayside.operators.sequence import with_sequence
 from quayside.plans import replication
 from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationReport, copy_schema
 from quayside.plans.table_sync import sync_table
@@ -20,7 +21,7 @@ from quayside.scratch import Scratch
 from quayside.session import local_table
 from quayside.sinks.catalog import CatalogDataset, connector_options
 from quayside.sinks.target import Dataset
-from quayside.sinks.writer import write_table
+from quayside.sinks.writer import WriteSettings, write_table
 from quayside.sources.folder import FolderSource, read_table
 from quayside.sources.relational import open_source
 
@@ -137,16 +138,16 @@ def size_based_repartition(spark: SparkSession, data_dir: str, piece_bytes: int
     feed, target = read_table(spark, data_dir, "issue_feed"), new_dataset(spark).table("issue_feed")
     size_bytes = measure_size(feed.select("payload")).first().size_bytes
     pieces = piece_count(size_bytes, piece_bytes) or 0
-    settings = CopySettings(piece_bytes=piece_bytes, max_shuffled_pieces=pieces, confirmation=None)
+    settings = WriteSettings(piece_bytes=piece_bytes, confirmation=None)
     write_table(feed, target, settings, size_bytes)
     files = target.read().groupBy("_metadata.file_name").count()
-    counts = files.selectExpr("int(split_part(file_name, '-', 2)) AS piece", "count")
-    return (
-        spark.range(pieces)
-        .selectExpr("int(id) AS piece", f"{size_bytes}L AS size_bytes")
-        .join(counts, "piece", "left")
-        .selectExpr("piece", "size_bytes", "coalesce(count, 0) AS n_rows")
-    )
+    if pieces <= settings.max_shuffled_pieces:
+        # Each task wrote one piece, under a name like part-00007-..., or no file if it got no rows.
+        written = files.selectExpr("int(split_part(file_name, '-', 2)) AS piece", "count")
+        numbered = spark.range(pieces).selectExpr("int(id) AS piece").join(written, "piece", "left")
+    else:
+        numbered = with_sequence(files, [], ["file_name"]).selectExpr("int(sequence_no - 1) AS piece", "count")
+    return numbered.selectExpr("piece", f"{size_bytes}L AS size_bytes", "coalesce(count, 0) AS n_rows")
 
 
 def table_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

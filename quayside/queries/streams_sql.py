@@ -5,7 +5,8 @@ from quayside.queries.shared_sql import FIELD_MEMBERS, NEWEST, PAGES, ROUTES, VE
 
 STREAM_ISSUE_UPSERT_SQL = f"""
 WITH {NEWEST}, {ROUTES}
-SELECT project_key, jira, type_name, updated, status, summary FROM newest SEMI JOIN routes USING (project_key, type_name)
+SELECT project_key, jira, type_name, updated, status, summary
+FROM newest SEMI JOIN routes USING (project_key, type_name)
 """
 
 STREAM_PAGE_LANDING_SQL = f"""

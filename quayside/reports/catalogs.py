@@ -62,8 +62,9 @@ def type_drift(columns: DataFrame) -> DataFrame:
 
 def plan_overwrites(tables: DataFrame, columns: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """What the next overwrite run would do to each table: its action, its casts and its pieces."""
+    n_casts = "count_if(side = 'source' AND startswith(data_type, 'decimal')) AS n_casts"
     shapes = (
-        _by_name(columns, *_COUNTS_PER_SIDE, "count_if(side = 'source' AND startswith(data_type, 'decimal')) AS n_casts")
+        _by_name(columns, *_COUNTS_PER_SIDE, n_casts)
         .groupBy("table_id")
         .agg(
             F.sum("n_source").alias("n_columns"),
@@ -95,7 +96,8 @@ def legal_column_names(columns: DataFrame) -> DataFrame:
     cleaned = columns.where("side = 'source'").select(
         "table_id", "ordinal", clean_name(F.col("column_name")).alias("clean_name")
     )
-    return with_name_sharing(cleaned, "clean_name", ["table_id"]).selectExpr(*cleaned.columns, "n_sharing > 1 AS collides")
+    shared = with_name_sharing(cleaned, "clean_name", ["table_id"])
+    return shared.selectExpr(*cleaned.columns, "n_sharing > 1 AS collides")
 
 
 def load_order(tables: DataFrame, columns: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import TRACKER_ZONE, seconds_between, wall_clock
 from quayside.operators.graphs import connected_groups, trace_roots
+from quayside.operators.keyed import join_per_key
 from quayside.operators.sequence import with_sequence
 from quayside.operators.stored import current_rows
 from quayside.scratch import materialize, staged
@@ -117,5 +118,6 @@ def link_groups(stored: DataFrame) -> DataFrame:
     links = stored.selectExpr("jira AS source", "explode(liens.outwardissue.key) AS target")
     with staged(nodes) as known:
         members = materialize(connected_groups(known, links).selectExpr("node AS jira", "leader AS group_key"))
-    sizes = materialize(members.groupBy("group_key").agg(F.count("*").alias("group_size")).where("group_size > 1"))
-    return members.join(sizes, "group_key", "left").selectExpr("jira", "group_key", "coalesce(group_size, 1) AS group_size")
+    sizes = members.groupBy("group_key").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    sized = join_per_key(members, sizes, ["group_key"], "left")
+    return sized.selectExpr("jira", "group_key", "coalesce(group_size, 1) AS group_size")

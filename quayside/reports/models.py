@@ -55,7 +55,9 @@ def _term_weights(examples: DataFrame) -> DataFrame:
     Each term's counts are smoothed towards the overall shares of the types. A pair that was never
     seen then weighs exactly nothing, and needs no row.
     """
-    counts = materialize(examples.select(_terms(), "type_name").groupBy("term", "type_name").agg(F.count("*").alias("n")))
+    pairs = examples.select(_terms(), "type_name")
+    counts = materialize(pairs.groupBy("term", "type_name").agg(F.count("*").alias("n")))
+    weight = f"log1p(n / {_SMOOTHING} / share) AS weight"
     per_type = counts.where(F.col("term") == _COMMON_TERM)
     shares = per_type.select("type_name", (F.col("n") / per_type.agg(F.sum("n")).scalar()).alias("share"))
     # An issue without any known term gets the commonest type, so that alone has to be a candidate for all.
@@ -64,7 +66,7 @@ def _term_weights(examples: DataFrame) -> DataFrame:
         counts.where(F.col("term") != _COMMON_TERM)
         .union(fallback)
         .join(shares, "type_name")
-        .selectExpr("term", "type_name AS suggested_type", f"log1p(n / {_SMOOTHING} / share) AS weight", "ln(share) AS prior")
+        .selectExpr("term", "type_name AS suggested_type", weight, "ln(share) AS prior")
     )
 
 

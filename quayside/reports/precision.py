@@ -16,7 +16,8 @@ def float_losses(rows: DataFrame) -> DataFrame:
     """Per top-level decimal column: its values, those that a float does not give back, and the worst error."""
     scales = {field.name: field.dataType.scale for field in rows.schema if isinstance(field.dataType, DecimalType)}
     if not scales:
-        return local_table(rows.sparkSession, [], "column_name string, n_values bigint, n_altered bigint, max_abs_error double")
+        columns = "column_name string, n_values bigint, n_altered bigint, max_abs_error double"
+        return local_table(rows.sparkSession, [], columns)
 
     def losses(error: Column, scale: int) -> list[Column]:
         return [

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.names import column, spark_identifier
+from quayside.functions.names import column, spark_identifier, spark_literal
 from quayside.functions.sizes import PIECE_BYTES, piece_count_column, total_bytes
 from quayside.operators.schemas import union_by_name
 
@@ -37,14 +36,17 @@ def count_rows(rows: DataFrame) -> DataFrame:
 def count_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and other column: its `ordinal` from 1, its `data_type`, and its rows and non-null values."""
     fields = [field for field in rows.schema if field.name not in by]
-    counts = F.expr(f"array({', '.join(f'count({spark_identifier(field.name)})' for field in fields)})")
-    described = json.dumps([{"column_name": field.name, "data_type": field.dataType.simpleString()} for field in fields])
+    described = ", ".join(
+        f"""struct({spark_literal(field.name)} AS column_name,
+                   {spark_literal(field.dataType.simpleString())} AS data_type,
+                   count({spark_identifier(field.name)}) AS n_values)"""
+        for field in fields
+    )
     return (
         rows.groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), counts.alias("counts"))
-        .withColumn("described", F.from_json(F.lit(described), "array<struct<column_name string, data_type string>>"))
-        .selectExpr(*by, "n_rows", "posexplode(arrays_zip(described, counts)) AS (n, pair)")
-        .selectExpr(*by, "pair.described.*", "n + 1 AS ordinal", "n_rows", "pair.counts AS n_values")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({described}) AS described"))
+        .selectExpr(*by, "n_rows", "posexplode(described) AS (n, facts)")
+        .selectExpr(*by, "facts.column_name", "facts.data_type", "n + 1 AS ordinal", "n_rows", "facts.n_values")
     )
 
 
@@ -65,4 +67,5 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("approx_distinct"),
         ]
 
-    return per_column(rows, {f.name: profile(column(f.name)) for f in rows.schema if not isinstance(f.dataType, _NOT_KEYS)})
+    names = [field.name for field in rows.schema if not isinstance(field.dataType, _NOT_KEYS)]
+    return per_column(rows, {name: profile(column(name)) for name in names})

@@ -72,7 +72,8 @@ def reconcile(
 ) -> DataFrame:
     """The keys on which the tracker and the warehouse disagree, and whether the next sync would repair them."""
     marks = materialize(high_water_marks(stored, update_column))
-    source = with_routed_flag(newest_versions(feed), types, exclude_types).withColumnRenamed("updated", "source_updated")
+    newest = newest_versions(feed).withColumnRenamed("updated", "source_updated")
+    source = with_routed_flag(newest, types, exclude_types)
     held = (
         _stored_keys(stored, update_column)
         .groupBy(*ISSUE_KEY)
@@ -85,7 +86,9 @@ def reconcile(
                       WHEN stored_updated > source_updated THEN 'ahead' END"""
     findings = source.join(held, ISSUE_KEY, "full").withColumn("finding", F.expr(finding)).where("finding IS NOT NULL")
     repairs = is_after_cursor(F.col("source_updated")).alias("next_sync_repairs")
-    return with_cursor(findings, marks).select("project_key", "jira", "finding", "source_updated", "stored_updated", repairs)
+    return with_cursor(findings, marks).select(
+        "project_key", "jira", "finding", "source_updated", "stored_updated", repairs
+    )
 
 
 def fanout_account(

@@ -8,9 +8,9 @@ fingerprint.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 from datetime import datetime
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
@@ -62,7 +62,7 @@ class WatchedOverwrite:
         for _ in range(confirmation.looks - 1):
             if check.verified:
                 break
-            time.sleep(confirmation.seconds_apart)
+            sleep(confirmation.seconds_apart)
             check = self._look(sent)
         if not check.verified:
             raise UnconfirmedWriteError(self._target.name, check)

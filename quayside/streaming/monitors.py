@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.json_values import is_present
 from quayside.functions.times import seconds_between
+from quayside.operators.keyed import distinct_stream
 from quayside.operators.members import with_fields
-from quayside.operators.records import once_per_fetch, versions
+from quayside.operators.records import versions
 from quayside.plans.table_sync import upsert
 from quayside.session import session_settings
 from quayside.sinks.parquet import ParquetTable
@@ -44,7 +45,7 @@ def watch_feed_health(
     """Per project and UTC day of update: the versions that landed, and how late."""
     lag = seconds_between(F.col("updated"), F.col("fetched_at")).alias("lag")
     summary = (
-        once_per_fetch(versions(feed).select("fetch_id", "project_key", "updated", lag))
+        distinct_stream(versions(feed).select("fetch_id", "project_key", "updated", lag), ["fetch_id"])
         .groupBy("project_key", F.col("updated").cast("date").alias("update_day"))
         .agg(
             F.count("*").alias("n_versions"),

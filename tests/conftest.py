@@ -10,6 +10,8 @@ from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+_CODE_CACHE = "-XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +22,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
+        # Short jobs end before the optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} -XX:TieredStopAtLevel=1 {_CODE_CACHE}")
+        .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving shows up any dependence on the session's time zone.
@@ -53,7 +57,7 @@ def empty_dir(data_root, tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), no_rows, like=data_root / "sf0.001")
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     """In turn: the sample tables, a few hand-made awkward rows, and tables without rows."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -68,5 +68,15 @@ def feed_of(spark, *payloads, project="T", first_id=1):
     return local_table(spark, rows, FEED_COLUMNS)
 
 
+def dictionaries(spark):
+    """A field dictionary in which two names clash, and the issue types of the projects T and U."""
+    names = {"updated": "Mise à jour", "cf_1": "1er contact", "cf_2": "Notes", "cf_3": "Réf. ", "cf_4": "Réf/ "}
+    types = [(project, name, name == "Sub task") for project in "TU" for name in ("Bug", "Task", "Epic", "Sub task")]
+    return (
+        local_table(spark, names.items(), "id string, name string"),
+        local_table(spark, types, "project_key string, name string, subtask boolean"),
+    )
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

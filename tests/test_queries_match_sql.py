@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 
 from quayside import queries
-from tests.support import assert_matches_sql
+from tests.stated import compare_side_by_side, stated_queries
+
+STATED = stated_queries(queries)
 
 
-def stated_queries(package):
-    """Pairs the constant NAME_SQL in `<module>_sql` with the function `name` in `<module>`."""
-    names = {module.name for module in pkgutil.iter_modules(package.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        code, statements = (importlib.import_module(f"{package.__name__}.{name}{end}") for end in ("", "_sql"))
-        for function_name, function in vars(code).items():
-            if statement := getattr(statements, f"{function_name.upper()}_SQL", None):
-                yield pytest.param(function, statement, id=function_name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    return compare_side_by_side(request, spark, data_dir, STATED)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries(queries)))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
