@@ -27,7 +27,8 @@ def is_local_time(value) -> bool:
 
 
 def plain(text: str) -> str:
-    return "".join(character for character in unicodedata.normalize("NFKD", text) if unicodedata.combining(character) == 0)
+    decomposed = unicodedata.normalize("NFKD", text)
+    return "".join(character for character in decomposed if unicodedata.combining(character) == 0)
 
 
 def legal(text: str) -> str:
@@ -54,7 +55,10 @@ def rewritten(document, replacement):
 
 
 def with_utc_times(document):
-    return rewritten(document, lambda _, value: is_local_time(value) and (instant(value).isoformat(" ", "microseconds"),))
+    def in_utc(_, value):
+        return is_local_time(value) and (instant(value).isoformat(" ", "microseconds"),)
+
+    return rewritten(document, in_utc)
 
 
 def with_null_members(document):

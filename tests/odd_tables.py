@@ -1,4 +1,4 @@
-"""A small set of all tables, full of awkward rows. Everything here, corrupted text included, is made up for the tests."""
+"""A small set of all tables, full of awkward rows. All of it, corrupted text included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ EARLY = "2024-02-01T10:00:00.000+1100"
 
 def issue(key, type_name="Anomalie", updated=LATE, envelope=(), **fields) -> dict:
     fields = {"issuetype": {"name": type_name}, "updated": updated, "status": {"name": "Ouvert"}, **fields}
-    changelog = {"total": 1, "histories": [{"id": "9", "created": EARLY, "items": [{"field": "status", "toString": "x"}]}]}
+    history = {"id": "9", "created": EARLY, "items": [{"field": "status", "toString": "x"}]}
+    changelog = {"total": 1, "histories": [history]}
     return {"id": "7", "key": key, "fields": fields, "changelog": changelog, **dict(envelope)}
 
 
@@ -40,7 +41,9 @@ _RECORDS = [
     issue("A-12", id=None, changelog="shadowed", customfield_10002="2024-01-01T08:30:00.123-03:30", created=EARLY),
     issue("A-13", customfield_10004={"child": {}}, customfield_10009=[{}, {"meta": {}}], timetracking={}, created="x"),
     issue("A-14", customfield_10005=[["a"], [], [[True, None], 2.5], {"b": 1, "a": [2]}], description='":{} \\"{}'),
-    issue("A-15", envelope={"changelog": {}}, **{"odd.name `x`": 1, "priority": {"name": "Haute"}, "PRIORITE": "shouted", "": 0}),
+    issue(
+        "A-15", envelope={"changelog": {}}, priority={"name": "Haute"}, PRIORITE="shouted", **{"odd.name `x`": 1, "": 0}
+    ),
     issue("A-16", envelope={"changelog": {"histories": "none"}}, timetracking={"timeSpentSeconds": 60}),
     issue("A-17", timetracking={"timeSpentSeconds": 1.5}, customfield_10004={"child": {"value": "é🚧"}}, summary=""),
     issue("", summary=" "),
@@ -56,7 +59,7 @@ _RECORDS = [
     [issue("A-24")],
 ]
 _PAYLOADS = [
-    *(json.dumps(record, ensure_ascii=n % 2 == 0, indent=1 if n % 3 == 0 else None) for n, record in enumerate(_RECORDS)),
+    *(json.dumps(record, ensure_ascii=n % 2 == 0, indent=None if n % 3 else 1) for n, record in enumerate(_RECORDS)),
     json.dumps(issue("A-25", customfield_10002=LATE)).replace("+", "\\u002B"),
     json.dumps(issue("A-26"))[:-1],
     json.dumps(issue("A-27")) + " trailing",
@@ -170,7 +173,7 @@ _ATTEMPTS = [
 _ATTEMPT = {"run_id": 1, "table_id": 0, "write_mode": "overwrite", "staged": False, "started_at": _BEFORE}
 _LOG_ROWS = [{**_ATTEMPT, "attempt_id": n, **attempt} for n, attempt in enumerate(_ATTEMPTS)]
 
-_CENT = Decimal("0.01")
+_CENT, _APRIL = Decimal("0.01"), at("2024-04-01")
 
 ROWS = {
     "issue_feed": _FEED_ROWS + _FEED_ROWS[::4],
@@ -212,7 +215,7 @@ ROWS = {
     ],
     "fee_entries": [
         {"entry_id": 1, "receipt_no": Decimal(16777216), "office_id": 1, "booked_at": at("2024-03-31 23:59:59")},
-        {"entry_id": 2, "receipt_no": Decimal(16777217), "office_id": 1, "booked_at": at("2024-04-01"), "amount": -_CENT},
+        {"entry_id": 2, "receipt_no": Decimal(2**24 + 1), "office_id": 1, "booked_at": _APRIL, "amount": -_CENT},
         {"entry_id": 3, "receipt_no": Decimal(16777217), "office_id": 7, "booked_at": at("2024-05-01"), "permit_id": 4},
         {"entry_id": 4, "receipt_no": Decimal(2**59), "tax_rate": Decimal(2**90), "permit_id": 4, "paid_by": "  "},
         {"entry_id": 5, "tax_rate": Decimal("0.0004882813"), "amount": Decimal("262144.13"), "voucher": b""},

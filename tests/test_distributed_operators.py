@@ -27,7 +27,8 @@ def test_latest_row_is_taken_whole_with_nulls_lowest(spark):
 @pytest.mark.parametrize("slices", [1, 7, 64])
 def test_sequence_continues_across_slices(spark, slices):
     chance = random.Random(slices)
-    rows = [(chance.choice(["hot", "hot", None, str(chance.randrange(40))]), at, chance.choice([None, at])) for at in range(400)]
+    keys = ["hot"] * 80 + [None] * 40 + [str(number) for number in range(40)]
+    rows = [(chance.choice(keys), at, chance.choice([None, at])) for at in range(400)]
     groups = defaultdict(list)
     for key, at, value in rows:
         groups[key].append((at, value))
@@ -84,7 +85,7 @@ def test_groups_of_long_chains_and_hubs(spark):
 
 def test_waves_of_long_chains_and_cycles(spark):
     nodes, edges = random_graph(3, 400)
-    needs = {node: {target for source, target in edges if source == node and target in nodes} - {node} for node in nodes}
+    needs = {node: {end for start, end in edges if start == node and end in nodes} - {node} for node in nodes}
     waves = {}
     while ready := [node for node in nodes if node not in waves and needs[node] <= waves.keys()]:
         waves |= {node: 1 + max((waves[needed] for needed in needs[node]), default=-1) for node in ready}

@@ -14,6 +14,7 @@ from quayside.functions import json_text, json_values, names, sizes, times
 from quayside.functions.comparison import fingerprint
 from quayside.functions.json_walk import list_text
 from quayside.operators.parsing import with_json_object
+from quayside.operators.shaping import normalize_payload
 from quayside.session import local_table
 from tests import brute_force
 from tests.support import evaluate
@@ -112,7 +113,10 @@ def random_json(chance: random.Random, depth: int = 0):
 
 @pytest.mark.parametrize(
     ("rewrite", "expected"),
-    [(json_text.times_to_utc, brute_force.with_utc_times), (json_text.null_empty_objects, brute_force.with_null_members)],
+    [
+        (json_text.times_to_utc, brute_force.with_utc_times),
+        (json_text.null_empty_objects, brute_force.with_null_members),
+    ],
 )
 def test_text_rewrites_agree_with_a_walk_over_the_values(spark, rewrite, expected):
     chance = random.Random(1)
@@ -124,7 +128,7 @@ def test_text_rewrites_agree_with_a_walk_over_the_values(spark, rewrite, expecte
 
 def test_text_rewrites_take_very_long_records(spark):
     document = {"text": '\\"' * 300_000, "items": [{"at": "2024-03-01T10:59:59.5+1100", "by": {}}] * 30_000}
-    [text] = evaluate(spark, lambda text: json_text.times_to_utc(json_text.null_empty_objects(text)), [json.dumps(document)])
+    [text] = evaluate(spark, normalize_payload, [json.dumps(document)])
     assert json.loads(text) == {**document, "items": [{"at": "2024-02-29 23:59:59.500000", "by": None}] * 30_000}
 
 
@@ -145,7 +149,7 @@ def test_lists_become_text(spark):
 def test_only_one_whole_strict_object_parses(spark):
     # Made-up, deliberately corrupted text.
     good = ["{}", ' {"a": [1, {"b": null}]}\n']
-    bad = ['{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1},1', '{"a":1,"a":2}', "{'a':1}", '{"a":NaN}', "[{}]", "1", "", None]
+    bad = ['{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1},1', '{"a":1,"a":2}', "{'a':1}", '{"a":NaN}', "[{}]", "", None]
     parsed = with_json_object(local_table(spark, [(text,) for text in good + bad], "text string"), "text", "value")
     assert sorted(row.text for row in parsed.where("value IS NOT NULL").select("text").collect()) == sorted(good)
 

@@ -39,7 +39,7 @@ def states(tables):
 
 
 def as_json(rows) -> dict[str, dict]:
-    return {row.jira: json.loads(row.text) for row in rows.select("jira", F.to_json(F.struct("*")).alias("text")).collect()}
+    return {key: json.loads(text) for key, text in rows.select("jira", F.to_json(F.struct("*"))).collect()}
 
 
 def test_incremental_sync_replaces_moves_and_adds_issues(tables):
@@ -75,9 +75,9 @@ def test_incremental_sync_replaces_moves_and_adds_issues(tables):
 
 
 def test_syncing_in_steps_equals_one_full_load(spark, tables, tmp_path):
-    chance = random.Random(4)
+    chance, types = random.Random(4), ["Bug", "Task", "Epic", "Unlisted"]
     history = [
-        record(f"T-{chance.randrange(25)}", chance.choice(["Bug", "Task", "Epic", "Gone"]), at(f"10:{n // 2:02}:{n % 2}1"), n=n)
+        record(f"T-{chance.randrange(25)}", chance.choice(types), at(f"10:{n // 2:02}:{n % 2}1"), n=n)
         for n in range(90)
     ]
     for seen in (30, 60, 90):
@@ -93,7 +93,8 @@ def test_rows_are_renamed_typed_and_in_utc(tables):
     fields = {"cf_1": {"seen": [local], "by": {}}, "cf_2": "secret", "other": "2024-03-01T10:59:59.5+0200", "jira": "x"}
     sync(tables, record("T-1", **fields))
     types = dict(tables.table("T", "Bug").dtypes)
-    assert (types["Mise_a_jour"], types["_1er_contact"]) == ("timestamp_ntz", "struct<by:void,seen:array<timestamp_ntz>>")
+    assert types["Mise_a_jour"] == "timestamp_ntz"
+    assert types["_1er_contact"] == "struct<by:void,seen:array<timestamp_ntz>>"
     assert {"Notes", "cf_2", "updated"}.isdisjoint(types)
     row = tables.read().first()
     assert row["_1er_contact"].seen == [datetime(2024, 2, 29, 23, 59, 59, 500_000)]
@@ -116,8 +117,10 @@ def test_fields_may_appear_and_change_type_between_runs(tables):
 
 def test_each_type_can_have_its_own_schema(tables):
     settings = replace(SETTINGS, schema_per_type=True)
-    sync(tables, record("T-1", "Bug", at("09:00:00"), size=1), record("T-2", "Task", at("09:00:00"), size="big"), settings=settings)
-    sync(tables, record("T-1", "Bug", at("10:00:00"), size=2), record("T-3", "Task", at("10:00:00"), size="s"), settings=settings)
+    first = record("T-1", "Bug", at("09:00:00"), size=1), record("T-2", "Task", at("09:00:00"), size="big")
+    second = record("T-1", "Bug", at("10:00:00"), size=2), record("T-3", "Task", at("10:00:00"), size="s")
+    for records in (first, second):
+        sync(tables, *records, settings=settings)
     assert [dict(tables.table("T", name).dtypes)["size"] for name in ("Bug", "Task")] == ["bigint", "string"]
     assert_rows(tables.table("T", "Task").select("size"), [("big",), ("s",)])
 

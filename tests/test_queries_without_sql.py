@@ -16,7 +16,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pyarrow.types as arrow_types
 
-from quayside.queries import copy_log, issue_analytics, issue_checks, issue_loads, issue_records, replication, table_checks
+from quayside.queries import (
+    copy_log,
+    issue_analytics,
+    issue_checks,
+    issue_loads,
+    issue_records,
+    replication,
+    table_checks,
+)
 from quayside.queries.shared_sql import NEWEST, VERSIONS
 from quayside.queries.streams_sql import STREAM_ISSUE_UPSERT_SQL
 from tests import brute_force
@@ -49,7 +57,7 @@ def test_pieces_are_even_and_hold_every_row(spark, data_dir):
     size = sum(len((row["payload"] or "").encode()) for row in feed)
     piece_bytes = size // 5 + 1
     pieces = sorted(replication.size_based_repartition(spark, data_dir, piece_bytes).collect())
-    assert [(piece.piece, piece.size_bytes) for piece in pieces] == [(n, size) for n in range(math.ceil(size / piece_bytes))]
+    assert [piece[:2] for piece in pieces] == [(number, size) for number in range(math.ceil(size / piece_bytes))]
     assert sum(piece.n_rows for piece in pieces) == len(feed)
     assert all(abs(piece.n_rows - len(feed) / len(pieces)) <= 2 for piece in pieces)
 
@@ -131,7 +139,8 @@ def test_times_are_converted_at_any_depth(spark, data_dir):
 
 
 def test_empty_members_become_null(spark, data_dir):
-    found = {row[0]: (json.loads(row[1]), *row[2:]) for row in issue_records.null_empty_structs(spark, data_dir).collect()}
+    rows = issue_records.null_empty_structs(spark, data_dir).collect()
+    found = {fetch_id: (json.loads(cleaned), *counts) for fetch_id, cleaned, *counts in rows}
     expected = {}
     for row, document in fetched_objects(data_dir):
         cleaned = brute_force.with_null_members(document)
@@ -145,7 +154,8 @@ def test_lists_become_text(spark, data_dir):
     def leaves(value):
         for path, leaf in nodes(value):
             if all(isinstance(step, int) for step in path) and not (isinstance(leaf, list) and leaf):
-                yield "" if leaf == [] else json.dumps(leaf, separators=(",", ":")) if isinstance(leaf, dict) else f"{leaf}"
+                text = json.dumps(leaf, separators=(",", ":")) if isinstance(leaf, dict) else f"{leaf}"
+                yield "" if leaf == [] else text
 
     expected = [
         (row["fetch_id"], name, ", ".join(leaves(member(document, "fields", name))))
@@ -164,7 +174,8 @@ def test_every_path_gets_a_column_type(spark, data_dir):
             for path, value in nodes(document["fields"]):
                 if path and value is not None and value != {}:
                     text = "".join("[]" if isinstance(step, int) else f".{step}" for step in path)[1:]
-                    kinds[type_name, text].append("timestamp" if brute_force.is_local_time(value) else words[type(value).__name__])
+                    kind = "timestamp" if brute_force.is_local_time(value) else words[type(value).__name__]
+                    kinds[type_name, text].append(kind)
     expected = []
     for key, seen in kinds.items():
         distinct = sorted(set(seen))
@@ -206,14 +217,16 @@ def test_upload_times_are_predicted_far_better_than_by_the_median(spark, data_di
     assert all(0 < row.predicted_seconds < math.inf for row in predictions)
     if len(training := seconds.keys() - later) >= 500:
         median = statistics.median(seconds[key] for key in training)
-        held_out = [(row.predicted_seconds, seconds[row.attempt_id]) for row in predictions if row.attempt_id in seconds]
+        held_out = [(guess, seconds[attempt_id]) for attempt_id, _, guess in predictions if attempt_id in seconds]
         error = sum(abs(math.log(guess / truth)) for guess, truth in held_out)
         assert error <= 0.3 * sum(abs(math.log(median / truth)) for _, truth in held_out)
 
 
 def test_suggested_types_beat_the_commonest_type(spark, data_dir):
     suggested = issue_analytics.issue_type_suggestion(spark, data_dir)
-    unstored = f"WITH {NEWEST} SELECT project_key, jira, type_name FROM newest ANTI JOIN stored_issues USING (project_key, jira)"
+    unstored = f"""
+        WITH {NEWEST} SELECT project_key, jira, type_name FROM newest ANTI JOIN stored_issues USING (project_key, jira)
+    """
     assert_rows(suggested.drop("suggested_type"), run_sql(data_dir, unstored).fetchall())
     stored, rows = Counter(row["type_name"] for row in table_rows(data_dir, "stored_issues")), suggested.collect()
     assert all(row.suggested_type in stored for row in rows)

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from quayside.functions.names import sql_identifier
 from quayside.plans.replication import LIGHT_COPY, ReplicationError, replicate_schema
 from quayside.plans.table_sync import sync_table
 from quayside.session import local_table
@@ -16,7 +17,7 @@ from quayside.sinks.parquet import ParquetDataset, ParquetTable
 from quayside.sources.dialects import DERBY, ORACLE, POSTGRESQL, dialect_of
 from quayside.sources.discovery import select_tables
 from quayside.sources.folder import FolderSource
-from quayside.sources.jdbc import JdbcSource
+from quayside.sources.jdbc import JdbcSource, sql_literal
 from quayside.sources.relational import open_source
 from tests.support import assert_rows, plan_of
 
@@ -70,7 +71,8 @@ def test_overwriting_again_changes_nothing_and_appending_doubles(spark, exports,
 )
 def test_an_allow_list_cancels_the_deny_list(spark, exclude, only, selected):
     rows = [("postgresql", "a", "VIEW"), ("postgresql", "b", "BASE TABLE"), ("oracle", "c", "BASE TABLE")]
-    catalog = local_table(spark, [*rows, ("oracle", "z", "VIEW")], "dialect string, table_name string, table_type string")
+    columns = "dialect string, table_name string, table_type string"
+    catalog = local_table(spark, [*rows, ("oracle", "z", "VIEW")], columns)
     assert_rows(select_tables(catalog, exclude, only).select("table_name"), zip(selected))
 
 
@@ -102,14 +104,15 @@ ENTRIES = [
 def database(spark):
     """The address of a database in this process. It also has the catalog views that the other dialects read."""
     address = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    values = ", ".join(f"({n}, {'NULL' if key is None else key}, {fee}, '{day}', '{memo}')" for n, key, fee, day, memo in ENTRIES)
+    schema, ledger = sql_identifier(SCHEMA), f"{sql_identifier(SCHEMA)}.{sql_identifier(LEDGER)}"
+    values = (", ".join("NULL" if value is None else sql_literal(value) for value in row) for row in ENTRIES)
     statements = [
-        """CREATE TABLE "O'Hara"."fee ""ledger\""" ("id" INT, "permit" BIGINT, "fee" DECIMAL(8,2), "day" DATE, "memo" VARCHAR(9))""",
-        f"""INSERT INTO "O'Hara"."fee ""ledger\""" VALUES {values}""",
-        """CREATE VIEW "O'Hara"."select" AS SELECT "id" FROM "O'Hara"."fee ""ledger\""" WHERE "id" < 2""",
+        f'CREATE TABLE {ledger} ("id" INT, "permit" BIGINT, "fee" DECIMAL(8,2), "day" DATE, "memo" VARCHAR(9))',
+        *(f"INSERT INTO {ledger} VALUES ({row})" for row in values),
+        f'CREATE VIEW {schema}."select" AS SELECT "id" FROM {ledger} WHERE "id" < 2',
         'CREATE TABLE other."select" ("id" INT, "changed_at" TIMESTAMP)',
         """INSERT INTO other."select" VALUES (1, '2024-03-01 10:00:00'), (2, '2024-03-01 11:00:00')""",
-        "CREATE TABLE information_schema.tables (table_schema VARCHAR(9), table_name VARCHAR(9), table_type VARCHAR(10))",
+        "CREATE TABLE information_schema.tables (table_schema VARCHAR(9), table_name VARCHAR(9), table_type CHAR(10))",
         "INSERT INTO information_schema.tables VALUES ('O''Hara', 'select', 'VIEW'), ('other', 'x', 'BASE TABLE')",
         "CREATE TABLE all_tables (owner VARCHAR(9), table_name VARCHAR(9), num_rows INT, avg_row_len INT)",
         "INSERT INTO all_tables VALUES ('HR', 'JOBS', 10, 30), ('HR', 'NEW', NULL, NULL), ('hr', 'other', 1, 1)",

@@ -77,10 +77,20 @@ def test_union_matches_names_at_any_depth_and_loses_no_value(spark):
                map('k', named_struct('y', true)) AS attrs, 'new' AS `odd.name`
     """)
     both = union_by_name([old, new]).select(F.to_json(F.struct("*")))
-    assert sorted((json.loads(text) for (text,) in both.collect()), key=lambda row: row["ID"]) == [
-        {"ID": 1, "items": [{"Name": "a", "at": "2024-03-10 02:30:00.000000"}], "attrs": {"k": {"x": 1}}, "mixed": {"n": 1}},
-        {"ID": 2, "items": [{"Name": "b", "at": "soon"}, None], "attrs": {"k": {"y": True}}, "mixed": "text", "odd.name": "new"},
-    ]
+    first, second = sorted((json.loads(text) for (text,) in both.collect()), key=lambda row: row["ID"])
+    assert first == {
+        "ID": 1,
+        "items": [{"Name": "a", "at": "2024-03-10 02:30:00.000000"}],
+        "attrs": {"k": {"x": 1}},
+        "mixed": {"n": 1},
+    }
+    assert second == {
+        "ID": 2,
+        "items": [{"Name": "b", "at": "soon"}, None],
+        "attrs": {"k": {"y": True}},
+        "mixed": "text",
+        "odd.name": "new",
+    }
 
 
 def test_schema_comes_from_all_records(spark):

@@ -118,7 +118,8 @@ def test_merge_rewrites_only_the_partitions_that_lose_a_row(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
     table.overwrite(keyed(spark, ("a/b c", 1), ("a/b c", None), ("_still", 2), ("", 3), ("007", 4)))
     still = {row.file for row in table.read().where("key = 2").select(F.input_file_name().alias("file")).collect()}
-    table.merge(numbers(spark, 1, 3, None, name="key"), [keyed(spark, ("é'+%", 1))], lambda values: values["part"] == "007")
+    deleted, inserted = numbers(spark, 1, 3, None, name="key"), keyed(spark, ("é'+%", 1))
+    table.merge(deleted, [inserted], clear=lambda values: values["part"] == "007")
     assert_rows(table.read(), [("a/b c", None), ("_still", 2), ("é'+%", 1)])
     assert {values["part"] for values in table.partitions()} == {"a/b c", "_still", "é'+%"}
     assert_rows(table.read().where("key = 2").select(F.input_file_name()), [(file,) for file in still])

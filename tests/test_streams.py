@@ -47,7 +47,7 @@ def test_an_older_version_never_replaces_a_newer(spark, inbox, tmp_path):
     tables = IssueTables(spark, str(tmp_path / "warehouse"))
     inbox.land(feed_of(spark, record("T-1", "Epic", LATE), record("T-2", "Bug", EARLY), record("T-3", "Task", LATE)))
     upsert(spark, inbox, tables)
-    late = record("T-1", "Bug", EARLY), record("T-2", "Task", LATE), record("T-3", "Bug", EARLY), record("T-4", "Bug", EARLY)
+    late = [record(key, "Bug", EARLY) for key in ("T-1", "T-3", "T-4")] + [record("T-2", "Task", LATE)]
     inbox.land(feed_of(spark, *late, None, first_id=4))
     upsert(spark, inbox, tables)
     assert_rows(tables.read().select("jira", "table_name"), [("T-2", "Task"), ("T-3", "Task"), ("T-4", "Bug")])
@@ -83,7 +83,8 @@ def test_health_counts_each_fetch_once_across_restarts(spark, inbox, tmp_path):
 def test_a_late_record_moves_the_first_sighting_back(spark, inbox, tmp_path):
     seen, fields = ParquetTable(spark, str(tmp_path / "seen")), dictionaries(spark)[0]
     for day, members in [(9, {"cf_1": "", "empty": {}}), (2, {"cf_1": 0, "unlisted": []})]:
-        inbox.land(local_table(spark, [(day, "T", datetime(2024, 6, day), json.dumps({"fields": members}))], FEED_COLUMNS))
+        payload = json.dumps({"fields": members})
+        inbox.land(local_table(spark, [(day, "T", datetime(2024, 6, day), payload)], FEED_COLUMNS))
         await_all(watch_fields(inbox.stream, fields, seen, inbox.checkpoint))
     second, ninth = datetime(2024, 6, 2), datetime(2024, 6, 9)
     assert_rows(seen.read(), [("T", "cf_1", second, ninth, True), ("T", "unlisted", second, second, False)])
@@ -93,7 +94,8 @@ def test_each_page_lands_once(spark, tmp_path):
     inbox, landing, quarantine = Inbox(spark, tmp_path, PAGE_COLUMNS), str(tmp_path / "landing"), str(tmp_path / "bad")
     issue = record("T-1", zebra=1, ant=2)
     # The second body is made up and deliberately cut off.
-    for page_id, body in enumerate([json.dumps({"issues": [issue, 5]}), '{"issues": [', json.dumps({"issues": [issue]})]):
+    bodies = [json.dumps({"issues": [issue, 5]}), '{"issues": [', json.dumps({"issues": [issue]})]
+    for page_id, body in enumerate(bodies):
         inbox.land(local_table(spark, [(page_id, 1, "T", 0, datetime(2024, 6, 1), body)], PAGE_COLUMNS))
         await_all(*land_pages(inbox.stream, landing, quarantine, inbox.checkpoint))
     text = json.dumps(issue, separators=(",", ":"))
