@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from quayside import queries
 from quayside.functions.times import TRACKER_OFFSET, TRACKER_ZONE
-from quayside.plans.issue_export import export_project
+from quayside.plans.issue_export import export_tables
 from quayside.plans.issue_sync import SyncSettings, sync_issues
 from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationError, replicate_schema
 from quayside.sinks.catalog import CatalogDataset, connector_options
@@ -86,7 +86,7 @@ def _sync_issues(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     sync_issues(source, tables, settings)
     for project, name in options.export:
-        export_project(tables, project, source.types([project]), _dataset(spark, name, options))
+        export_tables(tables, source.types([project]), _dataset(spark, name, options), [project])
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

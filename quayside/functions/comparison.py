@@ -6,33 +6,57 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.names import column
+from quayside.functions.names import spark_identifier
 
 
-def comparable(value: Column, data_type: T.DataType) -> Column:
-    """The value in a form that Spark can compare and hash.
+def _has_equality(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.ArrayType):
+        return _has_equality(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return all(_has_equality(field.dataType) for field in data_type)
+    return not isinstance(data_type, (T.MapType, T.VariantType))
 
-    Maps become their sorted entries and variants their JSON text. Every nested value is paired
-    with a null flag, because Spark's hashes skip nulls and would confuse [1, null] with [null, 1].
-    """
+
+def comparable(value: Column, data_type: T.DataType) -> Column:
+    """The value in a form that Spark can compare: maps as their sorted entries, variants as JSON text."""
+    if _has_equality(data_type):
+        return value
     if isinstance(data_type, T.VariantType):
         return F.to_json(value)
     if isinstance(data_type, T.ArrayType):
-        return F.transform(value, lambda element: _flagged(element, data_type.elementType))
+        return F.transform(value, lambda element: comparable(element, data_type.elementType))
     if isinstance(data_type, T.MapType):
-        values = F.transform_values(value, lambda _, member: _flagged(member, data_type.valueType))
-        return F.sort_array(F.map_entries(values))
-    if isinstance(data_type, T.StructType):
-        members = (_flagged(value[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.when(value.isNotNull(), F.struct(*members))
-    return value
+        entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return F.sort_array(comparable(F.map_entries(value), T.ArrayType(entry)))
+    members = (comparable(value[field.name], field.dataType).alias(field.name) for field in data_type)
+    return F.when(value.isNotNull(), F.struct(*members))
+
+
+def _hash_inputs(value: str, data_type: T.DataType) -> str:
+    """SQL arguments for a hash that tells any two values apart, except by the order of a map's entries.
+
+    Each value comes with a null flag, because Spark's hashes skip nulls and would confuse
+    [1, null] with [null, 1].
+    """
+    if isinstance(data_type, T.VariantType):
+        content = f"to_json({value})"
+    elif isinstance(data_type, T.ArrayType):
+        content = f"transform({value}, element -> xxhash64({_hash_inputs('element', data_type.elementType)}))"
+    elif isinstance(data_type, T.MapType):
+        entry_hash = f"xxhash64(entry.key, {_hash_inputs('entry.value', data_type.valueType)})"
+        content = f"sort_array(transform(map_entries({value}), entry -> {entry_hash}))"
+    elif isinstance(data_type, T.StructType):
+        content = _member_hash_inputs(f"{value}.", data_type)
+    else:
+        content = value
+    return f"{value} IS NULL, {content}"
 
 
-def _flagged(value: Column, data_type: T.DataType) -> Column:
-    return F.named_struct(F.lit("missing"), F.isnull(value), F.lit("value"), comparable(value, data_type))
+def _member_hash_inputs(prefix: str, schema: T.StructType) -> str:
+    return ", ".join(_hash_inputs(prefix + spark_identifier(field.name), field.dataType) for field in schema)
 
 
 def fingerprint(schema: T.StructType) -> list[Column]:
     """Aggregates `n_rows` and `hash_sum`, which agree for tables with the same rows in any order."""
-    row_hash = F.xxhash64(*(_flagged(column(field.name), field.dataType) for field in schema))
-    return [F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("hash_sum")]
+    row_hash = f"xxhash64({_member_hash_inputs('', schema)})"
+    return [F.expr("count(*) AS n_rows"), F.expr(f"sum(CAST({row_hash} AS decimal(38,0))) AS hash_sum")]

@@ -7,6 +7,8 @@ possessive, so that long records cause neither backtracking nor deep recursion.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ _UP_TO_EMPTY_MEMBER = rf'\G((?:[^"]*+{_STRING}(?!{_EMPTY_VALUE}))*+[^"]*+{_STRIN
 # A string value that is made of the characters of a time, escaped or not.
 _TIME_LIKE_VALUE = r'"(?=[0-9\\])(?<!\\")((?:[-0-9T:.+Z]|\\u00[2-5]\p{XDigit}){22,32}+)"(?!\s*+:)'
 
+# JSON may spell even a letter, digit or underscore as an escape, which hides a name from a search.
+_ESCAPED_WORD_CHARACTER = r"\\u00(?:3[0-9]|[4-7])"
+
 # JSON text holds no raw control characters, so one of them can serve as a separator.
 _CUT = "\x01"
 
@@ -49,6 +54,16 @@ def replace_string_values(text: Column, pattern: str, literal: str) -> Column:
     return F.regexp_replace(text, rf'"(?=[0-9])(?<!\\"){pattern}"(?!\s*+:)', literal)
 
 
+def may_hold_member(text: Column, name: str, value_pattern: str = "") -> Column:
+    """False only if no member `name`, at any depth, has a value that starts with `value_pattern`.
+
+    Searching the text is several times cheaper than the parse that it spares.
+    """
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        return F.lit(True)
+    return text.rlike(rf'"{name}"\s*+:\s*+{value_pattern}') | text.rlike(_ESCAPED_WORD_CHARACTER)
+
+
 def outline(text: Column) -> Column:
     """The text without its strings and white space: `{"a": {}, "b": null}` gives `{:{},:null}`."""
     return F.regexp_replace(text, rf"{_STRING}|\s++", "")

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import in_utc, tracker_time
 
-# JSON types by the first two letters of the type name that Spark gives a value.
-_KINDS = """map('VO', 'null', 'BO', 'boolean', 'BI', 'number', 'DE', 'number', 'DO', 'number',
-                'ST', 'string', 'AR', 'array', 'OB', 'object')"""
+# The JSON types of scalars, by the first two letters of the type name that Spark gives a value.
+_SCALAR_KINDS = "map('VO', 'null', 'BO', 'boolean', 'BI', 'number', 'DE', 'number', 'DO', 'number', 'ST', 'string')"
+
+# Only objects can be cast to this type, and the cast copies nothing of them.
+_HOLLOW = "struct<_absent boolean>"
 
 
 def kind(value: Column) -> Column:
     """The word null, boolean, number, string, array or object."""
-    return F.try_element_at(F.expr(_KINDS), F.substring(F.schema_of_variant(value), 1, 2))
+    scalar_kind = F.try_element_at(F.expr(_SCALAR_KINDS), F.substring(F.schema_of_variant(value), 1, 2))
+    return F.when(is_object(value), "object").when(F.isnotnull(length_at(value)), "array").otherwise(scalar_kind)
 
 
 def value_at(value: Column, path: str) -> Column:
@@ -26,8 +29,7 @@ def value_at(value: Column, path: str) -> Column:
 
 
 def _checked(value: Column, path: str, sql_type: str) -> Column:
-    found = value_at(value, path)
-    return F.when(F.schema_of_variant(found) == sql_type, F.try_variant_get(found, "$", sql_type))
+    return F.when(F.schema_of_variant(value_at(value, path)) == sql_type, F.try_variant_get(value, path, sql_type))
 
 
 def string_at(value: Column, path: str = "$") -> Column:
@@ -66,19 +68,32 @@ def members_at(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
-def is_object(value: Column) -> Column:
-    # Casting to a struct of one member is cheap, and fails for all but objects.
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<any variant>"))
+def is_object(value: Column, path: str = "$") -> Column:
+    return F.isnotnull(F.try_variant_get(value, path, _HOLLOW))
+
+
+def length_at(value: Column, path: str = "$") -> Column:
+    """How many elements an array has."""
+    return F.array_size(F.try_variant_get(value, path, f"array<{_HOLLOW}>"))
+
+
+def member_count(value: Column) -> Column:
+    return F.array_size(F.map_keys(F.try_variant_get(value, "$", f"map<string,{_HOLLOW}>")))
 
 
 def child_count(value: Column) -> Column:
     """How many elements an array has, or members an object; null for anything else."""
-    return F.coalesce(F.array_size(elements_at(value)), F.array_size(F.map_keys(members_at(value))))
+    return F.coalesce(length_at(value), member_count(value))
+
+
+def text_if_string(value: Column) -> Column:
+    """Like `string_at`, for values that are often large objects or arrays, which this does not look into."""
+    return F.when(kind(value) == "string", value.cast("string"))
 
 
 def is_present(value: Column) -> Column:
     """Whether a load keeps the value: it is neither null nor an empty object."""
-    return ~F.schema_of_variant(value).isin("VOID", "OBJECT<>")
+    return ~(F.is_variant_null(value) | member_count(value).eqNullSafe(0))
 
 
 def present_kind(value: Column) -> Column:

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import spark_identifier
+from quayside.scratch import Scratch
+
+# This many integer keys make a broadcast of less than 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -23,6 +27,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return grouped.selectExpr(*columns)
 
 
+def drop_copies(rows: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """`dropDuplicates` for wide rows on storage, where rows with an equal integer `key` are copies.
+
+    The repeated keys are found from that column alone. If they are few enough to broadcast, only
+    their rows are shuffled, and all others stay in the task that reads them.
+    """
+    repeated, measured = Scratch(rows.sparkSession, "repeated").hold_and_measure(
+        rows.groupBy(key).count().where("count > 1").select(key), F.count("*").alias("n_keys")
+    )
+    if measured["n_keys"] > max_broadcast_keys:
+        return rows.dropDuplicates([key])
+    single, copied = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.union(copied.dropDuplicates([key])).select(*map(spark_identifier, rows.columns))
+
+
 def distinct_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key of a stream once, where rows with equal `keys` are copies.
 

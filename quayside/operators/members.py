@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import elements_at, members_at, value_at
+from quayside.functions.json_values import length_at, members_at, value_at
 from quayside.functions.json_walk import list_text
 from quayside.operators.columns import with_costly_columns
-from quayside.operators.dictionaries import field_columns
-from quayside.operators.keyed import latest_per_key
+from quayside.operators.dictionaries import column_names
 from quayside.operators.records import json_objects, once_per_fetch
+from quayside.session import local_table
 
 
 def with_fields(feed: DataFrame) -> DataFrame:
@@ -39,29 +40,42 @@ def flatten_envelope(feed: DataFrame) -> DataFrame:
     return with_fields(feed).withColumn("flat", flat).drop("fields")
 
 
-def named_fields(feed: DataFrame, fields: DataFrame, exclude: Collection[str] = (), **values: Column) -> DataFrame:
-    """One row per fetch and `column_name`, with the `field_id` and `values` computed from its `value`.
+def _claims(fields: DataFrame) -> DataFrame:
+    """Per `field_id`: its `column_name`, and its `rivals`, the other members that would get that name."""
+    names = column_names(fields)
+    # A member that the dictionary lacks keeps its own name, which may be that of a column.
+    names = {name: name for name in names.values()} | names
+    claimants = defaultdict(set)
+    for field_id, name in names.items():
+        claimants[name].add(field_id)
+    rows = [(field_id, name, sorted(claimants[name] - {field_id})) for field_id, name in names.items()]
+    return local_table(fields.sparkSession, rows, "field_id string, column_name string, rivals array<string>")
+
+
+def named_fields(fetches: DataFrame, fields: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+    """One row per fetch and `column_name`, with the `field_id` and the variant `value` that go there.
 
     Members take their cleaned names from the dictionary `fields`; unlisted ones keep their own. Of
-    members that end up with one name, the later in the payload wins. `exclude` holds new names.
+    members that end up with one name, the later in the payload wins, which each record settles by
+    itself and without a shuffle. `exclude` holds new names.
     """
     # A variant sorts its members, whereas from_json keeps them in the order of the payload.
     in_order = F.from_json("payload", "fields map<string,variant>")["fields"]
-    members = json_objects(once_per_fetch(feed)).select(
-        "fetch_id", F.posexplode(in_order).alias("place", "field_id", "value")
-    )
-    named = (
-        members.withColumns(values)
-        .join(field_columns(fields), "field_id", "left")
-        .select("fetch_id", F.coalesce("column_name", "field_id").alias("column_name"), "place", "field_id", *values)
+    is_overruled = "rivals IS NOT NULL AND arrays_overlap(slice(field_ids, place + 2, array_size(field_ids)), rivals)"
+    return (
+        with_costly_columns(json_objects(fetches), fields=in_order)
+        .selectExpr("fetch_id", "fields", "map_keys(fields) AS field_ids")
+        .selectExpr("fetch_id", "field_ids", "posexplode(fields) AS (place, field_id, value)")
+        .join(_claims(fields), "field_id", "left")
+        .where(f"NOT ({is_overruled})")
+        .selectExpr("fetch_id", "coalesce(column_name, field_id) AS column_name", "field_id", "value")
         .where(~F.col("column_name").isin(list(exclude)))
     )
-    return latest_per_key(named, ["fetch_id", "column_name"], ["place"]).drop("place")
 
 
 def lists_as_text(feed: DataFrame, field_ids: Sequence[str]) -> DataFrame:
     """(`fetch_id`, `field_id`, `joined`) for each of these fields that holds an array; see `list_text`."""
-    is_list = [F.isnotnull(elements_at(F.col("record"), f"$.fields['{name}']")) for name in field_ids]
+    is_list = [F.isnotnull(length_at(F.col("record"), f"$.fields['{name}']")) for name in field_ids]
     texts = F.from_json("payload", "fields map<string,string>")["fields"]
     records = with_costly_columns(json_objects(feed), texts=texts)
     lists = F.array(*(F.when(found, F.col("texts")[name]) for name, found in zip(field_ids, is_list)))

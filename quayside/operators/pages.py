@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import elements_at, integer_at, is_object, string_at
+from quayside.functions.json_text import may_hold_member
+from quayside.functions.json_values import elements_at, integer_at, is_object, length_at, string_at
 from quayside.operators.columns import with_costly_columns
 from quayside.operators.keyed import join_per_key, latest_per_key
 from quayside.operators.parsing import with_json_object
 from quayside.operators.records import rejection_reason, with_issue_identity
 from quayside.scratch import materialize
 
-# A body with an empty `issues` array matches the first pattern, unless it spells letters as escapes.
-_EMPTY_ISSUES = r'"issues"\s*:\s*\[\s*\]'
-_ESCAPED_LETTER = r"\\u00[67]"
+_BEFORE_END = "end_at IS NULL OR start_at < end_at"
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
@@ -73,13 +72,9 @@ def _scan_ends(outlines: DataFrame) -> DataFrame:
     return outlines.where("n_issues = 0").groupBy("scan_id").agg(F.min("start_at").alias("end_at"))
 
 
-_BEFORE_END = "end_at IS NULL OR start_at < end_at"
-
-
 def pages_before_end(pages: DataFrame) -> DataFrame:
     """All pages, retried and unreadable ones too, that lie before the end of their scan."""
-    # Searching the text first spares nearly all bodies a second parse.
-    maybe_last = pages.where(F.col("body").rlike(_EMPTY_ISSUES) | F.col("body").rlike(_ESCAPED_LETTER))
+    maybe_last = pages.where(may_hold_member(F.col("body"), "issues", r"\[\s*+\]"))
     ends = materialize(_scan_ends(outline_pages(maybe_last)))
     return pages.join(ends, "scan_id", "left").where(_BEFORE_END).drop("end_at")
 
@@ -107,7 +102,7 @@ def scan_issues(pages: DataFrame, outlines: DataFrame) -> DataFrame:
             "position",
             string_at(record, "$.id").alias("issue_id"),
             string_at(record, "$.fields.updated").alias("updated_text"),
-            F.array_size(elements_at(record, "$.changelog.histories")).alias("n_histories"),
+            length_at(record, "$.changelog.histories").alias("n_histories"),
             "payload",
         )
     )

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import value_at
 from quayside.operators.columns import with_costly_columns
 
-_END_MARK = "quayside: end of document"
+_END_MARK = "quayside_end_of_document"
+_WHITE_SPACE = " \t\n\r"
+
+
+def _with_end_mark(text: Column) -> Column:
+    """The text with one more member before its last brace; null if it does not end in a brace."""
+    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    # Cutting bytes spares a count of the characters.
+    opened = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1).cast("string")
+    comma = F.when(text.contains(":"), ",").otherwise("")
+    return F.when(closed.endswith("}"), F.concat(opened, comma, F.lit(f'"{_END_MARK}":null}}')))
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant `name`: column `text` parsed, or null unless it is exactly one JSON object.
 
     Cut-off text, repeated member names and trailing text all give null. Spark's parser stops after
-    the first value and ignores the rest, so the text is parsed as the first element of an array
-    whose second element must be a known mark.
+    the first value and ignores the rest, so a marking member is put at the very end of the text
+    and must turn up in the parsed object. It stays there: read the variant by path.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    starts_as_object = F.regexp_like(text, F.lit(r"\A\s*\{"))
-    parsed = with_costly_columns(rows, _pair=F.when(starts_as_object, F.try_parse_json(wrapped)))
-    pair = F.col("_pair")
-    complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-    return with_costly_columns(parsed, **{name: F.when(complete, value_at(pair, "$[0]"))}).drop("_pair")
+    parsed = with_costly_columns(rows, _marked=F.try_parse_json(_with_end_mark(F.col(text))))
+    whole = F.expr(f"if(try_variant_get(_marked, '$.{_END_MARK}') IS NULL, NULL, _marked)")
+    return with_costly_columns(parsed, **{name: whole}).drop("_marked")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.json_values import value_at
-from quayside.functions.names import spark_identifier
+from quayside.functions.json_values import length_at, string_at
+from quayside.functions.names import spark_identifier, spark_literal
 from quayside.functions.times import utc_text_sql
 
 _MAX_DECIMAL_DIGITS = 38
@@ -146,19 +146,36 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.union(right), (conform(table, schema) for table in tables))
 
 
-def json_member(schema: T.StructType, *path: str) -> Column:
-    """The value at `path` as a variant, whichever types inference gave it and its parents.
-
-    One odd record can turn a struct column into a variant, and a field that no record had has no
-    column at all. Read through this and `functions.json_values` to be independent of both.
-    """
+def _member(schema: T.StructType, path: Sequence[str]) -> tuple[str, T.DataType]:
+    """SQL for the value at `path`, and its type."""
     steps, data_type = [], schema
     for depth, name in enumerate(path):
         if isinstance(data_type, T.VariantType):
-            return value_at(F.expr(".".join(steps)), ".".join(("$", *path[depth:])))
+            return f"try_variant_get({'.'.join(steps)}, {spark_literal('.'.join(('$', *path[depth:])))})", data_type
         field = fields_by_name(data_type).get(name.lower()) if isinstance(data_type, T.StructType) else None
         if field is None:
-            return F.lit(None).cast("variant")
+            return "NULL", T.NullType()
         steps.append(spark_identifier(field.name))
         data_type = field.dataType
-    return F.expr(convert(".".join(steps), data_type, T.VariantType()))
+    return ".".join(steps), data_type
+
+
+def json_member(schema: T.StructType, *path: str) -> Column:
+    """The value at `path` as a variant, whichever types inference gave it and its parents.
+
+    One odd record can turn a struct column into a variant, and a field that no record had has no
+    column at all. Read through this and `functions.json_values` to be independent of both.
+    """
+    return F.expr(convert(*_member(schema, path), T.VariantType()))
+
+
+def text_member(schema: T.StructType, *path: str) -> Column:
+    """The string at `path`; null where there is none. See `json_member`."""
+    value, data_type = _member(schema, path)
+    return F.expr(value) if isinstance(data_type, T.StringType) else string_at(json_member(schema, *path))
+
+
+def member_length(schema: T.StructType, *path: str) -> Column:
+    """The length of the array at `path`; null where there is none. See `json_member`."""
+    value, data_type = _member(schema, path)
+    return F.array_size(F.expr(value)) if isinstance(data_type, T.ArrayType) else length_at(json_member(schema, *path))

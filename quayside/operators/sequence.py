@@ -33,6 +33,7 @@ def _seams(sliced: DataFrame) -> DataFrame:
         "_slice",
         "_group",
         (F.sum("_length").over(across) - F.col("_length")).alias("_rows_before"),
+        F.sum("_length").over(Window.partitionBy("_group")).alias("_rows_in_all"),
         F.lag("_last").over(across).alias("_before"),
         F.lead("_first").over(across).alias("_after"),
     )
@@ -47,19 +48,22 @@ def with_sequence(
 ) -> DataFrame:
     """Add each row's place among the rows of its `keys`, sorted by `order`.
 
-    `sequence_no` counts from 1. `previous` and `next` are structs of the neighbouring rows'
-    `order` and `carry` columns, null at the ends of a group. Spark picks the number of `slices`
-    unless it is given. Both broadcasts hold at most two rows per slice.
+    `sequence_no` counts from 1 to `group_size`. `previous` and `next` are structs of the
+    neighbouring rows' `order` and `carry` columns, null at the ends of a group. Rows that tie share
+    a slice, so `order` should tell nearly all rows apart. Spark picks the number of `slices` unless
+    it is given. Both broadcasts hold at most two rows per slice.
     """
     ranged = rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
     # Range bounds come from a sample, so the slices are written down before they are used twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id())).withColumns(
         {"_group": F.struct(*keys), "_order": F.struct(*order), "_carried": F.struct(*order, *carry)}
     )
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    run = Window.partitionBy(*keys, "_slice")
+    within = run.orderBy(*order)
     return sliced.join(F.broadcast(_seams(sliced)), ["_slice", "_group"], "left").select(
         *rows.columns,
         (F.row_number().over(within) + F.coalesce("_rows_before", F.lit(0))).alias("sequence_no"),
+        F.coalesce("_rows_in_all", F.count("*").over(run)).alias("group_size"),
         F.coalesce(F.lag("_carried").over(within), "_before").alias("previous"),
         F.coalesce(F.lead("_carried").over(within), "_after").alias("next"),
     )

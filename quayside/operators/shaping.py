@@ -6,15 +6,15 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.json_text import null_empty_objects, times_to_utc
+from quayside.functions.json_text import may_hold_member, null_empty_objects, times_to_utc
 from quayside.functions.names import spark_identifier, spark_literal
 from quayside.functions.times import TRACKER_OFFSET
-from quayside.operators.columns import with_costly_columns
 from quayside.operators.inference import storable
 from quayside.operators.schemas import convert, merge_types
 
@@ -69,10 +69,19 @@ def _parsed(members: list[_Member]) -> Column:
     return F.from_json("payload", layout(lambda member: member.name)).cast(layout(lambda member: member.slot))
 
 
-def _field_order(contested: list[_Member]) -> Column:
-    """The names in `fields` as the payload orders them, read only where a contested member has a value."""
-    needed = " OR ".join(f"{member.value()} IS NOT NULL" for member in contested)
-    return F.expr(f"if({needed}, json_object_keys(get_json_object(payload, '$.fields')), NULL)")
+def _field_order(shared_columns: list[list[_Member]]) -> Column:
+    """The names in `fields` as the payload orders them; null where no two members can meet in a column.
+
+    They meet if the payload has two fields of one column, or a null field that overrides the envelope.
+    """
+    payload, may_meet = F.col("payload"), F.lit(False)
+    for members in shared_columns:
+        names = [member.name for member in members if not member.in_envelope]
+        if len(names) > 1:
+            may_meet |= sum(may_hold_member(payload, name).cast("int") for name in names) > 1
+        if len(names) < len(members):
+            may_meet |= reduce(or_, (may_hold_member(payload, name, "null") for name in names), F.lit(False))
+    return F.when(may_meet, F.json_object_keys(F.get_json_object(payload, "$.fields")))
 
 
 def _column_value(members: list[_Member]) -> str:
@@ -91,7 +100,8 @@ def _column_value(members: list[_Member]) -> str:
 
     data_type = reduce(merge_types, (member.data_type for member in members))
     choices = " ".join(f"WHEN {rank(member)} THEN {member.value(data_type)}" for member in members)
-    return f"CASE greatest({', '.join(map(rank, members))}) {choices} END"
+    unopposed = f"coalesce({', '.join(member.value(data_type) for member in reversed(members))})"
+    return f"if(_order IS NULL, {unopposed}, CASE greatest({', '.join(map(rank, members))}) {choices} END)"
 
 
 @dataclass(frozen=True)
@@ -125,10 +135,8 @@ class IssueShape:
         by_column = defaultdict(list)
         for member in members:
             by_column[member.column_name.lower()].append(member)
-        parsed = with_costly_columns(issues, _typed=_parsed(members))
-        contested = [member for group in by_column.values() if len(group) > 1 for member in group]
-        if contested:
-            parsed = with_costly_columns(parsed, _order=_field_order(contested))
+        shared_columns = [group for group in by_column.values() if len(group) > 1]
+        parsed = issues.withColumns({"_typed": _parsed(members), "_order": _field_order(shared_columns)})
         return parsed.selectExpr(
             *ROUTE_COLUMNS,
             "jira",

@@ -1,7 +1,9 @@
-"""Handing a project's type tables to a warehouse, one table each."""
+"""Handing the type tables to a warehouse, one table per issue type."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -19,25 +21,30 @@ def with_common_types(rows: DataFrame) -> DataFrame:
     return conform(rows, rewrite_type(rows.schema, lambda part: T.StringType() if isinstance(part, rare) else part))
 
 
-def export_project(
-    tables: IssueTables, project: str, types: DataFrame, dataset: Dataset, settings: WriteSettings = WriteSettings()
+def export_tables(
+    tables: IssueTables,
+    types: DataFrame,
+    dataset: Dataset,
+    projects: Collection[str] | None = None,
+    settings: WriteSettings = WriteSettings(),
 ) -> dict[str, WriteResult]:
-    """Write each type table of `project` to the table of that name in `dataset`, and confirm it.
+    """Write the issues of `projects` (None: of all) to `dataset`, one confirmed table per table name.
 
-    Names equal but for case share a table, as most warehouses would confuse them. Of the `types`
-    without issues, those that have a table in `dataset` get it emptied, and the others get none.
+    Projects that have a type in common share its table, and `project_key` tells their rows apart.
+    So do names equal but for case, as most warehouses would confuse them. Of the `types` without
+    issues, those that have a table in `dataset` get it emptied, and the others get none.
     """
-    dataset.create()
-    filled = {name.lower(): name for key, name in tables.names() if key == project}
-    listed = collect_metadata(type_tables(of_projects(types, [project])), "issue types")
-    present = {row.table_name.lower(): row.table_name for row in listed if dataset.table(row.table_name).exists()}
-    names = sorted((filled | present).values())
 
-    def export(name: str) -> WriteResult:
-        def is_part(table: dict[str, str]) -> bool:
-            return table["project_key"] == project and table["table_name"].lower() == name.lower()
+    def is_chosen(project: str) -> bool:
+        return projects is None or project in projects
 
-        rows = tables.store.read(is_part).drop("project_key", "table_name")
-        return write_table(with_common_types(rows), dataset.table(name), settings)
+    def export(name: str) -> WriteResult:
+        rows = tables.read(lambda project, table_name: is_chosen(project) and table_name.lower() == name.lower())
+        return write_table(with_common_types(rows.drop("table_name")), dataset.table(name), settings)
 
+    dataset.create()
+    filled = {name.lower(): name for project, name in tables.names() if is_chosen(project)}
+    listed = collect_metadata(type_tables(of_projects(types, projects)).select("table_name").distinct(), "issue types")
+    present = {name.lower(): name for (name,) in listed if dataset.table(name).exists()}
+    names = sorted((filled | present).values())
     return dict(zip(names, run_side_by_side(tables.spark, export, names)))

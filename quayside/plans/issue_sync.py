@@ -139,7 +139,7 @@ def _cursors(tables: IssueTables, projects: Collection[str], update_column: str)
     """(`project_key`, `cursor`) of those `projects` whose tables hold an update time."""
     if not projects:
         return []
-    marks = high_water_marks(tables.of_projects(projects), update_column)
+    marks = high_water_marks(tables.read(lambda project, _: project in projects), update_column)
     return collect_metadata(marks.where("cursor IS NOT NULL").select("project_key", "cursor"), "projects")
 
 

@@ -11,9 +11,10 @@ from quayside.functions.json_values import string_at
 from quayside.functions.times import tracker_time_pattern
 from quayside.operators.dictionaries import with_routed_flag
 from quayside.operators.inference import infer_schemas, storable
+from quayside.operators.keyed import drop_copies
 from quayside.operators.pages import outline_pages, scan_issues, unreadable_pages
 from quayside.operators.parsing import with_json_object
-from quayside.operators.records import check_records, once_per_fetch
+from quayside.operators.records import check_records
 from quayside.scratch import staged
 from quayside.sinks.target import Target
 
@@ -25,7 +26,7 @@ def land_scans(pages: DataFrame, issues: Target, set_aside: Target) -> None:
         issues.overwrite(scan_issues(pages, outlines))
 
 
-def load_json_records(feed: DataFrame, records: Target, set_aside: Target) -> None:
+def load_json_records(fetches: DataFrame, records: Target, set_aside: Target) -> None:
     """Load each JSON object with a string key into the struct `record`, and set other payloads aside.
 
     The schema comes from all of the records. Members that only ever hold tracker times become
@@ -33,10 +34,10 @@ def load_json_records(feed: DataFrame, records: Target, set_aside: Target) -> No
     """
     loadable = F.isnotnull(string_at(F.col("record"), "$.key"))
     payload = F.when(F.col("loadable"), null_empty_objects(F.col("payload"))).otherwise(F.col("payload"))
-    checked = with_json_object(once_per_fetch(feed), "payload", "record").withColumn("loadable", loadable)
+    checked = with_json_object(fetches, "payload", "record").withColumn("loadable", loadable)
     with staged(checked.withColumn("payload", payload).drop("record")) as landed:
-        set_aside.overwrite(landed.where("NOT loadable").select(*feed.columns))
-        objects = landed.where("loadable").select(*feed.columns)
+        set_aside.overwrite(landed.where("NOT loadable").select(*fetches.columns))
+        objects = landed.where("loadable").select(*fetches.columns)
         schema = infer_schemas(objects, "payload", time_pattern=tracker_time_pattern(), time_type=TimestampType())[()]
         records.overwrite(objects.withColumn("record", F.from_json("payload", storable(schema))).drop("payload"))
 
@@ -50,4 +51,4 @@ def quarantine_records(feed: DataFrame, types: DataFrame, accepted: Target, reje
     """)
     rejects = with_routed_flag(check_records(feed), types).withColumn("reason", reason).where("reason IS NOT NULL")
     rejected.overwrite(rejects.groupBy(*feed.columns, "reason").agg(F.count("*").alias("n_copies")))
-    accepted.overwrite(once_per_fetch(feed).join(rejected.read().select("fetch_id"), "fetch_id", "left_anti"))
+    accepted.overwrite(drop_copies(feed, "fetch_id").join(rejected.read().select("fetch_id"), "fetch_id", "left_anti"))

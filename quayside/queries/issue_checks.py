@@ -11,7 +11,7 @@ from quayside.operators.dictionaries import TYPE_KEY
 from quayside.operators.records import versions
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans import maintenance
-from quayside.queries.site import EXCLUDED_TYPES, read_feed, read_tables
+from quayside.queries.site import EXCLUDED_TYPES, read_feed, read_fetches, read_tables
 from quayside.reports import fields, syncs
 from quayside.scratch import materialize
 from quayside.sources.folder import read_table
@@ -65,12 +65,12 @@ def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every nested field path of each issue type, with its column type."""
-    return fields.path_types(read_feed(spark, data_dir))
+    return fields.path_types(read_fetches(spark, data_dir))
 
 
 def field_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields whose JSON type differs between a project's records, and since when."""
-    return fields.type_conflicts(read_feed(spark, data_dir), read_table(spark, data_dir, "tracker_fields"))
+    return fields.type_conflicts(read_fetches(spark, data_dir), read_table(spark, data_dir, "tracker_fields"))
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,23 +10,21 @@ from pyspark.sql import functions as F
 from quayside.functions.names import spark_identifier, spark_literal
 from quayside.operators.cursor import update_time
 from quayside.operators.dictionaries import TYPE_KEY
-from quayside.operators.schemas import union_by_name
+from quayside.operators.schemas import text_member, union_by_name
 from quayside.operators.shaping import ROUTE_COLUMNS
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans import maintenance
-from quayside.plans.issue_export import export_project
+from quayside.plans.issue_export import export_tables
 from quayside.plans.issue_sync import sync_issues
 from quayside.queries.site import (
     EXCLUDED_TYPES,
     SYNC,
-    busiest_projects,
     issue_states,
     new_dataset,
     new_issue_tables,
     read_feed,
     read_tables,
     stored_issue_tables,
-    text_of,
 )
 from quayside.reports.profiles import count_values
 from quayside.reports.syncs import compare_tables, fanout_account
@@ -57,7 +55,7 @@ def issue_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "jira",
         "table_name",
         update_time(rows.schema, UPDATE_COLUMN).alias("updated"),
-        text_of(rows, "_1er_contact").alias("first_contact"),
+        text_member(rows.schema, "_1er_contact").alias("first_contact"),
         _filled_columns(rows).alias("filled"),
     )
 
@@ -103,7 +101,7 @@ def per_type_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sync_issues(LandedFeed.in_folder(spark, data_dir), tables, replace(SYNC, full=True, schema_per_type=True))
 
     def describe(table_name: str) -> DataFrame:
-        rows = tables.store.read(lambda table: table["table_name"] == table_name)
+        rows = tables.read(lambda _, name: name == table_name)
         return count_values(rows.drop("type_name"), by=["project_key", "table_name"]).drop("ordinal")
 
     table_names = sorted({table_name for _, table_name in tables.names()})
@@ -111,16 +109,12 @@ def per_type_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the busiest project and hand its type tables to a warehouse dataset, each write confirmed."""
+    """Load the feed and hand the type tables of all projects to a warehouse dataset, each write confirmed."""
     tables, source = new_issue_tables(spark), LandedFeed.in_folder(spark, data_dir)
-    projects = busiest_projects(source.landed)
-    sync_issues(source, tables, replace(SYNC, projects=projects))
-    exported = [
-        (project, name.lower(), result.action, result.check.n_found)
-        for project in projects
-        for name, result in export_project(tables, project, source.types(None), new_dataset(spark)).items()
-    ]
-    return local_table(spark, exported, "project_key string, table_name string, action string, n_rows bigint")
+    sync_issues(source, tables, SYNC)
+    results = export_tables(tables, source.types(None), new_dataset(spark))
+    exported = [(name.lower(), result.action, result.check.n_found) for name, result in results.items()]
+    return local_table(spark, exported, "table_name string, action string, n_rows bigint")
 
 
 def delete_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The results of `issue_loads`, stated in DuckDB's SQL."""
 
 from quayside.queries.shared_sql import (
-    BUSIEST_PROJECT,
     CHANGES,
     CURSORS,
     IS_CURRENT,
@@ -108,9 +107,9 @@ FROM counts FULL JOIN issue_types USING (project_key, name)
 
 ISSUE_TABLE_EXPORT_SQL = f"""
 WITH {NEWEST}, {ROUTES}
-SELECT project_key, lower({legal_name("type_name")} || if(subtask, '_subtask', '')) AS table_name,
+SELECT lower({legal_name("type_name")} || if(subtask, '_subtask', '')) AS table_name,
        'created' AS action, count(*) AS n_rows
-FROM newest JOIN routes USING (project_key, type_name) WHERE project_key = {BUSIEST_PROJECT} GROUP BY ALL
+FROM newest JOIN routes USING (project_key, type_name) GROUP BY ALL
 """
 
 DELETE_CHANGED_KEYS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Single steps of the issue pipeline: checking, unpacking, filtering and reshaping landed records."""
+"""Single steps of an issue load: checking, unpacking, filtering and reshaping landed records."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from quayside.functions.json_values import (
     kind,
     number_at,
     string_at,
+    text_if_string,
     time_at,
     whole_number_at,
 )
@@ -25,7 +26,7 @@ from quayside.operators.pages import audit_scans
 from quayside.operators.records import json_objects, newest_versions, once_per_fetch, version_history
 from quayside.operators.schemas import json_member
 from quayside.plans.landing import land_scans, load_json_records, quarantine_records
-from quayside.queries.site import EXCLUDED_TYPES, busiest_projects, new_dataset, read_feed, read_pages, read_tables
+from quayside.queries.site import EXCLUDED_TYPES, busiest_projects, new_dataset, read_feed, read_fetches, read_pages
 from quayside.sources.folder import read_table
 
 UNWANTED_COLUMNS = ("Description", "Suivi_temporel", "etat", "summary")
@@ -53,7 +54,7 @@ def json_infer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed under a schema inferred from it, and read some typed members back."""
     dataset = new_dataset(spark)
     table = dataset.table("records")
-    load_json_records(read_table(spark, data_dir, "issue_feed"), table, dataset.table("other_payloads"))
+    load_json_records(read_fetches(spark, data_dir), table, dataset.table("other_payloads"))
     rows = table.read()
 
     def field(*path: str) -> Column:
@@ -118,20 +119,20 @@ def exclude_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift each record's fields out of its envelope, and describe the members of the flat record."""
-    flat = members.flatten_envelope(once_per_fetch(read_table(spark, data_dir, "issue_feed")))
+    flat = members.flatten_envelope(read_fetches(spark, data_dir))
     value = F.col("value")
     return flat.select("fetch_id", F.explode("flat").alias("member_name", "value")).select(
         "fetch_id",
         "member_name",
         kind(value).alias("kind"),
-        string_at(value).alias("text_value"),
+        text_if_string(value).alias("text_value"),
         child_count(value).alias("n_children"),
     )
 
 
 def _named_fields(spark: SparkSession, data_dir: str, exclude: tuple[str, ...] = ()) -> DataFrame:
-    feed, fields = read_tables(spark, data_dir, "issue_feed", "tracker_fields")
-    return members.named_fields(feed, fields, exclude, text_value=string_at(F.col("value")))
+    named = members.named_fields(read_fetches(spark, data_dir), read_table(spark, data_dir, "tracker_fields"), exclude)
+    return named.withColumn("text_value", text_if_string(F.col("value"))).drop("value")
 
 
 def rename_and_exclude_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def timestamps_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _object_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_objects(once_per_fetch(read_table(spark, data_dir, "issue_feed"))).select("fetch_id", "payload")
+    return json_objects(read_fetches(spark, data_dir)).select("fetch_id", "payload")
 
 
 def nested_timestamps_to_utc(spark: SparkSession, data_dir: str, offset: str = TRACKER_OFFSET) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import elements_at, string_at
 from quayside.operators.cursor import update_time
-from quayside.operators.schemas import json_member
+from quayside.operators.schemas import member_length, text_member
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans.issue_sync import SyncSettings
 from quayside.scratch import Scratch
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetDataset
-from quayside.sources.folder import FolderSource, read_json_table, read_table
+from quayside.sources.folder import FolderSource, read_distinct_json, read_json_table, read_table
 
 # The permit registry: its tables and their primary keys.
 REGISTRY_KEYS = {"permits": "permit_id", "fee_entries": "entry_id", "offices": "office_id"}
@@ -35,6 +34,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_table(spark, data_dir, "issue_feed")
 
 
+def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with each fetch once."""
+    return read_distinct_json(spark, data_dir, "issue_feed", key="fetch_id")
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_table(spark, data_dir, "search_pages")
 
@@ -67,11 +71,6 @@ def stored_issue_tables(spark: SparkSession, data_dir: str) -> IssueTables:
     return tables
 
 
-def text_of(rows: DataFrame, *path: str) -> Column:
-    """The string at a path of the type tables; null where there is none."""
-    return string_at(json_member(rows.schema, *path))
-
-
 def issue_states(rows: DataFrame) -> DataFrame:
     """The rows of the type tables in brief."""
     return rows.select(
@@ -79,7 +78,7 @@ def issue_states(rows: DataFrame) -> DataFrame:
         "jira",
         "type_name",
         update_time(rows.schema, UPDATE_COLUMN).alias("updated"),
-        text_of(rows, "Etat", "name").alias("status"),
-        text_of(rows, "Intitule").alias("summary"),
-        F.array_size(elements_at(json_member(rows.schema, "changelog", "histories"))).alias("n_histories"),
+        text_member(rows.schema, "Etat", "name").alias("status"),
+        text_member(rows.schema, "Intitule").alias("summary"),
+        member_length(rows.schema, "changelog", "histories").alias("n_histories"),
     )

@@ -1,4 +1,7 @@
-"""Reports on the fields of the issue feed: their types, their conflicts and their use."""
+"""Reports on the fields of the issue feed: their types, their conflicts and their use.
+
+`fetches` is a feed without copies, in which each `fetch_id` stands once.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +11,31 @@ from pyspark.sql import functions as F
 from quayside.functions.json_values import is_filled, members_at, present_kind, string_at
 from quayside.functions.json_walk import count_path_kinds
 from quayside.functions.times import TRACKER_OFFSET, tracker_time_pattern
+from quayside.operators.columns import with_costly_columns
 from quayside.operators.members import with_fields
-from quayside.operators.records import json_objects, newest_versions, once_per_fetch
+from quayside.operators.records import json_objects, newest_versions
 from quayside.session import collect_metadata, local_table
 
 
-def path_types(feed: DataFrame, offset: str = TRACKER_OFFSET) -> DataFrame:
+def path_types(fetches: DataFrame, offset: str = TRACKER_OFFSET) -> DataFrame:
     """Per issue type and nested path below `fields`: the kinds of values seen, and the column type for them."""
-    typed = json_objects(feed).select(
-        "fetch_id",
-        string_at(F.col("record"), "$.fields.issuetype.name").alias("type_name"),
-        F.get_json_object("payload", "$.fields").alias("fields"),
-    )
-    records = once_per_fetch(typed.where("type_name IS NOT NULL"))
+    type_name = string_at(F.col("record"), "$.fields.issuetype.name")
+    records = with_costly_columns(json_objects(fetches), type_name=type_name).where("type_name IS NOT NULL")
     column_type = """CASE WHEN kinds = 'bigint,double' THEN 'double'
                           WHEN contains(kinds, ',') THEN 'string' ELSE kinds END"""
     return (
-        count_path_kinds(records, "type_name", F.col("fields"), tracker_time_pattern(offset))
+        count_path_kinds(records, "type_name", F.get_json_object("payload", "$.fields"), tracker_time_pattern(offset))
         .groupBy("type_name", "path")
         .agg(F.sum("n").alias("n_values"), F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"))
         .withColumn("column_type", F.expr(column_type))
     )
 
 
-def type_conflicts(feed: DataFrame, fields: DataFrame) -> DataFrame:
+def type_conflicts(fetches: DataFrame, fields: DataFrame) -> DataFrame:
     """The fields that show more than one JSON type within a project: how often, and in which period."""
-    kinds = F.transform_values("fields", lambda _, value: present_kind(value))
+    members = with_fields(fetches).select("project_key", "fetched_at", F.explode("fields").alias("field_id", "value"))
     seen = (
-        once_per_fetch(with_fields(feed).select("fetch_id", "project_key", "fetched_at", kinds.alias("kinds")))
-        .select("project_key", "fetched_at", F.explode("kinds").alias("field_id", "kind"))
+        with_costly_columns(members, kind=present_kind(F.col("value")))
         .where("kind IS NOT NULL")
         .groupBy("project_key", "field_id", "kind")
         .agg(

@@ -15,7 +15,7 @@ from quayside.scratch import materialize, staged
 # One issue's status changes in order. They come from a single row, so sorting them needs no shuffle.
 _TRANSITIONS = """
     sort_array(filter(
-        flatten(transform(histories, (history, history_no) ->
+        flatten(transform(changelog.histories, (history, history_no) ->
             transform(coalesce(history.items, array()), (item, item_no) ->
                 named_struct('at', history.created, 'history_no', history_no, 'item_no', item_no,
                              'field', item.field, 'status', item.fromstring)))),
@@ -50,34 +50,30 @@ def field_changes(stored: DataFrame) -> DataFrame:
 def status_durations(stored: DataFrame) -> DataFrame:
     """Per project, type and status: the finished stays in it, with their total and exact median hours."""
     group = ["project_key", "type_name", "status"]
+    issue = ["project_key", "type_name", "row_id"]
     stays = (
-        current_rows(stored, "type_name", "creation", "changelog.histories")
-        .selectExpr("project_key", "type_name", "creation", f"{_TRANSITIONS} AS transitions")
+        current_rows(stored, "type_name", "creation", F.expr(_TRANSITIONS).alias("transitions"))
         .withColumn("stays", F.expr(f"filter({_STAYS}, stay -> stay.status IS NOT NULL AND stay.ended >= stay.began)"))
-        .selectExpr("project_key", "type_name", "stays.status AS statuses", "posexplode(stays) AS (n, stay)")
+        .selectExpr(*issue, "stays.status AS statuses", "posexplode(stays) AS (n, stay)")
         .select(
-            "project_key",
-            "type_name",
+            *issue,
             "stay.status",
             seconds_between(F.col("stay.began"), F.col("stay.ended")).alias("seconds"),
             F.expr("array_position(statuses, stay.status) = n + 1 AS first_of_issue"),
         )
     )
     # Spark's own median gathers a group's values in one task. Ranks find it without that.
-    ranked = materialize(with_sequence(stays, group, ["seconds"]).drop("previous", "next"))
-    totals = materialize(
-        ranked.groupBy(*group).agg(
+    middle = "FILTER (WHERE sequence_no IN ((group_size + 1) div 2, group_size div 2 + 1))"
+    return (
+        with_sequence(stays, group, ["seconds", "row_id"])
+        .groupBy(*group)
+        .agg(
             F.count("*").alias("n_stays"),
             F.count_if("first_of_issue").alias("n_issues"),
             F.expr("double(sum(seconds)) / 3600 AS total_hours"),
+            F.expr(f"double(sum(seconds) {middle}) / count(*) {middle} / 3600 AS median_hours"),
         )
     )
-    middles = totals.withColumn("sequence_no", F.expr("explode(array((n_stays + 1) div 2, n_stays div 2 + 1))"))
-    return (
-        ranked.join(middles, [*group, "sequence_no"])
-        .groupBy(*totals.columns)
-        .agg(F.expr("double(sum(seconds)) / 2 / 3600 AS median_hours"))
-    )
 
 
 def backlog_by_day(stored: DataFrame, zone: str = TRACKER_ZONE) -> DataFrame:

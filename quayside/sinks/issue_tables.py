@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +33,15 @@ class IssueTables:
         """(project_key, table_name) of the tables that hold rows."""
         return [(values["project_key"], values["table_name"]) for values in self.store.partitions()]
 
-    def read(self) -> DataFrame:
-        """The rows of all tables; none before the first load."""
-        if self.store.exists():
-            return self.store.read()
-        return local_table(self.spark, [], "project_key string, table_name string, type_name string, jira string")
-
-    def of_projects(self, projects: Collection[str]) -> DataFrame:
-        return self.store.read(lambda table: table["project_key"] in projects)
+    def read(self, only: Callable[[str, str], bool] | None = None) -> DataFrame:
+        """The rows of all tables, or of those whose project and name pass `only`; none before the first load."""
+        if not self.store.exists():
+            return local_table(self.spark, [], "project_key string, table_name string, type_name string, jira string")
+        return self.store.read(only and (lambda table: only(table["project_key"], table["table_name"])))
 
     def table(self, project_key: str, table_name: str) -> DataFrame:
         """The rows of one table, under that table's own schema."""
-        return self.store.read(lambda table: table == {"project_key": project_key, "table_name": table_name})
+        return self.read(lambda project, name: (project, name) == (project_key, table_name))
 
     def restore(self, export: DataFrame, types: DataFrame) -> None:
         """Replace the contents by an export of all tables, in which `type_name` says where a row belongs.

@@ -1,10 +1,9 @@
-"""Tables kept as plain Parquet folders.
+"""Tables kept as plain Parquet files, for sites without a warehouse that replaces a table in one step.
 
-Overwriting a folder in place empties it first, so a failed job would leave nothing. Here every
-write goes to a new folder, and becomes visible when a small pointer file that names the current
-folders is created:
+Overwriting a folder in place empties it first, so a failed job would leave nothing. Here Spark
+writes each load to a new folder, which becomes visible when a pointer file lists its files:
 
-    <table>/data/<load>/[<column>=<value>/...]part-*.parquet
+    <table>/data/_load=<id>/[<column>=<value>/...]part-*.parquet
     <table>/published/0000000007.json
 
 Readers follow the highest pointer, so they see the old contents or all of the new. Nothing is
@@ -17,44 +16,40 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, timedelta
-from urllib.parse import quote, unquote_plus
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.names import spark_identifier
+from quayside.functions.names import column
 from quayside.operators.schemas import conform, merge_types, nullable, union_by_name
 from quayside.session import on_all_cores, run_side_by_side
-from quayside.storage import StoragePath
+from quayside.storage import StoragePath, read_parquet
 
 # Chooses partitions by their values, such as {"project_key": "OPS", "table_name": "Bug"}.
 PartitionTest = Callable[[dict[str, str]], bool]
 
-# Each load is a scan of its own, so a merge that meets this many writes the table afresh.
+# Frequent loads leave many small files, so a merge that meets this many writes the table afresh.
 MAX_LOADS = 64
 
+# The folder name that Spark gives an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Load:
-    """One written folder, and the labels of its partitions that are still in use, like "OPS/Bug"."""
+    """One write: its schema as JSON, and those of its files that are still in use, as paths below `data`."""
 
-    folder: str
     schema: str
-    partitions: list[str]
+    files: list[str]
 
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
 
-    def without(self, labels: Collection[str]) -> Load:
-        return replace(self, partitions=[label for label in self.partitions if label not in labels])
-
-    def within(self, labels: Collection[str]) -> Load:
-        return replace(self, partitions=[label for label in self.partitions if label in labels])
-
 
 @dataclass(frozen=True)
 class Version:
@@ -65,8 +60,12 @@ class Version:
     loads: list[Load] = field(default_factory=list)
 
     @property
-    def partitions(self) -> set[str]:
-        return {label for load in self.loads for label in load.partitions}
+    def files(self) -> set[str]:
+        return {file for load in self.loads for file in load.files}
+
+    def only(self, files: Collection[str]) -> list[Load]:
+        """The loads, cut down to `files`."""
+        return [Load(load.schema, [file for file in load.files if file in files]) for load in self.loads]
 
 
 class ParquetTable:
@@ -76,10 +75,8 @@ class ParquetTable:
         self.spark = spark
         self.name = self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
-        encoded = "".join(f", url_encode({spark_identifier(name)})" for name in partition_by)
-        self._label = f"concat_ws('/'{encoded})"
+        self._data = f"{self.path}/data"
         self._known: Version | None = None
-        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -89,15 +86,15 @@ class ParquetTable:
 
     def partitions(self) -> list[dict[str, str]]:
         """The values of the partitions that hold rows."""
-        return [self._values(label) for label in sorted(self.version().partitions)]
+        found = {tuple(self._partition_of(file).items()) for file in self.version().files}
+        return [dict(values) for values in sorted(found)]
 
     def read(self, only: PartitionTest | None = None) -> DataFrame:
         """The current rows, or those of the partitions that pass `only`."""
         current = self.version()
         if not current.loads:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        chosen = self._passing(current, only) if only else current.partitions
-        return self._read([load.within(chosen) for load in current.loads])
+        return union_by_name(self._scans(current.only(self._files_in(current, only)) if only else current.loads))
 
     def overwrite(self, rows: DataFrame, **options: str) -> None:
         base = self.version()
@@ -114,22 +111,22 @@ class ParquetTable:
     ) -> None:
         """In one step: empty the partitions that pass `clear`, delete by key, and add the rows of `insert`.
 
-        `delete` holds the key columns; a row with a null key is never deleted. Only partitions
-        that lose a row are rewritten, and finding them reads the key columns alone. Each DataFrame
-        of `insert` is written under its own schema; the rewritten rows go with it if there is just one.
+        `delete` holds the key columns; a row with a null key is never deleted. Only the files that
+        lose a row are rewritten, and finding them reads the key columns alone. Each DataFrame of
+        `insert` is written under its own schema; the rewritten rows go with it if there is just one.
         """
         base = self.version()
-        cleared = self._passing(base, clear) if clear else set()
-        loads = [load.without(cleared) for load in base.loads]
-        touched = base.partitions - cleared if len(loads) >= MAX_LOADS else self._holding(loads, delete)
+        cleared = self._files_in(base, clear) if clear else set()
+        remaining = base.files - cleared
+        touched = remaining if len(base.loads) >= MAX_LOADS else self._files_holding(base.only(remaining), delete)
         parts = list(insert)
         if touched:
-            stayed = self._read([load.within(touched) for load in loads])
+            stayed = union_by_name(self._scans(base.only(touched)))
             if delete is not None:
                 stayed = stayed.join(delete, delete.columns, "left_anti").select(stayed["*"])
             parts = [union_by_name([stayed, *parts])] if len(parts) == 1 else [stayed, *parts]
         if parts or cleared:
-            self._publish(base, [*(load.without(touched) for load in loads), *self._write_all(parts)])
+            self._publish(base, [*base.only(remaining - touched), *self._write_all(parts)])
 
     def version(self) -> Version:
         """The newest published version. The pointers are listed once and followed from there."""
@@ -139,40 +136,63 @@ class ParquetTable:
             self._known = self._load_version(max(numbers)) if numbers else Version()
         while self._pointer(self._known.number + 1).exists():
             self._known = self._load_version(self._known.number + 1)
-            in_use = {load.folder for load in self._known.loads}
-            self._scans = {folders: scan for folders, scan in self._scans.items() if in_use.issuperset(folders)}
         return self._known
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use: replaced contents and unfinished writes."""
-        written = {f"data/{name}" for name in StoragePath(self.spark, f"{self.path}/data").child_names()}
-        return [f"{self.path}/{folder}" for folder in sorted(written - {load.folder for load in self.version().loads})]
+        in_use = {file.partition("/")[0] for file in self.version().files}
+        written = StoragePath(self.spark, self._data).child_names()
+        return [f"{self._data}/{folder}" for folder in sorted(written) if folder not in in_use]
+
+    def _partition_of(self, file: str) -> dict[str, str]:
+        values = (folder.partition("=")[2] for folder in file.split("/")[1:-1])
+        return {name: "" if value == _EMPTY_VALUE else unquote(value) for name, value in zip(self.partition_by, values)}
 
-    def _values(self, label: str) -> dict[str, str]:
-        return dict(zip(self.partition_by, map(unquote_plus, label.split("/"))))
+    def _below_data(self, url: str) -> str:
+        """The path below `data` of a file that Spark names by its URL."""
+        return unquote("/".join(url.split("/")[-len(self.partition_by) - 2 :]))
 
-    def _passing(self, version: Version, test: PartitionTest) -> set[str]:
-        return {label for label in version.partitions if test(self._values(label))}
+    def _files_in(self, version: Version, test: PartitionTest) -> set[str]:
+        return {file for file in version.files if test(self._partition_of(file))}
 
-    def _holding(self, loads: list[Load], keys: DataFrame | None) -> set[str]:
-        """The partitions that hold one of the `keys`."""
-        if keys is None or not any(load.partitions for load in loads):
+    def _files_holding(self, loads: list[Load], keys: DataFrame | None) -> set[str]:
+        if keys is None or not any(load.files for load in loads):
             return set()
-        hit = self._read(loads).join(keys, keys.columns, "left_semi")
-        return set(hit.selectExpr(f"collect_set({self._label})").first()[0])
+        located = union_by_name(
+            scan.select(*map(column, keys.columns), F.col("_metadata.file_path").alias("_file"))
+            for scan in self._scans(loads)
+        )
+        urls = located.join(keys, keys.columns, "left_semi").agg(F.collect_set("_file")).first()[0]
+        return set(map(self._below_data, urls))
+
+    def _scans(self, loads: list[Load]) -> list[DataFrame]:
+        """One scan for all files of each schema; without files, an empty one with the latest schema."""
+        by_schema = defaultdict(list)
+        for load in loads:
+            by_schema[load.schema] += load.files
+        alike = [Load(schema, files) for schema, files in by_schema.items() if files]
+        return [self._scan(load) for load in alike or loads[-1:]]
+
+    def _scan(self, load: Load) -> DataFrame:
+        paths = [f"{self._data}/{file}" for file in load.files]
+        if not (self.partition_by and paths):
+            return read_parquet(self.spark, load.columns, paths)
+        rows = read_parquet(self.spark, load.columns, paths, basePath=self._data)
+        # Spark reads partition columns last, and an empty partition value as null.
+        return rows.fillna("", self.partition_by).to(load.columns)
 
     def _write(self, rows: DataFrame, **options: str) -> Load:
         """Write `rows` to a new folder, which nobody reads until it is published."""
-        folder, schema = f"data/{uuid.uuid4().hex}", nullable(rows.schema).json()
-        if not self.partition_by:
-            rows.write.options(**options).parquet(f"{self.path}/{folder}")
-            return Load(folder, schema, [""])
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        seen, labels = Observation(), F.expr(f"collect_set({self._label}) AS labels")
-        rows = rows.hint("rebalance", *self.partition_by).observe(seen, labels)
-        with on_all_cores(rows.sparkSession):
-            rows.write.options(**options).partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        return Load(folder, schema, sorted(seen.get["labels"]))
+        folder, schema = f"{self._data}/_load={uuid.uuid4().hex}", nullable(rows.schema)
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+            with on_all_cores(rows.sparkSession):
+                writer.options(**options).parquet(folder)
+        else:
+            rows.write.options(**options).parquet(folder)
+        urls = read_parquet(self.spark, schema, [folder]).inputFiles()
+        return Load(schema.json(), sorted(map(self._below_data, urls)))
 
     def _write_all(self, parts: list[DataFrame]) -> list[Load]:
         if len(parts) == 1:
@@ -186,7 +206,7 @@ class ParquetTable:
         if base.published_at:
             now = max(now, base.published_at + timedelta(microseconds=1))
         # An emptied table keeps its last load for the schema.
-        in_use = [load for load in loads if load.partitions] or loads[-1:]
+        in_use = [load for load in loads if load.files] or loads[-1:]
         pointer = {"published_at": now.isoformat(), "loads": [asdict(load) for load in in_use]}
         self._pointer(base.number + 1).create_text(json.dumps(pointer, indent=1))
 
@@ -198,31 +218,6 @@ class ParquetTable:
         loads = [Load(**load) for load in pointer["loads"]]
         return Version(number, datetime.fromisoformat(pointer["published_at"]), loads)
 
-    def _scan(self, *loads: Load) -> DataFrame:
-        """The rows of loads with one schema. They never change, so their files are listed only once."""
-        columns, folders = loads[0].columns, tuple(load.folder for load in loads)
-        if folders not in self._scans:
-            rows = self.spark.read.schema(columns).parquet(*(f"{self.path}/{folder}" for folder in folders))
-            # Spark reads partition columns last, and an empty partition value as null.
-            self._scans[folders] = rows.fillna("", self.partition_by).to(columns) if self.partition_by else rows
-        return self._scans[folders]
-
-    def _read(self, loads: list[Load]) -> DataFrame:
-        in_use = [load for load in loads if load.partitions]
-        if not in_use:
-            return self.spark.read.schema(loads[-1].columns).parquet()
-        if self.partition_by:
-            return union_by_name(map(self._read_partitions, in_use))
-        by_schema = defaultdict(list)
-        for load in in_use:
-            by_schema[load.schema].append(load)
-        return union_by_name(self._scan(*alike) for alike in by_schema.values())
-
-    def _read_partitions(self, load: Load) -> DataFrame:
-        # Labels are URL-encoded, so they need no escaping. The filter prunes folders, not rows.
-        labels = ", ".join(f"'{label}'" for label in load.partitions)
-        return self._scan(load).where(f"{self._label} IN ({labels})")
-
 
 class ParquetDataset:
     """A folder with one `ParquetTable` per name."""

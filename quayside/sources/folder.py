@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column, spark_identifier
+from quayside.operators.keyed import drop_copies
 from quayside.operators.ranges import balanced_cuts, range_number
 from quayside.session import local_table
 from quayside.storage import StoragePath
@@ -28,14 +29,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Deal the `rows` of a table out to all cores, if it is too small on storage for Spark to split it that far.
+def stored_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    return StoragePath(spark, table_path(folder, name)).size_bytes()
+
+
+def _leaves_cores_idle(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the table is too small on storage for Spark to give each core a part of it."""
+    return stored_bytes(spark, folder, name) < spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
 
-    A few megabytes of compressed JSON take seconds to parse. A larger table is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size_bytes = StoragePath(rows.sparkSession, table_path(folder, name)).size_bytes()
-    return rows.repartition(cores) if size_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+
+def spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal the `rows` of a small table out to all cores: a few megabytes of compressed JSON take seconds to parse."""
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism) if _leaves_cores_idle(spark, folder, name) else rows
 
 
 def read_json_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,6 +49,12 @@ def read_json_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name), folder, name)
 
 
+def read_distinct_json(spark: SparkSession, folder: str, name: str, key: str) -> DataFrame:
+    """`read_json_table` without the rows that repeat a `key`. One shuffle both thins and spreads a small table."""
+    rows = read_table(spark, folder, name)
+    return rows.dropDuplicates([key]) if _leaves_cores_idle(spark, folder, name) else drop_copies(rows, key)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """`read_table` as a stream of its files. `options` such as maxBytesPerTrigger size the batches."""
     # A file stream takes a single file only by way of a pattern; this one has one alternative.
@@ -74,14 +86,15 @@ class FolderSource:
         self.exports = exports
 
     def tables(self, schema: str) -> DataFrame:
-        if self.catalog is not None:
-            return self.catalog.where(F.col("table_schema") == schema)
-        rows = [
-            ("folder", schema, table, "BASE TABLE", StoragePath(self.spark, table_path(self.folder, name)).size_bytes())
-            for table, name in self.exports.items()
-        ]
-        columns = "dialect string, table_schema string, table_name string, table_type string, size_bytes bigint"
-        return local_table(self.spark, rows, columns)
+        sizes = {table: stored_bytes(self.spark, self.folder, name) for table, name in self.exports.items()}
+        exported = local_table(self.spark, sizes.items(), "table_name string, stored_bytes bigint")
+        if self.catalog is None:
+            described = {"dialect": F.lit("folder"), "table_schema": F.lit(schema), "table_type": F.lit("BASE TABLE")}
+            return exported.withColumns(described).withColumnRenamed("stored_bytes", "size_bytes")
+        # A stale estimate must not squeeze a table that has since grown into a few pieces.
+        size_bytes = F.expr("if(size_bytes > 0, greatest(size_bytes, stored_bytes), NULL)")
+        listed = self.catalog.where(F.col("table_schema") == schema).join(exported, "table_name", "left")
+        return listed.withColumn("size_bytes", size_bytes).drop("stored_bytes")
 
     def read(self, schema: str, table: str) -> DataFrame:
         if table not in self.exports:

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quayside.session import session_settings
+
+_WILDCARD = re.compile(r"[*?\[\]{}\\]")
+
+
+def read_parquet(spark: SparkSession, schema: StructType, paths: Iterable[str], **options: str) -> DataFrame:
+    """Exactly these files or folders: unlike in Spark's reader, no character of a path is a wildcard."""
+    settings = {
+        # By default Spark starts a task for each path that it looks up, and guesses types from folder names.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        return spark.read.schema(schema).options(**options).parquet(*(_WILDCARD.sub(r"\\\g<0>", p) for p in paths))
 
 
 class StoragePath:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

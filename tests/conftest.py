@@ -10,7 +10,8 @@ from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
-_CODE_CACHE = "-XX:ReservedCodeCacheSize=512m"
+# Short jobs end before the optimising compiler would pay off, and run best in a heap that keeps its size.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g -Xmn600m"
 
 
 @pytest.fixture(scope="session")
@@ -21,9 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        # Short jobs end before the optimising compiler would pay off.
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} -XX:TieredStopAtLevel=1 {_CODE_CACHE}")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} {_JVM_OPTIONS}")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

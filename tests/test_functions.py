@@ -148,8 +148,9 @@ def test_lists_become_text(spark):
 
 def test_only_one_whole_strict_object_parses(spark):
     # Made-up, deliberately corrupted text.
-    good = ["{}", ' {"a": [1, {"b": null}]}\n']
+    good = ["{}", "{\n} \t", ' {"a": [1, {"b": null}]}\n', '{"é":"}"}']
     bad = ['{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1},1', '{"a":1,"a":2}', "{'a':1}", '{"a":NaN}', "[{}]", "", None]
+    bad += ['{"a":1}}', '{"a":{"b":1}', '{"a":"x}', '{"a":1,}', '{"a":}', '{"a"}', "{,}", "[1]}", "}", "{}\u00a0"]
     parsed = with_json_object(local_table(spark, [(text,) for text in good + bad], "text string"), "text", "value")
     assert sorted(row.text for row in parsed.where("value IS NOT NULL").select("text").collect()) == sorted(good)
 

@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans.issue_export import export_project
+from quayside.plans.issue_export import export_tables
 from quayside.plans.issue_sync import SyncResult, SyncSettings, sync_issues
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
@@ -166,8 +166,8 @@ def test_a_run_that_breaks_off_changes_nothing(spark, tables, monkeypatch):
 def test_export_gives_each_type_a_table_and_empties_the_abandoned(spark, tables, tmp_path):
     dataset, types = ParquetDataset(spark, str(tmp_path / "export")), dictionaries(spark)[1]
     sync(tables, record("T-1", "Task", at("09:00:00"), size=1), record("T-2", "Bug", at("09:00:00"), size={"w": 2}))
-    assert set(export_project(tables, "T", types, dataset)) == {"Bug", "Task"}
+    assert set(export_tables(tables, types, dataset, ["T"])) == {"Bug", "Task"}
     sync(tables, record("T-1", "Bug", at("10:00:00"), size="big"))
-    assert set(export_project(tables, "T", types, dataset)) == {"Bug", "Task"}
+    assert set(export_tables(tables, types, dataset, ["T"])) == {"Bug", "Task"}
     assert_rows(dataset.table("Bug").read().select("jira", "size"), [("T-1", "big"), ("T-2", '{"w":2}')])
     assert dataset.table("Task").read().isEmpty()

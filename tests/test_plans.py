@@ -42,6 +42,5 @@ def test_the_cursor_reads_two_columns(spark, sample_dir):
 def test_reading_one_partition_skips_the_folders_of_the_others(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
     table.overwrite(local_table(spark, [("a", 1), ("b", 2)], "part string, n int"))
-    plan = plan_of(table.read(lambda values: values["part"] == "a"))
-    assert "DataFilters: []" in plan
-    assert "PartitionFilters: []" not in plan
+    [file] = table.read(lambda values: values["part"] == "a").inputFiles()
+    assert "/part=a/" in file

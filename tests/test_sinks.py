@@ -125,6 +125,23 @@ def test_merge_rewrites_only_the_partitions_that_lose_a_row(spark, tmp_path):
     assert_rows(table.read().where("key = 2").select(F.input_file_name()), [(file,) for file in still])
 
 
+def test_merge_leaves_the_files_that_lose_no_row(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "odd {path} [1]"))
+    table.overwrite(spark.range(0, 40, 1, 4))
+    before = set(table.read().inputFiles())
+    table.merge(delete=spark.range(3), insert=[spark.range(40, 42)])
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert_rows(table.read(), zip(range(3, 42)))
+
+
+def test_partition_values_may_look_like_wildcards_or_escapes(spark, tmp_path):
+    table, values = ParquetTable(spark, str(tmp_path), partition_by=["part"]), ["*", "{a,b}", "}", "%2F", "a=b", "\\"]
+    table.overwrite(keyed(spark, *((value, key) for key, value in enumerate(values))))
+    table.merge(delete=numbers(spark, 2, 3, name="key"), insert=[keyed(spark, ("}", 9))])
+    assert_rows(table.read(), [("*", 0), ("{a,b}", 1), ("}", 9), ("a=b", 4), ("\\", 5)])
+    assert {partition["part"] for partition in table.partitions()} == set(values) - {"%2F"}
+
+
 def test_a_table_that_loses_every_row_keeps_its_columns(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
     table.overwrite(keyed(spark, ("a", 1)))
