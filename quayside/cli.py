@@ -1,29 +1,35 @@
-"""The command line: `replicate`, `sync-issues` and `query`. Run it with --help for the options."""
+"""The command line. Each command has a function that declares its options and one that runs it."""
 
 from __future__ import annotations
 
-import argparse
 import logging
 import os
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from quayside import queries
 from quayside.functions.times import TRACKER_OFFSET, TRACKER_ZONE
 from quayside.plans.issue_export import export_tables
-from quayside.plans.issue_sync import SyncSettings, sync_issues
-from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationError, replicate_schema
+from quayside.plans.issue_sync import SyncSettings, repair_issues, sync_issues
+from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationError, copy_schema
+from quayside.plans.run_log import record_run
+from quayside.plans.table_sync import sweep_deleted, sync_table
 from quayside.sinks.catalog import CatalogDataset, connector_options
 from quayside.sinks.issue_tables import IssueTables
-from quayside.sinks.parquet import ParquetDataset
+from quayside.sinks.parquet import ParquetDataset, ParquetTable
 from quayside.sinks.target import Dataset
 from quayside.sinks.writer import SAVE_MODES
+from quayside.sources.folder import read_table, stream_table
 from quayside.sources.issues import IssueSource, LandedFeed, LandedPages
-from quayside.sources.relational import open_source
+from quayside.sources.relational import RelationalSource, open_source
 from quayside.sources.tracker import Tracker
 from quayside.sources.tracker_client import TrackerClient
+from quayside.streaming.runner import await_all
+from quayside.streaming.upserts import upsert_issues
 
 # Secrets come from the environment, since a command line is visible to every user of the machine.
 PASSWORD_VARIABLE = "QUAYSIDE_SOURCE_PASSWORD"
@@ -33,63 +39,168 @@ TOKEN_VARIABLE = "QUAYSIDE_TRACKER_TOKEN"
 def _pair(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"{text!r} has no =")
+        raise ArgumentTypeError(f"{text!r} has no =")
     return key, value
 
 
-def _dataset(spark: SparkSession, name: str, options: argparse.Namespace) -> Dataset:
-    if options.format:
-        return CatalogDataset(spark, name, options.format, connector_options(options.bucket))
-    return ParquetDataset(spark, name)
+def _database_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--source", required=True, help="a database address, or a folder of Parquet exports")
+    add("--user", help=f"the database account; its password is read from ${PASSWORD_VARIABLE}")
+    add("--schema", required=True, help="the schema or owner")
+    add("--connections", type=int, default=8, help="parallel reads of one table")
+    add("--split", nargs="+", default=[], type=_pair, metavar="TABLE=COLUMN", help="read in ranges of that column")
 
 
-def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
+def _database(spark: SparkSession, options: Namespace) -> RelationalSource:
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    source = open_source(
+    return open_source(
         spark,
         options.source,
         connections=options.connections,
         split_columns=dict(options.split),
         options={key: value for key, value in login.items() if value},
     )
+
+
+def _warehouse_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--format", help="write to a catalog namespace in this Spark format, instead of to a folder")
+    parser.add_argument("--bucket", help="with --format: the connector loads through this temporary bucket")
+
+
+def _warehouse(spark: SparkSession, dataset: str, options: Namespace) -> Dataset:
+    if options.format:
+        return CatalogDataset(spark, dataset, options.format, connector_options(options.bucket))
+    return ParquetDataset(spark, dataset)
+
+
+def _issue_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--dataset", required=True, help="the folder of the type tables")
+    add("--projects", nargs="+", metavar="KEY", help="by default all")
+    add("--exclude-fields", nargs="+", default=[], metavar="COLUMN")
+    add("--exclude-types", nargs="+", default=[], metavar="TYPE")
+    add("--schema-per-type", action="store_true", help="infer each type's schema from its own records")
+    add("--offset", default=TRACKER_OFFSET, help="rewrite the times at this offset, or at any, as UTC")
+
+
+def _issue_settings(options: Namespace, **more) -> SyncSettings:
+    return SyncSettings(
+        projects=options.projects,
+        exclude_fields=options.exclude_fields,
+        exclude_types=options.exclude_types,
+        schema_per_type=options.schema_per_type,
+        offset=None if options.offset == "any" else options.offset,
+        **more,
+    )
+
+
+def _replicate_options(parser: ArgumentParser) -> None:
+    _database_options(parser)
+    _warehouse_options(parser)
+    add = parser.add_argument
+    add("--dataset", required=True, help="the folder or namespace of the copies")
+    add("--mode", choices=SAVE_MODES, default="overwrite")
+    add("--exclude", nargs="+", default=[], metavar="TABLE", help="tables to leave out")
+    add("--only", nargs="+", default=[], metavar="TABLE", help="copy just these; cancels --exclude")
+    add("--staging", metavar="FOLDER", help="put each table down here before touching its target")
+    add("--decimals", choices=["float", "double", "exact"], default="float")
+    add("--light", action="store_true", help="no binary columns, no checks, stop at the first failure")
+    add("--run-log", metavar="FOLDER", help="a table to which each attempt is added")
+
+
+def _replicate(spark: SparkSession, options: Namespace) -> None:
+    """Copy the tables of a schema or owner."""
     settings = replace(
         LIGHT_COPY if options.light else CopySettings(),
         mode=options.mode,
         staging=options.staging,
         decimals_as=None if options.decimals == "exact" else options.decimals,
     )
-    dataset = _dataset(spark, options.dataset, options)
-    try:
-        replicate_schema(
-            spark, source, options.schema, dataset, exclude=options.exclude, only=options.only, settings=settings
-        )
-    except ReplicationError as error:
-        raise SystemExit(str(error)) from error
-
-
-def _issue_source(spark: SparkSession, options: argparse.Namespace) -> IssueSource:
+    source, dataset = _database(spark, options), _warehouse(spark, options.dataset, options)
+    report = copy_schema(spark, source, options.schema, dataset, settings, options.exclude, options.only)
+    if options.run_log:
+        record_run(spark, report, ParquetTable(spark, options.run_log), options.source)
+    if report.failed_tables:
+        raise SystemExit(str(ReplicationError(report)))
+
+
+def _sync_table_options(parser: ArgumentParser) -> None:
+    _database_options(parser)
+    add = parser.add_argument
+    add("--table", required=True)
+    add("--dataset", required=True, help="the folder of the copies")
+    add("--keys", required=True, nargs="+", metavar="COLUMN", help="the columns that identify a row")
+    add("--update-column", required=True, metavar="COLUMN", help="the time of a row's last change")
+    add("--sweep", action="store_true", help="also delete the rows that the source no longer has")
+
+
+def _sync_table(spark: SparkSession, options: Namespace) -> None:
+    """Bring the copy of one table up to date by key."""
+    rows = _database(spark, options).read(options.schema, options.table)
+    target = ParquetDataset(spark, options.dataset).table(options.table)
+    sync_table(rows, target, options.keys, options.update_column)
+    if options.sweep:
+        sweep_deleted(rows, target, options.keys)
+
+
+def _sync_issues_options(parser: ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True).add_argument
+    origin("--tracker", metavar="URL", help=f"a running tracker; its token is read from ${TOKEN_VARIABLE}")
+    origin("--feed", metavar="FOLDER", help="landed records, beside the two dictionaries")
+    origin("--pages", metavar="FOLDER", help="landed search responses, beside the two dictionaries")
+    _issue_options(parser)
+    extent = parser.add_mutually_exclusive_group().add_argument
+    extent("--full", action="store_true", help="ignore the cursors and replace the tables")
+    extent("--repair", action="store_true", help="ignore the cursors and replace only the issues that differ")
+    extent("--lookback-hours", type=float, default=0, help="start this long before the cursors")
+    add = parser.add_argument
+    add("--connections", type=int, default=8, help="parallel requests to the tracker")
+    add("--zone", default=TRACKER_ZONE, help="the time zone that the tracker searches in")
+    add("--export", nargs="+", default=[], type=_pair, metavar="KEY=DATASET", help="then copy a project's tables there")
+    _warehouse_options(parser)
+
+
+def _issue_source(spark: SparkSession, options: Namespace) -> IssueSource:
     if options.tracker:
         client = TrackerClient(options.tracker, os.environ.get(TOKEN_VARIABLE, ""))
         return Tracker(spark, client, options.connections, options.zone)
     return LandedFeed.in_folder(spark, options.feed) if options.feed else LandedPages.in_folder(spark, options.pages)
 
 
-def _sync_issues(spark: SparkSession, options: argparse.Namespace) -> None:
+def _sync_issues(spark: SparkSession, options: Namespace) -> None:
+    """Bring the issue tables up to date."""
     source, tables = _issue_source(spark, options), IssueTables(spark, options.dataset)
-    settings = SyncSettings(
-        projects=options.projects,
-        exclude_fields=options.exclude_fields,
-        exclude_types=options.exclude_types,
-        full=options.full,
-        offset=None if options.offset == "any" else options.offset,
-        schema_per_type=options.schema_per_type,
-    )
-    sync_issues(source, tables, settings)
-    for project, name in options.export:
-        export_tables(tables, source.types([project]), _dataset(spark, name, options), [project])
+    settings = _issue_settings(options, full=options.full, lookback=timedelta(hours=options.lookback_hours))
+    update = repair_issues if options.repair else sync_issues
+    update(source, tables, settings)
+    for project, dataset in options.export:
+        export_tables(tables, source.types([project]), _warehouse(spark, dataset, options), [project])
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream_issues_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--feed", required=True, metavar="FOLDER", help="landing records, beside the two dictionaries")
+    _issue_options(parser)
+    parser.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"; by default catch up and stop')
+    parser.add_argument("--batch-gib", type=int, default=64, help="how much of the landed files one batch reads")
+
+
+def _stream_issues(spark: SparkSession, options: Namespace) -> None:
+    """Keep the issue tables current from records as they land, late ones too."""
+    feed = stream_table(spark, options.feed, LandedFeed.table_name, maxBytesPerTrigger=str(options.batch_gib * 2**30))
+    fields, types = (read_table(spark, options.feed, name) for name in ("tracker_fields", "issue_types"))
+    tables, settings = IssueTables(spark, options.dataset), _issue_settings(options)
+    await_all(upsert_issues(feed, tables, fields, types, f"{tables.path}/checkpoint", settings, options.every))
+
+
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
+    parser.add_argument("--data", required=True, metavar="FOLDER")
+    parser.add_argument("--output", metavar="FOLDER", help="a new folder for the result; by default its top is shown")
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made report or job over a folder of landed tables."""
     result = queries.by_name()[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -97,52 +208,22 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("quayside", description="Load operational data into analytics tables.")
-    commands = parser.add_subparsers(required=True)
+_COMMANDS = {
+    "replicate": (_replicate_options, _replicate),
+    "sync-table": (_sync_table_options, _sync_table),
+    "sync-issues": (_sync_issues_options, _sync_issues),
+    "stream-issues": (_stream_issues_options, _stream_issues),
+    "query": (_query_options, _query),
+}
 
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--connections", type=int, default=8, help="parallel reads of one table or tracker")
-    shared.add_argument("--format", help="write to a catalog namespace in this Spark format, instead of to a folder")
-    shared.add_argument("--bucket", help="with --format: the connector loads through this temporary bucket")
-
-    copy = commands.add_parser("replicate", parents=[shared], help="copy the tables of a schema or owner")
-    copy.set_defaults(run=_replicate)
-    copy.add_argument("--source", required=True, help="a database address, or a folder of Parquet exports")
-    copy.add_argument("--user", help=f"the database account; its password is read from ${PASSWORD_VARIABLE}")
-    copy.add_argument("--schema", required=True, help="the schema or owner")
-    copy.add_argument("--dataset", required=True, help="the folder or namespace of the copies")
-    copy.add_argument("--mode", choices=SAVE_MODES, default="overwrite")
-    copy.add_argument("--exclude", nargs="+", default=[], metavar="TABLE", help="tables to leave out")
-    copy.add_argument("--only", nargs="+", default=[], metavar="TABLE", help="copy just these; cancels --exclude")
-    copy.add_argument("--split", nargs="+", default=[], type=_pair, metavar="TABLE=COLUMN", help="read in its ranges")
-    copy.add_argument("--staging", metavar="FOLDER", help="put each table down here before touching its target")
-    copy.add_argument("--decimals", choices=["float", "double", "exact"], default="float")
-    copy.add_argument("--light", action="store_true", help="no binary columns, no checks, stop at the first failure")
-
-    sync = commands.add_parser("sync-issues", parents=[shared], help="bring the issue tables up to date")
-    sync.set_defaults(run=_sync_issues)
-    origin = sync.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--tracker", metavar="URL", help=f"a running tracker; its token is read from ${TOKEN_VARIABLE}")
-    origin.add_argument("--feed", metavar="FOLDER", help="landed records, beside the two dictionaries")
-    origin.add_argument("--pages", metavar="FOLDER", help="landed search responses, beside the two dictionaries")
-    sync.add_argument("--dataset", required=True, help="the folder of the type tables")
-    sync.add_argument("--projects", nargs="+", metavar="KEY", help="by default all")
-    sync.add_argument("--exclude-fields", nargs="+", default=[], metavar="COLUMN")
-    sync.add_argument("--exclude-types", nargs="+", default=[], metavar="TYPE")
-    sync.add_argument("--full", action="store_true", help="ignore the cursors and replace the tables")
-    sync.add_argument("--schema-per-type", action="store_true", help="infer each type's schema from its own records")
-    sync.add_argument("--offset", default=TRACKER_OFFSET, help="rewrite the times at this offset, or at any, as UTC")
-    sync.add_argument("--zone", default=TRACKER_ZONE, help="the time zone that the tracker searches in")
-    sync.add_argument(
-        "--export", nargs="+", default=[], type=_pair, metavar="KEY=DATASET", help="then copy a project's tables there"
-    )
 
-    query = commands.add_parser("query", help="run a ready-made report or job over a folder of landed tables")
-    query.set_defaults(run=_query)
-    query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, metavar="FOLDER")
-    query.add_argument("--output", metavar="FOLDER", help="a new folder for the result; by default its top is shown")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("quayside", description="Load operational data into analytics tables.")
+    commands = parser.add_subparsers(required=True)
+    for name, (declare_options, run) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        declare_options(command)
     return parser
 
 

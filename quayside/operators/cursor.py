@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from quayside.functions.names import column
 from quayside.functions.times import UTC_TEXT_PATTERN, floor_to_minute, in_utc, tracker_time
+from quayside.operators.keyed import join_lookup
 from quayside.operators.schemas import fields_by_name
 
 
@@ -44,7 +45,7 @@ def is_after_cursor(updated: Column) -> Column:
 
 def with_cursor(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the `cursor` of each row's project, null if it has none."""
-    return rows.join(marks.select("project_key", "cursor"), "project_key", "left")
+    return join_lookup(rows, marks.select("project_key", "cursor"), ["project_key"])
 
 
 def updated_since(issues: DataFrame, marks: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import clean_name
+from quayside.operators.keyed import join_lookup
 from quayside.session import collect_metadata
 
 SUBTASK_SUFFIX = "_subtask"
@@ -50,4 +51,4 @@ def without_types(rows: DataFrame, type_names: Collection[str]) -> DataFrame:
 def with_routed_flag(issues: DataFrame, types: DataFrame, exclude_types: Collection[str] = ()) -> DataFrame:
     """Add `routed`: whether the issue's project lists its type, and that type is not excluded."""
     wanted = without_types(types.selectExpr("project_key", "name AS type_name", "true AS routed"), exclude_types)
-    return issues.join(wanted, TYPE_KEY, "left").fillna(False, ["routed"])
+    return join_lookup(issues, wanted, TYPE_KEY).fillna(False, ["routed"])

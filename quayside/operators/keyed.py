@@ -7,12 +7,18 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quayside.functions.names import spark_identifier
 from quayside.scratch import Scratch
+from quayside.session import local_table
 
-# This many integer keys make a broadcast of less than 100 MB.
+# This many integer keys, or rows of a dictionary, make a broadcast of less than 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_ROWS = 100_000
+
+# Into how many parts a salted join splits each key.
+_SALTS = 256
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -55,6 +61,23 @@ def distinct_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(list(keys))
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join `rows` to a table with few keys, such as one row per project, so that a key may match a large share.
+
+    A `lookup` of up to `max_rows` is broadcast, and `rows` is not shuffled. For a larger one the
+    rows are salted by their integer columns and their task, both of which a retry reproduces.
+    """
+    head = lookup.limit(max_rows + 1).collect()
+    if len(head) <= max_rows:
+        return rows.join(F.broadcast(local_table(rows.sparkSession, head, lookup.schema)), list(keys), how)
+    integers = (spark_identifier(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *integers), _SALTS).cast("int"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate with one row per key, in a way that lets Spark split a hot key's rows.
 

@@ -12,6 +12,7 @@ from quayside.functions.json_values import length_at, members_at, value_at
 from quayside.functions.json_walk import list_text
 from quayside.operators.columns import with_costly_columns
 from quayside.operators.dictionaries import column_names
+from quayside.operators.keyed import join_lookup
 from quayside.operators.records import json_objects, once_per_fetch
 from quayside.session import local_table
 
@@ -62,11 +63,13 @@ def named_fields(fetches: DataFrame, fields: DataFrame, exclude: Collection[str]
     # A variant sorts its members, whereas from_json keeps them in the order of the payload.
     in_order = F.from_json("payload", "fields map<string,variant>")["fields"]
     is_overruled = "rivals IS NOT NULL AND arrays_overlap(slice(field_ids, place + 2, array_size(field_ids)), rivals)"
-    return (
+    members = (
         with_costly_columns(json_objects(fetches), fields=in_order)
         .selectExpr("fetch_id", "fields", "map_keys(fields) AS field_ids")
         .selectExpr("fetch_id", "field_ids", "posexplode(fields) AS (place, field_id, value)")
-        .join(_claims(fields), "field_id", "left")
+    )
+    return (
+        join_lookup(members, _claims(fields), ["field_id"])
         .where(f"NOT ({is_overruled})")
         .selectExpr("fetch_id", "coalesce(column_name, field_id) AS column_name", "field_id", "value")
         .where(~F.col("column_name").isin(list(exclude)))

@@ -16,6 +16,7 @@ from quayside.operators.columns import with_costly_columns
 from quayside.operators.keyed import join_per_key, latest_per_key
 from quayside.operators.parsing import with_json_object
 from quayside.operators.records import rejection_reason, with_issue_identity
+from quayside.operators.sequence import with_sequence
 from quayside.scratch import materialize
 
 _BEFORE_END = "end_at IS NULL OR start_at < end_at"
@@ -131,3 +132,27 @@ def audit_scans(pages: DataFrame) -> DataFrame:
     complete = "ended AND n_keys <=> announced AS complete"
     audited = responses.join(received, "scan_id", "left").fillna(0, counts)
     return audited.selectExpr("scan_id", "n_unreadable", *counts, "announced", "ended", complete)
+
+
+def missing_spans(pages: DataFrame) -> DataFrame:
+    """The runs of offsets that no counting page delivered: `scan_id`, `start_at` and `n_missing`.
+
+    Fetching these again spares a repeat of the whole scan. A scan reaches to its end or to the
+    greatest total that it announced, whichever comes first. If it has neither, `n_missing` is null
+    in its last span.
+    """
+    outlines = materialize(outline_pages(pages).select("page_id", "scan_id", "start_at", "n_issues", "total"))
+    reach = "least(min(start_at) FILTER (WHERE n_issues = 0), max(total) FILTER (WHERE n_issues IS NOT NULL)) AS reach"
+    scans = outlines.groupBy("scan_id").agg(F.expr(reach))
+    delivered = (
+        join_per_key(_counting(outlines, "n_issues"), scans, ["scan_id"])
+        .selectExpr("scan_id", "reach", "explode(sequence(bigint(start_at), start_at - 1L + n_issues)) AS offset")
+        .where("reach IS NULL OR offset < reach")
+    )
+    # With a bound before and after each scan, every span is a step of more than one between neighbours.
+    bounds = scans.selectExpr("scan_id", "reach", "explode(array_compact(array(-1, reach))) AS offset")
+    return (
+        with_sequence(delivered.union(bounds).distinct(), ["scan_id"], ["offset"])
+        .where("if(next IS NULL, reach IS NULL, next.offset > offset + 1)")
+        .selectExpr("scan_id", "offset + 1 AS start_at", "next.offset - offset - 1 AS n_missing")
+    )

@@ -6,14 +6,16 @@ import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import TRACKER_OFFSET
-from quayside.operators.cursor import high_water_marks, is_after_cursor, with_cursor
+from quayside.operators.cursor import high_water_marks, is_after_cursor, update_time, with_cursor
 from quayside.operators.dictionaries import TYPE_KEY, column_names, type_tables, without_types
 from quayside.operators.inference import infer_schemas
+from quayside.operators.keyed import join_lookup
 from quayside.operators.records import ISSUE_KEY, newest_and_rejected
 from quayside.operators.shaping import IssueShape, normalize_payload
 from quayside.scratch import Scratch
@@ -24,6 +26,7 @@ from quayside.sources.issues import IssueSource
 
 log = logging.getLogger(__name__)
 
+_MARK_COLUMNS = "project_key string, cursor timestamp_ntz"
 _COUNTS = ["count_if(reason IS NULL) AS n_changed", "count(table_name) AS n_written", "count(reason) AS n_rejected"]
 
 
@@ -34,6 +37,7 @@ class SyncSettings:
     `projects` are the keys to sync; None means all. `exclude_fields` are column names, and
     `exclude_types` display names of types. `full` ignores the cursors and replaces the tables,
     which backfills a type that used to be excluded and drops issues deleted at the source.
+    `lookback` starts each project that long before its cursor, to catch updates that land late.
     Times that end in `offset` are rewritten as UTC; None rewrites those at any offset.
     `update_column` overrides the dictionary's name for the update time. With `schema_per_type`,
     each type's schema is inferred from its own records, at the price of one write per type.
@@ -43,10 +47,14 @@ class SyncSettings:
     exclude_fields: Collection[str] = ()
     exclude_types: Collection[str] = ()
     full: bool = False
+    lookback: timedelta = timedelta()
     offset: str | None = TRACKER_OFFSET
     update_column: str | None = None
     schema_per_type: bool = False
 
+    def covers(self, project: str) -> bool:
+        return self.projects is None or project in self.projects
+
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -100,7 +108,7 @@ class IssueLoader:
         """Route and normalise the result of `newest_and_rejected`, and keep it for the length of the block."""
         is_version = F.isnull("reason")
         normalized = F.when(F.isnotnull("table_name"), normalize_payload(F.col("payload"), self.settings.offset))
-        rows = changes.join(self.routes, TYPE_KEY, "left").withColumns(
+        rows = join_lookup(changes, self.routes, TYPE_KEY).withColumns(
             {
                 "table_name": F.when(is_version, F.col("table_name")),
                 "payload": F.when(is_version, normalized).otherwise(F.col("payload")),
@@ -135,12 +143,12 @@ class IssueLoader:
         ]
 
 
-def _cursors(tables: IssueTables, projects: Collection[str], update_column: str) -> list[Row]:
-    """(`project_key`, `cursor`) of those `projects` whose tables hold an update time."""
+def _cursors(tables: IssueTables, projects: Collection[str], update_column: str) -> dict[str, datetime]:
+    """The cursors of those `projects` whose tables hold an update time."""
     if not projects:
-        return []
+        return {}
     marks = high_water_marks(tables.read(lambda project, _: project in projects), update_column)
-    return collect_metadata(marks.where("cursor IS NOT NULL").select("project_key", "cursor"), "projects")
+    return dict(collect_metadata(marks.where("cursor IS NOT NULL").select("project_key", "cursor"), "projects"))
 
 
 def sync_issues(
@@ -153,15 +161,47 @@ def sync_issues(
     the number of changed issues per project and type, including the types that have no table.
     """
     loader = IssueLoader(tables, source.fields(), source.types(settings.projects), settings)
-    stored = {project for project, _ in tables.names() if settings.projects is None or project in settings.projects}
-    cursors = [] if settings.full else _cursors(tables, stored, loader.shape.update_column)
-    marks = local_table(tables.spark, cursors, "project_key string, cursor timestamp_ntz")
+    stored = {project for project, _ in tables.names() if settings.covers(project)}
+    cursors = {} if settings.full else _cursors(tables, stored, loader.shape.update_column)
+    starts = [(project, cursor - settings.lookback) for project, cursor in cursors.items()]
+    marks = local_table(tables.spark, starts, _MARK_COLUMNS)
 
     records = source.records(settings.projects, marks)
     if cursors:
         records = with_cursor(records, marks).where(F.isnotnull("reason") | is_after_cursor(F.col("updated")))
     with loader.staged(newest_and_rejected(records)) as batch:
-        loader.apply(batch, replace_projects=stored - {mark.project_key for mark in cursors})
+        loader.apply(batch, replace_projects=stored - cursors.keys())
         if account:
             account.overwrite(batch.changed.groupBy(*TYPE_KEY).agg(F.count("*").alias("n_issues")))
         return batch.counts
+
+
+def _differing_keys(wanted: DataFrame, stored: DataFrame, update_column: str) -> DataFrame:
+    """The keys that are not stored exactly once with the type and update time of a `wanted` version."""
+    state = [*ISSUE_KEY, "type_name", "updated"]
+    held = stored.withColumn("updated", update_time(stored.schema, update_column)).where("jira IS NOT NULL")
+    both = wanted.selectExpr(*state, "1 AS weight").union(held.selectExpr(*state, "-1 AS weight"))
+    balances = both.groupBy(*state).agg(F.sum("weight").alias("balance"))
+    return balances.where("balance != 0").select(*ISSUE_KEY).distinct()
+
+
+def repair_issues(source: IssueSource, tables: IssueTables, settings: SyncSettings = SyncSettings()) -> SyncResult:
+    """Make the tables agree with the whole source, replacing only the issues on which the two differ.
+
+    This mends what incremental syncs leave: missed updates, issues deleted at the source or no
+    longer wanted, and keys held twice. Unlike a full load, it types and rewrites no other issue.
+    """
+    spark, loader = tables.spark, IssueLoader(tables, source.fields(), source.types(settings.projects), settings)
+    stored = tables.read(lambda project, _: settings.covers(project))
+    records = source.records(settings.projects, local_table(spark, [], _MARK_COLUMNS))
+    with Scratch(spark, "repair") as scratch:
+        current = scratch.hold(newest_and_rejected(records))
+        versions, rejected = current.where("reason IS NULL"), current.where("reason IS NOT NULL")
+        wanted = join_lookup(versions, loader.routes, TYPE_KEY, "left_semi")
+        keys = scratch.hold(_differing_keys(wanted, stored, loader.shape.update_column))
+        # A key without a version has no type, so the batch deletes it and inserts nothing.
+        gone = keys.join(versions, ISSUE_KEY, "left_anti")
+        changes = versions.join(keys, ISSUE_KEY, "left_semi").unionByName(gone, allowMissingColumns=True)
+        with loader.staged(changes.unionByName(rejected)) as batch:
+            loader.apply(batch)
+            return batch.counts

@@ -15,7 +15,7 @@ from quayside.sinks.issue_tables import IssueTables
 
 def changed_keys(feed: DataFrame, stored: DataFrame, update_column: str = UPDATE_COLUMN) -> DataFrame:
     """The keys, of any type, with a version after their project's cursor. None for a project without one."""
-    marks = materialize(high_water_marks(stored, update_column))
+    marks = high_water_marks(stored, update_column)
     return with_cursor(versions(feed), marks).where("updated > cursor").select(*ISSUE_KEY).distinct()
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -47,10 +47,15 @@ class TableOutcome:
     status: str
     result: WriteResult | None = None
     error: str | None = None
+    size_bytes: int | None = None
+    started_at: datetime | None = None
+    seconds: float | None = None
 
 
 @dataclass(frozen=True)
 class ReplicationReport:
+    schema: str
+    settings: CopySettings
     outcomes: list[TableOutcome]
 
     @property
@@ -78,10 +83,8 @@ def copy_table(
     rows: DataFrame, target: Target, settings: CopySettings = CopySettings(), size_bytes: int | None = None
 ) -> WriteResult:
     """Copy one table: adapt its types, split it by size, replace a drifted target, write and confirm."""
-    started = time.monotonic()
     result = write_table(adapt_types(rows, settings), target, settings, size_bytes)
-    copied = f"{result.check.n_sent:,} rows" if result.check else "unconfirmed"
-    log.info("%s %s (%s) in %.1f s", target.name, result.action, copied, time.monotonic() - started)
+    log.info("%s %s: %d rows copied", target.name, result.action, result.n_rows)
     return result
 
 
@@ -102,21 +105,23 @@ def copy_schema(
     tables = sorted(collect_metadata(listed, f"tables in {schema}"), key=lambda table: table.table_name)
 
     def attempt(table: Row) -> TableOutcome:
-        name = table.table_name
+        name, started_at = table.table_name, datetime.now(UTC)
         try:
             result = copy_table(source.read(schema, name), dataset.table(name), settings, table.size_bytes)
+            outcome = TableOutcome(name, "ok", result)
         except Exception as error:
             log.error("Could not copy %s.%s: %s", schema, name, error)
-            return TableOutcome(name, "failed", error=f"{type(error).__name__}: {error}")
-        return TableOutcome(name, "ok", result)
+            outcome = TableOutcome(name, "failed", error=f"{type(error).__name__}: {error}")
+        seconds = (datetime.now(UTC) - started_at).total_seconds()
+        return replace(outcome, size_bytes=table.size_bytes, started_at=started_at, seconds=seconds)
 
     if not settings.stop_on_failure:
-        return ReplicationReport(run_side_by_side(spark, attempt, tables, settings.tables_at_once))
+        return ReplicationReport(schema, settings, run_side_by_side(spark, attempt, tables, settings.tables_at_once))
     outcomes: list[TableOutcome] = []
     for table in tables:
         stopped = outcomes and outcomes[-1].status != "ok"
         outcomes.append(TableOutcome(table.table_name, "skipped") if stopped else attempt(table))
-    return ReplicationReport(outcomes)
+    return ReplicationReport(schema, settings, outcomes)
 
 
 def replicate_schema(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.names import column
 from quayside.operators.cursor import high_water_marks, update_time
 from quayside.operators.schemas import union_by_name
-from quayside.scratch import staged
+from quayside.scratch import Scratch, staged
 from quayside.sinks.parquet import ParquetTable
 
 
@@ -19,16 +19,17 @@ def upsert(target: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
     if not target.exists():
         target.overwrite(rows)
         return
-    with staged(rows) as changes:
-        if not changes.isEmpty():
+    with Scratch(rows.sparkSession, "changes") as scratch:
+        changes, measured = scratch.hold_and_measure(rows, F.count("*").alias("n_rows"))
+        if measured["n_rows"]:
             target.merge(delete=changes.select(*map(column, keys)), insert=[changes])
 
 
 def sync_table(source: DataFrame, target: ParquetTable, keys: Sequence[str], update_column: str) -> None:
     """Upsert the source rows that changed after the target's cursor. Without a cursor, copy them all.
 
-    Deletions at the source, and changes that leave `update_column` as it was, are not seen;
-    `reports.replicas.diff_snapshots` finds them.
+    Deletions at the source are not seen; `sweep_deleted` follows them. Neither are changes that
+    leave `update_column` as it was, which `reports.replicas.diff_snapshots` finds.
     """
     if not target.exists():
         target.overwrite(source)
@@ -40,3 +41,10 @@ def sync_table(source: DataFrame, target: ParquetTable, keys: Sequence[str], upd
     # As a literal, the cursor is pushed down to the source.
     changed = update_time(source.schema, update_column) > F.lit(cursor.isoformat()).cast("timestamp_ntz")
     upsert(target, source.where(changed), keys)
+
+
+def sweep_deleted(source: DataFrame, target: ParquetTable, keys: Sequence[str]) -> None:
+    """Delete the rows whose key the source no longer has. Only the key columns are read from it."""
+    held, present = (rows.select(*map(column, keys)) for rows in (target.read(), source))
+    with staged(held.join(present, list(keys), "left_anti")) as gone:
+        target.merge(delete=gone)

@@ -13,7 +13,6 @@ from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans import maintenance
 from quayside.queries.site import EXCLUDED_TYPES, read_feed, read_fetches, read_tables
 from quayside.reports import fields, syncs
-from quayside.scratch import materialize
 from quayside.sources.folder import read_table
 
 
@@ -35,7 +34,7 @@ def format_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def updated_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions after their project's cursor, and all versions of a project that has none."""
-    marks = materialize(cursor.high_water_marks(read_table(spark, data_dir, "stored_issues"), UPDATE_COLUMN))
+    marks = cursor.high_water_marks(read_table(spark, data_dir, "stored_issues"), UPDATE_COLUMN)
     later = cursor.updated_since(versions(read_feed(spark, data_dir)), marks)
     return later.select("fetch_id", "project_key", "jira", "updated").distinct()
 

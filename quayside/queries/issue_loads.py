@@ -15,7 +15,7 @@ from quayside.operators.shaping import ROUTE_COLUMNS
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans import maintenance
 from quayside.plans.issue_export import export_tables
-from quayside.plans.issue_sync import sync_issues
+from quayside.plans.issue_sync import repair_issues, sync_issues
 from quayside.queries.site import (
     EXCLUDED_TYPES,
     SYNC,
@@ -87,6 +87,13 @@ def issue_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.join(compare_tables(before, tables.read()), TYPE_KEY, "full").fillna(0)
 
 
+def issue_repair_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace only the stored issues that differ from the feed, deleted ones included, and return all rows."""
+    tables = stored_issue_tables(spark, data_dir)
+    repair_issues(LandedFeed.in_folder(spark, data_dir), tables, SYNC)
+    return issue_states(tables.read()).drop("n_histories")
+
+
 def fanout_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the current issues into type tables, and account for those that got none."""
     tables, source = new_issue_tables(spark), LandedFeed.in_folder(spark, data_dir)

@@ -95,6 +95,23 @@ FROM (FROM listed UNION SELECT project_key, type_name FROM held)
 LEFT JOIN held USING (project_key, type_name) LEFT JOIN loaded USING (project_key, type_name)
 """
 
+ISSUE_REPAIR_SYNC_SQL = f"""
+WITH {NEWEST}, {ROUTES},
+wanted AS (FROM newest SEMI JOIN routes USING (project_key, type_name)),
+held AS (
+    SELECT project_key, jira, type_name, mise_a_jour AS updated, etat.name AS status, intitule AS summary
+    FROM stored_issues
+),
+sound AS (
+    FROM (FROM held QUALIFY count(*) OVER (PARTITION BY project_key, jira) = 1)
+    SEMI JOIN wanted USING (project_key, jira, type_name, updated)
+)
+FROM sound
+UNION ALL FROM held WHERE jira IS NULL
+UNION ALL
+SELECT project_key, jira, type_name, updated, status, summary FROM wanted ANTI JOIN sound USING (project_key, jira)
+"""
+
 FANOUT_BY_TYPE_SQL = f"""
 WITH {NEWEST},
 counts AS (SELECT project_key, coalesce(type_name, '') AS name, count(*) AS n FROM newest GROUP BY ALL)

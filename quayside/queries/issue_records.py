@@ -22,7 +22,7 @@ from quayside.functions.times import TRACKER_OFFSET, to_utc_text
 from quayside.operators import dictionaries, members
 from quayside.operators.columns import with_costly_columns
 from quayside.operators.keyed import with_name_sharing
-from quayside.operators.pages import audit_scans
+from quayside.operators.pages import audit_scans, missing_spans
 from quayside.operators.records import json_objects, newest_versions, once_per_fetch, version_history
 from quayside.operators.schemas import json_member
 from quayside.plans.landing import land_scans, load_json_records, quarantine_records
@@ -50,6 +50,11 @@ def page_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_scans(read_pages(spark, data_dir))
 
 
+def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that each scan left out, through failed or short pages, and that have to be asked for again."""
+    return missing_spans(read_pages(spark, data_dir))
+
+
 def json_infer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed under a schema inferred from it, and read some typed members back."""
     dataset = new_dataset(spark)

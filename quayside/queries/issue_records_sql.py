@@ -23,12 +23,16 @@ FROM elements SEMI JOIN counting USING (page_id) WHERE jira IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY scan_id, jira ORDER BY start_at DESC, position DESC) = 1
 """
 
+_ANNOUNCED = """
+    max(CASE WHEN json_type(page, '$.total') LIKE '%BIGINT' THEN try_cast(page ->> 'total' AS BIGINT) END)
+    FILTER (n_issues IS NOT NULL)
+"""
+
 PAGE_GAP_AUDIT_SQL = f"""
 WITH {PAGES},
 scans AS (
     SELECT scan_id, count(*) - count(n_issues) AS n_unreadable, count(*) FILTER (n_issues = 0) > 0 AS ended,
-           max(CASE WHEN json_type(page, '$.total') LIKE '%BIGINT' THEN try_cast(page ->> 'total' AS BIGINT) END)
-               FILTER (n_issues IS NOT NULL) AS announced
+           {_ANNOUNCED} AS announced
     FROM responses GROUP BY scan_id
 ),
 received AS (
@@ -40,6 +44,23 @@ SELECT scan_id, n_unreadable, coalesce(pages, 0) AS n_pages, coalesce(records, 0
 FROM scans LEFT JOIN received USING (scan_id)
 """
 
+PAGE_REFETCH_PLAN_SQL = f"""
+WITH {PAGES},
+scans AS (
+    SELECT scan_id, least(min(start_at) FILTER (n_issues = 0), {_ANNOUNCED}) AS reach FROM responses GROUP BY scan_id
+),
+spans AS (
+    SELECT scan_id, start_at::BIGINT AS low, low + n_issues AS high FROM counting
+    UNION ALL SELECT scan_id, NULL, NULL FROM scans
+),
+gaps AS (
+    SELECT scan_id, coalesce(max(high) OVER earlier, 0) AS start_at, least(low, reach) - start_at AS n_missing
+    FROM spans JOIN scans USING (scan_id)
+    WINDOW earlier AS (PARTITION BY scan_id ORDER BY low NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+FROM gaps WHERE n_missing IS NULL OR n_missing > 0
+"""
+
 JSON_INFER_LOAD_SQL = f"""
 WITH {VERSIONS},
 loaded AS (

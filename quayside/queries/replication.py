@@ -14,8 +14,10 @@ from quayside.operators.schemas import union_by_name
 from quayside.operators.sequence import with_sequence
 from quayside.plans import replication
 from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationReport, copy_schema
-from quayside.plans.table_sync import sync_table
+from quayside.plans.run_log import logged_tables, record_run
+from quayside.plans.table_sync import sweep_deleted, sync_table
 from quayside.queries.site import REGISTRY_KEYS, new_dataset, read_tables, registry_source
+from quayside.reports.copy_log import run_summaries
 from quayside.reports.profiles import count_values, measure_size, per_table
 from quayside.scratch import Scratch
 from quayside.session import local_table
@@ -25,15 +27,19 @@ from quayside.sinks.writer import WriteSettings, write_table
 from quayside.sources.folder import FolderSource, read_table
 from quayside.sources.relational import open_source
 
+# Summing before the join leaves one row per office and month, however busy an office is.
 MONTHLY_FEES_QUERY = """
-    SELECT o.office_id,
-           CAST(date_trunc('MONTH', CAST(e.booked_at AS DATE)) AS DATE) AS month_start,
-           o.office_name,
-           count(*) AS n_entries,
-           CAST(sum(e.amount) AS DECIMAL(24, 2)) AS total_amount
-    FROM fee_entries e JOIN offices o ON o.office_id = e.office_id
-    WHERE e.booked_at IS NOT NULL
-    GROUP BY 1, 2, 3
+    SELECT o.office_id, m.month_start, o.office_name, m.n_entries, m.total_amount
+    FROM (
+        SELECT office_id,
+               CAST(date_trunc('MONTH', CAST(booked_at AS DATE)) AS DATE) AS month_start,
+               count(*) AS n_entries,
+               CAST(sum(amount) AS DECIMAL(24, 2)) AS total_amount
+        FROM fee_entries
+        WHERE booked_at IS NOT NULL
+        GROUP BY 1, 2
+    ) m
+    JOIN offices o ON o.office_id = m.office_id
 """
 
 _COPY_FACTS = "table_name string, status string, n_rows bigint, column_names string, n_floats int, error_text string"
@@ -82,6 +88,15 @@ def replicate_without_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _describe_copies(spark, report, dataset).drop("error_text")
 
 
+def replication_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the civic database's registry, record every attempt in a run log, and sum the run up from that log."""
+    source, run_log = registry_source(spark, data_dir, "civic"), new_dataset(spark).table("run_log")
+    report = copy_schema(spark, source, "registry", new_dataset(spark), exclude=["audit_trail"])
+    record_run(spark, report, run_log, source_name="civic")
+    attempts = run_log.read()
+    return run_summaries(attempts, logged_tables(attempts)).drop("run_id", "started_at")
+
+
 def warehouse_connector_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the registry into a new catalog dataset, by both of a warehouse connector's ways of loading.
 
@@ -160,6 +175,15 @@ def table_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("permit_id", "holder", "stage", "changed_at", "fee", "desk_code", "channel")
 
 
+def table_deletion_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete from the prior permits those that the source has since removed, and return the ones that stay."""
+    target = new_dataset(spark).table("permits")
+    prior, permits = read_tables(spark, data_dir, "permits_prior", "permits")
+    target.overwrite(prior)
+    sweep_deleted(permits, target, keys=["permit_id"])
+    return target.read().select("permit_id", "holder", "stage", "changed_at", "fee", "desk_code")
+
+
 def source_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the fee ledger in up to eight balanced ranges of its skewed permit_id."""
     rows = open_source(spark, data_dir).read_ranges("registry", "fee_entries", split_column="permit_id", pieces=8)

@@ -86,6 +86,24 @@ stayed AS (FROM permits_prior ANTI JOIN changed USING (permit_id) WHERE (FROM ma
 SELECT permit_id, holder, stage, changed_at, fee, desk_code, channel FROM (FROM stayed UNION ALL BY NAME FROM changed)
 """
 
+TABLE_DELETION_SWEEP_SQL = """
+SELECT permit_id, holder, stage, changed_at, fee, desk_code FROM permits_prior SEMI JOIN permits USING (permit_id)
+"""
+
+REPLICATION_RUN_LOG_SQL = """
+WITH contents(table_name, n_rows) AS (
+    SELECT 'permits', count(*) FROM permits
+    UNION ALL SELECT 'fee_entries', count(*) FROM fee_entries
+    UNION ALL SELECT 'offices', count(*) FROM offices
+)
+SELECT count(*) AS n_attempts, count(*) - count(n_rows) AS n_failed, coalesce(sum(n_rows), 0)::BIGINT AS rows_copied,
+       coalesce(string_agg(table_name, ', ' ORDER BY table_name) FILTER (n_rows IS NULL), '') AS failed_tables,
+       if(n_failed = 0, 'ok', 'failed') AS status
+FROM source_tables LEFT JOIN contents USING (table_name)
+WHERE source_name = 'civic' AND table_schema = 'registry' AND table_name <> 'audit_trail'
+HAVING count(*) > 0
+"""
+
 SOURCE_QUERY_SCAN_SQL = """
 SELECT office_id, date_trunc('month', booked_at)::DATE AS month_start, office_name,
        count(*) AS n_entries, sum(amount)::DECIMAL(24, 2) AS total_amount

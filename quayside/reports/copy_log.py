@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.keyed import join_per_key
 from quayside.operators.sequence import with_sequence
-from quayside.scratch import materialize
 from quayside.sinks.confirm import Confirmation
 
 OVERDUE_HOURS = 168
@@ -68,11 +68,10 @@ def run_summaries(log: DataFrame, tables: DataFrame) -> DataFrame:
 
 def stale_replicas(log: DataFrame, tables: DataFrame, overdue_hours: int = OVERDUE_HOURS) -> DataFrame:
     """Per table: its last refresh, the failures since, and whether it is overdue at the end of the log."""
-    tried = materialize(attempts(log, "table_id", "started_at", "failed", "refreshed"))
-    refreshes = materialize(tried.where("refreshed").groupBy("table_id").agg(F.max("started_at").alias("last_refresh")))
+    tried = attempts(log, "table_id", "started_at", "failed", "refreshed")
+    refreshes = tried.where("refreshed").groupBy("table_id").agg(F.max("started_at").alias("last_refresh"))
     failures = (
-        tried.where("failed")
-        .join(refreshes, "table_id", "left")
+        join_per_key(tried.where("failed"), refreshes, ["table_id"], "left")
         .where("last_refresh IS NULL OR started_at > last_refresh")
         .groupBy("table_id")
         .agg(F.count("*").alias("failures_since"))

@@ -12,7 +12,6 @@ from quayside.operators.cursor import high_water_marks, is_after_cursor, update_
 from quayside.operators.dictionaries import TYPE_KEY, with_routed_flag
 from quayside.operators.records import ISSUE_KEY, newest_versions, versions
 from quayside.operators.stored import UPDATE_COLUMN
-from quayside.scratch import materialize
 
 
 def project_cursors(
@@ -45,7 +44,7 @@ def change_plan(
     update_column: str = UPDATE_COLUMN,
 ) -> DataFrame:
     """The issues that the next sync would take, and the `action` on each."""
-    marks = materialize(high_water_marks(stored, update_column))
+    marks = high_water_marks(stored, update_column)
     changed = with_routed_flag(updated_since(newest_versions(feed), marks), types, exclude_types)
     keys = _stored_keys(stored, update_column)
     # A key has at most as many types as its project has tables, but any number of update times.
@@ -71,7 +70,7 @@ def reconcile(
     update_column: str = UPDATE_COLUMN,
 ) -> DataFrame:
     """The keys on which the tracker and the warehouse disagree, and whether the next sync would repair them."""
-    marks = materialize(high_water_marks(stored, update_column))
+    marks = high_water_marks(stored, update_column)
     newest = newest_versions(feed).withColumnRenamed("updated", "source_updated")
     source = with_routed_flag(newest, types, exclude_types)
     held = (

@@ -46,9 +46,9 @@ def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"})
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A small table of Python rows with DDL `columns`. Going through Arrow lets Spark know its size."""
-    schema = StructType.fromDDL(columns)
+def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str | StructType) -> DataFrame:
+    """A small table of Python rows. Going through Arrow lets Spark know its size."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

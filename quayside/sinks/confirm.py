@@ -13,7 +13,8 @@ from datetime import datetime
 from time import sleep
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql.types import StructType
 
 from quayside.functions.comparison import fingerprint
 from quayside.operators.schemas import conform, name_delta
@@ -30,10 +31,14 @@ class Confirmation:
 
 @dataclass(frozen=True)
 class WriteCheck:
+    """What the last look at a target showed. The times are None where it was missing or tells none."""
+
     n_sent: int
     n_found: int
     is_fresh: bool
     same_rows: bool
+    modified_before: datetime | None = None
+    modified_after: datetime | None = None
 
     @property
     def verified(self) -> bool:
@@ -47,29 +52,15 @@ class UnconfirmedWriteError(RuntimeError):
         self.check = check
 
 
-class WatchedOverwrite:
-    """Watches `rows` on their way to `target`. Write `self.rows`, then call `confirm`."""
+class MeteredRows:
+    """Computes named `aggregates` of `rows` while a sink consumes them, so that the source is read once."""
 
-    def __init__(self, rows: DataFrame, target: Target):
-        self._target = target
-        self._modified_before = target.modified()
+    def __init__(self, rows: DataFrame, *aggregates: Column):
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, *fingerprint(rows.schema))
-
-    def confirm(self, confirmation: Confirmation) -> WriteCheck:
-        sent = self._sent()
-        check = self._look(sent)
-        for _ in range(confirmation.looks - 1):
-            if check.verified:
-                break
-            sleep(confirmation.seconds_apart)
-            check = self._look(sent)
-        if not check.verified:
-            raise UnconfirmedWriteError(self._target.name, check)
-        return check
-
-    def _sent(self) -> dict:
-        """The fingerprint of what the sink consumed; empty if it never started a job."""
+        self.rows = rows.observe(self._observation, *aggregates)
+
+    def reading(self) -> dict:
+        """The aggregates, once `self.rows` has been written; empty if the sink never started a job."""
         # An observation waits for a first action. This one reads nothing, and ends that wait.
         self.rows.limit(0).collect()
         try:
@@ -77,17 +68,33 @@ class WatchedOverwrite:
         except Py4JJavaError:
             return {}
 
-    def _look(self, sent: dict) -> WriteCheck:
-        n_sent = sent.get("n_rows", 0)
-        if not self._target.exists():
-            return WriteCheck(n_sent, 0, is_fresh=False, same_rows=False)
-        schema, stored = self.rows.schema, self._target.read()
-        # A warehouse may hand back wider types than it was given.
-        found = conform(stored, schema).agg(*fingerprint(schema)).first().asDict()
-        same_rows = found == sent and not any(name_delta(stored.columns, schema.names))
-        return WriteCheck(n_sent, found["n_rows"], _is_later(self._target.modified(), self._modified_before), same_rows)
-
 
-def _is_later(now: datetime | None, before: datetime | None) -> bool:
-    """A new table is fresh, and so is one whose warehouse tells no times: its rows must decide."""
-    return now is None or before is None or now > before
+def confirmed_overwrite(rows: DataFrame, target: Target, confirmation: Confirmation, **options: str) -> WriteCheck:
+    """Overwrite `target`, and raise `UnconfirmedWriteError` unless a look at it shows the new rows."""
+    modified_before = target.modified()
+    metered = MeteredRows(rows, *fingerprint(rows.schema))
+    target.overwrite(metered.rows, **options)
+    sent = metered.reading()
+
+    check = _look(target, rows.schema, sent, modified_before)
+    for _ in range(confirmation.looks - 1):
+        if check.verified:
+            break
+        sleep(confirmation.seconds_apart)
+        check = _look(target, rows.schema, sent, modified_before)
+    if not check.verified:
+        raise UnconfirmedWriteError(target.name, check)
+    return check
+
+
+def _look(target: Target, schema: StructType, sent: dict, before: datetime | None) -> WriteCheck:
+    n_sent = sent.get("n_rows", 0)
+    if not target.exists():
+        return WriteCheck(n_sent, 0, is_fresh=False, same_rows=False, modified_before=before)
+    stored, after = target.read(), target.modified()
+    # A warehouse may hand back wider types than it was given.
+    found = conform(stored, schema).agg(*fingerprint(schema)).first().asDict()
+    same_rows = found == sent and not any(name_delta(stored.columns, schema.names))
+    # A new table is fresh, and so is one whose warehouse tells no times: its rows must decide.
+    is_fresh = before is None or after is None or after > before
+    return WriteCheck(n_sent, found["n_rows"], is_fresh, same_rows, before, after)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.dictionaries import TYPE_KEY, type_tables
-from quayside.scratch import staged
+from quayside.operators.keyed import join_lookup
 from quayside.session import local_table
 from quayside.sinks.parquet import ParquetTable
 
@@ -49,8 +49,8 @@ class IssueTables:
         A type that is no longer among the `types` keeps its rows, in a table named after it.
         """
         found = export.select("project_key", F.col("type_name").alias("name")).distinct()
-        with staged(type_tables(found.join(types, found.columns, "left"))) as routes:
-            self.store.overwrite(export.join(routes, TYPE_KEY))
+        routes = type_tables(found.join(types, found.columns, "left"))
+        self.store.overwrite(join_lookup(export, routes, TYPE_KEY))
 
     def set_aside(self, rejected: DataFrame) -> None:
         """Add rejected records to the quarantine, except those that an earlier run put there."""

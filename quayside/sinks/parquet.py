@@ -1,7 +1,7 @@
 """Tables kept as plain Parquet files, for sites without a warehouse that replaces a table in one step.
 
 Overwriting a folder in place empties it first, so a failed job would leave nothing. Here Spark
-writes each load to a new folder, which becomes visible when a pointer file lists its files:
+writes each load to a new folder, which becomes visible when a pointer file names it:
 
     <table>/data/_load=<id>/[<column>=<value>/...]part-*.parquet
     <table>/published/0000000007.json
@@ -16,7 +16,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from urllib.parse import quote, unquote
 
@@ -41,7 +41,10 @@ _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Load:
-    """One write: its schema as JSON, and those of its files that are still in use, as paths below `data`."""
+    """One write: its schema as JSON, and those of its files that are still in use, as paths below `data`.
+
+    A plain copy may have millions of files, so its folder stands for them until a merge tells them apart.
+    """
 
     schema: str
     files: list[str]
@@ -116,6 +119,7 @@ class ParquetTable:
         `insert` is written under its own schema; the rewritten rows go with it if there is just one.
         """
         base = self.version()
+        base = replace(base, loads=[self._file_by_file(load) for load in base.loads])
         cleared = self._files_in(base, clear) if clear else set()
         remaining = base.files - cleared
         touched = remaining if len(base.loads) >= MAX_LOADS else self._files_holding(base.only(remaining), delete)
@@ -181,18 +185,24 @@ class ParquetTable:
         # Spark reads partition columns last, and an empty partition value as null.
         return rows.fillna("", self.partition_by).to(load.columns)
 
+    def _file_by_file(self, load: Load) -> Load:
+        if all(file.endswith(".parquet") for file in load.files):
+            return load
+        urls = read_parquet(self.spark, load.columns, [f"{self._data}/{folder}" for folder in load.files]).inputFiles()
+        return Load(load.schema, sorted(map(self._below_data, urls)))
+
     def _write(self, rows: DataFrame, **options: str) -> Load:
         """Write `rows` to a new folder, which nobody reads until it is published."""
-        folder, schema = f"{self._data}/_load={uuid.uuid4().hex}", nullable(rows.schema)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-            with on_all_cores(rows.sparkSession):
-                writer.options(**options).parquet(folder)
-        else:
-            rows.write.options(**options).parquet(folder)
-        urls = read_parquet(self.spark, schema, [folder]).inputFiles()
-        return Load(schema.json(), sorted(map(self._below_data, urls)))
+        folder = f"_load={uuid.uuid4().hex}"
+        load = Load(nullable(rows.schema).json(), [folder])
+        if not self.partition_by:
+            rows.write.options(**options).parquet(f"{self._data}/{folder}")
+            return load
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        with on_all_cores(rows.sparkSession):
+            writer.options(**options).parquet(f"{self._data}/{folder}")
+        return self._file_by_file(load)
 
     def _write_all(self, parts: list[DataFrame]) -> list[Load]:
         if len(parts) == 1:

@@ -7,11 +7,12 @@ from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions.sizes import PIECE_BYTES, piece_count
 from quayside.operators.schemas import name_delta
 from quayside.scratch import staged
-from quayside.sinks.confirm import Confirmation, WatchedOverwrite, WriteCheck
+from quayside.sinks.confirm import Confirmation, MeteredRows, WriteCheck, confirmed_overwrite
 from quayside.sinks.target import Target
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,7 @@ class WriteResult:
     """`action` is created, recreated (the column names drifted), overwritten, appended or ignored."""
 
     action: str
+    n_rows: int = 0
     added: list[str] = field(default_factory=list)
     removed: list[str] = field(default_factory=list)
     check: WriteCheck | None = None
@@ -68,6 +70,17 @@ def split_into_pieces(rows: DataFrame, size_bytes: int | None, settings: WriteSe
     return rows, {"maxRecordsPerFile": str(rows.count() // pieces + 1)}
 
 
+def _send(rows: DataFrame, target: Target, settings: WriteSettings, **options: str) -> tuple[int, WriteCheck | None]:
+    """Write `rows`, and return their number and the check of the write, if one is due."""
+    if settings.mode == "overwrite" and settings.confirmation:
+        check = confirmed_overwrite(rows, target, settings.confirmation, **options)
+        return check.n_sent, check
+    counted = MeteredRows(rows, F.count("*").alias("n_rows"))
+    write = target.append if settings.mode == "append" else target.overwrite
+    write(counted.rows, **options)
+    return counted.reading().get("n_rows", 0), None
+
+
 def write_table(
     rows: DataFrame, target: Target, settings: WriteSettings = WriteSettings(), size_bytes: int | None = None
 ) -> WriteResult:
@@ -84,18 +97,10 @@ def write_table(
     if added or removed:
         log.info("Columns of %s drifted: added %s, removed %s", target.name, added, removed)
 
-    check = None
     with staged(rows, settings.staging) if settings.staging else nullcontext(rows) as source:
+        # Metering after the shuffle counts each row once, even if map tasks have to run again.
         pieces, options = split_into_pieces(source, size_bytes, settings)
-        if settings.mode == "append":
-            target.append(pieces, **options)
-        elif settings.mode == "overwrite" and settings.confirmation:
-            # Watching after the shuffle counts each row once, even if map tasks have to run again.
-            watched = WatchedOverwrite(pieces, target)
-            target.overwrite(watched.rows, **options)
-            check = watched.confirm(settings.confirmation)
-        else:
-            target.overwrite(pieces, **options)
+        n_rows, check = _send(pieces, target, settings, **options)
 
     if not existed:
         action = "created"
@@ -103,4 +108,4 @@ def write_table(
         action = "appended"
     else:
         action = "recreated" if added or removed else "overwritten"
-    return WriteResult(action, added, removed, check)
+    return WriteResult(action, n_rows, added, removed, check)

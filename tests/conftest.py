@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} {_JVM_OPTIONS}")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

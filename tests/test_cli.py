@@ -6,8 +6,8 @@ import pytest
 
 from quayside.cli import main
 from quayside.sinks.issue_tables import IssueTables
-from quayside.sinks.parquet import ParquetDataset
-from tests.support import table_rows
+from quayside.sinks.parquet import ParquetDataset, ParquetTable
+from tests.support import assert_rows, table_rows
 
 
 def test_replicate_copies_the_listed_tables(spark, odd_dir, tmp_path):
@@ -25,6 +25,33 @@ def test_replicate_exits_with_the_names_of_the_failed_tables(spark, odd_dir, tmp
         main([*arguments, "--mode", "error"])
 
 
+def test_replicate_logs_failed_attempts_too(spark, odd_dir, tmp_path):
+    arguments = ["replicate", "--source", odd_dir, "--schema", "s", "--dataset", str(tmp_path), "--only", "offices"]
+    arguments += ["--mode", "error", "--run-log", str(tmp_path / "log")]
+    main(arguments)
+    with pytest.raises(SystemExit):
+        main(arguments)
+    attempts = ParquetTable(spark, str(tmp_path / "log")).read()
+    assert_rows(attempts.selectExpr("source_rows", "error_text IS NULL"), [(2, True), (None, False)])
+
+
+def test_sync_table_follows_changes_and_deletions(spark, odd_dir, tmp_path):
+    copy = ParquetDataset(spark, str(tmp_path)).table("permits")
+    copy.overwrite(spark.read.parquet(f"{odd_dir}/permits_prior.parquet"))
+    table = ["--table", "permits", "--keys", "permit_id", "--update-column", "changed_at"]
+    main(["sync-table", "--source", odd_dir, "--schema", "s", "--dataset", str(tmp_path), *table, "--sweep"])
+    # Permit 4 is gone. Of the two new permits, a sync sees only the one that has a change time.
+    assert_rows(copy.read().select("permit_id"), zip([1, 2, 3, 2**63 - 1]))
+
+
+def test_a_repair_finds_nothing_after_the_stream_has_caught_up(spark, odd_dir, tmp_path):
+    main(["stream-issues", "--feed", odd_dir, "--dataset", str(tmp_path)])
+    tables = IssueTables(spark, str(tmp_path))
+    published = tables.store.modified()
+    main(["sync-issues", "--feed", odd_dir, "--dataset", str(tmp_path), "--repair"])
+    assert tables.names() and tables.store.modified() == published
+
+
 def test_sync_issues_loads_a_project_and_exports_it(spark, odd_dir, tmp_path):
     export = ["--export", "A=cli_export", "--format", "parquet"]
     chosen = ["--projects", "A", "--exclude-types", "Épopée", "--exclude-fields", "Description"]

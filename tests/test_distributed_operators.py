@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.graphs import connected_groups, dependency_waves, trace_roots
-from quayside.operators.keyed import latest_per_key
+from quayside.operators.keyed import drop_copies, join_lookup, latest_per_key
 from quayside.operators.ranges import balanced_ranges
 from quayside.operators.sequence import with_sequence
-from quayside.session import local_table
-from tests.support import assert_rows
+from quayside.session import local_table, session_settings
+from tests.support import assert_rows, plan_of
 
 
 def test_latest_row_is_taken_whole_with_nulls_lowest(spark):
@@ -24,6 +24,27 @@ def test_latest_row_is_taken_whole_with_nulls_lowest(spark):
     assert_rows(latest, [("a", 1, 2, None, 3), ("b", None, 1, "z", 1), (None, 5, 1, "n", 1)])
 
 
+@pytest.mark.parametrize(("max_broadcast_keys", "is_broadcast"), [(2, True), (1, False)])
+def test_copies_are_dropped_whether_or_not_their_keys_are_few(spark, max_broadcast_keys, is_broadcast):
+    distinct = [("hot", 1), (None, 2), ("alone", 3), ("alone", 4)]
+    table = local_table(spark, distinct + distinct[:2] + distinct[:1] * 50, "text string, key bigint")
+    thinned = drop_copies(table, "key", max_broadcast_keys)
+    assert ("Broadcast" in plan_of(thinned)) == is_broadcast
+    assert_rows(thinned, distinct)
+
+
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(2, True), (1, False)])
+def test_a_lookup_never_gathers_a_hot_key_in_one_task(spark, max_rows, is_broadcast):
+    rows = spark.range(0, 3200, 1, 32).selectExpr("id", "CASE id WHEN 0 THEN NULL WHEN 1 THEN 'new' ELSE 'hot' END key")
+    lookup = local_table(spark, [("hot", 1), ("idle", 2)], "key string, value int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        joined = join_lookup(rows, lookup, ["key"], max_rows=max_rows)
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        assert_rows(joined, [(None, 0, None), ("new", 1, None), *(("hot", number, 1) for number in range(2, 3200))])
+        assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 1000
+
+
 @pytest.mark.parametrize("slices", [1, 7, 64])
 def test_sequence_continues_across_slices(spark, slices):
     chance = random.Random(slices)
@@ -33,7 +54,7 @@ def test_sequence_continues_across_slices(spark, slices):
     for key, at, value in rows:
         groups[key].append((at, value))
     expected = [
-        (key, *row, number, previous, following)
+        (key, *row, number, len(group), previous, following)
         for key, group in groups.items()
         for number, (previous, row, following) in enumerate(zip([None, *group], group, [*group[1:], None]), start=1)
     ]

@@ -5,16 +5,17 @@ from __future__ import annotations
 import json
 import random
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans.issue_export import export_tables
-from quayside.plans.issue_sync import SyncResult, SyncSettings, sync_issues
+from quayside.plans.issue_sync import SyncResult, SyncSettings, repair_issues, sync_issues
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
 from quayside.sources.issues import LandedFeed
+from tests import brute_force
 from tests.support import assert_rows, dictionaries, feed_of, record
 
 SETTINGS = SyncSettings(exclude_types=["Epic"], exclude_fields=["Notes"])
@@ -25,9 +26,9 @@ def tables(spark, tmp_path):
     return IssueTables(spark, str(tmp_path / "warehouse"))
 
 
-def sync(tables, *records, settings=SETTINGS, project="T"):
+def sync(tables, *records, settings=SETTINGS, project="T", job=sync_issues):
     feed = feed_of(tables.spark, *records, project=project)
-    return sync_issues(LandedFeed(feed, *dictionaries(tables.spark)), tables, settings)
+    return job(LandedFeed(feed, *dictionaries(tables.spark)), tables, settings)
 
 
 def at(clock: str) -> str:
@@ -107,6 +108,13 @@ def test_the_later_of_two_fields_with_one_name_wins(tables):
     assert_rows(tables.read().select("jira", "Ref__"), [("T-0", "b"), ("T-1", "a"), ("T-2", None), ("T-3", "a")])
 
 
+def test_a_field_named_id_overrides_the_envelope_even_when_null(tables):
+    escaped = json.dumps(record("T-4", id=None)).replace('"id": null', '"\\u0069d": null')
+    sync(tables, record("T-1"), record("T-2", id="own"), record("T-3", id=None), escaped, record("T-5", x={"id": None}))
+    expected = [("T-1", "1"), ("T-2", "own"), ("T-3", None), ("T-4", None), ("T-5", "1")]
+    assert_rows(tables.read().select("jira", "id"), expected)
+
+
 def test_fields_may_appear_and_change_type_between_runs(tables):
     sync(tables, record("T-1", updated=at("09:00:00"), late=None, size=1, owner="me"))
     sync(tables, record("T-2", updated=at("10:00:00"), late={"a": 1}, size=2.5, owner={"name": "you"}, new=True))
@@ -115,6 +123,34 @@ def test_fields_may_appear_and_change_type_between_runs(tables):
     assert rows["T-2"] == {"jira": "T-2", "late": {"a": 1}, "size": 2.5, "owner": {"name": "you"}, "new": True}
 
 
+def random_value(chance: random.Random, depth: int = 0):
+    """Made-up JSON of any shape, with member names that need quoting."""
+    if depth > 2 or chance.random() < 0.45:
+        return chance.choice([None, True, 7, 2**40, -2.5, "", "7", "é", "2024-03-01T10:59:59.5+1100", {}, []])
+    if chance.random() < 0.4:
+        return [random_value(chance, depth + 1) for _ in range(chance.randrange(1, 3))]
+    names = chance.sample(["name", "a.b", "`", "", "x: <y>", "'\\", "element", "1"], 2)
+    return {name: random_value(chance, depth + 1) for name in names}
+
+
+def leaves(document) -> dict:
+    """The values by path, with times as text however they were typed. Nulls and empty parents hold none."""
+    scalars = ((path, value) for path, value in brute_force.nodes(document) if isinstance(value, (str, int, float)))
+    return {path: "a time" if str(value).startswith("2024-02-29") else value for path, value in scalars}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_no_value_is_lost_whatever_shapes_the_fields_take(tables, seed):
+    chance, sent = random.Random(seed), {}
+    for run in range(3):
+        batch = {f"T-{run}{n}": {f"f{m}": random_value(chance) for m in chance.sample(range(40), 15)} for n in range(3)}
+        sync(tables, *(record(key, updated=at(f"1{run}:00:01"), **fields) for key, fields in batch.items()))
+        sent |= batch
+    rows = tables.read()
+    stored = as_json(rows.select("jira", rows.colRegex("`f[0-9]+`")))
+    assert leaves(stored) == leaves({key: {"jira": key, **brute_force.with_utc_times(sent[key])} for key in sent})
+
+
 def test_each_type_can_have_its_own_schema(tables):
     settings = replace(SETTINGS, schema_per_type=True)
     first = record("T-1", "Bug", at("09:00:00"), size=1), record("T-2", "Task", at("09:00:00"), size="big")
@@ -139,6 +175,43 @@ def test_a_full_load_backfills_and_drops_but_spares_other_projects(tables):
     assert_rows(tables.read().select("jira", "table_name"), [("T-2", "Epic"), ("U-1", "Bug")])
 
 
+def test_a_lookback_catches_an_update_that_landed_late(tables):
+    sync(tables, record("T-1", updated=at("10:00:00")))
+    late = record("T-2", updated=at("09:30:00")), record("T-3", updated=at("08:30:00"))
+    assert sync(tables, *late).n_changed == 0
+    sync(tables, *late, settings=replace(SETTINGS, lookback=timedelta(hours=1)))
+    assert_rows(tables.read().select("jira"), [("T-1",), ("T-2",)])
+
+
+def test_a_repair_touches_only_the_issues_that_differ(tables):
+    sound = record("T-1", "Sub task", at("12:00:00"))
+    sync(tables, sound, *(record(key, "Bug", at("09:00:00")) for key in ("T-2", "T-3", "T-4", "T-5")))
+    sync(tables, record("U-1", "Bug", at("09:00:00")), project="U")
+    tables.store.append(tables.read().where("jira = 'T-5'"))
+    files = tables.table("T", "Sub_task_subtask").inputFiles()
+    missed = [
+        record("T-2", "Task", at("10:00:00")),
+        record("T-3", "Epic", at("10:00:00")),
+        record("T-5", "Bug", at("09:00:00")),
+        record("T-6", "Bug", at("08:00:00")),
+    ]
+
+    def repair():
+        return sync(tables, sound, *missed, settings=replace(SETTINGS, projects=["T"]), job=repair_issues)
+
+    assert repair() == SyncResult(n_changed=5, n_written=3, n_rejected=0)
+    expected = [
+        ("T-1", "Sub_task_subtask", "12:00:00"),
+        ("T-2", "Task", "10:00:00"),
+        ("T-5", "Bug", "09:00:00"),
+        ("T-6", "Bug", "08:00:00"),
+        ("U-1", "Bug", "09:00:00"),
+    ]
+    assert_rows(states(tables), expected)
+    assert tables.table("T", "Sub_task_subtask").inputFiles() == files
+    assert repair() == SyncResult(0, 0, 0)
+
+
 def test_bad_records_are_set_aside_once(tables):
     # Made-up, deliberately corrupted payloads.
     bad = [None, "<html>", record(None), record("T-2", updated="yesterday")]

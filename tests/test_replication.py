@@ -10,8 +10,10 @@ from decimal import Decimal
 import pytest
 
 from quayside.functions.names import sql_identifier
-from quayside.plans.replication import LIGHT_COPY, ReplicationError, replicate_schema
-from quayside.plans.table_sync import sync_table
+from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationError, copy_schema, replicate_schema
+from quayside.plans.run_log import logged_tables, record_run
+from quayside.plans.table_sync import sweep_deleted, sync_table
+from quayside.reports import copy_log
 from quayside.session import local_table
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
 from quayside.sources.dialects import DERBY, ORACLE, POSTGRESQL, dialect_of
@@ -65,6 +67,26 @@ def test_overwriting_again_changes_nothing_and_appending_doubles(spark, exports,
         assert dataset.table("a").read().count() == n_rows
 
 
+def test_a_stale_size_never_counts_for_less_than_the_export(spark, exports):
+    listed = [("s", "a", 1), ("s", "c", None), ("s", "d", 10**9), ("s", "unexported", 1)]
+    catalog = local_table(spark, listed, "table_schema string, table_name string, size_bytes bigint")
+    sizes = dict(FolderSource(spark, exports, catalog).tables("s").select("table_name", "size_bytes").collect())
+    assert sizes.pop("a") > 100
+    assert sizes == {"c": None, "d": 10**9, "unexported": 1}
+
+
+def test_the_reports_read_the_log_that_runs_leave(spark, exports, dataset, tmp_path):
+    run_log = ParquetTable(spark, str(tmp_path / "log"))
+    record_run(spark, copy_schema(spark, exports, "any", dataset, only=["a", "b"]), run_log)
+    spark.range(5).write.mode("overwrite").parquet(f"{exports}/a.parquet")
+    record_run(spark, copy_schema(spark, exports, "any", dataset, CopySettings(mode="append"), only=["a"]), run_log)
+    attempts = run_log.read()
+    runs = copy_log.run_summaries(attempts, logged_tables(attempts))
+    assert_rows(runs.drop("run_id", "started_at"), [(2, 1, 1, "b", "failed"), (1, 0, 5, "", "ok")])
+    assert_rows(copy_log.silent_overwrites(attempts).select("verdict"), [("landed",)])
+    assert_rows(copy_log.count_anomalies(attempts).drop("attempt_id", "table_id"), [(5, 1, "grown")])
+
+
 @pytest.mark.parametrize(
     ("exclude", "only", "selected"),
     [([], [], "abc"), (["b"], [], "ac"), (["B"], [], "abc"), ([], ["a", "z"], "a"), (["a"], ["a", "b"], "ab")],
@@ -171,3 +193,14 @@ def test_a_table_sync_takes_only_rows_after_the_cursor(spark, tmp_path):
     published = target.modified()
     sync_table(permits(), target, ["id"], "changed_at")
     assert target.modified() == published
+
+
+def test_a_sweep_deletes_the_keys_that_the_source_lost(spark, tmp_path):
+    target, columns = ParquetTable(spark, str(tmp_path)), "office int, id int, stage string"
+    target.overwrite(local_table(spark, [(1, 1, "old"), (1, 2, "old"), (2, 1, "old"), (2, None, "old")], columns))
+    source = local_table(spark, [(1, 1, "changed"), (2, 2, "new")], columns)
+    sweep_deleted(source, target, ["office", "id"])
+    assert_rows(target.read(), [(1, 1, "old"), (2, None, "old")])
+    published = target.modified()
+    sweep_deleted(source, target, ["office", "id"])
+    assert target.modified() == published

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from pyspark.sql.types import DataType
 
 from quayside.operators import columns
 from quayside.operators.inference import infer_schemas, storable
+from quayside.operators.members import named_fields
 from quayside.operators.schemas import merge_types, name_delta, union_by_name
 from quayside.session import local_table
-from tests.support import assert_rows
+from tests.support import assert_rows, feed_of
 
 
 @pytest.mark.parametrize(
@@ -44,10 +46,21 @@ def test_columns_are_dropped_by_type_not_by_name(spark):
     assert columns.drop_columns_by_type(rows, ["array", "map"]).columns == ["binary", "seal"]
 
 
+def named(spark, names: dict[str, str], members: dict, exclude=()):
+    dictionary = local_table(spark, names.items(), "id string, name string")
+    return named_fields(feed_of(spark, {"fields": members}), dictionary, exclude).select("field_id", "column_name")
+
+
 def test_renames_do_not_chain_and_exclusions_mind_the_case(spark):
-    renamed = columns.rename_columns(local_table(spark, [], "a int, b int, Etat int"), {"a": "b", "b": "c"})
-    assert renamed.columns == ["b", "c", "Etat"]
-    assert columns.exclude_columns(renamed, ["etat", "c", "unknown"]).columns == ["b", "Etat"]
+    names, members = {"a": "b", "b": "c"}, {"a": 1, "b": 2, "Etat": 3}
+    assert_rows(named(spark, names, members), [("a", "b"), ("b", "c"), ("Etat", "Etat")])
+    assert_rows(named(spark, names, members, exclude=["etat", "c", "unknown"]), [("a", "b"), ("Etat", "Etat")])
+
+
+@pytest.mark.parametrize("order", list(permutations(["cf_1", "cf_2", "Zone"])))
+def test_the_last_member_gets_a_contested_name_even_if_unlisted_or_null(spark, order):
+    names = {"cf_1": "Zone", "cf_2": "Zône"}
+    assert_rows(named(spark, names, dict.fromkeys(order)), [(order[-1], "Zone")])
 
 
 @pytest.mark.parametrize(
