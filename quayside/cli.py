@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -13,11 +14,14 @@ from pyspark.sql import SparkSession
 
 from quayside import queries
 from quayside.functions.times import TRACKER_OFFSET, TRACKER_ZONE
+from quayside.plans.inventory import take_inventory
 from quayside.plans.issue_export import export_tables
 from quayside.plans.issue_sync import SyncSettings, repair_issues, sync_issues
 from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationError, copy_schema
 from quayside.plans.run_log import record_run
 from quayside.plans.table_sync import sweep_deleted, sync_table
+from quayside.reports.catalogs import plan_overwrites
+from quayside.session import MAX_METADATA_ROWS
 from quayside.sinks.catalog import CatalogDataset, connector_options
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
@@ -36,6 +40,10 @@ PASSWORD_VARIABLE = "QUAYSIDE_SOURCE_PASSWORD"
 TOKEN_VARIABLE = "QUAYSIDE_TRACKER_TOKEN"
 
 
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("quayside").getOrCreate()
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -107,10 +115,12 @@ def _replicate_options(parser: ArgumentParser) -> None:
     add("--decimals", choices=["float", "double", "exact"], default="float")
     add("--light", action="store_true", help="no binary columns, no checks, stop at the first failure")
     add("--run-log", metavar="FOLDER", help="a table to which each attempt is added")
+    add("--dry-run", action="store_true", help="only show what an overwrite would do to each table")
 
 
-def _replicate(spark: SparkSession, options: Namespace) -> None:
+def _replicate(options: Namespace) -> None:
     """Copy the tables of a schema or owner."""
+    spark = _session()
     settings = replace(
         LIGHT_COPY if options.light else CopySettings(),
         mode=options.mode,
@@ -118,6 +128,10 @@ def _replicate(spark: SparkSession, options: Namespace) -> None:
         decimals_as=None if options.decimals == "exact" else options.decimals,
     )
     source, dataset = _database(spark, options), _warehouse(spark, options.dataset, options)
+    if options.dry_run:
+        plan = plan_overwrites(*take_inventory(spark, source, options.schema, dataset), options.exclude, options.only)
+        plan.drop("table_id", "source_name").orderBy("table_name").show(MAX_METADATA_ROWS, truncate=False)
+        return
     report = copy_schema(spark, source, options.schema, dataset, settings, options.exclude, options.only)
     if options.run_log:
         record_run(spark, report, ParquetTable(spark, options.run_log), options.source)
@@ -135,8 +149,9 @@ def _sync_table_options(parser: ArgumentParser) -> None:
     add("--sweep", action="store_true", help="also delete the rows that the source no longer has")
 
 
-def _sync_table(spark: SparkSession, options: Namespace) -> None:
+def _sync_table(options: Namespace) -> None:
     """Bring the copy of one table up to date by key."""
+    spark = _session()
     rows = _database(spark, options).read(options.schema, options.table)
     target = ParquetDataset(spark, options.dataset).table(options.table)
     sync_table(rows, target, options.keys, options.update_column)
@@ -168,8 +183,9 @@ def _issue_source(spark: SparkSession, options: Namespace) -> IssueSource:
     return LandedFeed.in_folder(spark, options.feed) if options.feed else LandedPages.in_folder(spark, options.pages)
 
 
-def _sync_issues(spark: SparkSession, options: Namespace) -> None:
+def _sync_issues(options: Namespace) -> None:
     """Bring the issue tables up to date."""
+    spark = _session()
     source, tables = _issue_source(spark, options), IssueTables(spark, options.dataset)
     settings = _issue_settings(options, full=options.full, lookback=timedelta(hours=options.lookback_hours))
     update = repair_issues if options.repair else sync_issues
@@ -185,8 +201,9 @@ def _stream_issues_options(parser: ArgumentParser) -> None:
     parser.add_argument("--batch-gib", type=int, default=64, help="how much of the landed files one batch reads")
 
 
-def _stream_issues(spark: SparkSession, options: Namespace) -> None:
+def _stream_issues(options: Namespace) -> None:
     """Keep the issue tables current from records as they land, late ones too."""
+    spark = _session()
     feed = stream_table(spark, options.feed, LandedFeed.table_name, maxBytesPerTrigger=str(options.batch_gib * 2**30))
     fields, types = (read_table(spark, options.feed, name) for name in ("tracker_fields", "issue_types"))
     tables, settings = IssueTables(spark, options.dataset), _issue_settings(options)
@@ -194,26 +211,38 @@ def _stream_issues(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query_options(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
+    parser.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="see the describe command")
     parser.add_argument("--data", required=True, metavar="FOLDER")
     parser.add_argument("--output", metavar="FOLDER", help="a new folder for the result; by default its top is shown")
 
 
-def _query(spark: SparkSession, options: Namespace) -> None:
+def _query(options: Namespace) -> None:
     """Run a ready-made report or job over a folder of landed tables."""
-    result = queries.by_name()[options.name](spark, options.data)
+    result = queries.by_name()[options.name](_session(), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _describe_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", nargs="?", choices=sorted(queries.by_name()), metavar="NAME", help="by default all")
+
+
+def _describe(options: Namespace) -> None:
+    """List the ready-made queries, or tell what one of them returns."""
+    texts = {name: inspect.getdoc(query) for name, query in queries.by_name().items()}
+    summaries = (f"{name}: {text.splitlines()[0]}" for name, text in texts.items())
+    print(texts[options.name] if options.name else "\n".join(summaries))
+
+
 _COMMANDS = {
     "replicate": (_replicate_options, _replicate),
     "sync-table": (_sync_table_options, _sync_table),
     "sync-issues": (_sync_issues_options, _sync_issues),
     "stream-issues": (_stream_issues_options, _stream_issues),
     "query": (_query_options, _query),
+    "describe": (_describe_options, _describe),
 }
 
 
@@ -231,4 +260,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
-    options.run(SparkSession.builder.appName("quayside").getOrCreate(), options)
+    options.run(options)

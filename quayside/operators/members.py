@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json_values import length_at, members_at, value_at
 from quayside.functions.json_walk import list_text
+from quayside.functions.names import spark_identifier
 from quayside.operators.columns import with_costly_columns
 from quayside.operators.dictionaries import column_names
 from quayside.operators.keyed import join_lookup
@@ -79,7 +80,9 @@ def named_fields(fetches: DataFrame, fields: DataFrame, exclude: Collection[str]
 def lists_as_text(feed: DataFrame, field_ids: Sequence[str]) -> DataFrame:
     """(`fetch_id`, `field_id`, `joined`) for each of these fields that holds an array; see `list_text`."""
     is_list = [F.isnotnull(length_at(F.col("record"), f"$.fields['{name}']")) for name in field_ids]
-    texts = F.from_json("payload", "fields map<string,string>")["fields"]
+    # A variant respells numbers and sorts members, so the text of a list is cut from the payload.
+    as_text = ", ".join(f"{spark_identifier(name)} string" for name in field_ids)
+    texts = F.from_json("payload", f"fields struct<{as_text}>")["fields"]
     records = with_costly_columns(json_objects(feed), texts=texts)
     lists = F.array(*(F.when(found, F.col("texts")[name]) for name, found in zip(field_ids, is_list)))
     return (

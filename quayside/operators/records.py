@@ -25,8 +25,8 @@ VERSION_ORDER = ["updated", "fetch_id", "position"]
 
 
 def once_per_fetch(rows: DataFrame) -> DataFrame:
-    """Drop the copies. Select the needed columns first, since all of them are shuffled."""
-    return rows.dropDuplicates(["fetch_id"])
+    """Drop the copies. Select `fetch_id` and the few columns needed first, since all of them are shuffled."""
+    return rows.distinct()
 
 
 def json_objects(feed: DataFrame) -> DataFrame:

@@ -114,12 +114,11 @@ class IssueLoader:
                 "payload": F.when(is_version, normalized).otherwise(F.col("payload")),
             }
         )
-        if self.settings.schema_per_type:
-            # Sorted by table, the copy lets each type's write skip the rows of the others.
-            rows = rows.hint("rebalance", "table_name").sortWithinPartitions("table_name")
+        # With a folder per table, the write of each type skips the rows of the others.
+        folders = ["table_name"] if self.settings.schema_per_type else []
         with Scratch(self.tables.spark, "batch") as scratch:
             with on_all_cores(rows.sparkSession):
-                held, counted = scratch.hold_and_measure(rows, *map(F.expr, _COUNTS))
+                held, counted = scratch.hold_and_measure(rows, *map(F.expr, _COUNTS), partition_by=folders)
             yield Batch(held, SyncResult(**counted))
 
     def apply(self, batch: Batch, replace_projects: Collection[str] = ()) -> None:
@@ -130,6 +129,7 @@ class IssueLoader:
             delete=batch.changed.select(*ISSUE_KEY) if batch.counts.n_changed else None,
             insert=self._typed(batch.routed) if batch.counts.n_written else [],
             clear=lambda table: table["project_key"] in replace_projects,
+            within=lambda table: self.settings.covers(table["project_key"]),
         )
         log.info("%s: %s", self.tables.path, batch.counts)
 

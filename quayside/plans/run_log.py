@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.plans.replication import ReplicationReport, TableOutcome
 from quayside.session import local_table
 from quayside.sinks.target import Target
+from quayside.sources.discovery import table_id
 
 _ATTEMPT_COLUMNS = """
     table_name string, started_at timestamp_ntz, source_rows bigint, size_bytes bigint, modified_before timestamp_ntz,
@@ -49,11 +50,10 @@ def record_run(spark: SparkSession, report: ReplicationReport, run_log: Target,
     """
     tried = [_attempt(outcome) for outcome in report.outcomes if outcome.status != "skipped"]
     run_id = F.lit(secrets.randbits(63)).cast("bigint")
-    table_id = F.xxhash64(F.lit(source_name), F.lit(report.schema), "table_name")
     rows = local_table(spark, tried, _ATTEMPT_COLUMNS).select(
-        F.xxhash64(run_id, table_id).alias("attempt_id"),
+        F.xxhash64(run_id, "table_name").alias("attempt_id"),
         run_id.alias("run_id"),
-        table_id.alias("table_id"),
+        table_id(source_name, report.schema).alias("table_id"),
         F.lit(report.settings.mode).alias("write_mode"),
         F.lit(bool(report.settings.staging)).alias("staged"),
         "*",

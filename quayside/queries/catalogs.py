@@ -18,7 +18,11 @@ _NAME_COLUMNS = ["table_id", "source_name", "table_schema", "table_name"]
 
 
 def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables that discovery lists, and whether a run with the deny-list, or with both lists, copies them."""
+    """The tables that discovery lists, and whether a run with the deny-list, or with both lists, copies them.
+
+    Oracle owners list their base tables; other databases list views too. `quoted_name` is how a read
+    addresses the table, which keeps reserved words and odd characters harmless.
+    """
     return discoverable(read_table(spark, data_dir, "source_tables")).select(
         *_NAME_COLUMNS,
         qualified_name(F.col("table_schema"), F.col("table_name")).alias("quoted_name"),
@@ -38,26 +42,46 @@ def only_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanitize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legal warehouse names for all source columns, and which of them collide."""
+    """Legal warehouse names for all source columns, and which of them collide.
+
+    One row per source column. Two columns that `collides` marks would get one name in the copy, so
+    one of them has to be renamed before their table can be loaded.
+    """
     return catalogs.legal_column_names(read_table(spark, data_dir, "catalog_columns"))
 
 
 def schema_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns added to or removed from each source table since it was copied."""
+    """The columns added to or removed from each source table since it was copied.
+
+    One row per table that has a copy. `added` and `removed` are sorted, lower-cased names. An
+    overwrite rebuilds the tables that have `drifted`.
+    """
     return catalogs.name_drift(read_table(spark, data_dir, "catalog_columns"))
 
 
 def column_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes of type and nullability, which a comparison of names misses."""
+    """Changes of type and nullability, which a comparison of names misses.
+
+    One row per column that a write would trip over: its `expected_type`, with decimals as floats, is
+    not the `target_type`, or it may be null while the target forbids that.
+    """
     return catalogs.type_drift(read_table(spark, data_dir, "catalog_columns"))
 
 
 def replication_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next overwrite run would create, rebuild, cast and split."""
+    """What the next overwrite run would create, rebuild, cast and split.
+
+    One row per table of the run. Its `action` is unreadable (no source columns), create, recreate
+    (the names drifted) or overwrite. `n_pieces` is null where the size is unknown.
+    """
     tables, columns = read_tables(spark, data_dir, "source_tables", "catalog_columns")
     return catalogs.plan_overwrites(tables, columns, exclude=["audit_trail", "AUDIT_TRAIL"])
 
 
 def table_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Waves of tables that can be copied side by side without breaking a foreign key."""
+    """Waves of tables that can be copied side by side without breaking a foreign key.
+
+    A table's `wave` comes after those of all tables it refers to. Tables on a cycle of references,
+    or waiting for one, are `blocked` and have no wave.
+    """
     return catalogs.load_order(*read_tables(spark, data_dir, "source_tables", "catalog_columns"))

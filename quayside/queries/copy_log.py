@@ -14,27 +14,47 @@ TRAINING_ENDS = "2024-05-15"
 
 
 def write_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which overwrites that raised no error really reached the warehouse."""
+    """Which overwrites that raised no error really reached the warehouse.
+
+    One row per such attempt. It has landed if one of the first three looks, the one numbered
+    `confirmed_at`, saw a new or newer table. Otherwise the table was missing or unchanged.
+    """
     return copy_log.silent_overwrites(read_table(spark, data_dir, "copy_log"))
 
 
 def copy_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's attempts, rows copied and failed tables."""
+    """Each run's attempts, rows copied and failed tables.
+
+    An overwrite that no look confirmed counts as failed, although it raised nothing. `failed_tables`
+    is the allow-list for a rerun.
+    """
     return copy_log.run_summaries(*read_tables(spark, data_dir, "copy_log", "source_tables"))
 
 
 def stale_replica_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each table was last copied successfully, and which copies are overdue."""
+    """When each table was last copied successfully, and which copies are overdue.
+
+    One row per source table. It is `overdue` if it was never refreshed, or not in the last week of
+    the log; `failures_since` tells neglect from repeated failure.
+    """
     return copy_log.stale_replicas(*read_tables(spark, data_dir, "copy_log", "source_tables"))
 
 
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copies whose source collapsed or jumped in size, which an overwrite would pass on."""
+    """Copies whose source collapsed or jumped in size, which an overwrite would pass on.
+
+    One row per attempt whose source is emptied, or has shrunk below half or grown beyond double,
+    compared with the table's previous counted attempt.
+    """
     return copy_log.count_anomalies(read_table(spark, data_dir, "copy_log"))
 
 
 def copy_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the upload times of later attempts from the earlier ones, for planning the copy window."""
+    """Predict the upload times of later attempts from the earlier ones, for planning the copy window.
+
+    A regression on size, rows, mode and staging is fitted to the attempts before TRAINING_ENDS. Each
+    attempt from then on gets its `predicted_seconds`.
+    """
     known = "table_id", "started_at", "size_bytes", "source_rows", "staged", "write_mode", "upload_seconds"
     attempts = copy_log.attempts(read_table(spark, data_dir, "copy_log"), *known)
     is_past = F.expr(f"started_at < timestamp_ntz'{TRAINING_ENDS}'")

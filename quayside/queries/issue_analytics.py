@@ -14,32 +14,56 @@ from quayside.sources.folder import read_table
 
 
 def changelog_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field change of every issue."""
+    """Every field change of every issue.
+
+    One row per item of each history in the issue's current row, placed by `history_no` and
+    `item_no`, with who changed which field, when, and from what to what.
+    """
     return issues.field_changes(read_table(spark, data_dir, "stored_issues"))
 
 
 def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long issues stay in each status."""
+    """How long issues stay in each status.
+
+    A stay runs from one status change, or from the creation, to the next; the one still running is
+    left out. One row per project, type and status, with the exact median.
+    """
     return issues.status_durations(read_table(spark, data_dir, "stored_issues"))
 
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Issues opened, resolved and still open, per project and local day."""
+    """Issues opened, resolved and still open, per project and local day.
+
+    Days run without gaps from a project's first opening to its last event, so that `n_open` can be
+    charted as it is. An issue is never resolved before the day it opens.
+    """
     return issues.backlog_by_day(read_table(spark, data_dir, "stored_issues"))
 
 
 def issue_hierarchy_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level ancestor of every issue."""
+    """The top-level ancestor of every issue.
+
+    Parents are followed across projects and types, up to one that has no stored parent. An issue
+    whose parents go in a circle is `cyclic` and has neither `root_key` nor `depth`.
+    """
     return issues.hierarchy_roots(read_table(spark, data_dir, "stored_issues"))
 
 
 def linked_issue_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of issues that links connect, across types and projects."""
+    """The groups of issues that links connect, across types and projects.
+
+    One row per stored key. Links count in both directions and through any number of steps. A group
+    goes by its least key, and an issue without links is a group of its own.
+    """
     return issues.link_groups(read_table(spark, data_dir, "stored_issues"))
 
 
 def issue_type_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A likely type for each issue that is not stored, learned from the summaries of those that are."""
+    """A likely type for each issue that is not stored, learned from the summaries of those that are.
+
+    A sync drops issues of a missing or unlisted type. `suggested_type` tells whoever tidies them up
+    where they probably belong, beside the `actual_type` that the tracker has.
+    """
     stored = read_table(spark, data_dir, "stored_issues")
     current = newest_versions(read_feed(spark, data_dir), summary=string_at(F.col("record"), "$.fields.summary"))
     unstored = current.join(stored.select(*ISSUE_KEY).distinct(), ISSUE_KEY, "left_anti")

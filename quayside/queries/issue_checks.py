@@ -17,7 +17,11 @@ from quayside.sources.folder import read_table
 
 
 def sync_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's search cursor, and whether its next load is full or incremental."""
+    """Each project's search cursor, and whether its next load is full or incremental.
+
+    `last_update` is the latest update time in any of the project's tables. `cursor_text` shows it as
+    the tracker's search takes it: in local time and to the minute.
+    """
     return syncs.project_cursors(*read_tables(spark, data_dir, "stored_issues", "issue_types"))
 
 
@@ -46,32 +50,56 @@ def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the next sync: the issues it would take, and what would happen to each."""
+    """A preview of the next sync: the issues it would take, and what would happen to each.
+
+    The `action` is insert, update, move (to another type) or refetch (the version is stored
+    already). An issue whose type has no table gets drop if it is stored, and skip if not.
+    """
     stored, types = read_tables(spark, data_dir, "stored_issues", "issue_types")
     return syncs.change_plan(read_feed(spark, data_dir), stored, types, EXCLUDED_TYPES)
 
 
 def issue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the warehouse differs from the tracker, including what incremental syncs never repair."""
+    """Where the warehouse differs from the tracker, including what incremental syncs never repair.
+
+    One row per key with a `finding`: deleted at the source, unwanted for its type, missing, stale,
+    or ahead of the source. Unless `next_sync_repairs`, it takes a repair or a full load.
+    """
     stored, types = read_tables(spark, data_dir, "stored_issues", "issue_types")
     return syncs.reconcile(read_feed(spark, data_dir), stored, types, EXCLUDED_TYPES)
 
 
 def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long updates take to land in each project, which is how much a cursor can miss."""
+    """How long updates take to land in each project, which is how much a cursor can miss.
+
+    The lag is in seconds, from an update to its first fetch. `p99` is a guide for the lookback of a
+    sync. The percentiles are estimates, whereas `max_lag` is exact.
+    """
     return syncs.landing_lags(read_feed(spark, data_dir))
 
 
 def issue_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every nested field path of each issue type, with its column type."""
+    """Every nested field path of each issue type, with its column type.
+
+    A `path` looks like `issuelinks[].type.name`. `kinds` lists what all records hold there, and
+    `column_type` is the one type that takes them all, which for most mixes is text.
+    """
     return fields.path_types(read_fetches(spark, data_dir))
 
 
 def field_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields whose JSON type differs between a project's records, and since when."""
+    """The fields whose JSON type differs between a project's records, and since when.
+
+    One row per project, such field and `kind` of value. A kind whose `first_seen` is recent is the
+    one that would break an append to a warehouse with fixed column types.
+    """
     return fields.type_conflicts(read_fetches(spark, data_dir), read_table(spark, data_dir, "tracker_fields"))
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each field is filled in each project, for choosing the fields to exclude."""
+    """How often each field is filled in each project, for choosing the fields to exclude.
+
+    One row per project and dictionary field, counted over the newest version of each issue. Null,
+    empty text, an empty list and an empty object do not fill a field.
+    """
     return fields.fill_rates(read_feed(spark, data_dir), read_table(spark, data_dir, "tracker_fields"))

@@ -46,7 +46,11 @@ def _filled_columns(rows: DataFrame) -> Column:
 
 
 def issue_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw search pages into empty type tables, and show which columns each issue fills."""
+    """Load raw search pages into empty type tables, and show which columns each issue fills.
+
+    One row per loaded issue, read back from its table. `first_contact` is a hand-entered time that
+    shows the conversion to UTC, and `filled` lists the issue's non-null columns.
+    """
     tables = new_issue_tables(spark)
     sync_issues(LandedPages.in_folder(spark, data_dir), tables, replace(SYNC, full=True))
     rows = tables.read()
@@ -61,7 +65,11 @@ def issue_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored type tables up to date from the feed, and return all their rows."""
+    """Bring the stored type tables up to date from the feed, and return all their rows.
+
+    Issues updated after their project's cursor replace all stored rows of their key, in whichever
+    table. A project that has no cursor is loaded afresh. Everything else stays as it was.
+    """
     tables = stored_issue_tables(spark, data_dir)
     sync_issues(LandedFeed.in_folder(spark, data_dir), tables, SYNC)
     return issue_states(tables.read()).selectExpr(
@@ -70,7 +78,11 @@ def issue_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_scheduled_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay three scheduled syncs from nothing, each with the records that had landed by its time."""
+    """Replay three scheduled syncs from nothing, each with the records that had landed by its time.
+
+    The first run loads in full and the others go on from the cursors in the tables. The result is
+    the final rows, which lack the updates that landed after a cursor had passed them.
+    """
     tables, source = new_issue_tables(spark), LandedFeed.in_folder(spark, data_dir)
     for run_at in EARLIER_RUNS:
         sync_issues(source.landed_before(run_at), tables, SYNC)
@@ -79,7 +91,11 @@ def issue_scheduled_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the stored tables in full with no type excluded, and compare each with what it held."""
+    """Reload the stored tables in full with no type excluded, and compare each with what it held.
+
+    One row per project and type, with its rows before and after and the keys that left or came. An
+    issue that changed type leaves one table and comes to another.
+    """
     tables, source = stored_issue_tables(spark, data_dir), LandedFeed.in_folder(spark, data_dir)
     before = tables.read()
     sync_issues(source, tables, replace(SYNC, full=True, exclude_types=()))
@@ -95,7 +111,11 @@ def issue_repair_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fanout_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the current issues into type tables, and account for those that got none."""
+    """Split the current issues into type tables, and account for those that got none.
+
+    One row per project and type. Its `outcome` is written, empty, excluded, or unlisted if the
+    project does not have the type. Issues without a type count under the empty name.
+    """
     tables, source = new_issue_tables(spark), LandedFeed.in_folder(spark, data_dir)
     account = new_dataset(spark).table("issues_per_type")
     sync_issues(source, tables, replace(SYNC, full=True, exclude_fields=()), account)
@@ -103,7 +123,11 @@ def fanout_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_type_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each type under a schema of its own, and list every table's columns with their types and use."""
+    """Load each type under a schema of its own, and list every table's columns with their types and use.
+
+    One row per project, table and column. A field that is a number in one type and text in another
+    gets a plain type in each, where a shared schema would make it a variant.
+    """
     tables = new_issue_tables(spark)
     sync_issues(LandedFeed.in_folder(spark, data_dir), tables, replace(SYNC, full=True, schema_per_type=True))
 
@@ -139,6 +163,10 @@ def delete_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored tables without their repeated keys, and list the keys that were repeated."""
+    """Write the stored tables without their repeated keys, and list the keys that were repeated.
+
+    Of a key's rows, the one updated last is kept, and then the one exported last. Rows without a key
+    all stay.
+    """
     stored, types = read_tables(spark, data_dir, "stored_issues", "issue_types")
     return maintenance.repair_repeated_keys(stored, types, new_issue_tables(spark))

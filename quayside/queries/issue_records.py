@@ -36,7 +36,11 @@ _ISSUE_COLUMNS = ["project_key", "jira", "type_name", "updated"]
 
 
 def paged_issue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each scan's issues once, despite retries, repeats and pages past the end."""
+    """Land each scan's issues once, despite retries, repeats and pages past the end.
+
+    One row per scan and key, describing the last place where it stood. A `times_seen` above one
+    shows that issues shifted between pages while the scan ran.
+    """
     dataset = new_dataset(spark)
     landed = dataset.table("scan_issues")
     land_scans(read_pages(spark, data_dir), landed, dataset.table("unreadable_pages"))
@@ -46,7 +50,11 @@ def paged_issue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which scans are complete, and which skipped or repeated issues or never ended."""
+    """Which scans are complete, and which skipped or repeated issues or never ended.
+
+    One row per scan. It is `complete` if it reached an empty page and its distinct keys add up to
+    the total that the tracker `announced`.
+    """
     return audit_scans(read_pages(spark, data_dir))
 
 
@@ -56,7 +64,11 @@ def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_infer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed under a schema inferred from it, and read some typed members back."""
+    """Load the feed under a schema inferred from it, and read some typed members back.
+
+    One row per fetch of a JSON object with a key. A member that is absent or of an unexpected type
+    reads as null, and the table still holds its value.
+    """
     dataset = new_dataset(spark)
     table = dataset.table("records")
     load_json_records(read_fetches(spark, data_dir), table, dataset.table("other_payloads"))
@@ -78,7 +90,12 @@ def json_infer_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the records that no load could place, and list them with their reasons."""
+    """Set aside the records that no load could place, and list them with their reasons.
+
+    One row per rejected fetch. The `reason` is the first of no_payload, not_json, no_key,
+    bad_updated, no_type and unlisted_type that applies. The other records go to a table of their
+    own.
+    """
     dataset = new_dataset(spark)
     rejected = dataset.table("quarantine")
     types = read_table(spark, data_dir, "issue_types")
@@ -87,7 +104,11 @@ def issue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table of every state of each issue, with its period of validity."""
+    """Write a table of every state of each issue, with its period of validity.
+
+    One row per issue and update time, valid until the next one. Unlike the type tables, it can tell
+    what an issue looked like on a given day.
+    """
     table = new_dataset(spark).table("issue_history")
     table.overwrite(version_history(read_feed(spark, data_dir)))
     return table.read()
@@ -123,7 +144,11 @@ def exclude_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lift each record's fields out of its envelope, and describe the members of the flat record."""
+    """Lift each record's fields out of its envelope, and describe the members of the flat record.
+
+    One row per fetch and member, with its JSON `kind`, its value if that is text, and its
+    `n_children` if it is a list or an object.
+    """
     flat = members.flatten_envelope(read_fetches(spark, data_dir))
     value = F.col("value")
     return flat.select("fetch_id", F.explode("flat").alias("member_name", "value")).select(
@@ -141,7 +166,11 @@ def _named_fields(spark: SparkSession, data_dir: str, exclude: tuple[str, ...] =
 
 
 def rename_and_exclude_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's fields under their display names, without the unwanted ones."""
+    """Each record's fields under their display names, without the unwanted ones.
+
+    One row per fetch and column, with the `field_id` that fills it. Where fields get the same name,
+    the later in the payload wins. The exclusions apply to the new names and mind the case.
+    """
     return _named_fields(spark, data_dir, UNWANTED_COLUMNS)
 
 
@@ -157,7 +186,11 @@ def exclude_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_accents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summaries without their accents."""
+    """The stored summaries without their accents.
+
+    Ligatures and superscripts are spelled out too, so that text can be matched however it was typed.
+    `changed` marks the summaries that this alters.
+    """
     stripped = read_table(spark, data_dir, "stored_issues").withColumn("plain", names.strip_accents(F.col("intitule")))
     return stripped.selectExpr("row_id", "plain", "plain IS DISTINCT FROM intitule AS changed")
 
@@ -177,14 +210,22 @@ def _object_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_timestamps_to_utc(spark: SparkSession, data_dir: str, offset: str = TRACKER_OFFSET) -> DataFrame:
-    """Rewrite the local times in whole records as UTC, and list every date-like string of the result."""
+    """Rewrite the local times in whole records as UTC, and list every date-like string of the result.
+
+    Only whole, valid times that end in `offset` change. One row per fetch and `path`, such as
+    `changelog.histories.0.created`, so that those left unconverted can be seen too.
+    """
     payload = F.col("payload")
     converted = _object_payloads(spark, data_dir).withColumn("payload", json_text.times_to_utc(payload, offset))
     return converted.select("fetch_id", F.inline(strings_starting_with(payload, DATE_SHAPE)))
 
 
 def null_empty_structs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record with its empty-object members null, and counts of what changed and what is left."""
+    """Each record with its empty-object members null, and counts of what changed and what is left.
+
+    A warehouse has no column type for an object without members. Only members change: an empty
+    object in a list stays, and a parent is not emptied in turn.
+    """
     records = _object_payloads(spark, data_dir).withColumn("cleaned", json_text.null_empty_objects(F.col("payload")))
     outline = F.col("outline")
     counted = with_costly_columns(records, outline=json_text.outline(F.col("payload"))).withColumns(
@@ -204,5 +245,9 @@ def null_empty_structs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stringify_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels and the nested lots of each record as comma-separated text."""
+    """The labels and the nested lots of each record as comma-separated text.
+
+    One row per fetch and field that holds a list, for targets without arrays. Inner lists are joined
+    in the same way; null, true and false are spelled None, True and False.
+    """
     return members.lists_as_text(read_feed(spark, data_dir), ["labels", "customfield_10005"])

@@ -62,14 +62,22 @@ def _describe_copies(spark: SparkSession, report: ReplicationReport, dataset: Da
 
 
 def replicate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the tables and views of the civic database's registry, and report on each, failed ones too."""
+    """Copy the tables and views of the civic database's registry, and report on each, failed ones too.
+
+    One row per listed table. A copy is described as it reads back, with its decimals as floats. A
+    table that cannot be read gets its `error_text`, and stops no other.
+    """
     dataset = new_dataset(spark)
     report = copy_schema(spark, registry_source(spark, data_dir, "civic"), "registry", dataset, exclude=["audit_trail"])
     return _describe_copies(spark, report, dataset)
 
 
 def replicate_owner_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the base tables of the treasury database's owner REGISTRY, and account for every copied column."""
+    """Copy the base tables of the treasury database's owner REGISTRY, and account for every copied column.
+
+    One row per column of each copy, with its non-null values as read back. A table that failed has a
+    single row without a column name.
+    """
     dataset, source = new_dataset(spark), registry_source(spark, data_dir, "treasury", upper_case=True)
     report = copy_schema(spark, source, "REGISTRY", dataset, CopySettings(piece_bytes=None), exclude=["AUDIT_TRAIL"])
     blanks = [(name, "", "failed", None, None, None, None) for name in report.failed_tables]
@@ -82,7 +90,10 @@ def replicate_owner_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_without_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a light copy of the owner REGISTRY without binary columns, stopping at the first failure."""
+    """Make a light copy of the owner REGISTRY without binary columns, stopping at the first failure.
+
+    One row per listed table. They go in name order, so those after a failed one are skipped.
+    """
     dataset, source = new_dataset(spark), registry_source(spark, data_dir, "treasury", upper_case=True)
     report = copy_schema(spark, source, "REGISTRY", dataset, LIGHT_COPY, exclude=["ARCHIVE_FEES", "AUDIT_TRAIL"])
     return _describe_copies(spark, report, dataset).drop("error_text")
@@ -100,28 +111,35 @@ def replication_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_connector_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the registry into a new catalog dataset, by both of a warehouse connector's ways of loading.
 
-    A light copy goes in directly. The whole one then replaces it through a temporary bucket, which
-    adds the binary columns. The session's own catalog serves here; see the README for a warehouse's.
+    A light copy creates the tables through a temporary bucket. The whole tables are then appended
+    directly, which adds their binary columns. One row per `way` and table tells what was `added`,
+    and how many rows the table holds afterwards. The session's own catalog serves as the warehouse
+    here; the README tells how to name a real one.
     """
     source = FolderSource(spark, data_dir, exports={name: name for name in REGISTRY_KEYS})
     namespace, folder, rows = f"registry_{uuid.uuid4().hex}", Scratch(spark, "catalog").path, []
 
-    def load(way: str, options: dict[str, str], **changes) -> None:
-        dataset = CatalogDataset(spark, namespace, options=options, location=f"{folder}/{namespace}")
-        for done in replication.replicate_schema(spark, source, "registry", dataset, **changes).outcomes:
-            result = done.result
-            rows.append((way, done.table_name, result.action, ",".join(result.added), result.check.n_found))
+    def load(way: str, bucket: str | None, **changes) -> None:
+        dataset = CatalogDataset(spark, namespace, options=connector_options(bucket), location=f"{folder}/{namespace}")
+        report = replication.replicate_schema(spark, source, "registry", dataset, staging=bucket, **changes)
+        for done in report.outcomes:
+            n_rows = dataset.table(done.table_name).read().count()
+            rows.append((way, done.table_name, done.result.action, ",".join(done.result.added), n_rows))
 
     try:
-        load("direct", connector_options(), drop_types=["binary"])
-        load("bucket", connector_options(f"{folder}/bucket"))
+        load("bucket", f"{folder}/bucket", drop_types=["binary"])
+        load("direct", None, mode="append")
     finally:
         spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
     return local_table(spark, rows, "way string, table_name string, action string, added string, n_rows bigint")
 
 
 def copy_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the permits over an outdated copy with other columns. Bytes and maps are shown as text."""
+    """Copy the permits over an outdated copy with other columns. Bytes and maps are shown as text.
+
+    The old copy stays readable until the new one is complete, and the write is confirmed. The result
+    is the new copy, in which top-level decimals are 32-bit floats.
+    """
     target = new_dataset(spark).table("permits")
     prior, permits = read_tables(spark, data_dir, "permits_prior", "permits")
     target.overwrite(prior)
@@ -141,7 +159,11 @@ def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the current permits to the prior ones, although a column has come and another has gone."""
+    """Append the current permits to the prior ones, although a column has come and another has gone.
+
+    The result holds the rows of both. The target keeps every column, and each row is null in the one
+    that its snapshot lacked.
+    """
     target = new_dataset(spark).table("permits")
     for snapshot in read_tables(spark, data_dir, "permits_prior", "permits"):
         replication.copy_table(snapshot, target, CopySettings(mode="append"))
@@ -149,7 +171,11 @@ def write_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_based_repartition(spark: SparkSession, data_dir: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Write the issue feed as one file per `piece_bytes` of payload, and count the rows in each."""
+    """Write the issue feed as one file per `piece_bytes` of payload, and count the rows in each.
+
+    Pieces of even size keep each request below a warehouse's limit, however skewed the projects are.
+    A feed without any payload has no pieces.
+    """
     feed, target = read_table(spark, data_dir, "issue_feed"), new_dataset(spark).table("issue_feed")
     size_bytes = measure_size(feed.select("payload")).first().size_bytes
     pieces = piece_count(size_bytes, piece_bytes) or 0
@@ -166,7 +192,11 @@ def size_based_repartition(spark: SparkSession, data_dir: str, piece_bytes: int
 
 
 def table_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the prior permits up to date by key, taking only the rows changed since their high-water mark."""
+    """Bring the prior permits up to date by key, taking only the rows changed since their high-water mark.
+
+    The result is the whole target. Changed rows are replaced whole and decimals stay exact.
+    Deletions, and changes without a later `changed_at`, are not seen.
+    """
     target = new_dataset(spark).table("permits")
     prior, permits = read_tables(spark, data_dir, "permits_prior", "permits")
     target.overwrite(prior)
@@ -185,7 +215,11 @@ def table_deletion_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the fee ledger in up to eight balanced ranges of its skewed permit_id."""
+    """Read the fee ledger in up to eight balanced ranges of its skewed permit_id.
+
+    Every row comes once and unaltered, with the `piece` that delivered it. The ranges are cut at
+    quantiles of the source, so gaps between keys leave none of them idle.
+    """
     rows = open_source(spark, data_dir).read_ranges("registry", "fee_entries", split_column="permit_id", pieces=8)
     return rows.selectExpr(*("hex(voucher) AS voucher_hex" if name == "voucher" else name for name in rows.columns))
 

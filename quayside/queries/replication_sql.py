@@ -61,9 +61,9 @@ WITH registry AS (
     UNION ALL SELECT 'fee_entries', 'voucher', count(*) FROM fee_entries
     UNION ALL SELECT 'offices', '', count(*) FROM offices
 )
-SELECT 'direct' AS way, table_name, 'created' AS action, '' AS added, n_rows FROM registry
+SELECT 'bucket' AS way, table_name, 'created' AS action, '' AS added, n_rows FROM registry
 UNION ALL
-SELECT 'bucket', table_name, if(binary_column = '', 'overwritten', 'recreated'), binary_column, n_rows FROM registry
+SELECT 'direct', table_name, 'appended', binary_column, 2 * n_rows FROM registry
 """
 
 WRITE_OVERWRITE_SQL = """

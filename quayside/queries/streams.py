@@ -21,7 +21,11 @@ def _json_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the type tables from the feed as a stream, late records and type changes included."""
+    """Fill the type tables from the feed as a stream, late records and type changes included.
+
+    The result is the newest version of every issue whose type has a table, in whatever order and
+    however often the records arrived.
+    """
     tables, feed = new_issue_tables(spark), _json_stream(spark, data_dir, "issue_feed")
     fields, types = read_tables(spark, data_dir, "tracker_fields", "issue_types")
     await_all(upsert_issues(feed, tables, fields, types, f"{tables.path}/checkpoint", SYNC))
@@ -29,7 +33,11 @@ def stream_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack search pages into a landing table of issue records as they arrive."""
+    """Unpack search pages into a landing table of issue records as they arrive.
+
+    One row per page and position, retried pages included, each exactly once even across restarts.
+    Unreadable pages go to a quarantine.
+    """
     folder, pages = new_dataset(spark).path, _json_stream(spark, data_dir, "search_pages")
     await_all(*land_pages(pages, f"{folder}/landing", f"{folder}/quarantine", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/landing").drop("payload")
@@ -45,7 +53,11 @@ def stream_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per project and day of update, and how late they land, kept current from the stream."""
+    """Records per project and day of update, and how late they land, kept current from the stream.
+
+    A version is late if it landed more than a day after its update. Each fetch counts once, however
+    far apart its copies arrive.
+    """
     dataset = new_dataset(spark)
     health = dataset.table("feed_health")
     await_all(watch_feed_health(_json_stream(spark, data_dir, "issue_feed"), health, f"{dataset.path}/checkpoint"))
@@ -53,7 +65,11 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each project started to use each field, kept current from the stream."""
+    """When each project started to use each field, kept current from the stream.
+
+    One row per project and field that has held a value. One that is not `in_dictionary` will be
+    loaded under its raw id.
+    """
     dataset, feed = new_dataset(spark), _json_stream(spark, data_dir, "issue_feed")
     seen = dataset.table("fields_seen")
     await_all(watch_fields(feed, read_table(spark, data_dir, "tracker_fields"), seen, f"{dataset.path}/checkpoint"))

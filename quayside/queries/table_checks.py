@@ -24,7 +24,11 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, bytes and write pieces of the tables that report no size."""
+    """Rows, bytes and write pieces of the tables that report no size.
+
+    The size is that of the values themselves, before any compression, which is what a warehouse
+    counts against its request limit.
+    """
     return per_table(named_tables(spark, data_dir, *REGISTRY_KEYS, "permits_prior", "issue_feed"), measure_size)
 
 
@@ -34,26 +38,46 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_scan_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixteen ranges of permit_id with nearly equal row counts."""
+    """Sixteen ranges of permit_id with nearly equal row counts.
+
+    One row per range, with its least and greatest key and its exact rows. Ranges of equal width
+    would leave most connections idle, since the keys have huge gaps.
+    """
     return balanced_ranges(read_table(spark, data_dir, "permits"), "permit_id", pieces=16)
 
 
 def decimal_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each decimal column loses as a 32-bit float."""
+    """What each decimal column loses as a 32-bit float.
+
+    `n_altered` counts the values that do not come back when the float is rounded to the column's
+    scale. A column with any is a reason to copy decimals exactly.
+    """
     return per_table(named_tables(spark, data_dir, *REGISTRY_KEYS), float_losses)
 
 
 def float_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt numbers that can no longer be told apart as 32-bit floats."""
+    """Receipt numbers that can no longer be told apart as 32-bit floats.
+
+    One row per float that two or more different receipts share. Joins on the copied column would mix
+    up their entries.
+    """
     collisions = float_collisions(read_table(spark, data_dir, "fee_entries"), "receipt_no")
     return collisions.toDF("low_receipt", "high_receipt", "n_receipts", "n_entries")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The permits inserted, deleted and updated since the prior snapshot."""
+    """The permits inserted, deleted and updated since the prior snapshot.
+
+    For an update, `changed_columns` names what differs. All shared columns are compared exactly, so
+    this also finds the changes that left `changed_at` alone.
+    """
     return diff_snapshots(*read_tables(spark, data_dir, "permits_prior", "permits"), keys=["permit_id"])
 
 
 def replica_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foreign keys that point nowhere, as happens when tables are copied at different moments."""
+    """Foreign keys that point nowhere, as happens when tables are copied at different moments.
+
+    One row per foreign key and missing value, with the rows that hold it and the first of them. A
+    null refers to nothing and is no orphan.
+    """
     return orphans(named_tables(spark, data_dir, *REGISTRY_KEYS), REGISTRY_KEYS, FOREIGN_KEYS)

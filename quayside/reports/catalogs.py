@@ -60,7 +60,9 @@ def type_drift(columns: DataFrame) -> DataFrame:
     )
 
 
-def plan_overwrites(tables: DataFrame, columns: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+def plan_overwrites(
+    tables: DataFrame, columns: DataFrame, exclude: Collection[str] = (), only: Collection[str] = ()
+) -> DataFrame:
     """What the next overwrite run would do to each table: its action, its casts and its pieces."""
     n_casts = "count_if(side = 'source' AND startswith(data_type, 'decimal')) AS n_casts"
     shapes = (
@@ -76,7 +78,7 @@ def plan_overwrites(tables: DataFrame, columns: DataFrame, exclude: Collection[s
     action = """CASE WHEN n_columns = 0 THEN 'unreadable' WHEN n_target = 0 THEN 'create'
                      WHEN drifted THEN 'recreate' ELSE 'overwrite' END AS action"""
     return (
-        select_tables(tables, exclude)
+        select_tables(tables, exclude, only)
         .join(shapes, "table_id", "left")
         .fillna(0, ["n_columns", "n_casts"])
         .select(

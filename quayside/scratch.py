@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -45,16 +45,18 @@ class Scratch(TemporaryFolder):
     def __exit__(self, *_) -> None:
         self.remove()
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `rows` here and return them as read back."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def hold_and_measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+    def hold_and_measure(
+        self, rows: DataFrame, *aggregates: Column, partition_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, dict]:
         """Like `hold`, but also compute named `aggregates` of the rows on their way out."""
         observation = Observation()
-        held = self.hold(rows.observe(observation, *aggregates))
+        held = self.hold(rows.observe(observation, *aggregates), partition_by)
         return held, observation.get
 
 

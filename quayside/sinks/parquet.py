@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
+from statistics import median
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from quayside.storage import StoragePath, read_parquet
 # Chooses partitions by their values, such as {"project_key": "OPS", "table_name": "Bug"}.
 PartitionTest = Callable[[dict[str, str]], bool]
 
-# Frequent loads leave many small files, so a merge that meets this many writes the table afresh.
+# Frequent loads leave many small files, so a merge that meets this many folds the smaller ones into its own.
 MAX_LOADS = 64
 
 # The folder name that Spark gives an empty partition value.
@@ -70,6 +71,13 @@ class Version:
         """The loads, cut down to `files`."""
         return [Load(load.schema, [file for file in load.files if file in files]) for load in self.loads]
 
+    def files_to_fold(self) -> set[str]:
+        """The files of the smaller half of the loads, once there are MAX_LOADS of them."""
+        if len(self.loads) < MAX_LOADS:
+            return set()
+        typical = median(len(load.files) for load in self.loads)
+        return {file for load in self.loads if len(load.files) <= typical for file in load.files}
+
 
 class ParquetTable:
     """A table under `path`, for one writer at a time. Partition columns are text without nulls."""
@@ -110,19 +118,24 @@ class ParquetTable:
         self._publish(base, [*base.loads, self._write(rows, **options)])
 
     def merge(
-        self, delete: DataFrame | None = None, insert: Iterable[DataFrame] = (), clear: PartitionTest | None = None
+        self,
+        delete: DataFrame | None = None,
+        insert: Iterable[DataFrame] = (),
+        clear: PartitionTest = lambda _: False,
+        within: PartitionTest = lambda _: True,
     ) -> None:
         """In one step: empty the partitions that pass `clear`, delete by key, and add the rows of `insert`.
 
-        `delete` holds the key columns; a row with a null key is never deleted. Only the files that
-        lose a row are rewritten, and finding them reads the key columns alone. Each DataFrame of
-        `insert` is written under its own schema; the rewritten rows go with it if there is just one.
+        `delete` holds the key columns, which are looked for in the partitions that pass `within`. A
+        row with a null key is never deleted. Only the files that lose a row are rewritten, and
+        finding them reads the key columns alone. Each DataFrame of `insert` is written under its
+        own schema; the rewritten rows go with it if there is just one.
         """
         base = self.version()
         base = replace(base, loads=[self._file_by_file(load) for load in base.loads])
-        cleared = self._files_in(base, clear) if clear else set()
-        remaining = base.files - cleared
-        touched = remaining if len(base.loads) >= MAX_LOADS else self._files_holding(base.only(remaining), delete)
+        cleared = self._files_in(base, clear)
+        searched = self._files_in(base, within) - cleared
+        touched = self._files_holding(base.only(searched), delete) | (base.files_to_fold() & searched)
         parts = list(insert)
         if touched:
             stayed = union_by_name(self._scans(base.only(touched)))
@@ -130,7 +143,7 @@ class ParquetTable:
                 stayed = stayed.join(delete, delete.columns, "left_anti").select(stayed["*"])
             parts = [union_by_name([stayed, *parts])] if len(parts) == 1 else [stayed, *parts]
         if parts or cleared:
-            self._publish(base, [*base.only(remaining - touched), *self._write_all(parts)])
+            self._publish(base, [*base.only(base.files - cleared - touched), *self._write_all(parts)])
 
     def version(self) -> Version:
         """The newest published version. The pointers are listed once and followed from there."""

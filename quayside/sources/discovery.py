@@ -21,3 +21,8 @@ def is_selected(exclude: Collection[str] = (), only: Collection[str] = ()) -> Co
 
 def select_tables(catalog: DataFrame, exclude: Collection[str] = (), only: Collection[str] = ()) -> DataFrame:
     return discoverable(catalog).where(is_selected(exclude, only))
+
+
+def table_id(source_name: str, schema: str) -> Column:
+    """A number for each `table_name` of a schema that stays the same from run to run."""
+    return F.xxhash64(F.lit(source_name), F.lit(schema), "table_name")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.names import column, spark_identifier
 from quayside.operators.keyed import drop_copies
@@ -41,7 +42,10 @@ def _leaves_cores_idle(spark: SparkSession, folder: str, name: str) -> bool:
 def spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Deal the `rows` of a small table out to all cores: a few megabytes of compressed JSON take seconds to parse."""
     spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism) if _leaves_cores_idle(spark, folder, name) else rows
+    if not _leaves_cores_idle(spark, folder, name):
+        return rows
+    # Dealing by place in the file is as even as dealing in turn, for which Spark would sort the rows first.
+    return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.file_name", "_metadata.row_index")
 
 
 def read_json_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,6 +100,9 @@ class FolderSource:
         listed = self.catalog.where(F.col("table_schema") == schema).join(exported, "table_name", "left")
         return listed.withColumn("size_bytes", size_bytes).drop("stored_bytes")
 
+    def columns(self, schema: str, table: str) -> StructType:
+        return self.read(schema, table).schema
+
     def read(self, schema: str, table: str) -> DataFrame:
         if table not in self.exports:
             raise LookupError(f"{self.folder} holds no export of {schema}.{table}")

@@ -92,8 +92,11 @@ class JdbcSource:
             F.col("size_bytes").cast("bigint"),
         )
 
+    def columns(self, schema: str, table: str) -> T.StructType:
+        return self._scan(schema, table).schema
+
     def read(self, schema: str, table: str) -> DataFrame:
-        whole = self._reader().option("dbtable", _qualified(schema, table)).load()
+        whole = self._scan(schema, table)
         split_column = self.split_columns.get(table) or self._primary_key(schema, table)
         if split_column and isinstance(whole.schema[split_column].dataType, _SPLITTABLE):
             return self._scan_ranges(schema, table, split_column, self.connections)
@@ -126,6 +129,9 @@ class JdbcSource:
         found = self.dialect.key_sql and self._ask(self.dialect.key_sql, schema, table).first()
         return found[0] if found else None
 
+    def _scan(self, schema: str, table: str) -> DataFrame:
+        return self._reader().option("dbtable", _qualified(schema, table)).load()
+
     def _scan_ranges(self, schema: str, table: str, split_column: str, pieces: int) -> DataFrame:
         name = _qualified(schema, table)
         predicates = range_predicates(split_column, self._cuts(name, split_column, pieces))

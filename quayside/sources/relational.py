@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quayside.sources.dialects import dialect_of
 from quayside.sources.folder import FolderSource
@@ -15,6 +16,9 @@ class RelationalSource(Protocol):
     def tables(self, schema: str) -> DataFrame:
         """(`dialect`, `table_schema`, `table_name`, `table_type`, `size_bytes`); null or 0 is an unknown size."""
 
+    def columns(self, schema: str, table: str) -> StructType:
+        """The columns of one table, found without reading its rows."""
+
     def read(self, schema: str, table: str) -> DataFrame:
         """All rows and columns of one table."""
 

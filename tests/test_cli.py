@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quayside import queries
 from quayside.cli import main
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
@@ -25,6 +26,13 @@ def test_replicate_exits_with_the_names_of_the_failed_tables(spark, odd_dir, tmp
         main([*arguments, "--mode", "error"])
 
 
+def test_a_dry_run_shows_the_plan_and_writes_nothing(spark, odd_dir, tmp_path, capsys):
+    places = ["--source", odd_dir, "--schema", "s", "--dataset", str(tmp_path)]
+    main(["replicate", *places, "--only", "offices", "--dry-run"])
+    assert "|offices|create|4|1|1|" in capsys.readouterr().out.replace(" ", "")
+    assert not any(tmp_path.iterdir())
+
+
 def test_replicate_logs_failed_attempts_too(spark, odd_dir, tmp_path):
     arguments = ["replicate", "--source", odd_dir, "--schema", "s", "--dataset", str(tmp_path), "--only", "offices"]
     arguments += ["--mode", "error", "--run-log", str(tmp_path / "log")]
@@ -65,3 +73,10 @@ def test_sync_issues_loads_a_project_and_exports_it(spark, odd_dir, tmp_path):
 def test_query_writes_its_result(spark, odd_dir, tmp_path):
     main(["query", "schema_delta", "--data", odd_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["table_id", "added", "removed", "drifted"]
+
+
+def test_describe_tells_what_each_query_does(capsys):
+    main(["describe"])
+    assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(queries.by_name())
+    main(["describe", "snapshot_diff"])
+    assert "changed_columns" in capsys.readouterr().out

@@ -10,10 +10,11 @@ from decimal import Decimal
 import pytest
 
 from quayside.functions.names import sql_identifier
+from quayside.plans.inventory import take_inventory
 from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationError, copy_schema, replicate_schema
 from quayside.plans.run_log import logged_tables, record_run
 from quayside.plans.table_sync import sweep_deleted, sync_table
-from quayside.reports import copy_log
+from quayside.reports import catalogs, copy_log
 from quayside.session import local_table
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
 from quayside.sources.dialects import DERBY, ORACLE, POSTGRESQL, dialect_of
@@ -75,6 +76,15 @@ def test_a_stale_size_never_counts_for_less_than_the_export(spark, exports):
     assert sizes == {"c": None, "d": 10**9, "unexported": 1}
 
 
+def test_the_reports_read_an_inventory_of_the_source_and_its_copies(spark, exports, dataset):
+    dataset.table("a").overwrite(spark.sql("SELECT 1L AS ID, 2.5F AS fee, X'' AS seal"))
+    dataset.table("c").overwrite(spark.sql("SELECT 1 AS id, 'd' AS desk"))
+    tables, columns = take_inventory(spark, FolderSource(spark, exports), "any", dataset)
+    actions = catalogs.plan_overwrites(tables, columns).select("table_name", "action", "n_casts")
+    assert_rows(actions, [("a", "overwrite", 1), ("b", "unreadable", 0), ("c", "recreate", 1), ("d", "create", 1)])
+    assert_rows(catalogs.type_drift(columns).drop("table_id"), [("id", "int", "bigint", True, False)])
+
+
 def test_the_reports_read_the_log_that_runs_leave(spark, exports, dataset, tmp_path):
     run_log = ParquetTable(spark, str(tmp_path / "log"))
     record_run(spark, copy_schema(spark, exports, "any", dataset, only=["a", "b"]), run_log)

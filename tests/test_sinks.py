@@ -158,6 +158,18 @@ def test_many_small_loads_are_folded_into_one(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [("a", key) for key in range(4)])
 
 
+def test_folding_spares_a_large_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_LOADS", 3)
+    table = ParquetTable(spark, str(tmp_path))
+    table.overwrite(spark.range(0, 8, 1, 4))
+    large = set(table.read().inputFiles())
+    for number in range(8, 11):
+        table.merge(insert=[spark.range(number, number + 1, 1, 1)])
+    assert len(table.version().loads) == 2
+    assert large < set(table.read().inputFiles())
+    assert_rows(table.read(), zip(range(11)))
+
+
 def test_odd_table_names_stay_inside_the_dataset(spark, tmp_path):
     dataset, names = ParquetDataset(spark, str(tmp_path / "dataset")), ["..", "a/b", "*", "_x", "é t"]
     for number, name in enumerate(names):
