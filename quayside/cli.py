@@ -113,6 +113,7 @@ def _replicate_options(parser: ArgumentParser) -> None:
     add("--only", nargs="+", default=[], metavar="TABLE", help="copy just these; cancels --exclude")
     add("--staging", metavar="FOLDER", help="put each table down here before touching its target")
     add("--decimals", choices=["float", "double", "exact"], default="float")
+    add("--tables-at-once", type=int, default=CopySettings.tables_at_once, help="each with its own connections")
     add("--light", action="store_true", help="no binary columns, no checks, stop at the first failure")
     add("--run-log", metavar="FOLDER", help="a table to which each attempt is added")
     add("--dry-run", action="store_true", help="only show what an overwrite would do to each table")
@@ -125,6 +126,7 @@ def _replicate(options: Namespace) -> None:
         LIGHT_COPY if options.light else CopySettings(),
         mode=options.mode,
         staging=options.staging,
+        tables_at_once=options.tables_at_once,
         decimals_as=None if options.decimals == "exact" else options.decimals,
     )
     source, dataset = _database(spark, options), _warehouse(spark, options.dataset, options)

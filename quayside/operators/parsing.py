@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.names import spark_identifier
 from quayside.operators.columns import with_costly_columns
 
 _END_MARK = "quayside_end_of_document"
-_WHITE_SPACE = " \t\n\r"
 
 
-def _with_end_mark(text: Column) -> Column:
-    """The text with one more member before its last brace; null if it does not end in a brace."""
-    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+def _with_end_mark(text: str) -> str:
+    """SQL for the text with one more member before its last brace; null if it does not end in a brace."""
+    trimmed = rf"if(endswith({text}, '}}'), {text}, trim(TRAILING ' \t\n\r' FROM {text}))"
     # Cutting bytes spares a count of the characters.
-    opened = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1).cast("string")
-    comma = F.when(text.contains(":"), ",").otherwise("")
-    return F.when(closed.endswith("}"), F.concat(opened, comma, F.lit(f'"{_END_MARK}":null}}')))
+    unclosed = f"string(substring(binary({trimmed}), 1, octet_length({trimmed}) - 1))"
+    comma = f"if(contains({text}, ':'), ',', '')"
+    return f"""if(endswith({trimmed}, '}}'), concat({unclosed}, {comma}, '"{_END_MARK}":null}}'), NULL)"""
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -27,6 +27,6 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     the first value and ignores the rest, so a marking member is put at the very end of the text
     and must turn up in the parsed object. It stays there: read the variant by path.
     """
-    parsed = with_costly_columns(rows, _marked=F.try_parse_json(_with_end_mark(F.col(text))))
+    parsed = with_costly_columns(rows, _marked=F.expr(f"try_parse_json({_with_end_mark(spark_identifier(text))})"))
     whole = F.expr(f"if(try_variant_get(_marked, '$.{_END_MARK}') IS NULL, NULL, _marked)")
     return with_costly_columns(parsed, **{name: whole}).drop("_marked")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -25,8 +26,8 @@ class CopySettings(WriteSettings):
     """How tables are copied, on top of how they are written.
 
     Columns of the kinds in `drop_types` are left out, and top-level decimals become `decimals_as`.
-    `tables_at_once` are copied side by side. With `stop_on_failure` they go one by one in name
-    order, and those after a failed one are skipped.
+    `tables_at_once` are copied side by side, the largest first. With `stop_on_failure` they go one
+    by one in name order, and those after a failed one are skipped.
     """
 
     drop_types: Collection[str] = ()
@@ -88,6 +89,14 @@ def copy_table(
     return result
 
 
+def _until_failure(attempt: Callable[[Row], TableOutcome], tables: list[Row]) -> list[TableOutcome]:
+    outcomes: list[TableOutcome] = []
+    for table in sorted(tables, key=attrgetter("table_name")):
+        stopped = outcomes and outcomes[-1].status != "ok"
+        outcomes.append(TableOutcome(table.table_name, "skipped") if stopped else attempt(table))
+    return outcomes
+
+
 def copy_schema(
     spark: SparkSession,
     source: RelationalSource | str,
@@ -102,7 +111,7 @@ def copy_schema(
     dataset = ParquetDataset(spark, dataset) if isinstance(dataset, str) else dataset
     dataset.create()
     listed = select_tables(source.tables(schema), exclude, only).select("table_name", "size_bytes")
-    tables = sorted(collect_metadata(listed, f"tables in {schema}"), key=lambda table: table.table_name)
+    tables = collect_metadata(listed, f"tables in {schema}")
 
     def attempt(table: Row) -> TableOutcome:
         name, started_at = table.table_name, datetime.now(UTC)
@@ -115,13 +124,12 @@ def copy_schema(
         seconds = (datetime.now(UTC) - started_at).total_seconds()
         return replace(outcome, size_bytes=table.size_bytes, started_at=started_at, seconds=seconds)
 
-    if not settings.stop_on_failure:
-        return ReplicationReport(schema, settings, run_side_by_side(spark, attempt, tables, settings.tables_at_once))
-    outcomes: list[TableOutcome] = []
-    for table in tables:
-        stopped = outcomes and outcomes[-1].status != "ok"
-        outcomes.append(TableOutcome(table.table_name, "skipped") if stopped else attempt(table))
-    return ReplicationReport(schema, settings, outcomes)
+    if settings.stop_on_failure:
+        outcomes = _until_failure(attempt, tables)
+    else:
+        largest_first = sorted(tables, key=lambda table: table.size_bytes or 0, reverse=True)
+        outcomes = run_side_by_side(spark, attempt, largest_first, settings.tables_at_once)
+    return ReplicationReport(schema, settings, sorted(outcomes, key=attrgetter("table_name")))
 
 
 def replicate_schema(

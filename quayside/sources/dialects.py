@@ -10,7 +10,8 @@ class Dialect:
     """Each query is a template for `{schema}` and `{table}`, which are filled in as SQL literals.
 
     `tables_sql` gives (name, type), `sizes_sql` gives (name, bytes), and `key_sql` gives the name
-    of the first primary key column.
+    of the first primary key column. `bucket_sql` is an expression that puts each value of a
+    `{column}` into one of `{buckets}`, numbered from 0.
     """
 
     name: str
@@ -18,6 +19,7 @@ class Dialect:
     tables_sql: str
     sizes_sql: str | None = None
     key_sql: str | None = None
+    bucket_sql: str | None = None
 
 
 POSTGRESQL = Dialect(
@@ -37,6 +39,7 @@ POSTGRESQL = Dialect(
         JOIN pg_catalog.pg_attribute a ON a.attrelid = c.oid AND a.attnum = k.conkey[1]
         WHERE k.contype = 'p' AND n.nspname = {schema} AND c.relname = {table}
     """,
+    bucket_sql="mod(hashtext(CAST({column} AS text)) & 2147483647, {buckets})",
 )
 
 ORACLE = Dialect(
@@ -50,6 +53,7 @@ ORACLE = Dialect(
         JOIN all_cons_columns c ON c.owner = k.owner AND c.constraint_name = k.constraint_name
         WHERE k.constraint_type = 'P' AND c.position = 1 AND k.owner = {schema} AND k.table_name = {table}
     """,
+    bucket_sql="ORA_HASH({column}, {buckets} - 1)",
 )
 
 # The embedded database that ships with Spark.

@@ -46,12 +46,19 @@ def range_predicates(split_column: str, cuts: list[Any]) -> list[str]:
     return [f"{key} <= {bounds[0]} OR {key} IS NULL", *inner, f"{key} > {bounds[-1]}"]
 
 
+def bucket_predicates(split_column: str, bucket_sql: str, buckets: int) -> list[str]:
+    """Conditions that put each row in exactly one of a dialect's hash buckets; nulls go to the first."""
+    bucket = bucket_sql.format(column=sql_identifier(split_column), buckets=buckets)
+    return [f"COALESCE({bucket}, 0) = {number}" for number in range(buckets)]
+
+
 class JdbcSource:
     """The database at `address`. Names are always qualified and quoted.
 
-    A table is read in up to `connections` ranges of its column in `split_columns`, or else of its
-    primary key; without either it takes one connection. The ranges are separate transactions, so
-    split on a column that updates leave alone. `options` go to Spark's JDBC reader.
+    A table is read over up to `connections`, split on its column in `split_columns` or else on its
+    primary key: numbers and times in ranges, other values in hash buckets. Without such a column
+    it takes one connection. The parts are separate transactions, so split on a column that updates
+    leave alone. `options` go to Spark's JDBC reader.
     """
 
     def __init__(
@@ -100,6 +107,9 @@ class JdbcSource:
         split_column = self.split_columns.get(table) or self._primary_key(schema, table)
         if split_column and isinstance(whole.schema[split_column].dataType, _SPLITTABLE):
             return self._scan_ranges(schema, table, split_column, self.connections)
+        if split_column and self.dialect.bucket_sql:
+            return self._scan(schema, table, bucket_predicates(split_column, self.dialect.bucket_sql, self.connections))
+        log.info("%s.%s has no column to split on, and is read over one connection", schema, table)
         return whole
 
     def read_ranges(self, schema: str, table: str, split_column: str, pieces: int) -> DataFrame:
@@ -129,13 +139,12 @@ class JdbcSource:
         found = self.dialect.key_sql and self._ask(self.dialect.key_sql, schema, table).first()
         return found[0] if found else None
 
-    def _scan(self, schema: str, table: str) -> DataFrame:
-        return self._reader().option("dbtable", _qualified(schema, table)).load()
+    def _scan(self, schema: str, table: str, predicates: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self.url, _qualified(schema, table), predicates=predicates, properties=self.options)
 
     def _scan_ranges(self, schema: str, table: str, split_column: str, pieces: int) -> DataFrame:
-        name = _qualified(schema, table)
-        predicates = range_predicates(split_column, self._cuts(name, split_column, pieces))
-        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=self.options)
+        cuts = self._cuts(_qualified(schema, table), split_column, pieces)
+        return self._scan(schema, table, range_predicates(split_column, cuts))
 
     def _cuts(self, name: str, split_column: str, pieces: int) -> list[Any]:
         """Read the split column alone, in ranges of equal width, to find ranges of equal row count."""

@@ -9,10 +9,12 @@ import pytest
 from quayside import queries
 from quayside.operators.cursor import high_water_marks
 from quayside.operators.records import newest_versions
+from quayside.queries.issue_records_sql import RENAME_AND_EXCLUDE_FIELDS_SQL
 from quayside.session import local_table
 from quayside.sinks.parquet import ParquetTable
+from quayside.sources import folder
 from quayside.sources.folder import read_table
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = queries.by_name()
 
@@ -29,6 +31,15 @@ def test_json_work_stays_in_the_jvm_and_parses_once(spark, sample_dir, name):
     assert plan.count("parseJson") == 1
 
 
+def test_a_large_feed_shuffles_only_its_copies(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(folder, "_SMALLEST_SPLIT_BYTES", 0)
+    named = QUERIES["rename_and_exclude_fields"](spark, odd_dir)
+    plan = plan_of(named)
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert_matches_sql(named, odd_dir, RENAME_AND_EXCLUDE_FIELDS_SQL)
+
+
 def test_the_newest_version_is_chosen_before_the_shuffle(spark, sample_dir):
     plan = plan_of(newest_versions(read_table(spark, sample_dir, "issue_feed")))
     assert (plan.count("Exchange"), plan.count("partial_max_by"), plan.count("Window")) == (1, 1, 0)

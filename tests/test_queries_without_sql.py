@@ -13,6 +13,7 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pyarrow.types as arrow_types
 
@@ -29,7 +30,7 @@ from quayside.queries.shared_sql import NEWEST, VERSIONS
 from quayside.queries.streams_sql import STREAM_ISSUE_UPSERT_SQL
 from tests import brute_force
 from tests.brute_force import fetched_objects, member, nodes
-from tests.support import assert_rows, run_sql, table_rows
+from tests.support import assert_rows, dictionaries, feed_of, record, run_sql, table_rows
 
 
 def columns_of(data_dir, table):
@@ -121,6 +122,13 @@ def test_field_catalog_cleans_every_name(spark, sample_dir):
     assert_rows(issue_records.field_catalog(spark, sample_dir), expected)
 
 
+def test_field_catalog_counts_names_that_meet_only_once_cleaned(spark, tmp_path):
+    names = {"a": "Réf. 1", "b": "REF/ 1", "c": "", "d": "€", "e": "2e ﬁche"}
+    pq.write_table(pa.table({"id": list(names), "name": list(names.values())}), tmp_path / "tracker_fields.parquet")
+    expected = [("a", "Ref__1", 2), ("b", "REF__1", 2), ("c", "_", 2), ("d", "_", 2), ("e", "_2e_fiche", 1)]
+    assert_rows(issue_records.field_catalog(spark, str(tmp_path)), expected)
+
+
 def test_summaries_lose_their_accents(spark, data_dir):
     texts = {row["row_id"]: row["intitule"] for row in table_rows(data_dir, "stored_issues")}
     stripped = {row_id: text and brute_force.plain(text) for row_id, text in texts.items()}
@@ -208,6 +216,16 @@ def test_each_type_table_accounts_for_all_its_issues(spark, data_dir):
     assert_rows(keys.groupBy("project_key").sum("n_values"), expected.fetchall())
 
 
+def test_a_field_is_typed_for_each_table_by_its_own_records(spark, tmp_path):
+    sizes = [("Bug", 1), ("Bug", None), ("Task", "big"), ("Epic", 1), ("Epic", [2])]
+    feed = feed_of(spark, *(record(f"T-{n}", type_name, size=size) for n, (type_name, size) in enumerate(sizes)), None)
+    for name, rows in zip(("issue_feed", "tracker_fields", "issue_types"), (feed, *dictionaries(spark))):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    described = issue_loads.per_type_schema_load(spark, str(tmp_path)).where("column_name = 'size'")
+    expected = [("Bug", "bigint", 2, 1), ("Task", "string", 1, 1), ("Epic", "variant", 2, 2)]
+    assert_rows(described.drop("project_key", "column_name"), expected)
+
+
 def test_upload_times_are_predicted_far_better_than_by_the_median(spark, data_dir):
     log = {row["attempt_id"]: row for row in table_rows(data_dir, "copy_log")}
     later = {key for key, row in log.items() if row["started_at"] >= datetime(2024, 5, 15)}

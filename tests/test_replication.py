@@ -8,6 +8,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.functions.names import sql_identifier
 from quayside.plans.inventory import take_inventory
@@ -174,6 +175,15 @@ def test_ranges_deliver_each_row_once_over_bounded_connections(spark, database,
     assert max(sizes.values()) < len(ENTRIES) / 2
 
 
+def test_a_text_column_splits_a_table_into_buckets(spark, database):
+    # The embedded database has no hash function. This stand-in gives null for empty text, as a hash does for null.
+    dialect = replace(DERBY, bucket_sql="MOD(NULLIF(LENGTH({column}), 0), {buckets})")
+    source = JdbcSource(spark, database, connections=2, split_columns={LEDGER: "memo"}, dialect=dialect)
+    rows = source.read(SCHEMA, LEDGER)
+    assert_rows(rows, ENTRIES)
+    assert_rows(rows.groupBy(F.spark_partition_id()).count(), [(0, 100), (1, 100)])
+
+
 def test_the_database_evaluates_queries_and_filters(spark, database):
     source = JdbcSource(spark, database)
     assert_rows(source.query('SELECT COUNT(*) AS n FROM other."select"'), [(2,)])
