@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Cleaned names are cut to this many characters.
 MAX_NAME_LENGTH = 128
 
 

@@ -11,6 +11,7 @@ from quayside.functions.names import clean_name
 from quayside.operators.keyed import join_lookup
 from quayside.session import collect_metadata
 
+# The table name of a subtask type ends in this.
 SUBTASK_SUFFIX = "_subtask"
 
 # An issue type is identified by its exact name within a project.

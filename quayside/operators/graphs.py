@@ -35,6 +35,7 @@ def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled:
 
 
 def _double_jumps(state: DataFrame) -> DataFrame:
+    """Move each node that is not yet `rooted` from its `ancestor` on to that one's ancestor."""
     further = state.selectExpr("node AS ancestor", "ancestor AS above", "depth AS more", "rooted AS ends")
     climbing = state.where("NOT rooted").join(further, "ancestor")
     return state.where("rooted").union(climbing.selectExpr("node", "above", "depth + more", "ends"))
@@ -81,10 +82,12 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _substitute_needs(bounds: DataFrame) -> DataFrame:
-    """Replace each need by the needed node's own bounds, if it waits for one other node at most.
+    """Replace each need by the needed node's own bounds, if that waits for one other node at most.
 
     A row says that the wave of `node` is at least `lead` more than that of `needs`, or at least
-    `lead` if it needs nothing. `met` counts the needs that turned out to be finished nodes.
+    `lead` if it needs nothing. So "c >= b + 1" with "b >= a + 1" and "b >= 0" becomes "c >= a + 2"
+    and "c >= 1". This halves a chain in each pass, and adds no needs. `met` counts the needs that
+    turned out to be finished nodes.
     """
     known = (
         bounds.groupBy(F.col("node").alias("needed"))
@@ -97,13 +100,14 @@ def _substitute_needs(bounds: DataFrame) -> DataFrame:
         .where("n_open <= 1")
     )
     waiting = bounds.where("needs IS NOT NULL").selectExpr("node", "needs AS needed", "lead AS gap")
+    unchanged = "struct(needed AS needs, gap AS lead, 0L AS met)"
+    from_its_floor = "struct(NULL AS needs, gap + its_floor AS lead, 1 - n_open AS met)"
+    from_its_need = f"struct(its_need AS needs, least(gap + its_lead, {_LONGEST_LEAD}) AS lead, 0L AS met)"
     replaced = join_per_key(waiting, known, ["needed"], "left").selectExpr(
         "node",
-        f"""inline(CASE n_open
-                WHEN 0 THEN array((NULL, gap + its_floor, 1L))
-                WHEN 1 THEN array((NULL, gap + its_floor, 0L),
-                                  (its_need AS col1, least(gap + its_lead, {_LONGEST_LEAD}), 0L))
-                ELSE array((needed AS col1, gap AS col2, 0L)) END) AS (needs, lead, met)""",
+        f"""inline(CASE n_open WHEN 0 THEN array({from_its_floor})
+                               WHEN 1 THEN array({from_its_floor}, {from_its_need})
+                               ELSE array({unchanged}) END)""",
     )
     return (
         bounds.where("needs IS NULL")

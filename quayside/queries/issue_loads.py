@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.names import spark_identifier, spark_literal
 from quayside.operators.cursor import update_time
-from quayside.operators.dictionaries import TYPE_KEY
+from quayside.operators.dictionaries import TYPE_KEY, column_names
 from quayside.operators.schemas import text_member, union_by_name
 from quayside.operators.shaping import ROUTE_COLUMNS
 from quayside.operators.stored import UPDATE_COLUMN
@@ -34,6 +34,9 @@ from quayside.sources.issues import LandedFeed, LandedPages
 # The times of the scheduled runs before the last one, which sees everything.
 EARLIER_RUNS = ("2024-03-01", "2024-05-01")
 
+# The id of a field in which people enter a time by hand.
+FIRST_CONTACT = "customfield_10002"
+
 _COLUMN_FACTS = """
     project_key string, table_name string, column_name string, data_type string, n_rows bigint, n_values bigint
 """
@@ -51,15 +54,15 @@ def issue_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per loaded issue, read back from its table. `first_contact` is a hand-entered time that
     shows the conversion to UTC, and `filled` lists the issue's non-null columns.
     """
-    tables = new_issue_tables(spark)
-    sync_issues(LandedPages.in_folder(spark, data_dir), tables, replace(SYNC, full=True))
-    rows = tables.read()
+    tables, source = new_issue_tables(spark), LandedPages.in_folder(spark, data_dir)
+    sync_issues(source, tables, replace(SYNC, full=True))
+    rows, first_contact = tables.read(), column_names(source.fields()).get(FIRST_CONTACT, FIRST_CONTACT)
     return rows.select(
         "project_key",
         "jira",
         "table_name",
         update_time(rows.schema, UPDATE_COLUMN).alias("updated"),
-        text_member(rows.schema, "_1er_contact").alias("first_contact"),
+        text_member(rows.schema, first_contact).alias("first_contact"),
         _filled_columns(rows).alias("filled"),
     )
 
@@ -70,9 +73,9 @@ def issue_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     Issues updated after their project's cursor replace all stored rows of their key, in whichever
     table. A project that has no cursor is loaded afresh. Everything else stays as it was.
     """
-    tables = stored_issue_tables(spark, data_dir)
-    sync_issues(LandedFeed.in_folder(spark, data_dir), tables, SYNC)
-    return issue_states(tables.read()).selectExpr(
+    tables, source = stored_issue_tables(spark, data_dir), LandedFeed.in_folder(spark, data_dir)
+    sync_issues(source, tables, SYNC)
+    return issue_states(tables.read(), source.fields()).selectExpr(
         "project_key", "jira", "type_name", "updated AS mise_a_jour", "summary AS intitule", "status", "n_histories"
     )
 
@@ -87,7 +90,7 @@ def issue_scheduled_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_at in EARLIER_RUNS:
         sync_issues(source.landed_before(run_at), tables, SYNC)
     sync_issues(source, tables, SYNC)
-    return issue_states(tables.read()).drop("summary", "n_histories")
+    return issue_states(tables.read(), source.fields()).drop("summary", "n_histories")
 
 
 def issue_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +108,9 @@ def issue_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_repair_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace only the stored issues that differ from the feed, deleted ones included, and return all rows."""
-    tables = stored_issue_tables(spark, data_dir)
-    repair_issues(LandedFeed.in_folder(spark, data_dir), tables, SYNC)
-    return issue_states(tables.read()).drop("n_histories")
+    tables, source = stored_issue_tables(spark, data_dir), LandedFeed.in_folder(spark, data_dir)
+    repair_issues(source, tables, SYNC)
+    return issue_states(tables.read(), source.fields()).drop("n_histories")
 
 
 def fanout_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

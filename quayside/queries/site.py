@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.cursor import update_time
+from quayside.operators.dictionaries import column_names
 from quayside.operators.schemas import member_length, text_member
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans.issue_sync import SyncSettings
@@ -17,6 +18,9 @@ from quayside.sources.folder import FolderSource, read_distinct_json, read_json_
 # The permit registry: its tables and their primary keys.
 REGISTRY_KEYS = {"permits": "permit_id", "fee_entries": "entry_id", "offices": "office_id"}
 
+# The columns in which earlier runs stored these fields.
+STORED_COLUMNS = {"status": "etat", "summary": "intitule"}
+
 # Epics and the long descriptions are kept out of the warehouse.
 EXCLUDED_TYPES = ("Épopée",)
 SYNC = SyncSettings(exclude_fields=("Description",), exclude_types=EXCLUDED_TYPES, update_column=UPDATE_COLUMN)
@@ -71,14 +75,20 @@ def stored_issue_tables(spark: SparkSession, data_dir: str) -> IssueTables:
     return tables
 
 
-def issue_states(rows: DataFrame) -> DataFrame:
-    """The rows of the type tables in brief."""
+def issue_states(rows: DataFrame, fields: DataFrame) -> DataFrame:
+    """The rows of the type tables in brief, whatever names the dictionary `fields` gives their columns."""
+    names = column_names(fields)
+
+    def text(field_id: str, *path: str) -> Column:
+        columns = names.get(field_id, field_id), STORED_COLUMNS[field_id]
+        return F.coalesce(*(text_member(rows.schema, name, *path) for name in columns))
+
     return rows.select(
         "project_key",
         "jira",
         "type_name",
         update_time(rows.schema, UPDATE_COLUMN).alias("updated"),
-        text_member(rows.schema, "Etat", "name").alias("status"),
-        text_member(rows.schema, "Intitule").alias("summary"),
+        text("status", "name").alias("status"),
+        text("summary").alias("summary"),
         member_length(rows.schema, "changelog", "histories").alias("n_histories"),
     )

@@ -29,7 +29,7 @@ def stream_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, feed = new_issue_tables(spark), _json_stream(spark, data_dir, "issue_feed")
     fields, types = read_tables(spark, data_dir, "tracker_fields", "issue_types")
     await_all(upsert_issues(feed, tables, fields, types, f"{tables.path}/checkpoint", SYNC))
-    return issue_states(tables.read()).drop("n_histories")
+    return issue_states(tables.read(), fields).drop("n_histories")
 
 
 def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from quayside.functions.times import TRACKER_OFFSET, tracker_time_pattern
 from quayside.operators.columns import with_costly_columns
 from quayside.operators.members import with_fields
 from quayside.operators.records import json_objects, newest_versions
-from quayside.session import collect_metadata, local_table
+from quayside.scratch import materialize
+from quayside.session import collect_metadata
 
 
 def path_types(fetches: DataFrame, offset: str = TRACKER_OFFSET) -> DataFrame:
@@ -55,26 +56,18 @@ def type_conflicts(fetches: DataFrame, fields: DataFrame) -> DataFrame:
 
 def fill_rates(feed: DataFrame, fields: DataFrame) -> DataFrame:
     """Per project and dictionary field, unused ones included: the share of current issues that fill it."""
-    field_ids = [field.id for field in collect_metadata(fields.select("id"), "fields in the dictionary")]
-    dictionary = local_table(feed.sparkSession, [(field_ids,)], "ids array<string>")
     members = members_at(F.col("record"), "$.fields")
     issues = newest_versions(feed, filled=F.map_keys(F.map_filter(members, lambda _, value: is_filled(value))))
     # Every issue also counts once under the null field, which gives its project's total in the same pass.
-    counts = (
-        issues.select("project_key", F.explode(F.array_append("filled", F.lit(None).cast("string"))).alias("field_id"))
-        .groupBy("project_key", "field_id")
-        .agg(F.count("*").alias("n"))
-        .where(F.isnull("field_id") | F.array_contains(dictionary.scalar(), F.col("field_id")))
-        .groupBy("project_key")
-        .agg(
-            F.expr("max(n) FILTER (WHERE field_id IS NULL) AS n_issues"),
-            F.expr("map_from_entries(collect_list((field_id, n)) FILTER (WHERE field_id IS NOT NULL)) AS filled"),
-        )
-    )
-    return counts.withColumn("field_id", F.explode(dictionary.scalar())).selectExpr(
-        "project_key",
-        "field_id",
-        "n_issues",
-        "coalesce(try_element_at(filled, field_id), 0) AS n_filled",
-        "n_filled / n_issues AS fill_rate",
+    counted = issues.selectExpr("project_key", "explode(array_append(filled, string(NULL))) AS field_id")
+    counts = materialize(counted.groupBy("project_key", "field_id").agg(F.count("*").alias("n_filled")))
+
+    field_ids = [field.id for field in collect_metadata(fields.select("id"), "fields in the dictionary")]
+    every_field = F.explode(F.lit(field_ids).cast("array<string>")).alias("field_id")
+    return (
+        counts.where("field_id IS NULL")
+        .select("project_key", F.col("n_filled").alias("n_issues"), every_field)
+        .join(counts, ["project_key", "field_id"], "left")
+        .fillna(0, ["n_filled"])
+        .withColumn("fill_rate", F.col("n_filled") / F.col("n_issues"))
     )

@@ -22,6 +22,7 @@ from quayside.sources.dialects import Dialect, dialect_of
 
 log = logging.getLogger(__name__)
 
+# Rows per request to the database. Without it, some connections buffer a whole table.
 FETCH_SIZE = 10_000
 
 _SPLITTABLE = (T.NumericType, T.DateType, T.TimestampNTZType)

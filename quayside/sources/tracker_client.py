@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 # The client travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The most issues that the tracker grants per search page.
 PAGE_SIZE = 100
 
 FETCHED_COLUMNS = "scan_id bigint, project_key string, start_at int, fetched_at timestamp_ntz, body string"
