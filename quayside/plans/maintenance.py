@@ -9,7 +9,7 @@ from quayside.operators.cursor import high_water_marks, with_cursor
 from quayside.operators.keyed import latest_per_key
 from quayside.operators.records import ISSUE_KEY, versions
 from quayside.operators.stored import STORED_ORDER, UPDATE_COLUMN
-from quayside.scratch import materialize, staged
+from quayside.scratch import materialize
 from quayside.sinks.issue_tables import IssueTables
 
 
@@ -21,8 +21,7 @@ def changed_keys(feed: DataFrame, stored: DataFrame, update_column: str = UPDATE
 
 def delete_keys(tables: IssueTables, keys: DataFrame) -> None:
     """Delete the issues (`jira`, `project_key`) from whichever tables hold them."""
-    with staged(keys) as settled:
-        tables.store.merge(delete=settled)
+    tables.store.merge(delete=keys.select(*ISSUE_KEY))
 
 
 def repair_repeated_keys(export: DataFrame, types: DataFrame, tables: IssueTables) -> DataFrame:

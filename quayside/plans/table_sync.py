@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.names import column
 from quayside.operators.cursor import high_water_marks, update_time
 from quayside.operators.schemas import union_by_name
-from quayside.scratch import Scratch, staged
+from quayside.scratch import Scratch
 from quayside.sinks.parquet import ParquetTable
 
 
@@ -46,5 +46,4 @@ def sync_table(source: DataFrame, target: ParquetTable, keys: Sequence[str], upd
 def sweep_deleted(source: DataFrame, target: ParquetTable, keys: Sequence[str]) -> None:
     """Delete the rows whose key the source no longer has. Only the key columns are read from it."""
     held, present = (rows.select(*map(column, keys)) for rows in (target.read(), source))
-    with staged(held.join(present, list(keys), "left_anti")) as gone:
-        target.merge(delete=gone)
+    target.merge(delete=held.join(present, list(keys), "left_anti"))

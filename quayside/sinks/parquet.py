@@ -16,6 +16,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from statistics import median
@@ -27,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.names import column
 from quayside.operators.schemas import conform, merge_types, nullable, union_by_name
+from quayside.scratch import staged
 from quayside.session import on_all_cores, run_side_by_side
 from quayside.storage import StoragePath, read_parquet
 
@@ -135,15 +137,15 @@ class ParquetTable:
         base = replace(base, loads=[self._file_by_file(load) for load in base.loads])
         cleared = self._files_in(base, clear)
         searched = self._files_in(base, within) - cleared
-        touched = self._files_holding(base.only(searched), delete) | (base.files_to_fold() & searched)
-        parts = list(insert)
-        if touched:
-            stayed = union_by_name(self._scans(base.only(touched)))
-            if delete is not None:
-                stayed = stayed.join(delete, delete.columns, "left_anti").select(stayed["*"])
-            parts = [union_by_name([stayed, *parts])] if len(parts) == 1 else [stayed, *parts]
-        if parts or cleared:
-            self._publish(base, [*base.only(base.files - cleared - touched), *self._write_all(parts)])
+        # Written down, the keys have a known size. If Spark finds it small, the rows that stay join unshuffled.
+        with staged(delete) if searched and delete is not None else nullcontext() as keys:
+            touched = self._files_holding(base.only(searched), keys) | (base.files_to_fold() & searched)
+            parts = list(insert)
+            if touched:
+                stayed = self._rows_without(base.only(touched), keys)
+                parts = [union_by_name([stayed, *parts])] if len(parts) == 1 else [stayed, *parts]
+            if parts or cleared:
+                self._publish(base, [*base.only(base.files - cleared - touched), *self._write_all(parts)])
 
     def version(self) -> Version:
         """The newest published version. The pointers are listed once and followed from there."""
@@ -173,7 +175,7 @@ class ParquetTable:
         return {file for file in version.files if test(self._partition_of(file))}
 
     def _files_holding(self, loads: list[Load], keys: DataFrame | None) -> set[str]:
-        if keys is None or not any(load.files for load in loads):
+        if keys is None:
             return set()
         located = union_by_name(
             scan.select(*map(column, keys.columns), F.col("_metadata.file_path").alias("_file"))
@@ -182,6 +184,10 @@ class ParquetTable:
         urls = located.join(keys, keys.columns, "left_semi").agg(F.collect_set("_file")).first()[0]
         return set(map(self._below_data, urls))
 
+    def _rows_without(self, loads: list[Load], keys: DataFrame | None) -> DataFrame:
+        rows = union_by_name(self._scans(loads))
+        return rows if keys is None else rows.join(keys, keys.columns, "left_anti").select(rows["*"])
+
     def _scans(self, loads: list[Load]) -> list[DataFrame]:
         """One scan for all files of each schema; without files, an empty one with the latest schema."""
         by_schema = defaultdict(list)

@@ -150,9 +150,12 @@ class JdbcSource:
     def _cuts(self, name: str, split_column: str, pieces: int) -> list[Any]:
         """Read the split column alone, in ranges of equal width, to find ranges of equal row count."""
         key = sql_identifier(split_column)
-        low, high = self.query(f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {name}").first()
-        if low == high:
+        # Asked for one by one, each end is a single look into an index.
+        both_ends = f"SELECT MIN({key}) AS end_key FROM {name} UNION ALL SELECT MAX({key}) AS end_key FROM {name}"
+        ends = {end for (end,) in self.query(both_ends).collect()}
+        if len(ends) < 2:
             return []
+        low, high = sorted(ends)
         if not isinstance(low, date):
             low, high = (int(max(-_LONG_LIMIT, min(bound, _LONG_LIMIT))) for bound in (low, high))
         keys = self._reader().options(
