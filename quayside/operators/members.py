@@ -43,14 +43,14 @@ def flatten_envelope(feed: DataFrame) -> DataFrame:
 
 
 def _claims(fields: DataFrame) -> DataFrame:
-    """Per `field_id`: its `column_name`, and its `rivals`, the other members that would get that name."""
+    """Per `field_id`: its `column_name`, and its `rivals`, all members that would get that name."""
     names = column_names(fields)
     # A member that the dictionary lacks keeps its own name, which may be that of a column.
     names = {name: name for name in names.values()} | names
-    claimants = defaultdict(set)
+    claimants = defaultdict(list)
     for field_id, name in names.items():
-        claimants[name].add(field_id)
-    rows = [(field_id, name, sorted(claimants[name] - {field_id})) for field_id, name in names.items()]
+        claimants[name].append(field_id)
+    rows = [(field_id, name, claimants[name]) for field_id, name in names.items()]
     return local_table(fields.sparkSession, rows, "field_id string, column_name string, rivals array<string>")
 
 

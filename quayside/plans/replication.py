@@ -83,10 +83,11 @@ def adapt_types(rows: DataFrame, settings: CopySettings = CopySettings()) -> Dat
 def copy_table(
     rows: DataFrame, target: Target, settings: CopySettings = CopySettings(), size_bytes: int | None = None
 ) -> WriteResult:
-    """Copy one table: adapt its types, split it by size, replace a drifted target, write and confirm."""
-    result = write_table(adapt_types(rows, settings), target, settings, size_bytes)
-    log.info("%s %s: %d rows copied", target.name, result.action, result.n_rows)
-    return result
+    """Copy one table: adapt its types, split it by size, replace a drifted target, write and confirm.
+
+    The result tells how many rows were copied, and which columns came or went.
+    """
+    return write_table(adapt_types(rows, settings), target, settings, size_bytes)
 
 
 def _until_failure(attempt: Callable[[Row], TableOutcome], tables: list[Row]) -> list[TableOutcome]:

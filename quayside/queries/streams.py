@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.queries.site import SYNC, issue_states, new_dataset, new_issue_tables, read_tables
 from quayside.sources.folder import read_table, spread, stream_table
 from quayside.streaming.appends import append_table, land_pages
 from quayside.streaming.monitors import watch_feed_health, watch_fields
-from quayside.streaming.runner import await_all, rows_per_batch
+from quayside.streaming.runner import await_all
 from quayside.streaming.upserts import upsert_issues
 
-log = logging.getLogger(__name__)
-
 
 def _json_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(stream_table(spark, data_dir, name), data_dir, name)
@@ -44,11 +40,9 @@ def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the fee ledger continuously, typed like a snapshot copy."""
-    folder = new_dataset(spark).path
-    query = append_table(stream_table(spark, data_dir, "fee_entries"), f"{folder}/fee_entries", f"{folder}/checkpoint")
-    await_all(query)
-    log.info("Rows written per batch: %s", rows_per_batch(query))
+    """Replicate the fee ledger continuously, typed like a snapshot copy. The rows of each batch are logged."""
+    folder, entries = new_dataset(spark).path, stream_table(spark, data_dir, "fee_entries")
+    await_all(append_table(entries, f"{folder}/fee_entries", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/fee_entries").drop("memo", "voucher")
 
 

@@ -7,7 +7,7 @@ writes each load to a new folder, which becomes visible when a pointer file name
     <table>/published/0000000007.json
 
 Readers follow the highest pointer, so they see the old contents or all of the new. Nothing is
-ever deleted; `superseded_folders` lists what a retention job may clear.
+ever deleted; `superseded_paths` lists what a retention job may clear.
 """
 
 from __future__ import annotations
@@ -157,11 +157,15 @@ class ParquetTable:
             self._known = self._load_version(self._known.number + 1)
         return self._known
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use: replaced contents and unfinished writes."""
-        in_use = {file.partition("/")[0] for file in self.version().files}
-        written = StoragePath(self.spark, self._data).child_names()
-        return [f"{self._data}/{folder}" for folder in sorted(written) if folder not in in_use]
+    def superseded_paths(self) -> list[str]:
+        """The folders and files that the current version does not use: replaced contents and unfinished writes."""
+        current = self.version()
+        # A load's files all lie in one folder.
+        folders = {load.files[0].partition("/")[0]: load for load in current.loads if load.files}
+        unused = set(StoragePath(self.spark, self._data).child_names()) - folders.keys()
+        for folder in folders.keys() - current.files:
+            unused |= set(self._file_by_file(replace(folders[folder], files=[folder])).files) - current.files
+        return [f"{self._data}/{path}" for path in sorted(unused)]
 
     def _partition_of(self, file: str) -> dict[str, str]:
         values = (folder.partition("=")[2] for folder in file.split("/")[1:-1])

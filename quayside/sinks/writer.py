@@ -108,4 +108,5 @@ def write_table(
         action = "appended"
     else:
         action = "recreated" if added or removed else "overwritten"
+    log.info("%s %s: %d rows written", target.name, action, n_rows)
     return WriteResult(action, n_rows, added, removed, check)

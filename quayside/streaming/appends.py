@@ -19,7 +19,8 @@ def append_table(
 ) -> StreamingQuery:
     """Replicate an append-only table to the Parquet folder `target`, typed like a snapshot copy.
 
-    Every row read is written, so `runner.rows_per_batch` tells what each batch added.
+    Every row read is written, so `runner.rows_per_batch` and the log of `runner.await_all` tell what
+    each batch added.
     """
     return _append(adapt_types(rows, settings), target, checkpoint, every)
 

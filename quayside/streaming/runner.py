@@ -1,9 +1,16 @@
-"""Starting streams. Each keeps its progress in a checkpoint folder and resumes from there."""
+"""Starting streams and following them. Each keeps its progress in a checkpoint folder and resumes from there."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
+# How long to wait for a stream before looking at the others and at its progress.
+_LOOK_SECONDS = 5
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run a batch `every` interval, such as "5 minutes". Without one, catch up and then stop."""
@@ -11,16 +18,29 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def rows_per_batch(query: StreamingQuery) -> dict[int, int]:
+    """The rows that each of the query's recent batches read."""
+    return {progress.batchId: progress.numInputRows for progress in query.recentProgress if progress.numInputRows}
+
+
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the batches that came `after` the given one, and return the number of the last."""
+    batches = {batch: n_rows for batch, n_rows in rows_per_batch(query).items() if batch > after}
+    for batch, n_rows in batches.items():
+        log.info("Stream %s, batch %d: %d rows", query.id, batch, n_rows)
+    return max(batches, default=after)
+
+
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all have stopped. If one fails, the others are stopped and its error is raised."""
+    """Wait until all have stopped, and log the rows of each batch meanwhile.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    last_logged, stopped = [-1] * len(queries), False
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while not stopped:
+            stopped = all([query.awaitTermination(_LOOK_SECONDS) for query in queries])
+            last_logged = list(map(_log_batches, queries, last_logged))
     finally:
         for query in queries:
             query.stop()
-
-
-def rows_per_batch(query: StreamingQuery) -> dict[int, int]:
-    """The rows that each of the query's recent batches read."""
-    return {progress.batchId: progress.numInputRows for progress in query.recentProgress if progress.numInputRows}

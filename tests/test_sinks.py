@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ def test_a_reader_keeps_its_version_and_old_folders_are_listed(spark, tmp_path):
     before = table.read()
     table.overwrite(numbers(spark, 2))
     assert_rows(before, [(1,)])
-    [old] = table.superseded_folders()
+    [old] = table.superseded_paths()
     assert_rows(spark.read.parquet(old), [(1,)])
 
 
@@ -132,6 +133,8 @@ def test_merge_leaves_the_files_that_lose_no_row(spark, tmp_path):
     table.merge(delete=spark.range(3), insert=[spark.range(40, 42)])
     assert len(before & set(table.read().inputFiles())) == 3
     assert_rows(table.read(), zip(range(3, 42)))
+    [replaced] = table.superseded_paths()
+    assert pq.ParquetFile(replaced).read()["id"].to_pylist() == list(range(10))
 
 
 def test_partition_values_may_look_like_wildcards_or_escapes(spark, tmp_path):

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.plans.issue_sync import SyncSettings
+from quayside.queries.site import SYNC, issue_states, read_tables
+from quayside.queries.streams_sql import STREAM_ISSUE_UPSERT_SQL
 from quayside.session import local_table
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetTable
@@ -16,7 +18,7 @@ from quayside.streaming.appends import append_table, land_pages
 from quayside.streaming.monitors import watch_feed_health, watch_fields
 from quayside.streaming.runner import await_all, rows_per_batch
 from quayside.streaming.upserts import upsert_issues
-from tests.support import FEED_COLUMNS, PAGE_COLUMNS, assert_rows, dictionaries, feed_of, record
+from tests.support import FEED_COLUMNS, PAGE_COLUMNS, assert_matches_sql, assert_rows, dictionaries, feed_of, record
 
 EARLY, LATE = "2024-05-20T10:00:00.000Z", "2024-05-31T10:00:00.000Z"
 
@@ -54,6 +56,18 @@ def test_an_older_version_never_replaces_a_newer(spark, inbox, tmp_path):
     assert_rows(tables.quarantine.read().select("fetch_id", "reason"), [(8, "no_payload")])
 
 
+def test_batch_boundaries_and_arrival_order_do_not_matter(spark, inbox, odd_dir, tmp_path):
+    feed, fields, types = read_tables(spark, odd_dir, "issue_feed", "tracker_fields", "issue_types")
+    for part in (2, 0, 1):
+        inbox.land(feed.where(f"fetch_id % 3 = {part}"))
+    tables = IssueTables(spark, str(tmp_path / "warehouse"))
+    file_by_file = spark.readStream.schema(FEED_COLUMNS).option("maxFilesPerTrigger", 1).parquet(inbox.path)
+    query = upsert_issues(file_by_file, tables, fields, types, inbox.checkpoint, SYNC)
+    await_all(query)
+    assert len(rows_per_batch(query)) == 3
+    assert_matches_sql(issue_states(tables.read(), fields).drop("n_histories"), odd_dir, STREAM_ISSUE_UPSERT_SQL)
+
+
 def test_a_batch_that_broke_off_is_repeated_without_doubles(spark, inbox, tmp_path, monkeypatch):
     tables, publish = IssueTables(spark, str(tmp_path / "warehouse")), ParquetTable._publish
 
@@ -103,11 +117,13 @@ def test_each_page_lands_once(spark, tmp_path):
     assert_rows(spark.read.parquet(quarantine).select("page_id", "body"), [(1, '{"issues": [')])
 
 
-def test_a_resumed_append_reports_only_its_own_rows(spark, tmp_path):
+def test_a_resumed_append_reports_only_its_own_rows(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "quayside")
     inbox, target = Inbox(spark, tmp_path, "id bigint, fee decimal(4,1)"), str(tmp_path / "copy")
     for batch, ids in enumerate([spark.range(3), spark.range(3, 5)]):
         inbox.land(ids.selectExpr("id", "CAST(id / 2 AS decimal(4,1)) AS fee"))
         query = append_table(inbox.stream, target, inbox.checkpoint)
         await_all(query)
         assert rows_per_batch(query) == {batch: ids.count()}
+        assert caplog.text.count(f"batch {batch}: {ids.count()} rows") == 1
     assert_rows(spark.read.parquet(target), [(number, number / 2) for number in range(5)])
