@@ -145,6 +145,14 @@ def test_partition_values_may_look_like_wildcards_or_escapes(spark, tmp_path):
     assert {partition["part"] for partition in table.partitions()} == set(values) - {"%2F"}
 
 
+def test_rows_are_found_for_deletion_whatever_their_folder_is_called(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
+    values = ["é", "🚧", "a+b", "a:b", "#?", "a\u00a0b"]
+    table.overwrite(keyed(spark, *((value, key) for value in values for key in (1, 2))))
+    table.merge(delete=numbers(spark, 1, name="key"))
+    assert_rows(table.read(), [(value, 2) for value in values])
+
+
 def test_a_table_that_loses_every_row_keeps_its_columns(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
     table.overwrite(keyed(spark, ("a", 1)))
