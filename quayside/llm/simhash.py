@@ -69,8 +69,8 @@ def fingerprint(text: str, settings: SimHashSettings = SimHashSettings()) -> Col
     one shingle. One without words, or null, has the fingerprint zero.
     """
 
-    @F.arrow_udf("long", F.ArrowUDFType.SCALAR)
-    def simhash(texts):
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
         return pa.array(np.frombuffer(b"".join(_fingerprint_of(text.as_py(), settings) for text in texts), "<i8"))
 
     return simhash(utf8(text))

@@ -150,7 +150,8 @@ def _judge(texts: DataFrame, mark: Callable[[_Words, dict], tuple]) -> DataFrame
             yield _settle_nearby(hashes | owners | {"position": np.concatenate(positions, dtype=np.int32)})
 
     marks = texts.where("doc_id IS NOT NULL").mapInArrow(emit, _MARKS)
-    rivals = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_age = Window.partitionBy("key").orderBy("doc_id")
+    rivals = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     copied = (F.col("doc_id") > F.first("doc_id").over(rivals)) & (F.col("detail") == F.first("detail").over(rivals))
     contested = (F.min("detail").over(rivals) != F.max("detail").over(rivals)) | (
         F.max("verdict").over(rivals) == _CONTESTED
@@ -182,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("A window needs a word at least")
     # Anchors keep over a third of the window, so that few of them agree by chance.
     cover = _Cover(window, max(period for period in DIFFERENCE_COVERS if period <= max(1, 2 * window // 3)))
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).withColumn("text_hash", F.hash("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), F.hash("text").alias("text_hash"))
     anchors = hold(_judge(texts, cover.anchors))
     borders = anchors.where("size(contested) > 0").drop("copied")
     windows = _judge(texts.join(borders, _ROW), cover.windows).selectExpr(*_ROW, "copied AS windows")

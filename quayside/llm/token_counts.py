@@ -65,10 +65,10 @@ class _JsonModel:
     count_pre_tokens = count
 
 
-def _words_at(data: np.ndarray, margin: int = 16) -> np.ndarray:
-    """Element i is the 64-bit word that starts at byte i. Beyond either end there are zeros."""
-    padded = np.concatenate((data, np.zeros(2 * margin, np.uint8), data[:7], np.zeros(7, np.uint8)))
-    return np.ndarray(len(data) + 2 * margin, "<u8", padded, strides=(1,))
+def _words_at(data: np.ndarray, shift: int = 0) -> np.ndarray:
+    """Element i is the 64-bit word that starts `shift` bytes before byte i. Beyond the ends there are zeros."""
+    padded = np.pad(data, (shift, 16))
+    return np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
 
 
 def _table_keys(pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +100,7 @@ class TokenCounter:
         data, offsets = flat_bytes(pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", led))
         cuts = np.append(data == ord(" "), True)
         blanks = np.flatnonzero(cuts)
-        before = _words_at(data)[blanks - 8]
+        before = _words_at(data, shift=8)[blanks]
         for space in map(str.encode, self._model.spaces):
             cuts[blanks[before >> 64 - 8 * len(space) == int.from_bytes(space, "little")]] = False
         cuts[offsets] = True
@@ -172,8 +172,8 @@ def count_tokens(
     counter.set_table(frequent["pre_token"].combine_chunks(), frequent["n_tokens"].to_numpy())
     shared = share(docs.sparkSession, counter)
 
-    @F.arrow_udf("long", F.ArrowUDFType.SCALAR)
-    def n_tokens(texts):
+    @F.arrow_udf("long")
+    def n_tokens(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([shared.value.count(texts[run]) for run in text_runs(texts)]))
 
     return docs.withColumn("n_tokens", n_tokens(utf8("text")))

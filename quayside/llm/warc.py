@@ -56,7 +56,8 @@ def _verified_groups(described: DataFrame, *aggregates: Column) -> DataFrame:
     """`n_rows` and `aggregates` per address. Fails if two payloads with one address differ."""
     agree = (F.min("sha1") == F.max("sha1")) & (F.min("n_bytes") == F.max("n_bytes"))
     clash = F.raise_error(F.concat(F.lit("Different payloads have the SHA-256 "), "address"))
-    return hold(described.groupBy("address").agg(F.when(agree, F.count("*")).otherwise(clash).alias("n_rows"), *aggregates))
+    n_rows = F.when(agree, F.count("*")).otherwise(clash)
+    return hold(described.groupBy("address").agg(n_rows.alias("n_rows"), *aggregates))
 
 
 def _record_id(page: Column, address: Column) -> Column:
