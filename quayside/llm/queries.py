@@ -10,7 +10,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, corpus, sharding, simhash, substrings, token_counts, warc
+from quayside.llm import (
+    bpe,
+    corpus,
+    decontamination,
+    main_text,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    surrogates,
+    token_counts,
+    warc,
+)
 from quayside.llm.tables import utf8
 from quayside.scratch import Scratch
 
@@ -26,6 +38,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether items of the benchmark have leaked into it, how many, and the best match."""
+    items = decontamination.as_continuations(corpus.read(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(corpus.read(spark, data_dir, "documents"), items)
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and read them back. Per record: its page, payload size and digest, and what it revisits."""
     archive = warc.WarcArchive(spark, Scratch(spark, "archive").path)
@@ -75,6 +93,25 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the extractor on made-up layouts. Per page: its URL, its main text and that text's length."""
+    model = main_text.train_extractor(main_text.composed_pages(spark))
+    return main_text.extract_main_text(corpus.read(spark, data_dir, "pages"), model).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its counts, the verdict of the fixed rules, its robust distance, and whether it is kept."""
+    return quality.quality_verdicts(corpus.read(spark, data_dir, "documents"))
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text with surrogates for personal data, and how many entities of which kinds it had."""
+    docs = corpus.read(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, corpus.surrogate_key(), report=True)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many lie in passages of an earlier document, and the SHA-256 of the rest."""
     return substrings.remove_repeated_passages(corpus.read(spark, data_dir, "documents")).select(
