@@ -71,6 +71,19 @@ DERBY = Dialect(
         WHERE s.schemaid = t.schemaid AND p.tableid = t.tableid AND s.schemaname = {schema}
         GROUP BY t.tablename
     """,
+    # An index describes its columns only as text, like "UNIQUE BTREE (2, 1)".
+    key_sql="""
+        SELECT c.columnname
+        FROM sys.sysconstraints k
+        JOIN sys.systables t ON t.tableid = k.tableid
+        JOIN sys.sysschemas s ON s.schemaid = t.schemaid
+        JOIN sys.syskeys y ON y.constraintid = k.constraintid
+        JOIN sys.sysconglomerates i ON i.conglomerateid = y.conglomerateid
+        JOIN sys.syscolumns c ON c.referenceid = t.tableid
+        JOIN (VALUES ',', ')') ends (mark)
+          ON LOCATE('(' || TRIM(CHAR(c.columnnumber)) || mark, CAST(i.descriptor AS VARCHAR(200))) > 0
+        WHERE k.type = 'P' AND s.schemaname = {schema} AND t.tablename = {table}
+    """,
 )
 
 DIALECTS = {dialect.name: dialect for dialect in (POSTGRESQL, ORACLE, DERBY)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
@@ -28,6 +28,10 @@ FETCH_SIZE = 10_000
 _SPLITTABLE = (T.NumericType, T.DateType, T.TimestampNTZType)
 _LONG_LIMIT = 2**63 - 1
 
+# Rows without a key are put into buckets by this many columns, none of them of these types, which have no hash.
+_BUCKET_COLUMNS = 3
+_LARGE_OBJECTS = ("CLOB", "NCLOB", "LONG", "XML", "XMLTYPE")
+
 
 def sql_literal(value: Any) -> str:
     if isinstance(value, str):
@@ -47,19 +51,33 @@ def range_predicates(split_column: str, cuts: list[Any]) -> list[str]:
     return [f"{key} <= {bounds[0]} OR {key} IS NULL", *inner, f"{key} > {bounds[-1]}"]
 
 
-def bucket_predicates(split_column: str, bucket_sql: str, buckets: int) -> list[str]:
-    """Conditions that put each row in exactly one of a dialect's hash buckets; nulls go to the first."""
-    bucket = bucket_sql.format(column=sql_identifier(split_column), buckets=buckets)
-    return [f"COALESCE({bucket}, 0) = {number}" for number in range(buckets)]
+def _bucket_term(field: T.StructField, dialect: Dialect, buckets: int) -> str | None:
+    """SQL that makes a small number of the column's values; None if the database has none for its type."""
+    name = sql_identifier(field.name)
+    if field.metadata.get("jdbcClientType", "").upper() in _LARGE_OBJECTS:
+        return None
+    if dialect.bucket_sql and isinstance(field.dataType, (*_SPLITTABLE, T.StringType)):
+        return dialect.bucket_sql.format(column=name, buckets=buckets)
+    if isinstance(field.dataType, T.IntegralType):
+        # A prime keeps keys that go up in round steps from landing in one bucket.
+        return f"ABS(MOD({name}, 1009))"
+    return f"LENGTH({name})" if isinstance(field.dataType, T.StringType) else None
+
+
+def bucket_predicates(fields: Iterable[T.StructField], dialect: Dialect, buckets: int) -> list[str] | None:
+    """Conditions that put each row in exactly one bucket, by the first `fields` that suit; None if none does."""
+    terms = list(filter(None, (_bucket_term(field, dialect, buckets) for field in fields)))[:_BUCKET_COLUMNS]
+    total = " + ".join(f"COALESCE({term}, 0)" for term in terms)
+    return [f"MOD({total}, {buckets}) = {number}" for number in range(buckets)] if terms and buckets > 1 else None
 
 
 class JdbcSource:
     """The database at `address`. Names are always qualified and quoted.
 
     A table is read over up to `connections`, split on its column in `split_columns` or else on its
-    primary key: numbers and times in ranges, other values in hash buckets. Without such a column
-    it takes one connection. The parts are separate transactions, so split on a column that updates
-    leave alone. `options` go to Spark's JDBC reader.
+    primary key: numbers and times in ranges, other values in hash buckets. Views, tables without a
+    key and queries are read in hash buckets of their first columns. The parts are separate
+    transactions, so split on a column that updates leave alone. `options` go to Spark's JDBC reader.
     """
 
     def __init__(
@@ -101,30 +119,33 @@ class JdbcSource:
         )
 
     def columns(self, schema: str, table: str) -> T.StructType:
-        return self._scan(schema, table).schema
+        return self._scan(_qualified(schema, table)).schema
 
     def read(self, schema: str, table: str) -> DataFrame:
-        whole = self._scan(schema, table)
+        columns = self.columns(schema, table)
         split_column = self.split_columns.get(table) or self._primary_key(schema, table)
-        if split_column and isinstance(whole.schema[split_column].dataType, _SPLITTABLE):
+        if split_column and isinstance(columns[split_column].dataType, _SPLITTABLE):
             return self._scan_ranges(schema, table, split_column, self.connections)
-        if split_column and self.dialect.bucket_sql:
-            return self._scan(schema, table, bucket_predicates(split_column, self.dialect.bucket_sql, self.connections))
-        log.info("%s.%s has no column to split on, and is read over one connection", schema, table)
-        return whole
+        hashed = [columns[split_column]] if split_column else columns
+        return self._scan(_qualified(schema, table), bucket_predicates(hashed, self.dialect, self.connections))
 
     def read_ranges(self, schema: str, table: str, split_column: str, pieces: int) -> DataFrame:
         return self._scan_ranges(schema, table, split_column, pieces).withColumn("piece", F.spark_partition_id())
 
-    def query(self, text: str) -> DataFrame:
-        """The result of a query that the database evaluates itself."""
-        return self._reader().option("query", text).load()
+    def query(self, text: str, connections: int | None = None) -> DataFrame:
+        """The result of a query that the database evaluates itself, once per connection.
+
+        Pass one for `connections` if the query is costly, or may give other rows each time.
+        """
+        nested = f"({text}) queried"
+        buckets = bucket_predicates(self._scan(nested).schema, self.dialect, connections or self.connections)
+        return self._scan(nested, buckets)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.options)
 
     def _ask(self, template: str, schema: str, table: str = "") -> DataFrame:
-        return self.query(template.format(schema=sql_literal(schema), table=sql_literal(table)))
+        return self._scan(f"({template.format(schema=sql_literal(schema), table=sql_literal(table))}) asked")
 
     def _sizes(self, schema: str) -> DataFrame | None:
         """Sizes only tune the writes, so an account that may not read them still gets its copy."""
@@ -140,19 +161,19 @@ class JdbcSource:
         found = self.dialect.key_sql and self._ask(self.dialect.key_sql, schema, table).first()
         return found[0] if found else None
 
-    def _scan(self, schema: str, table: str, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.url, _qualified(schema, table), predicates=predicates, properties=self.options)
+    def _scan(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=self.options)
 
     def _scan_ranges(self, schema: str, table: str, split_column: str, pieces: int) -> DataFrame:
         cuts = self._cuts(_qualified(schema, table), split_column, pieces)
-        return self._scan(schema, table, range_predicates(split_column, cuts))
+        return self._scan(_qualified(schema, table), range_predicates(split_column, cuts))
 
     def _cuts(self, name: str, split_column: str, pieces: int) -> list[Any]:
         """Read the split column alone, in ranges of equal width, to find ranges of equal row count."""
         key = sql_identifier(split_column)
         # Asked for one by one, each end is a single look into an index.
         both_ends = f"SELECT MIN({key}) AS end_key FROM {name} UNION ALL SELECT MAX({key}) AS end_key FROM {name}"
-        ends = {end for (end,) in self.query(both_ends).collect()}
+        ends = {end for (end,) in self._scan(f"({both_ends}) both_ends").collect()}
         if len(ends) < 2:
             return []
         low, high = sorted(ends)

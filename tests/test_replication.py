@@ -143,6 +143,9 @@ def database(spark):
         f'CREATE TABLE {ledger} ("id" INT, "permit" BIGINT, "fee" DECIMAL(8,2), "day" DATE, "memo" VARCHAR(9))',
         *(f"INSERT INTO {ledger} VALUES ({row})" for row in values),
         f'CREATE VIEW {schema}."select" AS SELECT "id" FROM {ledger} WHERE "id" < 2',
+        f"CREATE VIEW keyed.everything AS SELECT * FROM {ledger}",
+        'CREATE TABLE keyed.pairs ("memo" VARCHAR(9) NOT NULL, "id" INT NOT NULL, PRIMARY KEY ("id", "memo"))',
+        f'INSERT INTO keyed.pairs SELECT "memo", "id" FROM {ledger}',
         'CREATE TABLE other."select" ("id" INT, "changed_at" TIMESTAMP)',
         """INSERT INTO other."select" VALUES (1, '2024-03-01 10:00:00'), (2, '2024-03-01 11:00:00')""",
         "CREATE TABLE information_schema.tables (table_schema VARCHAR(9), table_name VARCHAR(9), table_type CHAR(10))",
@@ -184,6 +187,28 @@ def test_a_text_column_splits_a_table_into_buckets(spark, database):
     assert_rows(rows.groupBy(F.spark_partition_id()).count(), [(0, 100), (1, 100)])
 
 
+@pytest.mark.parametrize(
+    "read",
+    [
+        lambda source: source.read(SCHEMA, LEDGER),
+        lambda source: source.read("KEYED", "EVERYTHING"),
+        lambda source: source.query("SELECT * FROM keyed.everything"),
+    ],
+    ids=["table without a key", "view", "query"],
+)
+def test_rows_without_a_key_are_read_once_each_over_all_connections(spark, database, read):
+    rows = read(JdbcSource(spark, database, connections=3))
+    assert_rows(rows, ENTRIES)
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) == 3 and max(sizes.values()) < 0.6 * len(ENTRIES)
+
+
+def test_a_table_is_split_on_its_discovered_primary_key(spark, database):
+    rows = JdbcSource(spark, database, connections=4).read("KEYED", "PAIRS")
+    spans = rows.groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id"), F.count("*"))
+    assert_rows(spans, [(number, 50 * number, 50 * number + 49, 50) for number in range(4)])
+
+
 def test_the_database_evaluates_queries_and_filters(spark, database):
     source = JdbcSource(spark, database)
     assert_rows(source.query('SELECT COUNT(*) AS n FROM other."select"'), [(2,)])
