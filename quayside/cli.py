@@ -8,7 +8,7 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +22,13 @@ from quayside.plans.run_log import record_run
 from quayside.plans.table_sync import sweep_deleted, sync_table
 from quayside.reports.catalogs import plan_overwrites
 from quayside.session import MAX_METADATA_ROWS
-from quayside.sinks.catalog import CatalogDataset, connector_options
-from quayside.sinks.issue_tables import IssueTables
+from quayside.sinks.catalog import CatalogDataset
+from quayside.sinks.connector import ConnectorDataset, connector_options
+from quayside.sinks.issue_tables import CatalogIssueTables, IssueTables
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
-from quayside.sinks.target import Dataset
+from quayside.sinks.target import Dataset, TimeLookup
 from quayside.sinks.writer import SAVE_MODES
-from quayside.sources.folder import read_table, stream_table
+from quayside.sources.folder import BATCH_BYTES, read_table, stream_table
 from quayside.sources.issues import IssueSource, LandedFeed, LandedPages
 from quayside.sources.relational import RelationalSource, open_source
 from quayside.sources.tracker import Tracker
@@ -74,11 +75,21 @@ def _database(spark: SparkSession, options: Namespace) -> RelationalSource:
 def _warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--format", help="write to a catalog namespace in this Spark format, instead of to a folder")
     parser.add_argument("--bucket", help="with --format: the connector loads through this temporary bucket")
+    parser.add_argument("--modified-sql", metavar="SQL", help="with --format: asks when the table :table_id last changed")
+
+
+def _time_lookup(spark: SparkSession, options: Namespace) -> TimeLookup | None:
+    def modified_at(table_id: str) -> datetime | None:
+        found = spark.sql(options.modified_sql, args={"table_id": table_id}).first()
+        return found and found[0]
+
+    return modified_at if options.modified_sql else None
 
 
 def _warehouse(spark: SparkSession, dataset: str, options: Namespace) -> Dataset:
     if options.format:
-        return CatalogDataset(spark, dataset, options.format, connector_options(options.bucket))
+        lookup = _time_lookup(spark, options)
+        return CatalogDataset(spark, dataset, options.format, connector_options(options.bucket), modified_at=lookup)
     return ParquetDataset(spark, dataset)
 
 
@@ -116,7 +127,9 @@ def _replicate_options(parser: ArgumentParser) -> None:
     add("--tables-at-once", type=int, default=CopySettings.tables_at_once, help="each with its own connections")
     add("--light", action="store_true", help="no binary columns, no checks, stop at the first failure")
     add("--run-log", metavar="FOLDER", help="a table to which each attempt is added")
-    add("--dry-run", action="store_true", help="only show what an overwrite would do to each table")
+    either = parser.add_mutually_exclusive_group().add_argument
+    either("--dry-run", action="store_true", help="only show what an overwrite would do to each table")
+    either("--by-table-id", action="store_true", help="hand DATASET.TABLE to the format's writer, without a catalog")
 
 
 def _replicate(options: Namespace) -> None:
@@ -130,6 +143,11 @@ def _replicate(options: Namespace) -> None:
         decimals_as=None if options.decimals == "exact" else options.decimals,
     )
     source, dataset = _database(spark, options), _warehouse(spark, options.dataset, options)
+    if options.by_table_id:
+        if not (options.format and options.modified_sql):
+            raise SystemExit("--by-table-id needs --format and --modified-sql")
+        lookup = _time_lookup(spark, options)
+        dataset = ConnectorDataset(options.dataset, options.format, lookup, connector_options(options.bucket))
     if options.dry_run:
         plan = plan_overwrites(*take_inventory(spark, source, options.schema, dataset), options.exclude, options.only)
         plan.drop("table_id", "source_name").orderBy("table_name").show(MAX_METADATA_ROWS, truncate=False)
@@ -143,9 +161,10 @@ def _replicate(options: Namespace) -> None:
 
 def _sync_table_options(parser: ArgumentParser) -> None:
     _database_options(parser)
+    _warehouse_options(parser)
     add = parser.add_argument
     add("--table", required=True)
-    add("--dataset", required=True, help="the folder of the copies")
+    add("--dataset", required=True, help="the folder or namespace of the copies")
     add("--keys", required=True, nargs="+", metavar="COLUMN", help="the columns that identify a row")
     add("--update-column", required=True, metavar="COLUMN", help="the time of a row's last change")
     add("--sweep", action="store_true", help="also delete the rows that the source no longer has")
@@ -155,7 +174,7 @@ def _sync_table(options: Namespace) -> None:
     """Bring the copy of one table up to date by key."""
     spark = _session()
     rows = _database(spark, options).read(options.schema, options.table)
-    target = ParquetDataset(spark, options.dataset).table(options.table)
+    target = _warehouse(spark, options.dataset, options).table(options.table)
     sync_table(rows, target, options.keys, options.update_column)
     if options.sweep:
         sweep_deleted(rows, target, options.keys)
@@ -174,6 +193,7 @@ def _sync_issues_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--connections", type=int, default=8, help="parallel requests to the tracker")
     add("--zone", default=TRACKER_ZONE, help="the time zone that the tracker searches in")
+    add("--catalog", metavar="FORMAT", help="keep the tables in the namespace --dataset, in this Spark format")
     add("--export", nargs="+", default=[], type=_pair, metavar="KEY=DATASET", help="then copy a project's tables there")
     _warehouse_options(parser)
 
@@ -188,7 +208,11 @@ def _issue_source(spark: SparkSession, options: Namespace) -> IssueSource:
 def _sync_issues(options: Namespace) -> None:
     """Bring the issue tables up to date."""
     spark = _session()
-    source, tables = _issue_source(spark, options), IssueTables(spark, options.dataset)
+    source = _issue_source(spark, options)
+    if options.catalog:
+        tables = CatalogIssueTables(CatalogDataset(spark, options.dataset, options.catalog))
+    else:
+        tables = IssueTables(spark, options.dataset)
     settings = _issue_settings(options, full=options.full, lookback=timedelta(hours=options.lookback_hours))
     update = repair_issues if options.repair else sync_issues
     update(source, tables, settings)
@@ -200,13 +224,13 @@ def _stream_issues_options(parser: ArgumentParser) -> None:
     parser.add_argument("--feed", required=True, metavar="FOLDER", help="landing records, beside the two dictionaries")
     _issue_options(parser)
     parser.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"; by default catch up and stop')
-    parser.add_argument("--batch-gib", type=int, default=64, help="how much of the landed files one batch reads")
+    parser.add_argument("--batch-gib", type=int, default=BATCH_BYTES >> 30, help="how much one batch reads")
 
 
 def _stream_issues(options: Namespace) -> None:
     """Keep the issue tables current from records as they land, late ones too."""
     spark = _session()
-    feed = stream_table(spark, options.feed, LandedFeed.table_name, maxBytesPerTrigger=str(options.batch_gib * 2**30))
+    feed = stream_table(spark, options.feed, LandedFeed.table_name, options.batch_gib << 30)
     fields, types = (read_table(spark, options.feed, name) for name in ("tracker_fields", "issue_types"))
     tables, settings = IssueTables(spark, options.dataset), _issue_settings(options)
     await_all(upsert_issues(feed, tables, fields, types, f"{tables.path}/checkpoint", settings, options.every))

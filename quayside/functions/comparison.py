@@ -56,7 +56,10 @@ def _member_hash_inputs(prefix: str, schema: T.StructType) -> str:
     return ", ".join(_hash_inputs(prefix + spark_identifier(field.name), field.dataType) for field in schema)
 
 
+def row_hash(schema: T.StructType) -> Column:
+    return F.expr(f"xxhash64({_member_hash_inputs('', schema)})")
+
+
 def fingerprint(schema: T.StructType) -> list[Column]:
     """Aggregates `n_rows` and `hash_sum`, which agree for tables with the same rows in any order."""
-    row_hash = f"xxhash64({_member_hash_inputs('', schema)})"
-    return [F.expr("count(*) AS n_rows"), F.expr(f"sum(CAST({row_hash} AS decimal(38,0))) AS hash_sum")]
+    return [F.count("*").alias("n_rows"), F.sum(row_hash(schema).cast("decimal(38,0)")).alias("hash_sum")]

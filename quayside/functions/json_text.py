@@ -49,11 +49,6 @@ def times_to_utc(text: Column, offset: str | None = TRACKER_OFFSET) -> Column:
     return F.array_join(F.transform(pieces, convert), "")
 
 
-def replace_string_values(text: Column, pattern: str, literal: str) -> Column:
-    """Put a JSON `literal` in place of the string values that `pattern`, which starts with a digit, matches."""
-    return F.regexp_replace(text, rf'"(?=[0-9])(?<!\\"){pattern}"(?!\s*+:)', literal)
-
-
 def may_hold_member(text: Column, name: str, value_pattern: str = "") -> Column:
     """False only if no member `name`, at any depth, has a value that starts with `value_pattern`.
 
@@ -64,6 +59,10 @@ def may_hold_member(text: Column, name: str, value_pattern: str = "") -> Column:
     return text.rlike(rf'"{name}"\s*+:\s*+{value_pattern}') | text.rlike(_ESCAPED_WORD_CHARACTER)
 
 
+def is_list_of_strings(text: Column) -> Column:
+    return text.rlike(rf"\A\s*+\[(?:[\s,]*+{_STRING})*+\s*+\]")
+
+
 def outline(text: Column) -> Column:
     """The text without its strings and white space: `{"a": {}, "b": null}` gives `{:{},:null}`."""
     return F.regexp_replace(text, rf"{_STRING}|\s++", "")

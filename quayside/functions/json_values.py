@@ -50,11 +50,6 @@ def number_at(value: Column, path: str = "$") -> Column:
     return F.when(kind(found) == "number", F.try_variant_get(found, "$", "double"))
 
 
-def whole_number_at(value: Column, path: str = "$") -> Column:
-    """A number without a fractional part, as an integer loaded into a column of doubles is."""
-    return F.when(number_at(value, path) % 1 == 0, F.try_variant_get(value, path, "bigint"))
-
-
 def time_at(value: Column, path: str = "$") -> Column:
     """A tracker time as a UTC instant, whether it is still text or was loaded as a timestamp."""
     return F.coalesce(in_utc(_checked(value, path, "TIMESTAMP")), tracker_time(string_at(value, path)))

@@ -7,6 +7,7 @@ already checked, and keep their own stack, so depth costs no recursion.
 from __future__ import annotations
 
 import json
+import math
 import re
 import sys
 from collections import Counter
@@ -17,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json_text import is_list_of_strings
+
 # The walkers travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,8 +31,12 @@ def _storable(text: str) -> str:
     return text if text.isascii() else text.encode(errors="replace").decode()
 
 
+def _number(digits: str) -> float | str:
+    return number if math.isfinite(number := float(digits)) else digits
+
+
 def _list_text(text: str) -> str:
-    parts, pending = [], [json.loads(text)]
+    parts, pending = [], [json.loads(text, parse_float=_number)]
     while pending:
         value = pending.pop()
         if isinstance(value, list):
@@ -42,13 +49,17 @@ def _list_text(text: str) -> str:
 
 
 def list_text(text: Column) -> Column:
-    """A JSON array as comma-separated text: `[["a"], [], [null, true]]` gives `a, , None, True`."""
+    """A JSON array as comma-separated text: `[["a"], [], [null, true]]` gives `a, , None, True`.
+
+    A flat list of strings is joined in the JVM, and never reaches Python.
+    """
 
     @F.arrow_udf("string")
     def joined(texts: pa.Array) -> pa.Array:
         return pa.array([None if text is None else _list_text(text) for text in texts.to_pylist()], pa.string())
 
-    return joined(text)
+    is_flat, strings = is_list_of_strings(text), F.from_json(text, "array<string>")
+    return F.when(is_flat, F.array_join(strings, ", ")).otherwise(joined(F.when(~is_flat, text)))
 
 
 def _matching_strings(text: str, pattern: re.Pattern) -> list[tuple[str, str]]:

@@ -1,20 +1,46 @@
-"""Typed, nested columns from JSON objects that have no declared schema."""
+"""Typed, nested columns from JSON objects that have no declared schema.
+
+Spark infers JSON types, but cannot tell a time from other text, nor a number that a double holds
+exactly from one that it would alter. So before the one parse, the members that hold times or long
+numbers are renamed. They come out as twins of their members, and each pair decides one type.
+"""
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.json_text import replace_string_values
 from quayside.functions.times import UTC_TEXT_PATTERN
-from quayside.operators.schemas import fields_by_name, rewrite_type
-from quayside.session import collect_metadata, session_settings
+from quayside.operators.schemas import DOUBLE_DIGITS, fields_by_name, merge_types, rewrite_type
+from quayside.session import collect_metadata
+
+# Objects keyed by data have schemas without end. Beyond this many characters, inference fails instead.
+MAX_SCHEMA_LENGTH = 1_000_000
 
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|OBJECT<")
+_TWIN = " (set apart by quayside)"
+
+# After one of these a quote may be escaped or open a string, so a name that ends in one gets no twin.
+_AMBIGUOUS_END = r"[\\{\[,:\s]"
+
+# A short number has up to this many digits before its point, and no more in all than a double keeps.
+_SHORT_DIGITS = 9
+_LONG_NUMBER = rf"-?+(?:\d{{{_SHORT_DIGITS + 1}}}|[\d.]{{{DOUBLE_DIGITS + 2}}}|[\d.]++[eE][-+]?+\d{{3}})"
+
+# When Spark merges integers with fractions, it reserves this many digits for the integers.
+_INTEGER_DIGITS = 20
+
+
+def _with_twins(text: Column, time_pattern: str) -> Column:
+    time = f'"{time_pattern}"'
+    value = rf"{time}|\[\s*+{time}(?:\s*+,\s*+{time})*+\s*+\]|{_LONG_NUMBER}"
+    return F.regexp_replace(text, rf'"(?=\s*+:\s*+(?:{value}))(?<!{_AMBIGUOUS_END}")', f'{_TWIN}"')
 
 
 def _parse_schema(text: str | None) -> T.StructType:
@@ -24,16 +50,55 @@ def _parse_schema(text: str | None) -> T.StructType:
     return T.DataType.fromDDL(_QUOTED_NAME_OR_OBJECT.sub(lambda found: found[1] or "STRUCT<", text))
 
 
-def _column_type(plain: T.DataType, marked: T.DataType, time_type: T.DataType) -> T.DataType:
-    """Combine the type seen in the records with the type seen after their times became booleans."""
-    if isinstance(plain, T.StructType):
-        others = {field.name: field.dataType for field in marked}
-        return T.StructType([T.StructField(f.name, _column_type(f.dataType, others[f.name], time_type)) for f in plain])
-    if isinstance(plain, T.ArrayType):
-        return T.ArrayType(_column_type(plain.elementType, marked.elementType, time_type))
-    if isinstance(plain, T.StringType) and isinstance(marked, T.BooleanType):
-        return time_type
-    return T.DoubleType() if isinstance(plain, T.DecimalType) else plain
+@dataclass(frozen=True)
+class _Typing:
+    time_type: T.DataType
+    keep_integers: bool
+
+    def of(self, seen: T.DataType, is_short: bool = False) -> T.DataType:
+        """The column type for what Spark has `seen` in a place. `is_short` tells that all numbers there are."""
+        if isinstance(seen, T.StructType):
+            members = {field.name: field.dataType for field in seen}
+            names = sorted({name.removesuffix(_TWIN) for name in members})
+            return T.StructType([T.StructField(name, self._of_member(name, members)) for name in names])
+        if isinstance(seen, T.ArrayType):
+            return T.ArrayType(self.of(seen.elementType))
+        if isinstance(seen, T.DecimalType):
+            if self.keep_integers and seen.precision - seen.scale == _INTEGER_DIGITS:
+                return T.VariantType()
+            if is_short:
+                fits = _SHORT_DIGITS + seen.scale <= DOUBLE_DIGITS
+                return T.DecimalType(_SHORT_DIGITS + seen.scale, seen.scale) if fits else T.DoubleType()
+        if isinstance(seen, T.DoubleType) and not is_short:
+            return T.VariantType()
+        return T.IntegerType() if isinstance(seen, T.LongType) and is_short else seen
+
+    def _of_member(self, name: str, members: dict[str, T.DataType]) -> T.DataType:
+        usual = self.of(members.get(name, T.NullType()), is_short=not re.search(rf"{_AMBIGUOUS_END}\Z", name))
+        if (twin := members.get(name + _TWIN)) is None:
+            return usual
+        as_times = rewrite_type(twin, lambda part: self.time_type if isinstance(part, T.StringType) else part)
+        if as_times != twin:
+            return as_times if merge_types(usual, as_times) == as_times else merge_types(usual, twin)
+        if isinstance(twin, T.DoubleType) and isinstance(usual, T.NullType):
+            # Even a variant would round a number of more than 38 digits.
+            return T.VariantType() if self.keep_integers else T.StringType()
+        merged = merge_types(usual, self.of(twin))
+        has_integers = any(isinstance(side, T.IntegralType) for side in (usual, twin))
+        return T.VariantType() if self.keep_integers and has_integers and merged != T.LongType() else merged
+
+
+def _collect_minding_case(described: DataFrame) -> list[Row]:
+    """Run in a session of its own, where Spark does not merge {"a": 1} with {"A": 1}."""
+    spark, view = described.sparkSession, f"schemas_{uuid.uuid4().hex}"
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    exact.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    described.createGlobalTempView(view)
+    try:
+        return collect_metadata(exact.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), "schemas")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def infer_schemas(
@@ -42,25 +107,31 @@ def infer_schemas(
     by: Sequence[str] = (),
     time_pattern: str = UTC_TEXT_PATTERN,
     time_type: T.DataType = T.TimestampNTZType(),
+    keep_integers: bool = False,
 ) -> dict[tuple, T.StructType]:
     """The schema of all JSON objects in column `text`, for each group of the `by` columns.
 
-    No record is left out, so rare members are kept. A member whose strings all match
-    `time_pattern` gets `time_type`, whole and fractional numbers together are doubles, any other
-    mix is a variant, and a member that is always null has the null type. Names are exact.
+    No record is left out, so rare members are kept, and names are exact. A member whose strings all
+    match `time_pattern` gets `time_type`, and one that is always null has the null type. Numbers get
+    the narrowest type that holds them all exactly; see `roomy`. Any other mix is a variant, and so is
+    one of integers and fractions if `keep_integers` asks that 900 stay apart from 900.0.
     """
-    marked = replace_string_values(F.col(text), time_pattern, "true")
-    described = rows.groupBy(*by).agg(
-        F.schema_of_variant_agg(F.parse_json(text)).alias("plain"),
-        F.schema_of_variant_agg(F.parse_json(marked)).alias("marked"),
-    )
-    # Otherwise Spark would merge {"a": 1} and {"A": 1}, and parsing would lose one of them.
-    with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        groups = collect_metadata(described, "schemas")
-    return {
-        tuple(group): _column_type(_parse_schema(plain), _parse_schema(with_marks), time_type)
-        for *group, plain, with_marks in groups
-    }
+    schema = F.schema_of_variant_agg(F.parse_json(_with_twins(F.col(text), time_pattern)))
+    too_wide = F.raise_error(f"A schema has over {MAX_SCHEMA_LENGTH:,} characters. Are some objects keyed by data?")
+    described = rows.groupBy(*by).agg(F.when(F.length(schema) > MAX_SCHEMA_LENGTH, too_wide).otherwise(schema).alias("s"))
+    typing = _Typing(time_type, keep_integers)
+    return {tuple(group): typing.of(_parse_schema(seen)) for *group, seen in _collect_minding_case(described)}
+
+
+def roomy(data_type: T.DataType) -> T.DataType:
+    """An inferred type as a new column gets it: short integers as bigint, short fractions as double."""
+
+    def rule(part: T.DataType) -> T.DataType:
+        if isinstance(part, T.DecimalType) and part.precision <= DOUBLE_DIGITS:
+            return T.DoubleType()
+        return T.LongType() if isinstance(part, T.IntegerType) else part
+
+    return rewrite_type(data_type, rule)
 
 
 def storable(data_type: T.DataType) -> T.DataType:

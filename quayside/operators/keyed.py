@@ -11,11 +11,11 @@ from pyspark.sql.types import IntegralType
 
 from quayside.functions.names import spark_identifier
 from quayside.scratch import Scratch
-from quayside.session import local_table
 
-# This many integer keys, or rows of a dictionary, make a broadcast of less than 100 MB.
+# This many integer keys, or a dictionary within both of the other bounds, make a broadcast of less than 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # Into how many parts a salted join splits each key.
 _SALTS = 256
@@ -66,12 +66,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to a table with few keys, such as one row per project, so that a key may match a large share.
 
-    A `lookup` of up to `max_rows` is broadcast, and `rows` is not shuffled. For a larger one the
-    rows are salted by their integer columns and their task, both of which a retry reproduces.
+    The `lookup` is written down and measured. A small one is broadcast, and `rows` is not shuffled. For a
+    larger one the rows are salted by their integer columns and their task, both of which a retry reproduces.
     """
-    head = lookup.limit(max_rows + 1).collect()
-    if len(head) <= max_rows:
-        return rows.join(F.broadcast(local_table(rows.sparkSession, head, lookup.schema)), list(keys), how)
+    sizes = F.expr("count(*) AS n_rows"), F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS n_bytes")
+    lookup, measured = Scratch(rows.sparkSession, "lookup").hold_and_measure(lookup, *sizes)
+    if measured["n_rows"] <= max_rows and measured["n_bytes"] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     integers = (spark_identifier(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *integers), _SALTS).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

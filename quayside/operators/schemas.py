@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +16,9 @@ from quayside.functions.times import utc_text_sql
 
 _MAX_DECIMAL_DIGITS = 38
 
+# A decimal number of up to this many digits survives the trip through a double.
+DOUBLE_DIGITS = 15
+
 # Digits that each integer type needs as a decimal, narrowest first.
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 
@@ -59,36 +63,37 @@ def type_sql(data_type: T.DataType) -> str:
 def _merge_numbers(left: T.NumericType, right: T.NumericType) -> T.DataType:
     if left in _INTEGER_DIGITS and right in _INTEGER_DIGITS:
         return max(left, right, key=_INTEGER_DIGITS.get)
-    if {left, right} & {T.FloatType(), T.DoubleType()}:
-        return T.DoubleType()
-    decimals = [T.DecimalType(_INTEGER_DIGITS[side]) if side in _INTEGER_DIGITS else side for side in (left, right)]
+    sides = [T.DecimalType(_INTEGER_DIGITS[side]) if side in _INTEGER_DIGITS else side for side in (left, right)]
+    decimals = [side for side in sides if isinstance(side, T.DecimalType)]
+    if len(decimals) < 2:
+        return T.DoubleType() if all(side.precision <= DOUBLE_DIGITS for side in decimals) else T.VariantType()
     scale = max(side.scale for side in decimals)
     digits = scale + max(side.precision - side.scale for side in decimals)
     return T.DecimalType(digits, scale) if digits <= _MAX_DECIMAL_DIGITS else T.VariantType()
 
 
-def merge_types(left: T.DataType, right: T.DataType) -> T.DataType:
+def merge_types(
+    left: T.DataType, right: T.DataType, adopt: Callable[[T.DataType], T.DataType] = nullable
+) -> T.DataType:
     """The type that holds the values of both.
 
-    Struct members match by name, ignoring case, and keep the left side's spelling and order.
-    Numbers widen, a type seen only as null yields to the other, and any other mix is a variant.
+    Struct members match by name, ignoring case, and keep the left side's spelling and order. A type
+    seen only as null yields to the other, and numbers widen as far as no value is altered. Any other
+    mix is a variant. `adopt` is applied to the parts that only the right side has.
     """
     if isinstance(left, T.StructType) and isinstance(right, T.StructType):
         others = fields_by_name(right)
-        merged = T.StructType()
-        for field in left:
-            merged.add(field.name, merge_types(field.dataType, others.pop(field.name.lower(), field).dataType))
-        for field in others.values():
-            merged.add(field.name, nullable(field.dataType))
-        return merged
+        paired = [(field, others.pop(field.name.lower(), field)) for field in left]
+        shared = (T.StructField(one.name, merge_types(one.dataType, other.dataType, adopt)) for one, other in paired)
+        return T.StructType([*shared, *(T.StructField(field.name, adopt(field.dataType)) for field in others.values())])
     if isinstance(left, T.ArrayType) and isinstance(right, T.ArrayType):
-        return T.ArrayType(merge_types(left.elementType, right.elementType))
+        return T.ArrayType(merge_types(left.elementType, right.elementType, adopt))
     if isinstance(left, T.MapType) and isinstance(right, T.MapType) and left.keyType == right.keyType:
-        return T.MapType(left.keyType, merge_types(left.valueType, right.valueType))
+        return T.MapType(left.keyType, merge_types(left.valueType, right.valueType, adopt))
     if left == right or isinstance(right, T.NullType):
         return nullable(left)
     if isinstance(left, T.NullType):
-        return nullable(right)
+        return adopt(right)
     if isinstance(left, T.NumericType) and isinstance(right, T.NumericType):
         return _merge_numbers(left, right)
     return T.VariantType()
@@ -139,11 +144,19 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.selectExpr(*_converted_fields("", rows.schema, schema))
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return conform(spark.range(0).select(), schema)
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, under their merged schema."""
     tables = list(tables)
     schema = reduce(merge_types, (table.schema for table in tables))
-    return reduce(lambda left, right: left.union(right), (conform(table, schema) for table in tables))
+    parts = [conform(table, schema) for table in tables]
+    # Spark looks over both sides of each union, so hundreds of tables are put together in pairs.
+    while len(parts) > 1:
+        parts = [reduce(lambda left, right: left.union(right), pair) for pair in batched(parts, 2)]
+    return parts[0]
 
 
 def _member(schema: T.StructType, path: Sequence[str]) -> tuple[str, T.DataType]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -18,11 +20,16 @@ from quayside.functions.times import TRACKER_OFFSET
 from quayside.operators.inference import storable
 from quayside.operators.schemas import convert, merge_types
 
-# Columns that say where a row belongs. They are not members of the record.
-ROUTE_COLUMNS = ["project_key", "table_name", "type_name"]
+# The struct that says where a row belongs, and its members besides `digest`. It leaves their names to the record.
+ROUTE = "_issue"
+ROUTE_COLUMNS = ["project_key", "table_name", "type_name", "jira"]
 
 # Where the envelope's members stand among the fields, which are numbered from 1.
-_ENVELOPE_PLACES = {"id": 0, "changelog": 2**31 - 1}
+_ENVELOPE_PLACES = {"key": 0, "id": 0, "changelog": 2**31 - 1}
+
+
+def route_sql(digest: str = "digest") -> str:
+    return f"struct({', '.join(ROUTE_COLUMNS)}, {digest} AS digest) AS {ROUTE}"
 
 
 def normalize_payload(payload: Column, offset: str | None = TRACKER_OFFSET) -> Column:
@@ -119,17 +126,22 @@ class IssueShape:
     def update_column(self) -> str:
         return self.column_names.get("updated", "updated")
 
+    def digest(self, payload: Column) -> Column:
+        """A hash that two rows share if they were made of the same normalised payload in the same way."""
+        rules = json.dumps([self.column_names, sorted(self.exclude_fields)], sort_keys=True)
+        return F.xxhash64(F.lit(zlib.crc32(rules.encode())), payload)
+
     def column_of(self, member: str) -> str:
-        """The column that holds a member. One that would take a column the sync relies on gets a trailing _."""
+        """The column that holds a member. One that would take the route's or the cursor's gets a trailing _."""
         name = self.column_names.get(member, member)
-        taken = name.lower() in (*ROUTE_COLUMNS, "jira", self.update_column.lower())
+        taken = name.lower() in (ROUTE, self.update_column.lower())
         return f"{name}_" if taken and member != "updated" else name
 
     def typed_rows(self, issues: DataFrame, schema: T.StructType) -> DataFrame:
         """Parse routed versions, whose normalised payloads have the inferred `schema`.
 
-        A row holds the route, `jira`, the update time (in UTC whatever offset it came with), `id`,
-        the fields and `changelog`. Renaming is a projection, so it costs nothing per row.
+        A row holds the route, the update time (in UTC whatever offset it came with), the key as `jira`,
+        `id`, the fields and `changelog`. Renaming is a projection, so it costs nothing per row.
         """
         members = self._members(schema)
         by_column = defaultdict(list)
@@ -138,14 +150,13 @@ class IssueShape:
         shared_columns = [group for group in by_column.values() if len(group) > 1]
         parsed = issues.withColumns({"_typed": _parsed(members), "_order": _field_order(shared_columns)})
         return parsed.selectExpr(
-            *ROUTE_COLUMNS,
-            "jira",
+            route_sql(),
             f"updated AS {spark_identifier(self.update_column)}",
             *(f"{_column_value(group)} AS {spark_identifier(group[0].column_name)}" for group in by_column.values()),
         )
 
     def _members(self, schema: T.StructType) -> list[_Member]:
-        """The members to load, in the order id, fields, changelog."""
+        """The members to load, in the order key, id, fields, changelog."""
         envelope = {field.name: field for field in schema}
         fields = envelope["fields"].dataType if envelope else []
         found = [
@@ -153,8 +164,8 @@ class IssueShape:
             *((field, False) for field in fields if field.name not in ("updated", "changelog")),
             (envelope.get("changelog"), True),
         ]
-        return [
+        return [_Member("key", True, "jira", T.StringType(), 0)] + [
             _Member(field.name, in_envelope, self.column_of(field.name), storable(field.dataType), number)
-            for number, (field, in_envelope) in enumerate(found)
+            for number, (field, in_envelope) in enumerate(found, start=1)
             if field and self.column_names.get(field.name, field.name) not in self.exclude_fields
         ]

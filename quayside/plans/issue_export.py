@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from quayside.operators.dictionaries import of_projects, type_tables
 from quayside.operators.schemas import conform, rewrite_type
 from quayside.session import collect_metadata, run_side_by_side
-from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.target import Dataset
+from quayside.sinks.type_tables import TypeTables
 from quayside.sinks.writer import WriteResult, WriteSettings, write_table
 
 
@@ -22,7 +22,7 @@ def with_common_types(rows: DataFrame) -> DataFrame:
 
 
 def export_tables(
-    tables: IssueTables,
+    tables: TypeTables,
     types: DataFrame,
     dataset: Dataset,
     projects: Collection[str] | None = None,
@@ -30,7 +30,7 @@ def export_tables(
 ) -> dict[str, WriteResult]:
     """Write the issues of `projects` (None: of all) to `dataset`, one confirmed table per table name.
 
-    Projects that have a type in common share its table, and `project_key` tells their rows apart.
+    Projects that have a type in common share its table, and `_issue.project_key` tells their rows apart.
     So do names equal but for case, as most warehouses would confuse them. Of the `types` without
     issues, those that have a table in `dataset` get it emptied, and the others get none.
     """
@@ -39,8 +39,8 @@ def export_tables(
         return projects is None or project in projects
 
     def export(name: str) -> WriteResult:
-        rows = tables.read(lambda project, table_name: is_chosen(project) and table_name.lower() == name.lower())
-        return write_table(with_common_types(rows.drop("table_name")), dataset.table(name), settings)
+        rows = tables.stored(lambda project, table_name: is_chosen(project) and table_name.lower() == name.lower())
+        return write_table(with_common_types(rows), dataset.table(name), settings)
 
     dataset.create()
     filled = {name.lower(): name for project, name in tables.names() if is_chosen(project)}

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,10 @@ from quayside.operators.inference import infer_schemas
 from quayside.operators.keyed import join_lookup
 from quayside.operators.records import ISSUE_KEY, newest_and_rejected
 from quayside.operators.shaping import IssueShape, normalize_payload
-from quayside.scratch import Scratch
-from quayside.session import collect_metadata, local_table, on_all_cores
-from quayside.sinks.issue_tables import IssueTables
+from quayside.scratch import Scratch, clearing_scratch
+from quayside.session import collect_metadata, local_table, on_all_cores, run_side_by_side
 from quayside.sinks.target import Target
+from quayside.sinks.type_tables import Arrivals, Parts, TableKey, TypeTables, tag_of
 from quayside.sources.issues import IssueSource
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,8 @@ class SyncSettings:
     `lookback` starts each project that long before its cursor, to catch updates that land late.
     Times that end in `offset` are rewritten as UTC; None rewrites those at any offset.
     `update_column` overrides the dictionary's name for the update time. With `schema_per_type`,
-    each type's schema is inferred from its own records, at the price of one write per type.
+    each type's schema is inferred from its own records, at the price of one write per type. In a
+    catalog, each table's schema always is.
     """
 
     projects: Collection[str] | None = None
@@ -58,11 +60,15 @@ class SyncSettings:
 
 @dataclass(frozen=True)
 class SyncResult:
-    """Counts of changed issues, of those among them that have a table, and of records set aside."""
+    """Counts of the issues taken, of those among them that have a table, and of the records set aside.
+
+    `tables_written` leaves out the tables that already held their issues exactly as they were taken.
+    """
 
     n_changed: int
     n_written: int
     n_rejected: int
+    tables_written: list[TableKey] = field(default_factory=list, compare=False)
 
 
 @dataclass(frozen=True)
@@ -94,7 +100,7 @@ class Batch:
 class IssueLoader:
     """Applies batches of changed issues to the type tables. Scheduled syncs and streams share it."""
 
-    def __init__(self, tables: IssueTables, fields: DataFrame, types: DataFrame, settings: SyncSettings):
+    def __init__(self, tables: TypeTables, fields: DataFrame, types: DataFrame, settings: SyncSettings):
         names = column_names(fields)
         if settings.update_column:
             names["updated"] = settings.update_column
@@ -102,6 +108,8 @@ class IssueLoader:
         self.settings = settings
         self.shape = IssueShape(names, settings.exclude_fields)
         self.routes = without_types(type_tables(types), settings.exclude_types)
+        # The column whose values have a schema each.
+        self._schema_by = ["tag"] if tables.written_apart else ["table_name"] if settings.schema_per_type else []
 
     @contextmanager
     def staged(self, changes: DataFrame) -> Iterator[Batch]:
@@ -114,45 +122,63 @@ class IssueLoader:
                 "payload": F.when(is_version, normalized).otherwise(F.col("payload")),
             }
         )
-        # With a folder per table, the write of each type skips the rows of the others.
-        folders = ["table_name"] if self.settings.schema_per_type else []
+        tag = F.when(F.isnotnull("table_name"), self.tables.tag())
+        rows = rows.withColumns({"digest": self.shape.digest(F.col("payload")), "tag": tag})
         with Scratch(self.tables.spark, "batch") as scratch:
+            # With a folder per schema, each write skips the rows of the others.
             with on_all_cores(rows.sparkSession):
-                held, counted = scratch.hold_and_measure(rows, *map(F.expr, _COUNTS), partition_by=folders)
+                dealt = rows.hint("rebalance", *self._schema_by) if self._schema_by else rows
+                held, counted = scratch.hold_and_measure(dealt, *map(F.expr, _COUNTS), partition_by=self._schema_by)
             yield Batch(held, SyncResult(**counted))
 
-    def apply(self, batch: Batch, replace_projects: Collection[str] = ()) -> None:
+    def apply(self, batch: Batch, replace_projects: Collection[str] = ()) -> SyncResult:
         """Publish the deletes and inserts of `batch` together, after emptying `replace_projects`."""
         if batch.counts.n_rejected:
             self.tables.set_aside(batch.rejected)
-        self.tables.store.merge(
-            delete=batch.changed.select(*ISSUE_KEY) if batch.counts.n_changed else None,
-            insert=self._typed(batch.routed) if batch.counts.n_written else [],
-            clear=lambda table: table["project_key"] in replace_projects,
-            within=lambda table: self.settings.covers(table["project_key"]),
-        )
-        log.info("%s: %s", self.tables.path, batch.counts)
-
-    def _typed(self, routed: DataFrame) -> list[DataFrame]:
-        """The warehouse rows, as one DataFrame per schema."""
-        if not self.settings.schema_per_type:
-            return [self.shape.typed_rows(routed, infer_schemas(routed, "payload")[()])]
-        return [
-            self.shape.typed_rows(routed.where(F.col("table_name") == table_name), schema)
-            for (table_name,), schema in infer_schemas(routed, "payload", by=["table_name"]).items()
-        ]
-
-
-def _cursors(tables: IssueTables, projects: Collection[str], update_column: str) -> dict[str, datetime]:
+        result = batch.counts
+        if result.n_changed or replace_projects:
+            arrivals = Arrivals(batch.routed, lambda tables: self._typed(batch.routed, tables))
+            written = self.tables.merge(batch.changed, arrivals, replace_projects, self.settings.covers)
+            result = replace(result, tables_written=written)
+        log.info("%s: %s", self.tables.name, result)
+        return result
+
+    def _typed(self, routed: DataFrame, tables: set[TableKey]) -> Parts:
+        """The warehouse rows for `tables`, as one DataFrame per schema."""
+        wanted = routed.where(f"tag IN ({', '.join(repr(tag_of(table)) for table in tables)})")
+        schemas = infer_schemas(wanted, "payload", by=self._schema_by)
+        if not self._schema_by:
+            return [(tables, self.shape.typed_rows(wanted, schemas[()]))]
+        sharing = defaultdict(set)
+        for table in tables:
+            sharing[tag_of(table) if self.tables.written_apart else table[1]].add(table)
+
+        def typed(value: str) -> DataFrame:
+            own = (routed if self.tables.written_apart else wanted).where(F.col(self._schema_by[0]) == value)
+            return self.shape.typed_rows(own, schemas[value,])
+
+        return list(zip(sharing.values(), run_side_by_side(self.tables.spark, typed, sharing, at_once=8)))
+
+
+def _states(tables: TypeTables, within: Callable[[str], bool], update_column: str) -> DataFrame:
+    """The key, type and `updated` time of the stored rows of some projects."""
+    return tables.read(
+        lambda project, _: within(project),
+        lambda rows: rows.select(*ISSUE_KEY, "type_name", update_time(rows.schema, update_column).alias("updated")),
+    )
+
+
+def _cursors(tables: TypeTables, projects: Collection[str], update_column: str) -> dict[str, datetime]:
     """The cursors of those `projects` whose tables hold an update time."""
     if not projects:
         return {}
-    marks = high_water_marks(tables.read(lambda project, _: project in projects), update_column)
+    marks = high_water_marks(_states(tables, lambda project: project in projects, update_column), "updated")
     return dict(collect_metadata(marks.where("cursor IS NOT NULL").select("project_key", "cursor"), "projects"))
 
 
+@clearing_scratch()
 def sync_issues(
-    source: IssueSource, tables: IssueTables, settings: SyncSettings = SyncSettings(), account: Target | None = None
+    source: IssueSource, tables: TypeTables, settings: SyncSettings = SyncSettings(), account: Target | None = None
 ) -> SyncResult:
     """Bring the type tables up to date. The tables are the only state, so a failed run is simply repeated.
 
@@ -161,6 +187,7 @@ def sync_issues(
     the number of changed issues per project and type, including the types that have no table.
     """
     loader = IssueLoader(tables, source.fields(), source.types(settings.projects), settings)
+    tables.recover()
     stored = {project for project, _ in tables.names() if settings.covers(project)}
     cursors = {} if settings.full else _cursors(tables, stored, loader.shape.update_column)
     starts = [(project, cursor - settings.lookback) for project, cursor in cursors.items()]
@@ -170,38 +197,39 @@ def sync_issues(
     if cursors:
         records = with_cursor(records, marks).where(F.isnotnull("reason") | is_after_cursor(F.col("updated")))
     with loader.staged(newest_and_rejected(records)) as batch:
-        loader.apply(batch, replace_projects=stored - cursors.keys())
+        result = loader.apply(batch, replace_projects=stored - cursors.keys())
         if account:
             account.overwrite(batch.changed.groupBy(*TYPE_KEY).agg(F.count("*").alias("n_issues")))
-        return batch.counts
+        return result
 
 
-def _differing_keys(wanted: DataFrame, stored: DataFrame, update_column: str) -> DataFrame:
+def _differing_keys(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that are not stored exactly once with the type and update time of a `wanted` version."""
     state = [*ISSUE_KEY, "type_name", "updated"]
-    held = stored.withColumn("updated", update_time(stored.schema, update_column)).where("jira IS NOT NULL")
+    held = stored.where("jira IS NOT NULL")
     both = wanted.selectExpr(*state, "1 AS weight").union(held.selectExpr(*state, "-1 AS weight"))
     balances = both.groupBy(*state).agg(F.sum("weight").alias("balance"))
     return balances.where("balance != 0").select(*ISSUE_KEY).distinct()
 
 
-def repair_issues(source: IssueSource, tables: IssueTables, settings: SyncSettings = SyncSettings()) -> SyncResult:
+@clearing_scratch()
+def repair_issues(source: IssueSource, tables: TypeTables, settings: SyncSettings = SyncSettings()) -> SyncResult:
     """Make the tables agree with the whole source, replacing only the issues on which the two differ.
 
     This mends what incremental syncs leave: missed updates, issues deleted at the source or no
     longer wanted, and keys held twice. Unlike a full load, it types and rewrites no other issue.
     """
     spark, loader = tables.spark, IssueLoader(tables, source.fields(), source.types(settings.projects), settings)
-    stored = tables.read(lambda project, _: settings.covers(project))
+    tables.recover()
+    stored = _states(tables, settings.covers, loader.shape.update_column)
     records = source.records(settings.projects, local_table(spark, [], _MARK_COLUMNS))
     with Scratch(spark, "repair") as scratch:
         current = scratch.hold(newest_and_rejected(records))
         versions, rejected = current.where("reason IS NULL"), current.where("reason IS NOT NULL")
         wanted = join_lookup(versions, loader.routes, TYPE_KEY, "left_semi")
-        keys = scratch.hold(_differing_keys(wanted, stored, loader.shape.update_column))
+        keys = scratch.hold(_differing_keys(wanted, stored))
         # A key without a version has no type, so the batch deletes it and inserts nothing.
         gone = keys.join(versions, ISSUE_KEY, "left_anti")
         changes = versions.join(keys, ISSUE_KEY, "left_semi").unionByName(gone, allowMissingColumns=True)
         with loader.staged(changes.unionByName(rejected)) as batch:
-            loader.apply(batch)
-            return batch.counts
+            return loader.apply(batch)

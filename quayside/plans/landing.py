@@ -10,7 +10,7 @@ from quayside.functions.json_text import null_empty_objects
 from quayside.functions.json_values import string_at
 from quayside.functions.times import tracker_time_pattern
 from quayside.operators.dictionaries import with_routed_flag
-from quayside.operators.inference import infer_schemas, storable
+from quayside.operators.inference import infer_schemas, roomy, storable
 from quayside.operators.keyed import drop_copies
 from quayside.operators.pages import outline_pages, scan_issues, unreadable_pages
 from quayside.operators.parsing import with_json_object
@@ -30,7 +30,8 @@ def load_json_records(fetches: DataFrame, records: Target, set_aside: Target) ->
     """Load each JSON object with a string key into the struct `record`, and set other payloads aside.
 
     The schema comes from all of the records. Members that only ever hold tracker times become
-    timestamps, and members of mixed type become variants, so no value is lost.
+    timestamps, and members of mixed type become variants, so no value is lost. Integers beside
+    fractions are such a mix.
     """
     loadable = F.isnotnull(string_at(F.col("record"), "$.key"))
     payload = F.when(F.col("loadable"), null_empty_objects(F.col("payload"))).otherwise(F.col("payload"))
@@ -38,8 +39,8 @@ def load_json_records(fetches: DataFrame, records: Target, set_aside: Target) ->
     with staged(checked.withColumn("payload", payload).drop("record")) as landed:
         set_aside.overwrite(landed.where("NOT loadable").select(*fetches.columns))
         objects = landed.where("loadable").select(*fetches.columns)
-        schema = infer_schemas(objects, "payload", time_pattern=tracker_time_pattern(), time_type=TimestampType())[()]
-        records.overwrite(objects.withColumn("record", F.from_json("payload", storable(schema))).drop("payload"))
+        schema = infer_schemas(objects, "payload", (), tracker_time_pattern(), TimestampType(), keep_integers=True)[()]
+        records.overwrite(objects.withColumn("record", F.from_json("payload", roomy(storable(schema)))).drop("payload"))
 
 
 def quarantine_records(feed: DataFrame, types: DataFrame, accepted: Target, rejected: Target) -> None:

@@ -10,7 +10,7 @@ from quayside.operators.keyed import latest_per_key
 from quayside.operators.records import ISSUE_KEY, versions
 from quayside.operators.stored import STORED_ORDER, UPDATE_COLUMN
 from quayside.scratch import materialize
-from quayside.sinks.issue_tables import IssueTables
+from quayside.sinks.type_tables import TypeTables
 
 
 def changed_keys(feed: DataFrame, stored: DataFrame, update_column: str = UPDATE_COLUMN) -> DataFrame:
@@ -19,12 +19,12 @@ def changed_keys(feed: DataFrame, stored: DataFrame, update_column: str = UPDATE
     return with_cursor(versions(feed), marks).where("updated > cursor").select(*ISSUE_KEY).distinct()
 
 
-def delete_keys(tables: IssueTables, keys: DataFrame) -> None:
+def delete_keys(tables: TypeTables, keys: DataFrame) -> None:
     """Delete the issues (`jira`, `project_key`) from whichever tables hold them."""
-    tables.store.merge(delete=keys.select(*ISSUE_KEY))
+    tables.merge(delete=keys)
 
 
-def repair_repeated_keys(export: DataFrame, types: DataFrame, tables: IssueTables) -> DataFrame:
+def repair_repeated_keys(export: DataFrame, types: DataFrame, tables: TypeTables) -> DataFrame:
     """Write `export` to `tables` with only the latest row of each key, and return the keys that repeated."""
     keyed = export.where("jira IS NOT NULL").select(*ISSUE_KEY, *STORED_ORDER, "type_name")
     per_type = latest_per_key(keyed, [*ISSUE_KEY, "type_name"], STORED_ORDER, F.count("*").alias("n"))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from quayside.operators.columns import cast_decimals, drop_columns_by_type
 from quayside.session import collect_metadata, run_side_by_side
+from quayside.sinks.confirm import UnconfirmedWriteError, WriteCheck
+from quayside.sinks.connector import ConnectorDataset, ConnectorTable
 from quayside.sinks.parquet import ParquetDataset
 from quayside.sinks.target import Dataset, Target
 from quayside.sinks.writer import WriteResult, WriteSettings, write_table
@@ -42,12 +44,13 @@ LIGHT_COPY = CopySettings(drop_types=("binary",), piece_bytes=None, confirmation
 
 @dataclass(frozen=True)
 class TableOutcome:
-    """`status` is ok (with its `result`), failed (with its `error`) or skipped."""
+    """`status` is ok (with its `result`), failed (with its `error`) or skipped. `check` is the write's last."""
 
     table_name: str
     status: str
     result: WriteResult | None = None
     error: str | None = None
+    check: WriteCheck | None = None
     size_bytes: int | None = None
     started_at: datetime | None = None
     seconds: float | None = None
@@ -81,7 +84,10 @@ def adapt_types(rows: DataFrame, settings: CopySettings = CopySettings()) -> Dat
 
 
 def copy_table(
-    rows: DataFrame, target: Target, settings: CopySettings = CopySettings(), size_bytes: int | None = None
+    rows: DataFrame,
+    target: Target | ConnectorTable,
+    settings: CopySettings = CopySettings(),
+    size_bytes: int | None = None,
 ) -> WriteResult:
     """Copy one table: adapt its types, split it by size, replace a drifted target, write and confirm.
 
@@ -102,7 +108,7 @@ def copy_schema(
     spark: SparkSession,
     source: RelationalSource | str,
     schema: str,
-    dataset: Dataset | str,
+    dataset: Dataset | ConnectorDataset | str,
     settings: CopySettings = CopySettings(),
     exclude: Collection[str] = (),
     only: Collection[str] = (),
@@ -118,10 +124,11 @@ def copy_schema(
         name, started_at = table.table_name, datetime.now(UTC)
         try:
             result = copy_table(source.read(schema, name), dataset.table(name), settings, table.size_bytes)
-            outcome = TableOutcome(name, "ok", result)
+            outcome = TableOutcome(name, "ok", result, check=result.check)
         except Exception as error:
             log.error("Could not copy %s.%s: %s", schema, name, error)
-            outcome = TableOutcome(name, "failed", error=f"{type(error).__name__}: {error}")
+            check = error.check if isinstance(error, UnconfirmedWriteError) else None
+            outcome = TableOutcome(name, "failed", error=f"{type(error).__name__}: {error}", check=check)
         seconds = (datetime.now(UTC) - started_at).total_seconds()
         return replace(outcome, size_bytes=table.size_bytes, started_at=started_at, seconds=seconds)
 
@@ -137,7 +144,7 @@ def replicate_schema(
     spark: SparkSession,
     source: RelationalSource | str,
     schema: str,
-    dataset: Dataset | str,
+    dataset: Dataset | ConnectorDataset | str,
     *,
     exclude: Collection[str] = (),
     only: Collection[str] = (),
@@ -147,10 +154,10 @@ def replicate_schema(
     """Copy a PostgreSQL schema, an Oracle owner or a folder of exports into `dataset`.
 
     `source` is a database address or a folder, and `dataset` a folder, unless they are given as
-    objects. `exclude` and `only` are a deny-list and an allow-list of table names. `changes`
-    override single `settings`, such as `mode="append"` or `staging=folder`; pass
-    `settings=LIGHT_COPY` for a development copy. Ends with one `ReplicationError` that names all
-    failed tables.
+    objects, such as a `CatalogDataset` or a `ConnectorDataset`. `exclude` and `only` are a deny-list
+    and an allow-list of table names. `changes` override single `settings`, such as `mode="append"`
+    or `staging=folder`; pass `settings=LIGHT_COPY` for a development copy. Ends with one
+    `ReplicationError` that names all failed tables.
     """
     report = copy_schema(spark, source, schema, dataset, replace(settings, **changes), exclude, only)
     if report.failed_tables:

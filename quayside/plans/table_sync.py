@@ -1,4 +1,7 @@
-"""Keeping a relational copy current by key, instead of copying the whole table again."""
+"""Keeping a relational copy current by key, instead of reading the whole source table again.
+
+A target in a transactional format is changed in place. Any other is rewritten whole, unless nothing changed.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,10 @@ from quayside.functions.names import column
 from quayside.operators.cursor import high_water_marks, update_time
 from quayside.operators.schemas import union_by_name
 from quayside.scratch import Scratch
-from quayside.sinks.parquet import ParquetTable
+from quayside.sinks.target import Target
 
 
-def upsert(target: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
+def upsert(target: Target, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace whole rows by key, and add the new ones. `rows` is read once; none writes nothing."""
     if not target.exists():
         target.overwrite(rows)
@@ -22,10 +25,10 @@ def upsert(target: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
     with Scratch(rows.sparkSession, "changes") as scratch:
         changes, measured = scratch.hold_and_measure(rows, F.count("*").alias("n_rows"))
         if measured["n_rows"]:
-            target.merge(delete=changes.select(*map(column, keys)), insert=[changes])
+            target.merge(delete=changes.select(*map(column, keys)), insert=changes)
 
 
-def sync_table(source: DataFrame, target: ParquetTable, keys: Sequence[str], update_column: str) -> None:
+def sync_table(source: DataFrame, target: Target, keys: Sequence[str], update_column: str) -> None:
     """Upsert the source rows that changed after the target's cursor. Without a cursor, copy them all.
 
     Deletions at the source are not seen; `sweep_deleted` follows them. Neither are changes that
@@ -43,7 +46,11 @@ def sync_table(source: DataFrame, target: ParquetTable, keys: Sequence[str], upd
     upsert(target, source.where(changed), keys)
 
 
-def sweep_deleted(source: DataFrame, target: ParquetTable, keys: Sequence[str]) -> None:
+def sweep_deleted(source: DataFrame, target: Target, keys: Sequence[str]) -> None:
     """Delete the rows whose key the source no longer has. Only the key columns are read from it."""
     held, present = (rows.select(*map(column, keys)) for rows in (target.read(), source))
-    target.merge(delete=held.join(present, list(keys), "left_anti"))
+    with Scratch(source.sparkSession, "deleted") as scratch:
+        missing = held.join(present, list(keys), "left_anti").dropna()
+        deleted, measured = scratch.hold_and_measure(missing, F.count("*").alias("n_rows"))
+        if measured["n_rows"]:
+            target.merge(delete=deleted)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from quayside.functions.names import spark_identifier, spark_literal
 from quayside.operators.cursor import update_time
 from quayside.operators.dictionaries import TYPE_KEY, column_names
-from quayside.operators.schemas import text_member, union_by_name
-from quayside.operators.shaping import ROUTE_COLUMNS
+from quayside.operators.schemas import member_length, text_member, union_by_name
+from quayside.operators.shaping import ROUTE
 from quayside.operators.stored import UPDATE_COLUMN
 from quayside.plans import maintenance
 from quayside.plans.issue_export import export_tables
@@ -28,12 +29,19 @@ from quayside.queries.site import (
 )
 from quayside.reports.profiles import count_values
 from quayside.reports.syncs import compare_tables, fanout_account
+from quayside.scratch import Scratch, materialize
 from quayside.session import local_table
+from quayside.sinks.catalog import CatalogDataset
+from quayside.sinks.issue_tables import CatalogIssueTables
+from quayside.sources.folder import read_table
 from quayside.sources.issues import LandedFeed, LandedPages
 
 # The times of the scheduled runs before the last one, which sees everything.
 EARLIER_RUNS = ("2024-03-01", "2024-05-01")
 
+# The time of the first of two syncs into a catalog.
+FIRST_CATALOG_RUN = "2024-06-01"
+
 # The id of a field in which people enter a time by hand.
 FIRST_CONTACT = "customfield_10002"
 
@@ -43,7 +51,7 @@ _COLUMN_FACTS = """
 
 
 def _filled_columns(rows: DataFrame) -> Column:
-    names = sorted((name for name in rows.columns if name not in ROUTE_COLUMNS), key=str.lower)
+    names = sorted((name for name in rows.columns if name != ROUTE), key=str.lower)
     filled = (f"nvl2({spark_identifier(name)}, {spark_literal(name.lower())}, NULL)" for name in names)
     return F.expr(f"concat_ws(',', {', '.join(filled)})")
 
@@ -56,11 +64,9 @@ def issue_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, source = new_issue_tables(spark), LandedPages.in_folder(spark, data_dir)
     sync_issues(source, tables, replace(SYNC, full=True))
-    rows, first_contact = tables.read(), column_names(source.fields()).get(FIRST_CONTACT, FIRST_CONTACT)
+    rows, first_contact = tables.stored(), column_names(source.fields()).get(FIRST_CONTACT, FIRST_CONTACT)
     return rows.select(
-        "project_key",
-        "jira",
-        "table_name",
+        *(f"{ROUTE}.{name}" for name in ("project_key", "jira", "table_name")),
         update_time(rows.schema, UPDATE_COLUMN).alias("updated"),
         text_member(rows.schema, first_contact).alias("first_contact"),
         _filled_columns(rows).alias("filled"),
@@ -93,6 +99,35 @@ def issue_scheduled_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return issue_states(tables.read(), source.fields()).drop("summary", "n_histories")
 
 
+def issue_catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync twice by key into ordinary tables of the session's catalog, and sum the tables up after each run.
+
+    The tables start as the stored issues, and the first run sees what had landed by June. One row per
+    run, project and type that had rows before or after that run. Only tables that change are written.
+    """
+
+    def brief(rows: DataFrame) -> DataFrame:
+        histories = member_length(rows.schema, "changelog", "histories").alias("n_histories")
+        return rows.select(*TYPE_KEY, "jira", histories, update_time(rows.schema, UPDATE_COLUMN).alias("updated"))
+
+    dataset = CatalogDataset(spark, f"issues_{uuid.uuid4().hex}", location=Scratch(spark, "catalog").path)
+    tables, source = CatalogIssueTables(dataset), LandedFeed.in_folder(spark, data_dir)
+    before, runs = read_table(spark, data_dir, "stored_issues"), []
+    totals = "count(*) AS n_rows", "count(DISTINCT jira) AS n_keys", "sum(n_histories) AS n_histories"
+    try:
+        tables.restore(before, source.types(None))
+        for run_no, seen in enumerate((source.landed_before(FIRST_CATALOG_RUN), source), start=1):
+            sync_issues(seen, tables, SYNC)
+            per_type = tables.read(each=brief).groupBy(*TYPE_KEY)
+            after = materialize(per_type.agg(*map(F.expr, totals), F.max("updated").alias("last_update")))
+            both = before.select(*TYPE_KEY).distinct().join(after, TYPE_KEY, "full")
+            runs.append(both.selectExpr(f"{run_no} AS run_no", "*").fillna(0))
+            before = after
+    finally:
+        spark.sql(f"DROP NAMESPACE {dataset.namespace} CASCADE")
+    return union_by_name(runs)
+
+
 def issue_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the stored tables in full with no type excluded, and compare each with what it held.
 
@@ -100,7 +135,7 @@ def issue_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     issue that changed type leaves one table and comes to another.
     """
     tables, source = stored_issue_tables(spark, data_dir), LandedFeed.in_folder(spark, data_dir)
-    before = tables.read()
+    before = read_table(spark, data_dir, "stored_issues")
     sync_issues(source, tables, replace(SYNC, full=True, exclude_types=()))
     listed = source.types(None).selectExpr("project_key", "name AS type_name")
     return listed.join(compare_tables(before, tables.read()), TYPE_KEY, "full").fillna(0)
@@ -153,9 +188,8 @@ def issue_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the keys that changed since the cursor from every stored table, and count what each lost."""
-    tables = stored_issue_tables(spark, data_dir)
-    before = tables.read()
-    maintenance.delete_keys(tables, maintenance.changed_keys(read_feed(spark, data_dir), before))
+    tables, before = stored_issue_tables(spark, data_dir), read_table(spark, data_dir, "stored_issues")
+    maintenance.delete_keys(tables, maintenance.changed_keys(read_feed(spark, data_dir), tables.read()))
     held, left = (rows.groupBy(*TYPE_KEY).count() for rows in (before, tables.read()))
     return (
         held.withColumnRenamed("count", "n_before")

@@ -77,6 +77,40 @@ target_0 AS (SELECT project_key, jira, type_name, updated, status FROM versions
 FROM target_3
 """
 
+_CATALOG_RUNS = ",".join(
+    f"""
+cursors_{run} AS (SELECT project_key, date_trunc('minute', max(updated)) AS since FROM target_{run - 1} GROUP BY ALL),
+changes_{run} AS (
+    FROM (FROM versions WHERE fetched_at < '{landed_before}' QUALIFY {IS_NEWEST})
+    LEFT JOIN cursors_{run} USING (project_key) WHERE since IS NULL OR updated > since
+),
+target_{run} AS (
+    SELECT held.* FROM target_{run - 1} held JOIN cursors_{run} USING (project_key)
+    ANTI JOIN changes_{run} USING (project_key, jira) WHERE since IS NOT NULL
+    UNION ALL
+    SELECT project_key, jira, type_name, updated, {length_at("record", "$.changelog.histories")}
+    FROM changes_{run} SEMI JOIN routes USING (project_key, type_name)
+),
+report_{run} AS (
+    SELECT {run} AS run_no, project_key, type_name, count(*) FILTER (is_after) AS n_rows,
+           count(DISTINCT jira) FILTER (is_after) AS n_keys,
+           coalesce(sum(histories) FILTER (is_after), 0)::BIGINT AS n_histories,
+           max(updated) FILTER (is_after) AS last_update
+    FROM (SELECT *, false AS is_after FROM target_{run - 1} UNION ALL SELECT *, true FROM target_{run})
+    GROUP BY project_key, type_name
+)"""
+    for run, landed_before in enumerate(["2024-06-01", "infinity"], start=1)
+)
+
+ISSUE_CATALOG_SYNC_SQL = f"""
+WITH {VERSIONS}, {ROUTES},
+target_0 AS (
+    SELECT project_key, jira, type_name, mise_a_jour AS updated, len(changelog.histories) AS histories
+    FROM stored_issues
+), {_CATALOG_RUNS}
+FROM report_1 UNION ALL FROM report_2
+"""
+
 ISSUE_FULL_REFRESH_SQL = f"""
 WITH {NEWEST},
 listed AS (SELECT project_key, name AS type_name FROM issue_types),

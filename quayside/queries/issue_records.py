@@ -10,12 +10,12 @@ from quayside.functions.json_values import (
     boolean_at,
     child_count,
     elements_at,
+    integer_at,
     kind,
     number_at,
     string_at,
     text_if_string,
     time_at,
-    whole_number_at,
 )
 from quayside.functions.json_walk import strings_starting_with
 from quayside.functions.times import TRACKER_OFFSET, to_utc_text
@@ -83,7 +83,7 @@ def json_infer_load(spark: SparkSession, data_dir: str) -> DataFrame:
         time_at(field("created")).alias("created"),
         number_at(field("customfield_10001")).alias("cost"),
         boolean_at(field("customfield_10008")).alias("validated"),
-        whole_number_at(field("timetracking", "timeSpentSeconds")).alias("seconds_spent"),
+        integer_at(field("timetracking", "timeSpentSeconds")).alias("seconds_spent"),
         string_at(field("customfield_10004", "child", "value")).alias("sub_sector"),
         F.transform(elements_at(field("labels")), lambda label: string_at(label)).alias("labels"),
     )

@@ -11,7 +11,6 @@ from pyspark.sql.types import FloatType
 from quayside.functions.sizes import PIECE_BYTES, piece_count
 from quayside.operators import columns
 from quayside.operators.schemas import union_by_name
-from quayside.operators.sequence import with_sequence
 from quayside.plans import replication
 from quayside.plans.replication import LIGHT_COPY, CopySettings, ReplicationReport, copy_schema
 from quayside.plans.run_log import logged_tables, record_run
@@ -21,7 +20,8 @@ from quayside.reports.copy_log import run_summaries
 from quayside.reports.profiles import count_values, measure_size, per_table
 from quayside.scratch import Scratch
 from quayside.session import local_table
-from quayside.sinks.catalog import CatalogDataset, connector_options
+from quayside.sinks.catalog import CatalogDataset
+from quayside.sinks.connector import connector_options
 from quayside.sinks.target import Dataset
 from quayside.sinks.writer import WriteSettings, write_table
 from quayside.sources.folder import FolderSource, read_table
@@ -182,12 +182,9 @@ def size_based_repartition(spark: SparkSession, data_dir: str, piece_bytes: int
     settings = WriteSettings(piece_bytes=piece_bytes, confirmation=None)
     write_table(feed, target, settings, size_bytes)
     files = target.read().groupBy("_metadata.file_name").count()
-    if pieces <= settings.max_shuffled_pieces:
-        # Each task wrote one piece, under a name like part-00007-..., or no file if it got no rows.
-        written = files.selectExpr("int(split_part(file_name, '-', 2)) AS piece", "count")
-        numbered = spark.range(pieces).selectExpr("int(id) AS piece").join(written, "piece", "left")
-    else:
-        numbered = with_sequence(files, [], ["file_name"]).selectExpr("int(sequence_no - 1) AS piece", "count")
+    # A piece is a file with a name like piece-7-..., or no file if it got no rows.
+    written = files.selectExpr("int(split_part(file_name, '-', 2)) AS piece", "count")
+    numbered = spark.range(pieces).selectExpr("int(id) AS piece").join(written, "piece", "left")
     return numbered.selectExpr("piece", f"{size_bytes}L AS size_bytes", "coalesce(count, 0) AS n_rows")
 
 

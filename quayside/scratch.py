@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ from quayside.storage import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Scratch]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-process session may leave it unset."""
@@ -38,6 +41,7 @@ class Scratch(TemporaryFolder):
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         super().__init__(spark, parent or shared_folder(spark), label)
         self._spark = spark
+        _made_in_block.get([]).append(self)
 
     def __enter__(self) -> Self:
         return self
@@ -60,8 +64,24 @@ class Scratch(TemporaryFolder):
         return held, observation.get
 
 
+@contextmanager
+def clearing_scratch() -> Iterator[None]:
+    """Remove, when the block ends, every `Scratch` that this thread has made in it.
+
+    Lazy results rest on such folders, so the block must write down whatever is to outlast it.
+    """
+    made: list[Scratch] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for scratch in made:
+            scratch.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for a result that is read later or more than once."""
+    """Compute `rows` once. The copy lasts to the end of `clearing_scratch`, or else of the application."""
     return Scratch(rows.sparkSession, "step").hold(rows)
 
 

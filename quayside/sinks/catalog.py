@@ -2,30 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.names import spark_identifier
-from quayside.operators.schemas import conform, fields_by_name, merge_types, nullable
-
-# Writer options of the managed warehouse's Spark connector, for its two ways of loading.
-DIRECT_WRITE_OPTIONS = {"writeMethod": "direct", "allowFieldAddition": "true", "allowFieldRelaxation": "true"}
-TEMPORARY_BUCKET_OPTION = "temporaryGcsBucket"
-
-
-def connector_options(temporary_bucket: str | None = None) -> dict[str, str]:
-    """Options that load through `temporary_bucket`, or else directly with added and relaxed columns allowed."""
-    return {TEMPORARY_BUCKET_OPTION: temporary_bucket} if temporary_bucket else dict(DIRECT_WRITE_OPTIONS)
+from quayside.operators.schemas import conform, fields_by_name, merge_types, nullable, union_by_name
+from quayside.session import collect_metadata, run_side_by_side
+from quayside.sinks.target import Acceptance, Target, TimeLookup
+from quayside.storage import StoragePath, TemporaryFolder
+
+# The table formats that replace a table in one transaction and have MERGE INTO.
+TRANSACTIONAL_FORMATS = ("delta", "hudi", "iceberg")
+
+# Prefixes of a table's new contents, of the last of a complete set of such drafts, and of old contents.
+_DRAFT, _LAST_DRAFT, _REPLACED = "tmp_next_", "tmp_last_", "tmp_replaced_"
+
+
+def merge_statement(target: str, changes: str, keys: Sequence[str], columns: Sequence[str]) -> str:
+    """SQL that deletes the rows whose `keys` are in `key_0`... of `changes`, and inserts its `added` structs."""
+    same_key = " AND ".join(f"held.{key} = change.key_{number}" for number, key in enumerate(keys))
+    names = list(map(spark_identifier, columns))
+    return f"""
+        MERGE INTO {target} AS held USING {changes} AS change ON {same_key}
+        WHEN MATCHED THEN DELETE
+        WHEN NOT MATCHED AND change.added IS NOT NULL
+        THEN INSERT ({", ".join(names)}) VALUES ({", ".join(f"change.added.{name}" for name in names)})
+    """
 
 
 class CatalogDataset:
     """The namespace `[catalog.]dataset`, whose tables are written in `table_format` with `options`.
 
-    Whether an overwrite keeps the old contents readable until it is complete is up to the catalog.
+    `modified_at` is asked when `<namespace>.<table>` last changed. Without it, that is the time of a
+    table's newest file, if it has files.
     """
 
     def __init__(
@@ -35,12 +52,16 @@ class CatalogDataset:
         table_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         location: str | None = None,
+        modified_at: TimeLookup | None = None,
     ):
         self.spark = spark
+        self.name = namespace
         self.namespace = ".".join(map(spark_identifier, namespace.split(".")))
         self.table_format = table_format
+        self.transactional = table_format.lower() in TRANSACTIONAL_FORMATS
         self.options = dict(options or {})
         self.location = location
+        self.modified_at = modified_at
 
     def create(self) -> None:
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}"
@@ -52,44 +73,130 @@ class CatalogDataset:
     def table(self, name: str) -> CatalogTable:
         return CatalogTable(self, name)
 
+    def table_names(self) -> list[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").where("NOT isTemporary")
+        return sorted(row.tableName for row in collect_metadata(listed, f"tables in {self.name}"))
+
+    def replace_tables(self, contents: Mapping[str, DataFrame], accept: Acceptance | None = None) -> None:
+        """Write all `contents` as sibling tables, and only then rename each into the place of its name."""
+        with ExitStack() as on_failure:
+
+            def draft(name: str) -> TemporaryFolder | None:
+                table = self.table(_DRAFT + name)
+                self._retire(table)
+                folder = self._folder and TemporaryFolder(self.spark, self._folder, "table")
+                if folder:
+                    on_failure.callback(folder.remove)
+                on_failure.callback(self.spark.sql, f"DROP TABLE IF EXISTS {table.name}")
+                table.save(contents[name], "errorifexists", **({"path": folder.path} if folder else {}))
+                if accept:
+                    accept(table.read())
+                return folder
+
+            folders = run_side_by_side(self.spark, draft, contents, at_once=8)
+            *others, last = contents
+            self._rename(_DRAFT + last, _LAST_DRAFT + last)
+            on_failure.pop_all()
+        for folder in filter(None, folders):
+            folder.keep()
+        self._move_in(others, last)
+
+    def finish_replacing(self) -> None:
+        """Complete a `replace_tables` that broke off among its renames. No other may be running."""
+        names = self.table_names()
+        for last in (name.removeprefix(_LAST_DRAFT) for name in names if name.startswith(_LAST_DRAFT)):
+            self._move_in([name.removeprefix(_DRAFT) for name in names if name.startswith(_DRAFT)], last)
+
+    @cached_property
+    def _folder(self) -> str | None:
+        return self.spark.catalog.getDatabase(self.name).locationUri
+
+    def _move_in(self, others: Sequence[str], last: str) -> None:
+        for prefix, name in [*((_DRAFT, name) for name in others), (_LAST_DRAFT, last)]:
+            self._retire(self.table(name))
+            self._rename(prefix + name, name)
+
+    def _retire(self, table: CatalogTable) -> None:
+        """Free a table's name without deleting its data, which is left to the site's retention job."""
+        if not table.exists():
+            return
+        if self.spark.catalog.getTable(table.name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {table.name}")
+        else:
+            self._rename(table.table_name, f"{_REPLACED}{uuid.uuid4().hex[:8]}_{table.table_name}")
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table(name).name} RENAME TO {self.table(new_name).name}")
 
-class CatalogTable:
+
+class CatalogTable(Target):
     def __init__(self, dataset: CatalogDataset, name: str):
         self.spark = dataset.spark
         self.dataset = dataset
+        self.table_name = name
         self.name = f"{dataset.namespace}.{spark_identifier(name)}"
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
     def modified(self) -> datetime | None:
-        """The time of the table's newest file, if it is made of files."""
-        if not self.exists() or not self.read().inputFiles():
+        if self.dataset.modified_at:
+            return self.dataset.modified_at(f"{self.dataset.name}.{self.table_name}")
+        if not self.exists() or not (files := self.read().inputFiles()):
             return None
-        micros = self.read().agg(F.max(F.unix_micros("_metadata.file_modification_time"))).first()[0]
-        return micros and datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+        # Any file will do: an overwrite replaces them all.
+        millis = StoragePath(self.spark, unquote(files[0])).modified_millis()
+        return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def overwrite(self, rows: DataFrame, **options: str) -> None:
-        self._save(rows, "overwrite", options)
-
-    def append(self, rows: DataFrame, **options: str) -> None:
-        self._save(self._evolve(rows) if self.exists() else rows, "append", options)
+    def overwrite(self, rows: DataFrame, accept: Acceptance | None = None) -> None:
+        if self.dataset.transactional:
+            self.save(rows, "overwrite", overwriteSchema="true")
+        else:
+            self.dataset.replace_tables({self.table_name: rows}, accept)
 
-    def _evolve(self, rows: DataFrame) -> DataFrame:
-        """Add the new columns of `rows` to the table, and return `rows` with all of its columns."""
+    def append(self, rows: DataFrame) -> None:
+        if not self.exists():
+            self.overwrite(rows)
+        elif (fitting := self._make_room(rows)) is None:
+            self.overwrite(union_by_name([self.read(), rows]))
+        else:
+            self.save(fitting, "append")
+
+    def merge(self, delete: DataFrame, insert: DataFrame | None = None) -> None:
+        if not self.merge_in_place(delete, list(map(spark_identifier, delete.columns)), insert):
+            super().merge(delete, insert)
+
+    def merge_in_place(self, delete: DataFrame, keys: Sequence[str], insert: DataFrame | None) -> bool:
+        """`merge` by MERGE INTO, unless the format lacks it or a column must change its type.
+
+        `keys` are the table's members, as SQL, that the columns of `delete` stand for.
+        """
+        if not self.dataset.transactional:
+            return False
+        if (fitting := self._make_room(self.read().limit(0) if insert is None else insert)) is None:
+            return False
+        deletions = delete.toDF(*(f"key_{number}" for number in range(len(keys)))).distinct()
+        view = f"changes_{uuid.uuid4().hex}"
+        deletions.unionByName(fitting.select(F.struct("*").alias("added")), allowMissingColumns=True).createTempView(view)
+        try:
+            deletions.sparkSession.sql(merge_statement(self.name, view, keys, fitting.columns))
+        finally:
+            deletions.sparkSession.catalog.dropTempView(view)
+        return True
+
+    def save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.write.saveAsTable(self.name, format=self.dataset.table_format, mode=mode, **self.dataset.options | options)
+
+    def _make_room(self, rows: DataFrame) -> DataFrame | None:
+        """Add the new columns of `rows` to the table, and return `rows` with all of its columns; None if types clash."""
         current = nullable(self.read().schema)
         merged = merge_types(current, rows.schema)
-        retyped = [old.name for old, new in zip(current, merged) if old != new]
-        if retyped:
-            raise TypeError(f"Appending to {self.name} would change the type of {', '.join(retyped)}")
+        if any(old != new for old, new in zip(current, merged)):
+            return None
         added = [field for name, field in fields_by_name(merged).items() if name not in fields_by_name(current)]
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
         return conform(rows, merged)
-
-    def _save(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
-        writer = rows.write.format(self.dataset.table_format).options(**self.dataset.options, **options)
-        writer.mode(mode).saveAsTable(self.name)

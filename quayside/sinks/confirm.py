@@ -3,21 +3,24 @@
 A connector can swallow a write error, and the job then succeeds while the table stays stale. The
 source keeps changing during a copy, so it cannot be counted again. Instead the rows are
 fingerprinted on their way out, and the target must be newer than before and give the same
-fingerprint.
+fingerprint. Where the sink allows it, that is compared before the old contents are given up.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
 from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.comparison import fingerprint
 from quayside.operators.schemas import conform, name_delta
+from quayside.sinks.connector import ConnectorTable
 from quayside.sinks.target import Target
 
 
@@ -31,24 +34,29 @@ class Confirmation:
 
 @dataclass(frozen=True)
 class WriteCheck:
-    """What the last look at a target showed. The times are None where it was missing or tells none."""
+    """What the last of `n_looks` at a target showed.
+
+    The times are None where it was missing or tells none, and the findings on rows where it cannot be read.
+    """
 
     n_sent: int
-    n_found: int
+    n_found: int | None
     is_fresh: bool
-    same_rows: bool
+    same_rows: bool | None
     modified_before: datetime | None = None
     modified_after: datetime | None = None
+    n_looks: int = 1
 
     @property
     def verified(self) -> bool:
-        return self.is_fresh and self.same_rows
+        return self.is_fresh and self.same_rows is not False
 
 
 class UnconfirmedWriteError(RuntimeError):
     def __init__(self, target: str, check: WriteCheck):
         problem = "holds other rows than were sent" if check.is_fresh else "was not modified"
-        super().__init__(f"{target} {problem}: {check.n_sent} rows sent, {check.n_found} found")
+        found = "" if check.n_found is None else f", {check.n_found} found"
+        super().__init__(f"{target} {problem}: {check.n_sent} rows sent{found}")
         self.check = check
 
 
@@ -69,32 +77,59 @@ class MeteredRows:
             return {}
 
 
-def confirmed_overwrite(rows: DataFrame, target: Target, confirmation: Confirmation, **options: str) -> WriteCheck:
-    """Overwrite `target`, and raise `UnconfirmedWriteError` unless a look at it shows the new rows."""
-    modified_before = target.modified()
-    metered = MeteredRows(rows, *fingerprint(rows.schema))
-    target.overwrite(metered.rows, **options)
-    sent = metered.reading()
+def _is_later(after: datetime | None, before: datetime | None) -> bool:
+    return after is not None and (before is None or after > before)
+
 
-    check = _look(target, rows.schema, sent, modified_before)
-    for _ in range(confirmation.looks - 1):
-        if check.verified:
-            break
+def _look_until_verified(name: str, look: Callable[[], WriteCheck], confirmation: Confirmation) -> WriteCheck:
+    check = look()
+    while not check.verified and check.n_looks < confirmation.looks:
         sleep(confirmation.seconds_apart)
-        check = _look(target, rows.schema, sent, modified_before)
+        check = replace(look(), n_looks=check.n_looks + 1)
     if not check.verified:
-        raise UnconfirmedWriteError(target.name, check)
+        raise UnconfirmedWriteError(name, check)
     return check
 
 
-def _look(target: Target, schema: StructType, sent: dict, before: datetime | None) -> WriteCheck:
-    n_sent = sent.get("n_rows", 0)
-    if not target.exists():
-        return WriteCheck(n_sent, 0, is_fresh=False, same_rows=False, modified_before=before)
-    stored, after = target.read(), target.modified()
+def _compare(stored: DataFrame, schema: StructType, sent: dict) -> WriteCheck:
     # A warehouse may hand back wider types than it was given.
     found = conform(stored, schema).agg(*fingerprint(schema)).first().asDict()
     same_rows = found == sent and not any(name_delta(stored.columns, schema.names))
-    # A new table is fresh, and so is one whose warehouse tells no times: its rows must decide.
-    is_fresh = before is None or after is None or after > before
-    return WriteCheck(n_sent, found["n_rows"], is_fresh, same_rows, before, after)
+    return WriteCheck(sent.get("n_rows", 0), found["n_rows"], is_fresh=True, same_rows=same_rows)
+
+
+def confirmed_overwrite(
+    rows: DataFrame, schema: StructType, target: Target, confirmation: Confirmation, **options: str
+) -> WriteCheck:
+    """Overwrite `target` with the columns `schema` of `rows`. Raises `UnconfirmedWriteError` unless it shows them."""
+    before, metered, accepted = target.modified(), MeteredRows(rows, *fingerprint(schema)), []
+
+    def accept(draft: DataFrame) -> None:
+        accepted.append(_compare(draft, schema, metered.reading()))
+        if not accepted[0].verified:
+            raise UnconfirmedWriteError(f"The draft of {target.name}", accepted[0])
+
+    def look() -> WriteCheck:
+        if not target.exists():
+            return WriteCheck(metered.reading().get("n_rows", 0), 0, False, False, before)
+        compared = accepted[0] if accepted else _compare(target.read(), schema, metered.reading())
+        after = target.modified()
+        # A warehouse that never tells times leaves the decision to the rows.
+        is_fresh = _is_later(after, before) or (before, after) == (None, None)
+        return replace(compared, is_fresh=is_fresh, modified_before=before, modified_after=after)
+
+    target.overwrite(metered.rows, accept=accept, **options)
+    return _look_until_verified(target.name, look, confirmation)
+
+
+def confirmed_handover(rows: DataFrame, target: ConnectorTable, confirmation: Confirmation) -> WriteCheck:
+    """Overwrite a table that cannot be read. Raises `UnconfirmedWriteError` unless it reports a later time."""
+    before, counted = target.modified(), MeteredRows(rows, F.count("*").alias("n_rows"))
+    target.save(counted.rows, "overwrite")
+    n_sent = counted.reading().get("n_rows", 0)
+
+    def look() -> WriteCheck:
+        after = target.modified()
+        return WriteCheck(n_sent, None, _is_later(after, before), None, before, after)
+
+    return _look_until_verified(target.name, look, confirmation)

@@ -1,64 +1,136 @@
-"""The warehouse side of an issue sync: one table per project and issue type, and a quarantine."""
+"""The two homes of the type tables: plain Parquet folders, and a catalog."""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.operators.dictionaries import TYPE_KEY, type_tables
-from quayside.operators.keyed import join_lookup
-from quayside.session import local_table
-from quayside.sinks.parquet import ParquetTable
+from quayside.operators.records import ISSUE_KEY
+from quayside.operators.schemas import conform, empty_table, nullable, union_by_name
+from quayside.operators.shaping import ROUTE
+from quayside.session import on_all_cores, run_side_by_side
+from quayside.sinks.catalog import CatalogDataset, CatalogTable
+from quayside.sinks.parquet import ParquetTable, first_file
+from quayside.sinks.swap import FolderSwap, folder_name
+from quayside.sinks.type_tables import Rewrite, TableKey, TypeTables, tag_of
+from quayside.storage import StoragePath, read_parquet
 
-_REJECT_KEY = ["fetch_id", "position", "fetched_at"]
+_CATALOG_NAME = re.compile("((?:[a-z0-9]|_[0-9a-f]{2})*)__(.+)")
 
 
-class IssueTables:
-    """The type tables under `path`.
+def _folder_of(table: TableKey) -> str:
+    return "+".join(map(folder_name, table))
 
-    They are the partitions of one `ParquetTable`, so a single job writes them all, and an issue
-    that changes type leaves one table and enters another in the same step. Types whose names
-    clean to the same table name share that table; `type_name` tells their rows apart.
+
+class IssueTables(TypeTables):
+    """Each table is the plain Parquet folder `<path>/issues/<project>+<table>`.
+
+    One job writes all tables that have one schema, and one swap replaces all that a sync changes. So
+    an issue that changes type leaves one table and enters another in the same step.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.store = ParquetTable(spark, f"{self.path}/issues", partition_by=["project_key", "table_name"])
+        self.name = self.path = path.rstrip("/")
         self.quarantine = ParquetTable(spark, f"{self.path}/quarantine")
+        self.ledger = ParquetTable(spark, f"{self.path}/ledger")
+        self._swap = FolderSwap(spark, f"{self.path}/issues", "tables")
+        self._folders: dict[TableKey, StoragePath] = {}
+
+    def path_of(self, project_key: str, table_name: str) -> str:
+        return f"{self.path}/issues/{_folder_of((project_key, table_name))}"
+
+    def superseded_paths(self) -> list[str]:
+        """The folders with earlier contents, which a retention job may clear."""
+        return self._swap.replaced()
+
+    def _schemas(self, only: Callable[[str, str], bool]) -> dict[TableKey, StructType]:
+        named = self._swap.all_current().items()
+        self._folders = {tuple(map(unquote, name.split("+", 1))): folder for name, folder in named if "+" in name}
+        found, by_write, distinct = {}, {}, {}
+        for table, folder in self._folders.items():
+            if only(*table) and (file := first_file(folder)):
+                # After the task's number, a file's name identifies its write, and one write has one schema.
+                write = file.split("-", 2)[-1]
+                if write not in by_write:
+                    schema = nullable(read_parquet(self.spark, [(folder / file).path]).schema)
+                    by_write[write] = distinct.setdefault(schema.json(), schema)
+                found[table] = by_write[write]
+        return found
+
+    def _scan(self, tables: set[TableKey], schema: StructType) -> DataFrame:
+        return read_parquet(self.spark, (self._folders[table].path for table in sorted(tables)), schema)
+
+    def _publish(self, rewrites: list[Rewrite], deleted: DataFrame | None = None) -> None:
+        alike = defaultdict(list)
+        for rewrite in rewrites:
+            alike[nullable(rewrite.schema).json()].append(rewrite)
+        if alike:
+            with self._swap.drafts() as drafts, on_all_cores(self.spark):
+                run_side_by_side(self.spark, lambda some: self._write(some, drafts), alike.values())
+
+    def _write(self, rewrites: list[Rewrite], drafts: StoragePath) -> None:
+        """Write tables of one schema in one job, and move each into `drafts` under its own name."""
+        rows, tag = union_by_name(rewrite.rows(self.spark) for rewrite in rewrites), f"{ROUTE} table"
+        with self._swap.scratch() as written:
+            # Rebalancing gives a small table one file and spreads a large one over many tasks.
+            tagged = rows.withColumn(tag, self.tag(f"{ROUTE}.")).hint("rebalance", F.col(tag))
+            tagged.write.parquet(written.path, mode="append", partitionBy=tag)
+            filled = {name.partition("=")[2]: name for name in written.child_names()}
+            for table in (table for rewrite in rewrites for table in rewrite.tables):
+                if tag_of(table) in filled:
+                    (written / filled[tag_of(table)]).move_to(drafts / _folder_of(table))
+                else:
+                    empty_table(self.spark, rows.schema).write.parquet((drafts / _folder_of(table)).path)
+
+
+class CatalogIssueTables(TypeTables):
+    """Each table is the ordinary catalog table `<project>__<table>` of `dataset`, with a schema of its own.
+
+    Names are in lower case. Any byte of a project's key but a capital or a digit is spelled `_` and two
+    hexadecimal digits. All new contents are written before the first table is replaced.
+
+    In a transactional format, tables are instead changed in place by MERGE INTO, one by one. If that
+    fails halfway, a cursor may have passed the changes of the remaining tables: run a repair then.
+    """
+
+    written_apart = ignores_case = True
+
+    def __init__(self, dataset: CatalogDataset):
+        self.spark, self.name, self.dataset = dataset.spark, dataset.name, dataset
+        self.quarantine, self.ledger = dataset.table("quarantine"), dataset.table("ledger")
+        dataset.create()
+
+    def catalog_table(self, project_key: str, table_name: str) -> CatalogTable:
+        project = re.sub(rb"[^A-Z0-9]", lambda byte: b"_%02x" % byte[0][0], project_key.encode()).decode()
+        return self.dataset.table(f"{project}__{table_name}".lower())
+
+    def recover(self) -> None:
+        self.dataset.finish_replacing()
+
+    def _schemas(self, only: Callable[[str, str], bool]) -> dict[TableKey, StructType]:
+        parts = filter(None, map(_CATALOG_NAME.fullmatch, self.dataset.table_names()))
+        listed = ((unquote(found[1].upper().replace("_", "%")), found[2]) for found in parts)
+        tables = [table for table in listed if only(*table)]
+        schemas = run_side_by_side(self.spark, lambda table: self.catalog_table(*table).read().schema, tables, at_once=8)
+        return dict(zip(tables, schemas))
+
+    def _scan(self, tables: set[TableKey], schema: StructType) -> DataFrame:
+        return union_by_name(self.catalog_table(*table).read() for table in tables)
 
-    def names(self) -> list[tuple[str, str]]:
-        """(project_key, table_name) of the tables that hold rows."""
-        return [(values["project_key"], values["table_name"]) for values in self.store.partitions()]
-
-    def read(self, only: Callable[[str, str], bool] | None = None) -> DataFrame:
-        """The rows of all tables, or of those whose project and name pass `only`; none before the first load."""
-        if not self.store.exists():
-            return local_table(self.spark, [], "project_key string, table_name string, type_name string, jira string")
-        return self.store.read(only and (lambda table: only(table["project_key"], table["table_name"])))
-
-    def table(self, project_key: str, table_name: str) -> DataFrame:
-        """The rows of one table, under that table's own schema."""
-        return self.read(lambda project, name: (project, name) == (project_key, table_name))
-
-    def restore(self, export: DataFrame, types: DataFrame) -> None:
-        """Replace the contents by an export of all tables, in which `type_name` says where a row belongs.
-
-        A type that is no longer among the `types` keeps its rows, in a table named after it.
-        """
-        found = export.select("project_key", F.col("type_name").alias("name")).distinct()
-        routes = type_tables(found.join(types, found.columns, "left"))
-        self.store.overwrite(join_lookup(export, routes, TYPE_KEY))
-
-    def set_aside(self, rejected: DataFrame) -> None:
-        """Add rejected records to the quarantine, except those that an earlier run put there."""
-        rejected = rejected.select("project_key", *_REJECT_KEY, "reason", "payload")
-        if self.quarantine.exists():
-            held = self.quarantine.read()
-            is_held = [rejected[name].eqNullSafe(held[name]) for name in _REJECT_KEY]
-            rejected = rejected.join(held, is_held, "left_anti")
-            if rejected.isEmpty():
-                return
-        self.quarantine.append(rejected.hint("rebalance"))
+    def _publish(self, rewrites: list[Rewrite], deleted: DataFrame | None = None) -> None:
+        named = [(self.catalog_table(*table), rewrite) for rewrite in rewrites for table in rewrite.tables]
+        if named and not self.dataset.transactional:
+            self.dataset.replace_tables({table.table_name: rewrite.rows(self.spark) for table, rewrite in named})
+            return
+        keys = [f"{ROUTE}.{name}" for name in ISSUE_KEY]
+        for table, rewrite in named:
+            added = None if rewrite.added is None else conform(rewrite.added, rewrite.schema)
+            if rewrite.stay is None or not table.merge_in_place(deleted, keys, added):
+                table.overwrite(rewrite.rows(self.spark))

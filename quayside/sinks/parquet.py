@@ -1,255 +1,88 @@
-"""Tables kept as plain Parquet files, for sites without a warehouse that replaces a table in one step.
-
-Overwriting a folder in place empties it first, so a failed job would leave nothing. Here Spark
-writes each load to a new folder, which becomes visible when a pointer file names it:
-
-    <table>/data/_load=<id>/[<column>=<value>/...]part-*.parquet
-    <table>/published/0000000007.json
-
-Readers follow the highest pointer, so they see the old contents or all of the new. Nothing is
-ever deleted; `superseded_paths` lists what a retention job may clear.
-"""
+"""Tables that are plain folders of Parquet files with one schema, which any reader can open by path."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import nullcontext
-from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
-from statistics import median
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quayside.functions.names import column
-from quayside.operators.schemas import conform, merge_types, nullable, union_by_name
-from quayside.scratch import staged
-from quayside.session import on_all_cores, run_side_by_side
+from quayside.operators.schemas import conform, empty_table, merge_types, nullable, union_by_name
+from quayside.sinks.swap import FolderSwap, folder_name
+from quayside.sinks.target import Acceptance, Target
 from quayside.storage import StoragePath, read_parquet
 
-# Chooses partitions by their values, such as {"project_key": "OPS", "table_name": "Bug"}.
-PartitionTest = Callable[[dict[str, str]], bool]
 
-# Frequent loads leave many small files, so a merge that meets this many folds the smaller ones into its own.
-MAX_LOADS = 64
+def first_file(folder: StoragePath) -> str | None:
+    """The name of any one of the folder's Parquet files. Spark writes one even for a table without rows."""
+    return next((name for name in folder.child_names() if name.endswith(".parquet")), None)
 
-# The folder name that Spark gives an empty partition value.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+class ParquetTable(Target):
+    """The folder `path`, for one writer at a time. An overwrite swaps the whole folder; see `sinks.swap`.
 
-@dataclass(frozen=True)
-class Load:
-    """One write: its schema as JSON, and those of its files that are still in use, as paths below `data`.
-
-    A plain copy may have millions of files, so its folder stands for them until a merge tells them apart.
+    The writes take `file_per`, the name of a column that is not stored: they make one file of the rows
+    that have one value in it and are in one task.
     """
 
-    schema: str
-    files: list[str]
-
-    @property
-    def columns(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema))
-
-
-@dataclass(frozen=True)
-class Version:
-    """What one pointer file says. Version 0 is a table that does not exist yet."""
-
-    number: int = 0
-    published_at: datetime | None = None
-    loads: list[Load] = field(default_factory=list)
-
-    @property
-    def files(self) -> set[str]:
-        return {file for load in self.loads for file in load.files}
-
-    def only(self, files: Collection[str]) -> list[Load]:
-        """The loads, cut down to `files`."""
-        return [Load(load.schema, [file for file in load.files if file in files]) for load in self.loads]
-
-    def files_to_fold(self) -> set[str]:
-        """The files of the smaller half of the loads, once there are MAX_LOADS of them."""
-        if len(self.loads) < MAX_LOADS:
-            return set()
-        typical = median(len(load.files) for load in self.loads)
-        return {file for load in self.loads if len(load.files) <= typical for file in load.files}
-
-
-class ParquetTable:
-    """A table under `path`, for one writer at a time. Partition columns are text without nulls."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.name = self.path = path.rstrip("/")
-        self.partition_by = list(partition_by)
-        self._data = f"{self.path}/data"
-        self._known: Version | None = None
+        parent, slash, self._folder = self.path.rpartition("/")
+        self._swap = FolderSwap(spark, parent + slash or ".", self._folder)
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return first_file(self._current()) is not None
 
     def modified(self) -> datetime | None:
-        return self.version().published_at
-
-    def partitions(self) -> list[dict[str, str]]:
-        """The values of the partitions that hold rows."""
-        found = {tuple(self._partition_of(file).items()) for file in self.version().files}
-        return [dict(values) for values in sorted(found)]
-
-    def read(self, only: PartitionTest | None = None) -> DataFrame:
-        """The current rows, or those of the partitions that pass `only`."""
-        current = self.version()
-        if not current.loads:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        return union_by_name(self._scans(current.only(self._files_in(current, only)) if only else current.loads))
-
-    def overwrite(self, rows: DataFrame, **options: str) -> None:
-        base = self.version()
-        self._publish(base, [self._write(rows, **options)])
-
-    def append(self, rows: DataFrame, **options: str) -> None:
-        base = self.version()
-        if base.loads:
-            rows = conform(rows, merge_types(base.loads[-1].columns, rows.schema))
-        self._publish(base, [*base.loads, self._write(rows, **options)])
-
-    def merge(
-        self,
-        delete: DataFrame | None = None,
-        insert: Iterable[DataFrame] = (),
-        clear: PartitionTest = lambda _: False,
-        within: PartitionTest = lambda _: True,
-    ) -> None:
-        """In one step: empty the partitions that pass `clear`, delete by key, and add the rows of `insert`.
-
-        `delete` holds the key columns, which are looked for in the partitions that pass `within`. A
-        row with a null key is never deleted. Only the files that lose a row are rewritten, and
-        finding them reads the key columns alone. Each DataFrame of `insert` is written under its
-        own schema; the rewritten rows go with it if there is just one.
-        """
-        base = self.version()
-        base = replace(base, loads=[self._file_by_file(load) for load in base.loads])
-        cleared = self._files_in(base, clear)
-        searched = self._files_in(base, within) - cleared
-        # Written down, the keys have a known size. If Spark finds it small, the rows that stay join unshuffled.
-        with staged(delete) if searched and delete is not None else nullcontext() as keys:
-            touched = self._files_holding(base.only(searched), keys) | (base.files_to_fold() & searched)
-            parts = list(insert)
-            if touched:
-                stayed = self._rows_without(base.only(touched), keys)
-                parts = [union_by_name([stayed, *parts])] if len(parts) == 1 else [stayed, *parts]
-            if parts or cleared:
-                self._publish(base, [*base.only(base.files - cleared - touched), *self._write_all(parts)])
-
-    def version(self) -> Version:
-        """The newest published version. The pointers are listed once and followed from there."""
-        if self._known is None:
-            names = StoragePath(self.spark, f"{self.path}/published").child_names()
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._known = self._load_version(max(numbers)) if numbers else Version()
-        while self._pointer(self._known.number + 1).exists():
-            self._known = self._load_version(self._known.number + 1)
-        return self._known
+        if not self.exists():
+            return None
+        marker = self._current() / "_SUCCESS"
+        millis = (marker if marker.exists() else self._current()).modified_millis()
+        return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis)
+
+    def read(self) -> DataFrame:
+        return read_parquet(self.spark, [self._current().path])
+
+    def overwrite(self, rows: DataFrame, accept: Acceptance | None = None, file_per: str | None = None) -> None:
+        with self._swap.drafts() as drafts:
+            draft = drafts / self._folder
+            self._write(rows, draft, file_per)
+            if accept:
+                accept(read_parquet(self.spark, [draft.path]))
+
+    def append(self, rows: DataFrame, file_per: str | None = None) -> None:
+        """Rows that add or widen a column make it rewrite the table, since readers take one file's schema for all."""
+        if not self.exists():
+            self.overwrite(rows, file_per=file_per)
+            return
+        stored = self.read()
+        conformed = conform(rows, merge_types(stored.schema, rows.schema))
+        if [field for field in nullable(conformed.schema) if field.name != file_per] == nullable(stored.schema).fields:
+            self._write(conformed, self._current(), file_per)
+        else:
+            self.overwrite(union_by_name([stored, conformed]), file_per=file_per)
 
     def superseded_paths(self) -> list[str]:
-        """The folders and files that the current version does not use: replaced contents and unfinished writes."""
-        current = self.version()
-        # A load's files all lie in one folder.
-        folders = {load.files[0].partition("/")[0]: load for load in current.loads if load.files}
-        unused = set(StoragePath(self.spark, self._data).child_names()) - folders.keys()
-        for folder in folders.keys() - current.files:
-            unused |= set(self._file_by_file(replace(folders[folder], files=[folder])).files) - current.files
-        return [f"{self._data}/{path}" for path in sorted(unused)]
-
-    def _partition_of(self, file: str) -> dict[str, str]:
-        values = (folder.partition("=")[2] for folder in file.split("/")[1:-1])
-        return {name: "" if value == _EMPTY_VALUE else unquote(value) for name, value in zip(self.partition_by, values)}
-
-    def _below_data(self, url: str) -> str:
-        """The path below `data` of a file that Spark names by its URL."""
-        return unquote("/".join(url.split("/")[-len(self.partition_by) - 2 :]))
-
-    def _files_in(self, version: Version, test: PartitionTest) -> set[str]:
-        return {file for file in version.files if test(self._partition_of(file))}
-
-    def _files_holding(self, loads: list[Load], keys: DataFrame | None) -> set[str]:
-        if keys is None:
-            return set()
-        located = union_by_name(
-            scan.select(*map(column, keys.columns), F.col("_metadata.file_path").alias("_file"))
-            for scan in self._scans(loads)
-        )
-        urls = located.join(keys, keys.columns, "left_semi").agg(F.collect_set("_file")).first()[0]
-        return set(map(self._below_data, urls))
-
-    def _rows_without(self, loads: list[Load], keys: DataFrame | None) -> DataFrame:
-        rows = union_by_name(self._scans(loads))
-        return rows if keys is None else rows.join(keys, keys.columns, "left_anti").select(rows["*"])
-
-    def _scans(self, loads: list[Load]) -> list[DataFrame]:
-        """One scan for all files of each schema; without files, an empty one with the latest schema."""
-        by_schema = defaultdict(list)
-        for load in loads:
-            by_schema[load.schema] += load.files
-        alike = [Load(schema, files) for schema, files in by_schema.items() if files]
-        return [self._scan(load) for load in alike or loads[-1:]]
-
-    def _scan(self, load: Load) -> DataFrame:
-        paths = [f"{self._data}/{file}" for file in load.files]
-        if not (self.partition_by and paths):
-            return read_parquet(self.spark, load.columns, paths)
-        rows = read_parquet(self.spark, load.columns, paths, basePath=self._data)
-        # Spark reads partition columns last, and an empty partition value as null.
-        return rows.fillna("", self.partition_by).to(load.columns)
-
-    def _file_by_file(self, load: Load) -> Load:
-        if all(file.endswith(".parquet") for file in load.files):
-            return load
-        urls = read_parquet(self.spark, load.columns, [f"{self._data}/{folder}" for folder in load.files]).inputFiles()
-        return Load(load.schema, sorted(map(self._below_data, urls)))
-
-    def _write(self, rows: DataFrame, **options: str) -> Load:
-        """Write `rows` to a new folder, which nobody reads until it is published."""
-        folder = f"_load={uuid.uuid4().hex}"
-        load = Load(nullable(rows.schema).json(), [folder])
-        if not self.partition_by:
-            rows.write.options(**options).parquet(f"{self._data}/{folder}")
-            return load
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        with on_all_cores(rows.sparkSession):
-            writer.options(**options).parquet(f"{self._data}/{folder}")
-        return self._file_by_file(load)
-
-    def _write_all(self, parts: list[DataFrame]) -> list[Load]:
-        if len(parts) == 1:
-            return [self._write(parts[0])]
-        with on_all_cores(self.spark):
-            return run_side_by_side(self.spark, self._write, parts)
-
-    def _publish(self, base: Version, loads: list[Load]) -> None:
-        """Make `loads` the contents. Fails if another writer has published since `base`."""
-        now = datetime.now(UTC)
-        if base.published_at:
-            now = max(now, base.published_at + timedelta(microseconds=1))
-        # An emptied table keeps its last load for the schema.
-        in_use = [load for load in loads if load.files] or loads[-1:]
-        pointer = {"published_at": now.isoformat(), "loads": [asdict(load) for load in in_use]}
-        self._pointer(base.number + 1).create_text(json.dumps(pointer, indent=1))
-
-    def _pointer(self, number: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/published/{number:010d}.json")
-
-    def _load_version(self, number: int) -> Version:
-        pointer = json.loads(self._pointer(number).read_text())
-        loads = [Load(**load) for load in pointer["loads"]]
-        return Version(number, datetime.fromisoformat(pointer["published_at"]), loads)
+        """The folders with earlier contents, which a retention job may clear."""
+        return self._swap.replaced()
+
+    def _current(self) -> StoragePath:
+        return self._swap.current(self._folder)
+
+    def _write(self, rows: DataFrame, folder: StoragePath, file_per: str | None) -> None:
+        if file_per is None:
+            rows.write.parquet(folder.path, mode="append")
+            return
+        # Spark starts a new file only in a new partition folder, so the files are lifted out of those.
+        with self._swap.scratch() as written:
+            rows.write.parquet(written.path, mode="append", partitionBy=file_per)
+            folder.make_folder()
+            for partition in (name for name in written.child_names() if "=" in name):
+                for file in (written / partition).child_names():
+                    (written / f"{partition}/{file}").move_to(folder / f"piece-{partition.partition('=')[2]}-{file}")
+        if not first_file(folder):
+            empty_table(self.spark, rows.drop(file_per).schema).write.parquet(folder.path, mode="append")
+        (folder / "_SUCCESS").touch()
 
 
 class ParquetDataset:
@@ -263,5 +96,6 @@ class ParquetDataset:
         StoragePath(self.spark, self.path).make_folder()
 
     def table(self, name: str) -> ParquetTable:
-        # Source names may hold slashes, dots or wildcards, which must not reach the file system.
-        return ParquetTable(self.spark, f"{self.path}/{quote(name, safe='').replace('.', '%2E')}")
+        if not name:
+            raise ValueError("A table needs a name")
+        return ParquetTable(self.spark, f"{self.path}/{folder_name(name)}")

@@ -2,30 +2,55 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from quayside.operators.schemas import union_by_name
 
-class Target(Protocol):
+# Is shown a table's new contents before they replace the old, and raises an error to prevent that.
+Acceptance = Callable[[DataFrame], None]
+
+# Tells when the table with this name or id last changed; None if it is missing.
+TimeLookup = Callable[[str], datetime | None]
+
+
+class Target(ABC):
     """One table of a warehouse."""
 
     name: str
 
+    @abstractmethod
     def exists(self) -> bool: ...
 
+    @abstractmethod
     def modified(self) -> datetime | None:
         """When the contents last changed; None if it is missing or the warehouse does not tell."""
 
+    @abstractmethod
     def read(self) -> DataFrame: ...
 
-    def overwrite(self, rows: DataFrame, **options: str) -> None:
-        """Replace the contents and the schema, or create the table."""
+    @abstractmethod
+    def overwrite(self, rows: DataFrame, accept: Acceptance | None = None) -> None:
+        """Replace the contents and the schema, or create the table. A failure leaves the old contents.
 
-    def append(self, rows: DataFrame, **options: str) -> None:
+        `rows` may be read from the table itself. A sink that cannot show a write before it takes
+        effect does not call `accept`.
+        """
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
         """Add rows by column name, or create the table. Columns that one side lacks are null."""
 
+    def merge(self, delete: DataFrame, insert: DataFrame | None = None) -> None:
+        """In one step, delete the rows with a key in `delete` and add those of `insert`. Null keys stay."""
+        stored = self.read()
+        stayed = stored.join(delete, delete.columns, "left_anti").select(stored["*"])
+        self.overwrite(stayed if insert is None else union_by_name([stayed, insert]))
+
 
 class Dataset(Protocol):
     """A namespace of tables."""

@@ -9,16 +9,23 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.comparison import row_hash
 from quayside.functions.sizes import PIECE_BYTES, piece_count
 from quayside.operators.schemas import name_delta
 from quayside.scratch import staged
-from quayside.sinks.confirm import Confirmation, MeteredRows, WriteCheck, confirmed_overwrite
+from quayside.sinks.confirm import Confirmation, MeteredRows, WriteCheck, confirmed_handover, confirmed_overwrite
+from quayside.sinks.connector import ConnectorTable
+from quayside.sinks.parquet import ParquetTable
 from quayside.sinks.target import Target
 
 log = logging.getLogger(__name__)
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
+_PIECE = "quayside_piece"
+# Multiples of this, without their whole parts, lie as evenly between 0 and 1 as any can.
+_GOLDEN_RATIO = 0.6180339887498949
+
 
 class TargetExistsError(RuntimeError):
     """A write in error mode met an existing target."""
@@ -29,15 +36,15 @@ class WriteSettings:
     """How tables are written.
 
     `staging` is a folder where the rows are put down whole before the target is touched.
-    A table of known size is split into pieces of `piece_bytes`; None leaves it as it comes. Up to
-    `max_shuffled_pieces` of them are dealt out exactly; see `split_into_pieces`.
+    A table of known size is split into pieces of `piece_bytes`; None leaves it as it comes. In a
+    folder each piece is a file, and up to `max_tasks` write them. Other sinks get one task per piece.
     Overwrites are checked as `confirmation` says; None skips that.
     """
 
     mode: str = "overwrite"
     staging: str | None = None
     piece_bytes: int | None = PIECE_BYTES
-    max_shuffled_pieces: int = 20_000
+    max_tasks: int = 20_000
     confirmation: Confirmation | None = Confirmation()
 
     def __post_init__(self):
@@ -47,7 +54,7 @@ class WriteSettings:
 
 @dataclass(frozen=True)
 class WriteResult:
-    """`action` is created, recreated (the column names drifted), overwritten, appended or ignored."""
+    """`action` is created, recreated (the column names drifted), overwritten, appended, ignored or sent."""
 
     action: str
     n_rows: int = 0
@@ -56,38 +63,57 @@ class WriteResult:
     check: WriteCheck | None = None
 
 
-def split_into_pieces(rows: DataFrame, size_bytes: int | None, settings: WriteSettings) -> tuple[DataFrame, dict]:
-    """The rows and writer options that give one even file per piece.
+def deal_into_pieces(rows: DataFrame, n_pieces: int, n_tasks: int) -> DataFrame:
+    """Give each row a piece's number, and bring each piece together in one of `n_tasks`.
 
-    Rows are dealt out in turn, so no key can skew a piece. A shuffle with millions of outputs would
-    not work, so the tasks of a very large table cut their own rows into files of a piece's length.
+    Every task deals its rows out in turn, each from another piece on, so neither a key nor uneven
+    input skews a piece. It sorts them first, so that it would deal them the same way in a retry.
     """
-    pieces = settings.piece_bytes and piece_count(size_bytes, settings.piece_bytes)
-    if not pieces:
-        return rows, {}
-    if pieces <= settings.max_shuffled_pieces:
-        return rows.repartition(pieces), {}
-    return rows, {"maxRecordsPerFile": str(rows.count() // pieces + 1)}
+    first = f"bigint(spark_partition_id() * {_GOLDEN_RATIO}D % 1 * {n_pieces})"
+    turn = f"monotonically_increasing_id() % {2**33}"
+    dealt = rows.sortWithinPartitions(row_hash(rows.schema)).withColumn(_PIECE, F.expr(f"({first} + {turn}) % {n_pieces}"))
+    return dealt.repartitionById(n_tasks, F.expr(f"int({_PIECE} % {n_tasks})"))
 
 
-def _send(rows: DataFrame, target: Target, settings: WriteSettings, **options: str) -> tuple[int, WriteCheck | None]:
+def _send(
+    rows: DataFrame, target: Target | ConnectorTable, settings: WriteSettings, size_bytes: int | None
+) -> tuple[int, WriteCheck | None]:
     """Write `rows`, and return their number and the check of the write, if one is due."""
-    if settings.mode == "overwrite" and settings.confirmation:
-        check = confirmed_overwrite(rows, target, settings.confirmation, **options)
-        return check.n_sent, check
-    counted = MeteredRows(rows, F.count("*").alias("n_rows"))
-    write = target.append if settings.mode == "append" else target.overwrite
-    write(counted.rows, **options)
-    return counted.reading().get("n_rows", 0), None
+    schema, options = rows.schema, {}
+    with staged(rows, settings.staging) if settings.staging else nullcontext(rows) as rows:
+        # Metering comes after the shuffle, so it counts each row once even if map tasks have to run again.
+        if n_pieces := settings.piece_bytes and piece_count(size_bytes, settings.piece_bytes):
+            if isinstance(target, ParquetTable):
+                rows, options = deal_into_pieces(rows, n_pieces, min(n_pieces, settings.max_tasks)), {"file_per": _PIECE}
+            else:
+                rows = deal_into_pieces(rows, n_pieces, n_pieces).drop(_PIECE)
+        if settings.mode == "overwrite" and settings.confirmation:
+            if isinstance(target, ConnectorTable):
+                check = confirmed_handover(rows, target, settings.confirmation)
+            else:
+                check = confirmed_overwrite(rows, schema, target, settings.confirmation, **options)
+            return check.n_sent, check
+        counted = MeteredRows(rows, F.count("*").alias("n_rows"))
+        if isinstance(target, ConnectorTable):
+            target.save(counted.rows, settings.mode)
+        else:
+            (target.append if settings.mode == "append" else target.overwrite)(counted.rows, **options)
+        return counted.reading().get("n_rows", 0), None
 
 
 def write_table(
-    rows: DataFrame, target: Target, settings: WriteSettings = WriteSettings(), size_bytes: int | None = None
+    rows: DataFrame,
+    target: Target | ConnectorTable,
+    settings: WriteSettings = WriteSettings(),
+    size_bytes: int | None = None,
 ) -> WriteResult:
     """Write `rows`, whose size at the source is `size_bytes`, to `target`. A missing target is created.
 
     Raises `TargetExistsError` in error mode, and `UnconfirmedWriteError` if an overwrite did not land.
     """
+    if isinstance(target, ConnectorTable):
+        n_rows, check = _send(rows, target, settings, size_bytes)
+        return WriteResult("sent", n_rows, check=check)
     existed = target.exists()
     if existed and settings.mode == "ignore":
         return WriteResult("ignored")
@@ -97,11 +123,7 @@ def write_table(
     if added or removed:
         log.info("Columns of %s drifted: added %s, removed %s", target.name, added, removed)
 
-    with staged(rows, settings.staging) if settings.staging else nullcontext(rows) as source:
-        # Metering after the shuffle counts each row once, even if map tasks have to run again.
-        pieces, options = split_into_pieces(source, size_bytes, settings)
-        n_rows, check = _send(pieces, target, settings, **options)
-
+    n_rows, check = _send(rows, target, settings, size_bytes)
     if not existed:
         action = "created"
     elif settings.mode == "append":

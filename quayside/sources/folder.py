@@ -17,6 +17,9 @@ from quayside.storage import StoragePath
 
 _SUFFIX = ".parquet"
 
+# How much of the landed files one batch of a stream reads.
+BATCH_BYTES = 64 << 30
+
 # Spark gives a task at least this much of a file to read.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -54,16 +57,16 @@ def read_json_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_distinct_json(spark: SparkSession, folder: str, name: str, key: str) -> DataFrame:
-    """`read_json_table` without the rows that repeat a `key`. One shuffle both thins and spreads a small table."""
-    rows = read_table(spark, folder, name)
-    return rows.dropDuplicates([key]) if _leaves_cores_idle(spark, folder, name) else drop_copies(rows, key)
+    """`read_json_table` without the rows that repeat a `key`."""
+    return drop_copies(read_json_table(spark, folder, name), key)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
-    """`read_table` as a stream of its files. `options` such as maxBytesPerTrigger size the batches."""
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """`read_table` as a stream of its files, in batches of up to `batch_bytes` or else of one file."""
     # A file stream takes a single file only by way of a pattern; this one has one alternative.
     pattern = table_path(folder, f"{{{name}}}")
-    return spark.readStream.schema(read_table(spark, folder, name).schema).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 class FolderSource:

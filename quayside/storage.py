@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,56 +14,57 @@ from quayside.session import session_settings
 _WILDCARD = re.compile(r"[*?\[\]{}\\]")
 
 
-def read_parquet(spark: SparkSession, schema: StructType, paths: Iterable[str], **options: str) -> DataFrame:
+def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
     """Exactly these files or folders: unlike in Spark's reader, no character of a path is a wildcard."""
-    settings = {
-        # By default Spark starts a task for each path that it looks up, and guesses types from folder names.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
-    }
-    with session_settings(spark, settings):
-        return spark.read.schema(schema).options(**options).parquet(*(_WILDCARD.sub(r"\\\g<0>", p) for p in paths))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    # By default Spark starts a task for each path that it looks up.
+    n_tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks}):
+        return reader.parquet(*(_WILDCARD.sub(r"\\\g<0>", path) for path in paths))
 
 
 class StoragePath:
-    """A file or folder, addressed through the session's Hadoop configuration."""
+    """A file or folder, addressed through the session's Hadoop configuration. `folder / name` is its entry."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self.path = path.rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> StoragePath:
+        child = StoragePath.__new__(StoragePath)
+        child.path, child._new_path, child._files = f"{self.path}/{name}", self._new_path, self._files
+        child._path = self._new_path(child.path)
+        return child
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def child_names(self) -> list[str]:
-        """Names of the entries of this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+    def child_names(self) -> Iterator[str]:
+        """Names of the entries of this folder, one at a time; none if it is missing."""
+        if self.exists():
+            entries = self._files.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def touch(self) -> None:
+        """Make this an empty file, modified now."""
+        self._files.create(self._path, True).close()
+
+    def move_to(self, destination: StoragePath) -> None:
+        """Rename this to `destination`, which must not exist yet."""
+        if not self._files.rename(self._path, destination._path):
+            raise OSError(f"Could not move {self.path} to {destination.path}")
 
 
 class TemporaryFolder(StoragePath):
@@ -73,11 +74,14 @@ class TemporaryFolder(StoragePath):
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/quayside-{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent.rstrip('/')}/quayside-{label}-{uuid.uuid4().hex}")
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._files.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)

@@ -18,7 +18,7 @@ from quayside.operators.members import with_fields
 from quayside.operators.records import versions
 from quayside.plans.table_sync import upsert
 from quayside.session import session_settings
-from quayside.sinks.parquet import ParquetTable
+from quayside.sinks.target import Target
 from quayside.streaming.runner import start
 
 LATE_HOURS = 24
@@ -29,7 +29,7 @@ _STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 
 def _keep_current(
     summary: DataFrame,
-    target: ParquetTable,
+    target: Target,
     keys: Sequence[str],
     checkpoint: str,
     every: str | None,
@@ -40,7 +40,7 @@ def _keep_current(
 
 
 def watch_feed_health(
-    feed: DataFrame, target: ParquetTable, checkpoint: str, late_hours: int = LATE_HOURS, every: str | None = None
+    feed: DataFrame, target: Target, checkpoint: str, late_hours: int = LATE_HOURS, every: str | None = None
 ) -> StreamingQuery:
     """Per project and UTC day of update: the versions that landed, and how late."""
     lag = seconds_between(F.col("updated"), F.col("fetched_at")).alias("lag")
@@ -60,7 +60,7 @@ def watch_feed_health(
 
 
 def watch_fields(
-    feed: DataFrame, fields: DataFrame, target: ParquetTable, checkpoint: str, every: str | None = None
+    feed: DataFrame, fields: DataFrame, target: Target, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Per project and field in use: when it was first and last seen, and whether the dictionary has it."""
     known = fields.selectExpr("id AS field_id", "true AS in_dictionary")

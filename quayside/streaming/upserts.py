@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.operators.dictionaries import of_projects
 from quayside.operators.records import ISSUE_KEY, VERSION_ORDER, check_records, newest_and_rejected
 from quayside.plans.issue_sync import IssueLoader, SyncSettings
-from quayside.scratch import Scratch
-from quayside.sinks.issue_tables import IssueTables
-from quayside.sinks.parquet import ParquetTable
+from quayside.plans.table_sync import upsert
+from quayside.scratch import clearing_scratch, materialize
+from quayside.sinks.type_tables import TypeTables
 from quayside.streaming.runner import start
 
 
@@ -22,26 +22,27 @@ def _outdated(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
     return arrived.join(known, ISSUE_KEY).where(version < F.col("newest")).select(*ISSUE_KEY)
 
 
-def apply_arrivals(feed: DataFrame, loader: IssueLoader, ledger: ParquetTable) -> None:
-    """Upsert the versions in `feed` that are not older than the ones in `ledger`.
+@clearing_scratch()
+def apply_arrivals(feed: DataFrame, loader: IssueLoader) -> None:
+    """Upsert the versions in `feed` that are not older than the ones in the ledger.
 
     The ledger remembers each issue's newest version, also when it has no table, so that an older
     version of a wanted type cannot bring it back. It is written last, and an equal version is
     applied again, so repeating a batch that broke off anywhere gives the same tables.
     """
     changes = newest_and_rejected(check_records(of_projects(feed, loader.settings.projects)))
-    with loader.staged(changes) as batch, Scratch(ledger.spark, "outdated") as scratch:
+    ledger = loader.tables.ledger
+    with loader.staged(changes) as batch:
         if ledger.exists():
-            batch = batch.without(scratch.hold(_outdated(batch.changed, ledger.read())))
+            batch = batch.without(materialize(_outdated(batch.changed, ledger.read())))
         loader.apply(batch)
         if batch.counts.n_changed:
-            applied = batch.changed.select(*ISSUE_KEY, *VERSION_ORDER)
-            ledger.merge(delete=applied.select(*ISSUE_KEY), insert=[applied])
+            upsert(ledger, batch.changed.select(*ISSUE_KEY, *VERSION_ORDER), ISSUE_KEY)
 
 
 def upsert_issues(
     feed: DataFrame,
-    tables: IssueTables,
+    tables: TypeTables,
     fields: DataFrame,
     types: DataFrame,
     checkpoint: str,
@@ -50,6 +51,5 @@ def upsert_issues(
 ) -> StreamingQuery:
     """Upsert each batch of the streaming `feed` into `tables`. No version is dropped for being late."""
     loader = IssueLoader(tables, fields, types, settings)
-    ledger = ParquetTable(tables.spark, f"{tables.path}/ledger")
-    writer = feed.writeStream.foreachBatch(lambda arrived, _: apply_arrivals(arrived, loader, ledger))
+    writer = feed.writeStream.foreachBatch(lambda arrived, _: apply_arrivals(arrived, loader))
     return start(writer, checkpoint, every)

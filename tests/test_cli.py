@@ -14,7 +14,7 @@ from tests.support import assert_rows, table_rows
 def test_replicate_copies_the_listed_tables(spark, odd_dir, tmp_path):
     lists = ["--exclude", "permits", "--only", "permits", "offices"]
     main(["replicate", "--source", odd_dir, "--schema", "s", "--dataset", str(tmp_path), "--decimals", "exact", *lists])
-    assert {path.name for path in tmp_path.iterdir()} == {"permits", "offices"}
+    assert {path.name for path in tmp_path.iterdir()} == {"permits", "offices", "_swap"}
     permits = ParquetDataset(spark, str(tmp_path)).table("permits").read()
     assert (permits.count(), dict(permits.dtypes)["fee"]) == (len(table_rows(odd_dir, "permits")), "decimal(12,2)")
 
@@ -26,6 +26,17 @@ def test_replicate_exits_with_the_names_of_the_failed_tables(spark, odd_dir, tmp
         main([*arguments, "--mode", "error"])
 
 
+def test_replicate_by_table_id_confirms_from_the_time_that_a_query_reports(spark, odd_dir, tmp_path):
+    arguments = ["replicate", "--source", odd_dir, "--schema", "s", "--dataset", f"{tmp_path}/d", "--only", "offices"]
+    main([*arguments, "--by-table-id", "--format", "orc", "--modified-sql", "SELECT now() WHERE :table_id != ''"])
+    assert spark.read.orc(f"{tmp_path}/d.offices").count() == len(table_rows(odd_dir, "offices"))
+
+
+def test_sync_issues_keeps_its_tables_in_a_catalog(spark, odd_dir):
+    main(["sync-issues", "--feed", odd_dir, "--dataset", "cli_synced", "--catalog", "parquet", "--projects", "A"])
+    assert not spark.table("cli_synced.a__anomalie").isEmpty()
+
+
 def test_a_dry_run_shows_the_plan_and_writes_nothing(spark, odd_dir, tmp_path, capsys):
     places = ["--source", odd_dir, "--schema", "s", "--dataset", str(tmp_path)]
     main(["replicate", *places, "--only", "offices", "--dry-run"])
@@ -55,9 +66,9 @@ def test_sync_table_follows_changes_and_deletions(spark, odd_dir, tmp_path):
 def test_a_repair_finds_nothing_after_the_stream_has_caught_up(spark, odd_dir, tmp_path):
     main(["stream-issues", "--feed", odd_dir, "--dataset", str(tmp_path)])
     tables = IssueTables(spark, str(tmp_path))
-    published = tables.store.modified()
+    files = sorted(tables.read().inputFiles())
     main(["sync-issues", "--feed", odd_dir, "--dataset", str(tmp_path), "--repair"])
-    assert tables.names() and tables.store.modified() == published
+    assert tables.names() and sorted(tables.read().inputFiles()) == files
 
 
 def test_sync_issues_loads_a_project_and_exports_it(spark, odd_dir, tmp_path):

@@ -141,6 +141,8 @@ def test_lists_become_text(spark):
         '[7,2.5,{"b": [1]}]': '7, 2.5, {"b":[1]}',
         "[]": "",
         "[" * 500 + '" deep "' + "]" * 500: " deep ",
+        '["flat", "\\"], \\u00e9", ""]': 'flat, "], é, ',
+        "[1e400]": "1e400",
         None: None,
     }
     assert_maps(spark, list_text, cases)

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import random
+import uuid
 from dataclasses import replace
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans.issue_export import export_tables
 from quayside.plans.issue_sync import SyncResult, SyncSettings, repair_issues, sync_issues
-from quayside.sinks.issue_tables import IssueTables
+from quayside.sinks.catalog import CatalogDataset
+from quayside.sinks.issue_tables import CatalogIssueTables, IssueTables
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
+from quayside.sinks.type_tables import Rewrite
 from quayside.sources.issues import LandedFeed
 from tests import brute_force
 from tests.support import assert_rows, dictionaries, feed_of, record
@@ -26,6 +30,20 @@ def tables(spark, tmp_path):
     return IssueTables(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def catalog_tables(spark, tmp_path):
+    return CatalogIssueTables(CatalogDataset(spark, f"test_{uuid.uuid4().hex}", location=str(tmp_path / "warehouse")))
+
+
+@pytest.fixture(params=["tables", "catalog_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def files_in(folder) -> set:
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
 def sync(tables, *records, settings=SETTINGS, project="T", job=sync_issues):
     feed = feed_of(tables.spark, *records, project=project)
     return job(LandedFeed(feed, *dictionaries(tables.spark)), tables, settings)
@@ -43,7 +61,7 @@ def as_json(rows) -> dict[str, dict]:
     return {key: json.loads(text) for key, text in rows.select("jira", F.to_json(F.struct("*"))).collect()}
 
 
-def test_incremental_sync_replaces_moves_and_adds_issues(tables):
+def test_incremental_sync_replaces_moves_and_adds_issues(spark, tables):
     untouched, overlapping = record("T-1", "Bug", at("09:00:00")), record("T-4", "Bug", at("10:05:30"))
     before = [
         record("T-2", "Bug", at("09:10:00")),
@@ -69,7 +87,8 @@ def test_incremental_sync_replaces_moves_and_adds_issues(tables):
         ("T-7", "Bug", "09:40:00"),
     ]
     assert_rows(states(tables), expected)
-    assert tables.names() == [("T", "Bug"), ("T", "Sub_task_subtask")]
+    by_path = {name: spark.read.parquet(tables.path_of(project, name)).count() for project, name in tables.names()}
+    assert by_path == {"Bug": 5, "Sub_task_subtask": 1, "Task": 0}
 
     sync(tables, untouched, overlapping, *after)
     assert_rows(states(tables), expected)
@@ -91,7 +110,7 @@ def test_syncing_in_steps_equals_one_full_load(spark, tables, tmp_path):
 
 def test_rows_are_renamed_typed_and_in_utc(tables):
     local = "2024-03-01T10:59:59.5+1100"
-    fields = {"cf_1": {"seen": [local], "by": {}}, "cf_2": "secret", "other": "2024-03-01T10:59:59.5+0200", "jira": "x"}
+    fields = {"cf_1": {"seen": [local], "by": {}}, "cf_2": "secret", "other": "2024-03-01T10:59:59.5+0200"}
     sync(tables, record("T-1", **fields))
     types = dict(tables.table("T", "Bug").dtypes)
     assert types["Mise_a_jour"] == "timestamp_ntz"
@@ -99,7 +118,32 @@ def test_rows_are_renamed_typed_and_in_utc(tables):
     assert {"Notes", "cf_2", "updated"}.isdisjoint(types)
     row = tables.read().first()
     assert row["_1er_contact"].seen == [datetime(2024, 2, 29, 23, 59, 59, 500_000)]
-    assert (row.jira, row.jira_, row.other) == ("T-1", "x", fields["other"])
+    assert (row.jira, row.other) == ("T-1", fields["other"])
+
+
+def test_members_keep_their_names_whatever_the_sync_calls_its_own_columns(any_tables):
+    members = {name: f"own {name}" for name in "_load jira type_name project_key table_name digest tag".split()}
+    for clock in ("09:00:00", "10:00:00"):
+        clashing = record("T-1", updated=at(clock))
+        clashing["fields"] |= members
+        sync(any_tables, clashing, record("T-2", updated=at("09:00:00")))
+    stored = any_tables.table("T", "Bug").select("_issue.jira", *members)
+    assert_rows(stored, [("T-1", *members.values()), ("T-2", None, "T-2", *[None] * 5)])
+
+
+@pytest.mark.parametrize("runs", [[(0, 1)], [(0,), (1,)], [(1,), (0,)]], ids=["together", "long first", "short first"])
+def test_no_number_is_altered(tables, runs):
+    fields = [{"size": 2**53 + 1, "serial": 123456789012345678901234}, {"size": 1.5, "serial": 7}]
+    for hour, run in enumerate(runs):
+        sync(tables, *(record(f"T-{number}", updated=at(f"1{hour}:00:00"), **fields[number]) for number in run))
+    texts = tables.read().orderBy("jira").select(F.to_json(F.struct("size", "serial"))).collect()
+    assert [json.loads(text, parse_float=Decimal) for (text,) in texts] == fields
+
+
+def test_short_numbers_leave_a_column_of_doubles_as_it_is(tables):
+    for hour, size in enumerate([1.5, 3, 0.25]):
+        sync(tables, record(f"T-{hour}", updated=at(f"1{hour}:00:00"), size=size))
+    assert dict(tables.read().dtypes)["size"] == "double"
 
 
 def test_the_later_of_two_fields_with_one_name_wins(tables):
@@ -151,21 +195,54 @@ def test_no_value_is_lost_whatever_shapes_the_fields_take(tables, seed):
     assert leaves(stored) == leaves({key: {"jira": key, **brute_force.with_utc_times(sent[key])} for key in sent})
 
 
-def test_each_type_can_have_its_own_schema(tables):
-    settings = replace(SETTINGS, schema_per_type=True)
-    first = record("T-1", "Bug", at("09:00:00"), size=1), record("T-2", "Task", at("09:00:00"), size="big")
-    second = record("T-1", "Bug", at("10:00:00"), size=2), record("T-3", "Task", at("10:00:00"), size="s")
+def test_each_type_keeps_its_own_schema_when_both_lose_a_row_and_keep_one(any_tables):
+    settings, sizes = replace(SETTINGS, schema_per_type=True), {"Bug": 1, "Task": "big"}
+    first = [record(f"T-{name}{n}", name, at("09:00:00"), size=size) for name, size in sizes.items() for n in (1, 2)]
+    second = [record(f"T-{name}1", name, at("10:00:00"), size=size * 2) for name, size in sizes.items()]
     for records in (first, second):
-        sync(tables, *records, settings=settings)
-    assert [dict(tables.table("T", name).dtypes)["size"] for name in ("Bug", "Task")] == ["bigint", "string"]
-    assert_rows(tables.table("T", "Task").select("size"), [("big",), ("s",)])
+        sync(any_tables, *records, settings=settings)
+    assert [dict(any_tables.table("T", name).dtypes)["size"] for name in sizes] == ["bigint", "string"]
+    assert_rows(any_tables.table("T", "Task").select("size"), [("big",), ("bigbig",)])
 
 
-def test_an_empty_change_set_writes_nothing(tables):
-    sync(tables, record("T-1", updated=at("09:00:00")))
-    published = tables.store.modified()
-    assert sync(tables, record("T-1", updated=at("09:00:00"))) == SyncResult(0, 0, 0)
-    assert tables.store.modified() == published
+def test_a_rerun_without_new_data_writes_no_file(any_tables, tmp_path):
+    records = record("T-1", updated=at("09:00:30")), record("T-2", "Epic", at("09:00:40")), None
+    sync(any_tables, *records)
+    files = files_in(tmp_path)
+    rerun = sync(any_tables, *records)
+    assert (rerun, rerun.tables_written, files_in(tmp_path)) == (SyncResult(2, 1, 1), [], files)
+    assert sync(any_tables) == SyncResult(0, 0, 0) and files_in(tmp_path) == files
+
+
+def test_another_version_with_the_same_update_time_is_still_taken(tables):
+    for size in (1, 2):
+        sync(tables, record("T-1", updated=at("09:00:30"), size=size))
+    assert_rows(tables.read().select("size"), [(2,)])
+
+
+def test_only_tables_that_gain_or_lose_a_row_are_written(any_tables):
+    sync(any_tables, *(record(f"T-{name}", name, at("09:00:30")) for name in ("Bug", "Task", "Sub task")))
+    files = any_tables.table("T", "Sub_task_subtask").inputFiles()
+    moved = sync(any_tables, record("T-Task", "Bug", at("10:00:00")), record("T-Sub task", "Sub task", at("09:00:30")))
+    assert [name.lower() for _, name in moved.tables_written] == ["bug", "task"]
+    assert any_tables.table("T", "Sub_task_subtask").inputFiles() == files
+    assert [any_tables.table("T", name).count() for name in ("Bug", "Task")] == [2, 0]
+
+
+def test_catalog_tables_open_by_name_and_never_share_a_schema(spark, catalog_tables):
+    feed = feed_of(spark, record("T-1", size=1)).union(feed_of(spark, record("U-1", size="s"), project="U", first_id=2))
+    sync_issues(LandedFeed(feed, *dictionaries(spark)), catalog_tables)
+    tables = (spark.table(f"{catalog_tables.name}.{name}") for name in ("t__bug", "u__bug"))
+    assert [dict(table.dtypes)["size"] for table in tables] == ["bigint", "string"]
+
+
+def test_odd_project_keys_get_tables_of_their_own(spark, any_tables):
+    projects = ["", "ops", "OPS", "a/b+c", "_x__y", "{é}=*", "%2F"]
+    export = spark.createDataFrame([(key, "1 b", key) for key in projects], ["project_key", "type_name", "jira"])
+    any_tables.restore(export, dictionaries(spark)[1])
+    any_tables.merge(delete=export.where("project_key IN ('ops', '{é}=*')"))
+    assert [project for project, _ in any_tables.names()] == sorted(projects)
+    assert [any_tables.table(key, "_1_b").count() for key in projects] == [1, 0, 1, 1, 1, 0, 1]
 
 
 def test_a_full_load_backfills_and_drops_but_spares_other_projects(tables):
@@ -187,7 +264,7 @@ def test_a_repair_touches_only_the_issues_that_differ(tables):
     sound = record("T-1", "Sub task", at("12:00:00"))
     sync(tables, sound, *(record(key, "Bug", at("09:00:00")) for key in ("T-2", "T-3", "T-4", "T-5")))
     sync(tables, record("U-1", "Bug", at("09:00:00")), project="U")
-    tables.store.append(tables.read().where("jira = 'T-5'"))
+    ParquetTable(tables.spark, tables.path_of("T", "Bug")).append(tables.table("T", "Bug").where("jira = 'T-5'"))
     files = tables.table("T", "Sub_task_subtask").inputFiles()
     missed = [
         record("T-2", "Task", at("10:00:00")),
@@ -218,22 +295,42 @@ def test_bad_records_are_set_aside_once(tables):
     for _ in range(2):
         assert sync(tables, *bad).n_rejected == len(bad)
     assert_rows(tables.quarantine.read().select("reason"), zip(["no_payload", "not_json", "no_key", "bad_updated"]))
-    assert not tables.store.exists()
+    assert not tables.names()
+
 
+def test_a_run_in_which_one_table_fails_changes_none(any_tables, monkeypatch):
+    rows = Rewrite.rows
 
-def test_a_run_that_breaks_off_changes_nothing(spark, tables, monkeypatch):
-    def fail(*_):
-        raise OSError("the storage went away")
+    def fail_for_tasks(rewrite, spark):
+        return rows(rewrite, spark).where("if(_issue.type_name = 'Task', raise_error('the storage went away'), true)")
 
-    sync(tables, record("T-1", updated=at("09:00:00")))
+    sync(any_tables, record("T-1", updated=at("09:00:00")))
     changed = record("T-1", "Task", at("10:00:00"))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="went away"):
+        patched.setattr(Rewrite, "rows", fail_for_tasks)
+        sync(any_tables, changed)
+    assert_rows(states(any_tables), [("T-1", "Bug", "09:00:00")])
+    sync(any_tables, changed)
+    assert_rows(states(any_tables), [("T-1", "Task", "10:00:00")])
+
+
+@pytest.mark.parametrize("n_renames", range(3))
+def test_a_sync_that_broke_off_among_its_renames_is_finished_by_the_next(catalog_tables, monkeypatch, n_renames):
+    rename, done = CatalogDataset._rename, []
+
+    def rename_until_the_fault(*arguments):
+        if len(done) == n_renames:
+            raise OSError("the catalog went away")
+        done.append(rename(*arguments))
+
+    sync(catalog_tables, record("T-1", "Bug", at("09:00:00")), record("T-2", "Task", at("09:00:00")))
+    later = record("T-3", "Bug", at("11:00:00")), record("T-4", "Task", at("10:00:00"))
     with monkeypatch.context() as patched, pytest.raises(OSError, match="went away"):
-        patched.setattr(ParquetTable, "_publish", fail)
-        sync(tables, changed)
-    reopened = IssueTables(spark, tables.path)
-    assert_rows(states(reopened), [("T-1", "Bug", "09:00:00")])
-    sync(reopened, changed)
-    assert_rows(states(reopened), [("T-1", "Task", "10:00:00")])
+        patched.setattr(CatalogDataset, "_rename", rename_until_the_fault)
+        sync(catalog_tables, *later)
+    sync(catalog_tables, *later)
+    assert_rows(catalog_tables.read().select("jira"), zip(["T-1", "T-2", "T-3", "T-4"]))
+    assert catalog_tables.dataset.table_names() == ["t__bug", "t__task"]
 
 
 def test_export_gives_each_type_a_table_and_empties_the_abandoned(spark, tables, tmp_path):

@@ -10,8 +10,6 @@ from quayside import queries
 from quayside.operators.cursor import high_water_marks
 from quayside.operators.records import newest_versions
 from quayside.queries.issue_records_sql import RENAME_AND_EXCLUDE_FIELDS_SQL
-from quayside.session import local_table
-from quayside.sinks.parquet import ParquetTable
 from quayside.sources import folder
 from quayside.sources.folder import read_table
 from tests.support import assert_matches_sql, plan_of
@@ -48,10 +46,3 @@ def test_the_newest_version_is_chosen_before_the_shuffle(spark, sample_dir):
 def test_the_cursor_reads_two_columns(spark, sample_dir):
     plan = plan_of(high_water_marks(read_table(spark, sample_dir, "stored_issues"), "Mise_a_jour"))
     assert "ReadSchema: struct<project_key:string,mise_a_jour:timestamp_ntz>" in plan
-
-
-def test_reading_one_partition_skips_the_folders_of_the_others(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
-    table.overwrite(local_table(spark, [("a", 1), ("b", 2)], "part string, n int"))
-    [file] = table.read(lambda values: values["part"] == "a").inputFiles()
-    assert "/part=a/" in file

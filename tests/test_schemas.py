@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from quayside.operators import columns
-from quayside.operators.inference import infer_schemas, storable
+from quayside.operators import columns, inference
+from quayside.operators.inference import infer_schemas, roomy, storable
 from quayside.operators.members import named_fields
 from quayside.operators.schemas import merge_types, name_delta, union_by_name
+from quayside.queries.issue_records import json_infer_load
 from quayside.session import local_table
 from tests.support import assert_rows, feed_of
 
@@ -67,7 +68,9 @@ def test_the_last_member_gets_a_contested_name_even_if_unlisted_or_null(spark, o
     ("left", "right", "merged"),
     [
         ("int", "bigint", "bigint"),
-        ("bigint", "double", "double"),
+        ("int", "double", "double"),
+        ("bigint", "double", "variant"),
+        ("double", "decimal(16,2)", "variant"),
         ("decimal(4,2)", "int", "decimal(12,2)"),
         ("decimal(38,0)", "decimal(38,10)", "variant"),
         ("void", "array<int>", "array<int>"),
@@ -113,7 +116,8 @@ def test_schema_comes_from_all_records(spark):
         {"n": 2.5, "note": "soon", "mixed": "1", "list": [{"at": time}], "rare": {"a": 1, "A": 2}, "bare": [{}]},
     ]
     rows = local_table(spark, [(json.dumps(record),) for record in records], "text string").repartition(4)
-    assert {field.name: storable(field.dataType).simpleString() for field in infer_schemas(rows, "text")[()]} == {
+    schema = roomy(infer_schemas(rows, "text")[()])
+    assert {field.name: storable(field.dataType).simpleString() for field in schema} == {
         "at": "timestamp_ntz",
         "bare": "array<variant>",
         "list": "array<struct<at:timestamp_ntz>>",
@@ -123,3 +127,40 @@ def test_schema_comes_from_all_records(spark):
         "note": "string",
         "rare": "variant",
     }
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        (["7", "9007199254740993"], "bigint"),
+        (["1.5", "9007199254740993"], "decimal(20,1)"),
+        (["1e3", "9007199254740993"], "variant"),
+        (["123456789012345678901234"], "decimal(24,0)"),
+        (["0.12345678901234567891"], "decimal(20,20)"),
+        (["1" * 50], "string"),
+        (["[1.5]", "[9007199254740993]"], "array<decimal(21,1)>"),
+        (['": 12345678901"', r'"a\": 12345678901"'], "string"),
+    ],
+)
+def test_numbers_get_a_type_that_alters_none(spark, values, expected):
+    rows = local_table(spark, [(f'{{"n": {value}}}',) for value in values], "text string")
+    assert roomy(infer_schemas(rows, "text")[()]).simpleString() == f"struct<n:{expected}>"
+
+
+def test_a_name_that_cannot_be_marked_is_taken_to_hold_long_numbers(spark):
+    rows = local_table(spark, [('{"a:": 9007199254740993}',), ('{"a:": 0.5}',)], "text string")
+    assert roomy(infer_schemas(rows, "text")[()])[0].dataType.simpleString() == "decimal(21,1)"
+
+
+def test_a_schema_without_end_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(inference, "MAX_SCHEMA_LENGTH", 100)
+    with pytest.raises(Exception, match="keyed by data"):
+        infer_schemas(spark.range(50).selectExpr("to_json(map(string(id), 1)) AS text"), "text")
+
+
+def test_a_fraction_is_no_integer_even_if_it_is_whole(spark, tmp_path):
+    spent = [900, 900.0, 1.5, 2**53 + 1]
+    records = [{"key": "T-1", "fields": {"timetracking": {"timeSpentSeconds": seconds}}} for seconds in spent]
+    feed_of(spark, *records).write.parquet(str(tmp_path / "issue_feed.parquet"))
+    loaded = json_infer_load(spark, str(tmp_path))
+    assert_rows(loaded.select("fetch_id", "seconds_spent"), [(1, 900), (2, None), (3, None), (4, 2**53 + 1)])

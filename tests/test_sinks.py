@@ -1,24 +1,31 @@
-"""Publishing, save modes, staging, pieces and confirmation, including what a failed write leaves behind."""
+"""Swaps, save modes, staging, pieces and confirmation, including what a failed write leaves behind."""
 
 from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from quayside.scratch import materialize, shared_folder, staged
+from quayside.scratch import clearing_scratch, materialize, shared_folder, staged
 from quayside.session import collect_metadata, local_table, session_settings
-from quayside.sinks import confirm, parquet
-from quayside.sinks.catalog import CatalogDataset, connector_options
-from quayside.sinks.confirm import UnconfirmedWriteError
+from quayside.sinks import confirm
+from quayside.sinks.catalog import CatalogDataset
+from quayside.sinks.confirm import Confirmation, UnconfirmedWriteError
+from quayside.sinks.connector import ConnectorDataset, connector_options
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
 from quayside.sinks.writer import TargetExistsError, WriteSettings, write_table
+from quayside.storage import StoragePath
 from tests.support import assert_rows
 
+AT_ONCE = WriteSettings(confirmation=Confirmation(seconds_apart=0))
+
 
 def numbers(spark, *values, name="n"):
     return local_table(spark, [(value,) for value in values], f"{name} int")
@@ -81,104 +88,93 @@ def test_failed_staging_leaves_the_target_and_no_staged_data(spark, target, tmp_
 
 
 @pytest.mark.parametrize("mode", ["overwrite", "append"])
-def test_failed_write_leaves_the_old_contents(spark, tmp_path, mode):
-    table = ParquetTable(spark, str(tmp_path))
-    table.overwrite(numbers(spark, 1))
+@pytest.mark.parametrize("old_column", ["n", "drifted"])
+def test_failed_write_leaves_the_old_contents(spark, target, mode, old_column):
+    target.overwrite(numbers(spark, 1, name=old_column))
     with pytest.raises(PySparkException, match="broken"):
-        write_table(failing(spark), table, WriteSettings(mode))
-    assert_rows(ParquetTable(spark, str(tmp_path)).read(), [(1,)])
-
+        write_table(failing(spark), target, WriteSettings(mode))
+    assert_rows(target.read().select(old_column), [(1,)])
+    write_table(numbers(spark, 2), target)
+    assert_rows(target.read(), [(2,)])
 
-def test_a_reader_keeps_its_version_and_old_folders_are_listed(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path))
-    table.overwrite(numbers(spark, 1))
-    before = table.read()
-    table.overwrite(numbers(spark, 2))
-    assert_rows(before, [(1,)])
-    [old] = table.superseded_paths()
-    assert_rows(spark.read.parquet(old), [(1,)])
 
+def test_a_write_that_loses_rows_never_becomes_visible(spark, target, monkeypatch):
+    target.overwrite(numbers(spark, 9))
+    overwrite = target.overwrite
+    monkeypatch.setattr(target, "overwrite", lambda rows, **options: overwrite(rows.where("n > 1"), **options))
+    with pytest.raises(UnconfirmedWriteError, match="3 rows sent, 2 found"):
+        write_table(numbers(spark, 1, 2, 3), target)
+    assert_rows(target.read(), [(9,)])
 
-def test_the_slower_of_two_writers_fails(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path))
 
-    def rows_that_take_a_while():
-        ParquetTable(spark, str(tmp_path)).overwrite(numbers(spark, 1))
-        yield numbers(spark, 2)
-
-    with pytest.raises(FileExistsError):
-        table.merge(insert=rows_that_take_a_while())
-    assert_rows(table.read(), [(1,)])
-
-
-def keyed(spark, *rows):
-    return local_table(spark, rows, "part string, key int")
+def test_any_reader_opens_a_table_by_its_path_and_old_contents_are_listed(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "numbers"))
+    table.overwrite(numbers(spark, 1))
+    table.overwrite(numbers(spark, 2))
+    assert_rows(spark.read.parquet(f"{table.superseded_paths()[-1]}/numbers"), [(1,)])
+    table.append(numbers(spark, 3))
+    table.append(numbers(spark, 4, name="m"))
+    assert_rows(spark.read.parquet(table.path), [(2, None), (3, None), (None, 4)])
+    assert pq.read_table(table.path).shape == (3, 2)
 
 
-def test_merge_rewrites_only_the_partitions_that_lose_a_row(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
-    table.overwrite(keyed(spark, ("a/b c", 1), ("a/b c", None), ("_still", 2), ("", 3), ("007", 4)))
-    still = {row.file for row in table.read().where("key = 2").select(F.input_file_name().alias("file")).collect()}
-    deleted, inserted = numbers(spark, 1, 3, None, name="key"), keyed(spark, ("é'+%", 1))
-    table.merge(deleted, [inserted], clear=lambda values: values["part"] == "007")
-    assert_rows(table.read(), [("a/b c", None), ("_still", 2), ("é'+%", 1)])
-    assert {values["part"] for values in table.partitions()} == {"a/b c", "_still", "é'+%"}
-    assert_rows(table.read().where("key = 2").select(F.input_file_name()), [(file,) for file in still])
+def test_an_append_of_the_same_columns_rewrites_nothing(spark, target):
+    target.overwrite(numbers(spark, 1))
+    files = set(target.read().inputFiles())
+    write_table(numbers(spark, 2, 3), target, WriteSettings("append", piece_bytes=1), size_bytes=2)
+    assert files < set(target.read().inputFiles())
+    assert_rows(target.read(), [(1,), (2,), (3,)])
 
 
-def test_merge_leaves_the_files_that_lose_no_row(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path / "odd {path} [1]"))
-    table.overwrite(spark.range(0, 40, 1, 4))
-    before = set(table.read().inputFiles())
-    table.merge(delete=spark.range(3), insert=[spark.range(40, 42)])
-    assert len(before & set(table.read().inputFiles())) == 3
-    assert_rows(table.read(), zip(range(3, 42)))
-    [replaced] = table.superseded_paths()
-    assert pq.ParquetFile(replaced).read()["id"].to_pylist() == list(range(10))
+@pytest.mark.parametrize("n_renames", range(4))
+def test_a_swap_that_breaks_off_at_any_rename_leaves_the_old_or_the_new(spark, tmp_path, monkeypatch, n_renames):
+    table, move, done = ParquetTable(spark, str(tmp_path / "odd {path} [1]")), StoragePath.move_to, []
 
+    def move_until_the_fault(source, destination):
+        if len(done) == n_renames:
+            raise OSError("the storage went away")
+        done.append(move(source, destination))
 
-def test_partition_values_may_look_like_wildcards_or_escapes(spark, tmp_path):
-    table, values = ParquetTable(spark, str(tmp_path), partition_by=["part"]), ["*", "{a,b}", "}", "%2F", "a=b", "\\"]
-    table.overwrite(keyed(spark, *((value, key) for key, value in enumerate(values))))
-    table.merge(delete=numbers(spark, 2, 3, name="key"), insert=[keyed(spark, ("}", 9))])
-    assert_rows(table.read(), [("*", 0), ("{a,b}", 1), ("}", 9), ("a=b", 4), ("\\", 5)])
-    assert {partition["part"] for partition in table.partitions()} == set(values) - {"%2F"}
+    table.overwrite(numbers(spark, 1))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="went away"):
+        patched.setattr(StoragePath, "move_to", move_until_the_fault)
+        table.overwrite(numbers(spark, 2))
+    table.merge(delete=numbers(spark), insert=numbers(spark, 3))
+    assert sorted(pq.read_table(table.path)["n"].to_pylist()) == [2 if n_renames else 1, 3]
 
 
-def test_rows_are_found_for_deletion_whatever_their_folder_is_called(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
-    values = ["é", "🚧", "a+b", "a:b", "#?", "a\u00a0b"]
-    table.overwrite(keyed(spark, *((value, key) for value in values for key in (1, 2))))
-    table.merge(delete=numbers(spark, 1, name="key"))
-    assert_rows(table.read(), [(value, 2) for value in values])
+def test_merge_deletes_by_key_and_adds_rows_by_name(spark, target):
+    target.overwrite(local_table(spark, [("a", 1), ("b", 1), ("c", None), ("d", 2)], "part string, key int"))
+    target.merge(numbers(spark, 1, None, name="key"), spark.sql("SELECT 1 AS KEY, true AS new"))
+    assert_rows(target.read(), [("c", None, None), ("d", 2, None), (None, 1, True)])
 
 
-def test_a_table_that_loses_every_row_keeps_its_columns(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
-    table.overwrite(keyed(spark, ("a", 1)))
-    table.merge(delete=numbers(spark, 1, name="key"))
-    assert (table.read().columns, table.read().count(), table.partitions()) == (["part", "key"], 0, [])
+def test_a_table_that_loses_every_row_keeps_its_columns(spark, target):
+    target.overwrite(local_table(spark, [("a", 1)], "part string, key int"))
+    target.merge(delete=numbers(spark, 1, name="key"))
+    assert (target.read().columns, target.read().count()) == (["part", "key"], 0)
 
 
-def test_many_small_loads_are_folded_into_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(parquet, "MAX_LOADS", 3)
-    table = ParquetTable(spark, str(tmp_path), partition_by=["part"])
-    for key in range(4):
-        table.merge(insert=[keyed(spark, ("a", key))])
-    assert len(table.version().loads) == 1
-    assert_rows(table.read(), [("a", key) for key in range(4)])
+def test_a_transactional_format_gets_one_merge_statement(spark, tmp_path, monkeypatch):
+    """Spark ships no such format. So Spark only parses the statement, and DuckDB runs it on the same rows."""
+    dataset, other = CatalogDataset(spark, f"test_{uuid.uuid4().hex}", location=str(tmp_path)), duckdb.connect()
+    dataset.create()
+    table, run = dataset.table("t"), spark.sql
+    table.overwrite(local_table(spark, [(1, "old"), (1, "old"), (2, "old"), (None, "old")], "key int, `a b` string"))
+    other.from_arrow(table.read().toArrow()).create("t")
 
+    def run_merge_elsewhere(statement: str):
+        if "MERGE INTO" not in statement:
+            return run(statement)
+        spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        view = statement.partition("USING ")[2].split()[0]
+        other.from_arrow(spark.table(view).toArrow()).create(view)
+        return other.sql(statement.replace(table.name, "t").replace("`", '"'))
 
-def test_folding_spares_a_large_load(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(parquet, "MAX_LOADS", 3)
-    table = ParquetTable(spark, str(tmp_path))
-    table.overwrite(spark.range(0, 8, 1, 4))
-    large = set(table.read().inputFiles())
-    for number in range(8, 11):
-        table.merge(insert=[spark.range(number, number + 1, 1, 1)])
-    assert len(table.version().loads) == 2
-    assert large < set(table.read().inputFiles())
-    assert_rows(table.read(), zip(range(11)))
+    monkeypatch.setattr(spark, "sql", run_merge_elsewhere)
+    dataset.transactional = True
+    table.merge(numbers(spark, 1, 1, 5, None, name="key"), local_table(spark, [("new", 1)], "`a b` string, key int"))
+    assert other.sql("FROM t ORDER BY ALL").fetchall() == [(1, "new"), (2, "old"), (None, "old")]
 
 
 def test_odd_table_names_stay_inside_the_dataset(spark, tmp_path):
@@ -189,14 +185,18 @@ def test_odd_table_names_stay_inside_the_dataset(spark, tmp_path):
     assert os.listdir(tmp_path) == ["dataset"]
 
 
-@pytest.mark.parametrize("max_shuffled_pieces", [10, 2])
-def test_pieces_are_even_files(spark, tmp_path, max_shuffled_pieces):
-    table = ParquetTable(spark, str(tmp_path))
-    settings = WriteSettings(piece_bytes=100, max_shuffled_pieces=max_shuffled_pieces)
-    write_table(spark.range(0, 1000, 1, 1), table, settings, size_bytes=401)
-    counts = [row["count"] for row in table.read().groupBy("_metadata.file_name").count().collect()]
-    assert len(counts) == 5
-    assert all(abs(count - 200) <= 4 for count in counts)
+@pytest.mark.parametrize("max_tasks", [1, 3, 10, 50])
+def test_uneven_input_gives_exactly_one_even_file_per_piece(spark, tmp_path, max_tasks):
+    rows = spark.range(0, 2000, 1, 1).union(spark.range(2000, 2007, 1, 2)).union(spark.range(2007, 2990, 1, 1))
+    write_table(rows, ParquetTable(spark, str(tmp_path)), WriteSettings(piece_bytes=100, max_tasks=max_tasks), 901)
+    counts = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*.parquet")]
+    assert len(counts) == 10 and all(abs(count - 299) <= 3 for count in counts)
+    assert_rows(spark.read.parquet(str(tmp_path)), zip(range(2990)))
+
+
+def test_an_empty_table_with_a_stale_size_can_still_be_read(spark, target):
+    write_table(numbers(spark), target, WriteSettings(piece_bytes=1), size_bytes=5)
+    assert (target.read().columns, target.read().count()) == (["n"], 0)
 
 
 class NeverStarts(ParquetTable):
@@ -230,9 +230,64 @@ def test_a_write_that_shows_late_is_confirmed(spark, tmp_path, monkeypatch):
     assert write_table(numbers(spark, 1), DropsTheWrite(spark, str(tmp_path))).check.verified
 
 
-def test_connector_loads_directly_unless_it_has_a_bucket():
-    assert connector_options()["writeMethod"] == "direct"
-    assert list(connector_options("made-up-bucket").values()) == ["made-up-bucket"]
+def spy_on(monkeypatch, method: str) -> list[tuple]:
+    """The (destination, keywords) of each call of one of the writer's methods."""
+    calls, original = [], getattr(DataFrameWriter, method)
+
+    def spy(writer, destination, **keywords):
+        calls.append((destination, keywords))
+        return original(writer, destination, **keywords)
+
+    monkeypatch.setattr(DataFrameWriter, method, spy)
+    return calls
+
+
+@pytest.mark.parametrize(
+    ("bucket", "expected"),
+    [
+        (None, {"writeMethod": "direct", "allowFieldAddition": "true", "allowFieldRelaxation": "true"}),
+        ("made-up-bucket", {"temporaryGcsBucket": "made-up-bucket"}),
+    ],
+)
+def test_format_and_options_reach_the_writer(spark, tmp_path, monkeypatch, bucket, expected):
+    by_name, by_id = spy_on(monkeypatch, "saveAsTable"), spy_on(monkeypatch, "save")
+    catalog = CatalogDataset(spark, f"test_{uuid.uuid4().hex}", "orc", connector_options(bucket), str(tmp_path))
+    catalog.create()
+    connector = ConnectorDataset("project.data", "noop", lambda _: None, connector_options(bucket))
+    for dataset in (catalog, catalog, connector):
+        write_table(numbers(spark, 1), dataset.table("t"), WriteSettings("append"))
+    assert [keywords.items() >= {"format": "orc", **expected}.items() for _, keywords in by_name] == [True, True]
+    assert by_id == [("project.data.t", {"format": "noop", "mode": "append", **expected})]
+
+
+@pytest.mark.parametrize(
+    ("days", "verified"),
+    [([None, 1], True), ([1, None, 1, 2], True), ([1] * 4, False), ([1, None, None, None], False), ([None] * 4, False)],
+)
+def test_a_table_without_files_is_judged_by_the_times_that_it_reports(spark, days, verified):
+    times = iter([day and datetime(2024, 1, day) for day in days])
+    table = ConnectorDataset("data", "noop", lambda _: next(times)).table("t")
+    try:
+        check = write_table(numbers(spark, 1, 2), table, AT_ONCE).check
+    except UnconfirmedWriteError as error:
+        check = error.check
+    assert (check.verified, check.n_sent, check.n_looks) == (verified, 2, len(days) - 1)
+
+
+def test_a_catalog_table_can_report_its_own_time(spark):
+    stalled = CatalogDataset(spark, f"test_{uuid.uuid4().hex}", modified_at=lambda _: datetime(2024, 1, 1))
+    stalled.create()
+    with pytest.raises(UnconfirmedWriteError, match="was not modified"):
+        write_table(numbers(spark, 1), stalled.table("t"), AT_ONCE)
+
+
+def test_replacing_a_managed_table_deletes_none_of_its_data(spark, tmp_path):
+    dataset = CatalogDataset(spark, f"test_{uuid.uuid4().hex}", location=str(tmp_path))
+    dataset.create()
+    numbers(spark, 1).write.saveAsTable(dataset.table("t").name)
+    for value in (2, 3):
+        write_table(numbers(spark, value), dataset.table("t"))
+    assert [dataset.table(name).read().collect() for name in dataset.table_names()] == [[(3,)], [(1,)]]
 
 
 def test_intermediate_tables_live_in_the_shared_folder(spark):
@@ -244,6 +299,14 @@ def test_intermediate_tables_live_in_the_shared_folder(spark):
     assert not any(map(os.path.exists, files))
 
 
+def test_a_block_clears_its_own_intermediate_tables_and_no_others(spark):
+    outer = materialize(numbers(spark, 1))
+    with clearing_scratch():
+        files = [file.removeprefix("file://") for file in materialize(outer).inputFiles()]
+    assert files and not any(map(os.path.exists, files))
+    assert_rows(outer, [(1,)])
+
+
 def test_settings_are_restored(spark):
     key = "spark.sql.caseSensitive"
     with session_settings(spark, {key: "true"}):

@@ -14,6 +14,7 @@ from quayside.queries.streams_sql import STREAM_ISSUE_UPSERT_SQL
 from quayside.session import local_table
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sinks.parquet import ParquetTable
+from quayside.sources.folder import stream_table
 from quayside.streaming.appends import append_table, land_pages
 from quayside.streaming.monitors import watch_feed_health, watch_fields
 from quayside.streaming.runner import await_all, rows_per_batch
@@ -69,16 +70,14 @@ def test_batch_boundaries_and_arrival_order_do_not_matter(spark, inbox, odd_dir,
 
 
 def test_a_batch_that_broke_off_is_repeated_without_doubles(spark, inbox, tmp_path, monkeypatch):
-    tables, publish = IssueTables(spark, str(tmp_path / "warehouse")), ParquetTable._publish
+    tables = IssueTables(spark, str(tmp_path / "warehouse"))
 
-    def fail_at_the_ledger(table, *arguments):
-        if table.path.endswith("ledger"):
-            raise OSError("the storage went away")
-        publish(table, *arguments)
+    def fail(*_):
+        raise OSError("the storage went away")
 
     inbox.land(feed_of(spark, record("T-1"), None))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
-        patched.setattr(ParquetTable, "_publish", fail_at_the_ledger)
+        patched.setattr(tables.ledger, "overwrite", fail)
         upsert(spark, inbox, tables)
     upsert(spark, inbox, tables)
     assert (tables.read().count(), tables.quarantine.read().count()) == (1, 1)
@@ -127,3 +126,11 @@ def test_a_resumed_append_reports_only_its_own_rows(spark, tmp_path, caplog):
         assert rows_per_batch(query) == {batch: ids.count()}
         assert caplog.text.count(f"batch {batch}: {ids.count()} rows") == 1
     assert_rows(spark.read.parquet(target), [(number, number / 2) for number in range(5)])
+
+
+def test_a_backlog_of_files_is_taken_in_batches_of_bounded_size(spark, tmp_path):
+    spark.range(0, 30, 1, 3).write.parquet(str(tmp_path / "numbers.parquet"))
+    rows = stream_table(spark, str(tmp_path), "numbers", batch_bytes=1)
+    query = append_table(rows, str(tmp_path / "copy"), str(tmp_path / "checkpoint"))
+    await_all(query)
+    assert rows_per_batch(query) == {0: 10, 1: 10, 2: 10}
