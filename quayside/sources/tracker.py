@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from quayside.functions.times import TRACKER_ZONE, cursor_text
 from quayside.operators.cursor import with_cursor
 from quayside.operators.pages import audit_scans, outline_pages, unpack_pages
+from quayside.operators.schemas import union_by_name
 from quayside.scratch import materialize
-from quayside.session import local_table
+from quayside.session import collect_metadata, local_table
 from quayside.sources.tracker_client import FETCHED_COLUMNS, TrackerClient
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ class IncompleteHarvestError(RuntimeError):
 class Tracker:
     """The tracker behind `client`, asked over at most `connections` at a time. It searches in time zone `zone`.
 
-    A harvest during which issues moved between pages is made again, up to `attempts` times in all.
+    A project's scan during which issues moved between pages is made again, up to `attempts` times in all.
     """
 
     def __init__(
@@ -64,14 +65,18 @@ class Tracker:
 
         A failed request or an incomplete scan raises an error here, before any table is written.
         """
-        scans = self._scans(projects, marks)
+        scans, complete = self._scans(projects, marks), []
         for _ in range(self.attempts):
             pages = self._pages(scans)
-            gap = audit_scans(pages).where("NOT complete").join(scans, "scan_id").first()
-            if gap is None:
-                return pages
-            log.warning("Issues of %s moved between pages during the harvest", gap.project_key)
-        raise IncompleteHarvestError(f"{gap.project_key}: received {gap.n_keys} of {gap.announced} issues")
+            gaps = collect_metadata(audit_scans(pages).where("NOT complete").join(scans, "scan_id"), "projects")
+            has_gap = F.col("scan_id").isin([gap.scan_id for gap in gaps])
+            complete.append(pages.where(~has_gap))
+            if not gaps:
+                return union_by_name(complete)
+            shortfalls = "; ".join(f"{gap.project_key}: received {gap.n_keys} of {gap.announced}" for gap in gaps)
+            log.warning("Issues moved between pages during the harvest. %s", shortfalls)
+            scans = scans.where(has_gap)
+        raise IncompleteHarvestError(shortfalls)
 
     def _pages(self, scans: DataFrame) -> DataFrame:
         """The first pages tell how many issues there are, so the others can be fetched side by side."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import re
 import sys
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import product
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlparse
 
@@ -15,10 +17,11 @@ from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from quayside.plans.issue_sync import SyncSettings, sync_issues
+from quayside.session import local_table
 from quayside.sinks.issue_tables import IssueTables
 from quayside.sources.tracker import IncompleteHarvestError, Tracker
 from quayside.sources.tracker_client import TrackerClient
-from tests.support import record
+from tests.support import assert_rows, record
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -81,14 +84,30 @@ def test_a_second_harvest_fetches_only_what_changed(spark, tables):
 def test_a_fetch_error_comes_before_any_write(spark, tables):
     with pytest.raises(PySparkException, match="Forbidden"):
         sync_issues(Tracker(spark, client_of(Answers(issues(250), fails_at=200))), tables, SyncSettings(["T"]))
-    assert not tables.store.exists()
+    assert not tables.names()
 
 
 def test_a_harvest_that_skipped_an_issue_is_refused(spark, tables):
     tracker = Tracker(spark, client_of(Answers(issues(250), skips_at=100)), attempts=2)
     with pytest.raises(IncompleteHarvestError, match="T: received 249 of 250"):
         sync_issues(tracker, tables)
-    assert not tables.store.exists()
+    assert not tables.names()
+
+
+def test_only_the_incomplete_scan_is_made_again(spark, tmp_path):
+    def answer(request) -> bytes:
+        asked = dict(parse_qsl(urlparse(request.full_url).query))
+        project = asked["jql"].split('"')[1]
+        if asked["startAt"] == "0":
+            (tmp_path / f"{project}-{uuid.uuid4()}").touch()
+        is_first_try = len(list(tmp_path.glob(f"{project}-*"))) == 1
+        tracker = Answers(issues(150), skips_at=100 if project == "U" and is_first_try else None)
+        return json.dumps(tracker.search(asked | {"jql": asked["jql"].replace('"U"', '"T"')})).encode()
+
+    marks = local_table(spark, [], "project_key string, cursor timestamp_ntz")
+    records = Tracker(spark, client_of(answer)).records(["T", "U"], marks)
+    assert_rows(records.select("project_key", "jira"), product("TU", [issue["key"] for issue in issues(150)]))
+    assert sorted(scan.name[0] for scan in tmp_path.iterdir()) == ["T", "U", "U"]
 
 
 @pytest.mark.parametrize(("status", "n_requests"), [(429, 3), (503, 3), (401, 1)])
