@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.keyed import join_per_key
+from quayside.operators.schemas import union_by_name
 from quayside.scratch import Scratch
 
 # Around a cycle a lead doubles with every pass. This stops it short of overflow, far above any real wave.
@@ -117,6 +118,13 @@ def _substitute_needs(bounds: DataFrame) -> DataFrame:
     )
 
 
+def _with_use(bounds: DataFrame) -> DataFrame:
+    """Add `in_use`, which is false for the one row of a finished node that no other needs any more."""
+    waiting = bounds.where("needs IS NOT NULL").withColumn("in_use", F.lit(True))
+    involved = waiting.selectExpr("explode(array(node, needs)) AS node", "in_use").distinct()
+    return bounds.where("needs IS NULL").join(involved, "node", "left").fillna(False, ["in_use"]).unionByName(waiting)
+
+
 def dependency_waves(nodes: DataFrame, needs: DataFrame) -> DataFrame:
     """(`node`, `wave`) for distinct nodes: 0 without dependencies, else one more than the latest of them.
 
@@ -128,6 +136,15 @@ def dependency_waves(nodes: DataFrame, needs: DataFrame) -> DataFrame:
         edges = edges.join(nodes.withColumnRenamed("node", end), end, "left_semi")
     floors = nodes.selectExpr("node", "NULL AS needs", "0L AS lead")
     start = edges.selectExpr("node", "needs", "1L AS lead").union(floors).selectExpr("*", "0L AS met")
+    finished, scratch = [], Scratch(nodes.sparkSession, "waves")
+
+    def step(bounds: DataFrame) -> DataFrame:
+        """Finished nodes are written once, and not carried from pass to pass."""
+        flagged = _with_use(bounds)
+        finished.append(scratch.hold(flagged.where("NOT in_use").drop("in_use")))
+        return _substitute_needs(flagged.where("in_use").drop("in_use"))
+
     # Once a pass meets no need, every unfinished node waits for another unfinished one.
-    settled = _settle(start, _substitute_needs, F.expr("if(count(needs) > 0, 1 + sum(met), 0)"))
-    return settled.groupBy("node").agg(F.expr("if(count(needs) = 0, int(max(lead)), NULL) AS wave"))
+    rest = _settle(start, step, F.expr("if(count(needs) > 0, 1 + sum(met), 0)"))
+    bounds = union_by_name([*finished, rest])
+    return bounds.groupBy("node").agg(F.expr("if(count(needs) = 0, int(max(lead)), NULL) AS wave"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.json_text import may_hold_member
 from quayside.functions.json_values import elements_at, integer_at, is_object, length_at, string_at
 from quayside.operators.columns import with_costly_columns
-from quayside.operators.keyed import join_per_key, latest_per_key
+from quayside.operators.keyed import join_lookup, join_per_key, latest_per_key
 from quayside.operators.parsing import with_json_object
 from quayside.operators.records import rejection_reason, with_issue_identity
 from quayside.operators.sequence import with_sequence
@@ -76,8 +76,7 @@ def _scan_ends(outlines: DataFrame) -> DataFrame:
 def pages_before_end(pages: DataFrame) -> DataFrame:
     """All pages, retried and unreadable ones too, that lie before the end of their scan."""
     maybe_last = pages.where(may_hold_member(F.col("body"), "issues", r"\[\s*+\]"))
-    ends = materialize(_scan_ends(outline_pages(maybe_last)))
-    return pages.join(ends, "scan_id", "left").where(_BEFORE_END).drop("end_at")
+    return join_lookup(pages, _scan_ends(outline_pages(maybe_last)), ["scan_id"]).where(_BEFORE_END).drop("end_at")
 
 
 def _counting(outlines: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.keyed import join_lookup
 from quayside.scratch import materialize
 
 # Upload time is a fixed overhead plus a cost per byte, which on log scales is a bent line. These
@@ -15,6 +16,8 @@ _BENDS = {"size_bytes": (0, 5, 6, 7, 8, 9), "source_rows": (0, 3, 4, 5, 6, 7)}
 
 # A word counts as if it had also been seen in this many issues of average type.
 _SMOOTHING = 10
+
+# Every example has this term, so its counts are those of the types.
 _COMMON_TERM = ""
 
 
@@ -42,31 +45,24 @@ def predict_upload_seconds(past: DataFrame, planned: DataFrame) -> DataFrame:
     return predicted.selectExpr(*planned.columns, "exp(least(greatest(prediction, -700), 700)) AS predicted_seconds")
 
 
-def _terms() -> Column:
-    """What speaks for a type: the distinct words of the summary, the project, and a term that all issues have."""
+def _terms(*more: str) -> Column:
+    """What speaks for a type: the distinct words of the summary, the project, and any `more`."""
     words = F.regexp_extract_all(F.lower(F.coalesce("summary", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    others = F.array(F.concat(F.lit("project "), "project_key"), F.lit(_COMMON_TERM))
+    others = F.array(F.concat(F.lit("project "), "project_key"), *map(F.lit, more))
     return F.explode(F.array_union(words, others)).alias("term")
 
 
-def _term_weights(examples: DataFrame) -> DataFrame:
+def _term_weights(counts: DataFrame) -> DataFrame:
     """Naive Bayes as a table of (`term`, `suggested_type`, `weight`, `prior`).
 
     Each term's counts are smoothed towards the overall shares of the types. A pair that was never
     seen then weighs exactly nothing, and needs no row.
     """
-    pairs = examples.select(_terms(), "type_name")
-    counts = materialize(pairs.groupBy("term", "type_name").agg(F.count("*").alias("n")))
     weight = f"log1p(n / {_SMOOTHING} / share) AS weight"
     per_type = counts.where(F.col("term") == _COMMON_TERM)
     shares = per_type.select("type_name", (F.col("n") / per_type.agg(F.sum("n")).scalar()).alias("share"))
-    # An issue without any known term gets the commonest type, so that alone has to be a candidate for all.
-    fallback = per_type.orderBy(F.desc("n"), "type_name").limit(1).withColumn("n", F.lit(0))
-    return (
-        counts.where(F.col("term") != _COMMON_TERM)
-        .union(fallback)
-        .join(shares, "type_name")
-        .selectExpr("term", "type_name AS suggested_type", weight, "ln(share) AS prior")
+    return join_lookup(counts.where(F.col("term") != _COMMON_TERM), shares, ["type_name"]).selectExpr(
+        "term", "type_name AS suggested_type", weight, "ln(share) AS prior"
     )
 
 
@@ -76,12 +72,21 @@ def suggest_types(examples: DataFrame, issues: DataFrame) -> DataFrame:
     `examples` have those two columns and their `type_name`. Without any, the suggestion is null.
     The model stays a table, so its vocabulary needs no limit.
     """
+    pairs = examples.select(_terms(_COMMON_TERM), "type_name")
+    counts = materialize(pairs.groupBy("term", "type_name").agg(F.count("*").alias("n")))
+    # The commonest type needs no term to be a candidate, so it enters after the join.
+    commonest, its_surprise = (
+        counts.where(F.col("term") == _COMMON_TERM)
+        .selectExpr("min_by(type_name, (-n, type_name))", "round(-ln(max(n) / sum(n)), 9)")
+        .first()
+    )
+    fallback = F.struct(F.lit(its_surprise).alias("surprise"), F.lit(commonest).alias("suggested_type"))
     issue = [name for name in issues.columns if name != "summary"]
     return (
-        issues.select(*issue, _terms())
-        .join(materialize(_term_weights(examples)), "term", "left")
+        join_lookup(issues.select(*issue, _terms()), _term_weights(counts), ["term"])
         .groupBy(*issue, "suggested_type")
         .agg(F.expr("round(-sum(weight) - max(prior), 9) AS surprise"))
         .groupBy(*issue)
-        .agg(F.expr("min_by(suggested_type, nvl2(surprise, (surprise, suggested_type), NULL)) AS suggested_type"))
+        .agg(F.expr("min(nvl2(surprise, (surprise, suggested_type), NULL)) AS best"))
+        .select(*issue, F.least("best", fallback)["suggested_type"].alias("suggested_type"))
     )

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import graphs
 from quayside.operators.graphs import connected_groups, dependency_waves, trace_roots
 from quayside.operators.keyed import drop_copies, join_lookup, latest_per_key
 from quayside.operators.ranges import balanced_ranges
@@ -115,6 +116,15 @@ def test_waves_of_long_chains_and_cycles(spark):
     assert_rows(found, [(node, waves.get(node)) for node in nodes])
 
 
+def test_finished_nodes_are_not_carried_through_later_passes(spark, monkeypatch):
+    carried, substitute = [], graphs._substitute_needs
+    monkeypatch.setattr(graphs, "_substitute_needs", lambda rows: carried.append(rows.count()) or substitute(rows))
+    ladder = [(node, node // 2 * 2 - step) for node in range(2, 10) for step in (1, 2)]
+    found = dependency_waves(spark.range(500).toDF("node"), local_table(spark, ladder, "node long, needs long"))
+    assert_rows(found, [(node, node // 2 if node < 10 else 0) for node in range(500)])
+    assert carried == sorted(carried, reverse=True) and carried[0] == 10 + len(ladder)
+
+
 @pytest.mark.parametrize(
     ("keys", "key_type"),
     [
