@@ -66,6 +66,11 @@ def mention_pattern(with_names: Column) -> Column:
     return F.when(with_names, _START + _any_of([*forms, _NAME_WORD]) + _END).otherwise(_START + _any_of(forms) + _END)
 
 
+def may_mention(text: Column) -> Column:
+    """False only for a text without entities. This is several times cheaper than looking for them."""
+    return F.coalesce(text.rlike(r"[\d@:]") | text.rlike("A[KS]IA") | text.rlike(_PERSON), F.lit(False))
+
+
 def look_up(table: Mapping[str, str], key: Column) -> Column:
     """`table[key]`, or null. Keys and values have no commas or colons."""
     return F.try_element_at(F.str_to_map(F.lit(",".join(map(":".join, table.items())))), key)

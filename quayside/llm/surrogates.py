@@ -7,6 +7,8 @@ it keeps the gender and the script of a name.
 Draws are checked against each other and against all real entities. One that collides is drawn
 again, so two entities never share a surrogate and no surrogate is someone's real value. Only
 common given names are exempt from the latter: they trade places with each other.
+
+Texts that cannot hold an entity are neither searched nor shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from quayside.llm.entities import (
     iban_remainder,
     look_up,
     luhn_remainder,
+    may_mention,
     mention_pattern,
 )
 from quayside.llm.person_names import ENDINGS, FEMALE_SURNAME_ENDING, GIVEN_NAMES, SOUNDS
@@ -202,7 +205,9 @@ def replace_personal_data(
     Where a format has too few free values, such as addresses of four single digits, surrogates get
     longer than their originals rather than collide.
     """
-    mentions = hold(find_mentions(docs, row_key(["text"])).withColumn("entity", F.struct("kind", "value")))
+    text = F.col("text").cast("string")
+    suspects, others = docs.where(may_mention(text)), docs.where(~may_mention(text))
+    mentions = hold(find_mentions(suspects, row_key(["text"])).withColumn("entity", F.struct("kind", "value")))
     entities = hold(mentions.groupBy("kind", "value").agg(F.count("*").alias("n_rows")))
     surrogates = assign_surrogates(entities, key).selectExpr("struct(kind, value) AS entity", "surrogate", "n_rows")
     replacement = F.concat("lead", _written_like(F.col("written"), F.col("kind"), F.col("surrogate")))
@@ -219,9 +224,10 @@ def replace_personal_data(
         .groupBy(F.col("key").alias(owner))
         .agg(summary.alias(name))
     )
-    text, edits = F.col("text").cast("string"), F.col(name)
-    joined = docs.join(per_document, row_key(["text"]) == F.col(owner), "left")
-    result = joined.withColumn("text", F.when(edits.isNull(), text).otherwise(_rewritten(text, edits)))
+    # The edits grow with the corpus, so they are never broadcast.
+    joined = suspects.join(per_document.hint("merge"), row_key(["text"]) == F.col(owner), "left")
+    result, edits = joined.unionByName(others, allowMissingColumns=True), F.col(name)
+    result = result.withColumn("text", F.when(edits.isNull(), text).otherwise(_rewritten(text, edits)))
     if length_column:
         result = result.withColumn(length_column, F.nvl2(edits, F.length(text), F.col(length_column)))
     if report:
