@@ -51,7 +51,7 @@ _OPEN, _COPIED, _CONTESTED = 0, 1, 2
 _SETTLED_TOGETHER = 16 << 20
 
 _ROW = ["doc_id", "text_hash"]
-_MARKS = "key long, detail long, doc_id long, text_hash int, position int, verdict byte"
+_MARKS = "key long, detail long, doc_id long, text_hash int, positions array<int>, verdict byte"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, text binary"
 
 
@@ -119,21 +119,25 @@ class _Cover:
         }
 
 
-def _settle_nearby(marks: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _settle_nearby(marks: dict[str, np.ndarray], positions: np.ndarray) -> pa.RecordBatch:
     """Judge each mark against the earliest document of this batch that has its key.
 
     Only that document's marks can still matter to other batches. The others go on under keys of
-    their own, so a passage in a third of all documents sends a few rows per batch to its task.
+    their own, and a document's equal marks travel as one row. So a passage in a third of all
+    documents sends a row or two per batch to its task, however often each of them repeats it.
     """
     order = np.lexsort((marks["doc_id"], marks["key"]))
-    marks = {name: values[order] for name, values in marks.items()}
+    ordered = {name: values[order] for name, values in marks.items()}
+    starts = np.flatnonzero(run_starts(*ordered.values()))
+    grouped = pa.ListArray.from_arrays(np.append(starts, len(order)), positions[order])
+    marks = {name: values[starts] for name, values in ordered.items()}
     opens_group = run_starts(marks["key"])
     group, firsts = np.cumsum(opens_group) - 1, np.flatnonzero(opens_group)
     later = marks["doc_id"] > marks["doc_id"][firsts][group]
     differs = marks["detail"] != marks["detail"][firsts][group]
     contested = np.bincount(group[differs], minlength=len(firsts))[group] > 0
     verdict = np.select([later & ~differs, contested], [_COPIED, _CONTESTED], _OPEN).astype(np.int8)
-    return pa.record_batch(marks | {"key": pa.array(marks["key"], mask=later), "verdict": verdict})
+    return pa.record_batch(dict(marks, key=pa.array(marks["key"], mask=later), positions=grouped, verdict=verdict))
 
 
 def _judge(texts: DataFrame, mark: Callable[[_Words, dict], tuple]) -> DataFrame:
@@ -147,7 +151,7 @@ def _judge(texts: DataFrame, mark: Callable[[_Words, dict], tuple]) -> DataFrame
             keys, details, positions = zip(*(mark(_Words(row["text"]), row) for row in part.to_pylist()))
             owners = {name: np.repeat(part[name].to_numpy(), list(map(len, keys))) for name in _ROW}
             hashes = {"key": np.concatenate(keys), "detail": np.concatenate(details)}
-            yield _settle_nearby(hashes | owners | {"position": np.concatenate(positions, dtype=np.int32)})
+            yield _settle_nearby(hashes | owners, np.concatenate(positions, dtype=np.int32))
 
     marks = texts.where("doc_id IS NOT NULL").mapInArrow(emit, _MARKS)
     by_age = Window.partitionBy("key").orderBy("doc_id")
@@ -158,9 +162,10 @@ def _judge(texts: DataFrame, mark: Callable[[_Words, dict], tuple]) -> DataFrame
     )
     verdict = F.when(copied | (F.col("verdict") == _COPIED), _COPIED).when(contested, _CONTESTED)
     return (
-        marks.withColumn("key", F.coalesce("key", F.xxhash64(*_ROW, "position")))
-        .select(*_ROW, "position", verdict.alias("verdict"))
+        marks.withColumn("key", F.coalesce("key", F.xxhash64(*_ROW, "positions")))
+        .withColumn("verdict", verdict)
         .where("verdict IS NOT NULL")
+        .select(*_ROW, "verdict", F.explode_outer("positions").alias("position"))
         .groupBy(*_ROW)
         .agg(
             F.expr(f"collect_set(position) FILTER (WHERE verdict = {_COPIED}) AS copied"),
