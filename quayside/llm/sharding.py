@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.tables import content_hash, let, shuffle_partitions, unused_name
 
-# Ranges are dealt to tasks by hash, so it takes several per task to even the tasks out.
-_RANGES_PER_TASK = 8
+_LEAST_KEY = -(2**63)
+_MAX_SKETCH_SIZE = 2**16 - 1
 
 
 @dataclass(frozen=True)
@@ -81,38 +81,49 @@ def _longs(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
 
 
-def _range_of(key: Column, bounds: Sequence[int]) -> Column:
-    """How many of the sorted `bounds` lie below `key`, by binary search. None lie below null."""
+def _count_bounds(bounds: Sequence[int], passes: Callable[[Column], Column]) -> Column:
+    """How many of the sorted `bounds` pass a test that holds for the lower ones, by binary search."""
     strides = [1 << power for power in reversed(range(len(bounds).bit_length()))]
 
     def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(_longs(bounds), (count + stride - 1).cast("int")) < key, count + stride).otherwise(count)
+        return F.when(passes(F.get(_longs(bounds), (count + stride - 1).cast("int"))), count + stride).otherwise(count)
 
     return F.aggregate(_longs(strides), F.lit(0).cast("long"), advance)
 
 
+def _range_of(key: Column, tie_break: Column, bounds: Sequence[int]) -> Column:
+    """A row's range, which rises with (`key`, `tie_break`). A key that is several bounds spans their ranges."""
+    first = _count_bounds(bounds, lambda bound: bound < key)
+    if len(set(bounds)) == len(bounds):
+        return first.cast("int")
+    n_ranges = _count_bounds(bounds, lambda bound: bound <= key) - first + 1
+    return (first + F.shiftright((F.shiftright(tie_break, 32) + 2**31) * n_ranges, 32)).cast("int")
+
+
 def number_rows(rows: DataFrame, name: str, key: str = "doc_id") -> tuple[DataFrame, int]:
     """`rows` with their numbers from 0 in the order of the integer `key`, and their count.
 
-    Ranges of keys are counted from that column alone, and then numbered side by side from their
-    offsets. The ranges come from estimated quantiles, but the numbers do not depend on them.
+    Ranges of keys are counted, and then numbered side by side from their offsets. The ranges come
+    from estimated quantiles, but the numbers do not depend on them.
     """
-    n_ranges = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    number = F.col(key).cast("long")
+    n_ranges = max(2, shuffle_partitions(rows.sparkSession))
+    order = F.coalesce(F.col(key).cast("long"), F.lit(_LEAST_KEY)), content_hash(rows.columns)
+    sketch = F.kll_sketch_agg_bigint(order[0], min(_MAX_SKETCH_SIZE, 20 * n_ranges))
     fractions = F.from_json(F.lit(json.dumps([at / n_ranges for at in range(1, n_ranges)])), "array<double>")
-    bounds = sorted(set(rows.agg(F.percentile_approx(number, fractions, 4 * n_ranges)).first()[0] or ()))
-    ranged = rows.withColumn(name, _range_of(number, bounds))
+    bounds = rows.agg(F.when(F.count("*") > 0, F.kll_sketch_get_quantile_bigint(sketch, fractions))).first()[0]
+    ranged = rows.withColumn(name, _range_of(*order, bounds or ()))
     counts = dict(ranged.groupBy(name).count().collect())
-    *offsets, total = accumulate((counts.get(at, 0) for at in range(len(bounds) + 1)), initial=0)
-    within = F.row_number().over(Window.partitionBy(name).orderBy(number, content_hash(rows.columns)))
-    return ranged.withColumn(name, F.get(_longs(offsets), F.col(name).cast("int")) + within - 1), total
+    *offsets, total = accumulate((counts.get(at, 0) for at in range(n_ranges)), initial=0)
+    within = F.row_number().over(Window.partitionBy(name).orderBy(*order))
+    dealt = ranged.repartitionById(n_ranges, F.col(name))
+    return dealt.withColumn(name, F.get(_longs(offsets), F.col(name)) + within - 1), total
 
 
 def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """Add `shard`, from 0 to `n_shards` - 1, and `slot`, which counts from 0 in each shard without gaps.
 
     The shards' row counts are at most one apart. The result depends on the rows and the seed alone,
-    not on their partitioning. Null keys are numbered first, rows with equal keys in the order of a
+    not on their partitioning. A null key counts as the least, rows with equal keys are ordered by a
     hash of their columns, and each repeated row gets a slot of its own. Equal texts are scattered
     like any others. The rows are shuffled once.
     """

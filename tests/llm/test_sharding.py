@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.llm import queries
 from quayside.llm.sharding import FeistelPermutation, assign_shards, number_rows, write_shards
 from tests.llm.samples import bag
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 101, 2501])
@@ -37,6 +38,16 @@ def test_rows_are_numbered_in_the_order_of_uneven_keys(spark):
     assert bag(numbered) == bag((key, number) for number, key in enumerate(keys))
 
 
+def test_a_key_with_half_of_the_rows_spans_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, 1001, id) AS doc_id", "id")
+    numbered, _ = number_rows(rows, "number")
+    found = sorted(numbered.select("number", "doc_id", F.spark_partition_id().alias("task")).collect())
+    assert [row.number for row in found] == list(range(4000))
+    assert [row.doc_id for row in found] == sorted(row.doc_id for row in found)
+    assert max(np.bincount([row.task for row in found])) < 1100
+    assert plan_of(number_rows(rows, "number")[0]).count("Exchange") == 1
+
+
 def test_every_row_gets_a_slot_of_its_own_without_gaps(docs):
     assigned = assign_shards(docs, 7)
     assert sorted(row.slot * 7 + row.shard for row in assigned.collect()) == list(range(docs.count()))
@@ -62,4 +73,4 @@ def test_query_describes_each_text_without_python(spark, sample_dir, sample_docs
     expected = ((doc_id, len(text) + 16, zlib.crc32(text), "rows", None) for doc_id, text in texts)
     assert bag(result.drop("shard", "slot")) == bag(expected)
     assert bag(result.select("shard", "slot")) == bag((place % 40, place // 40) for place in range(1000))
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan_of(result)
