@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.llm import mcd, queries
 from quayside.llm.quality import drop_low_quality, quality_verdicts
 from tests.llm.samples import DOCUMENT_COLUMNS, bag, documents, prose, words
+from tests.support import plan_of
 
 
 def plain_counts(row) -> tuple:
@@ -94,4 +95,4 @@ def test_verdicts_agree_with_labels_that_the_method_never_sees(spark, sample_dir
     share_kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert share_kept[0] < 0.03 and share_kept[1] > 0.95
     assert labelled.where("quality = 1 AND NOT base_failed AND NOT kept").isEmpty()
-    assert "Python" not in verdicts._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan_of(verdicts)

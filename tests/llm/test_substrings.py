@@ -8,8 +8,10 @@ import random
 import pytest
 
 from quayside.llm import queries
+from quayside.llm.queries_sql import REPEATED_PASSAGES_SQL
 from quayside.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
 from tests.llm.samples import bag, documents, prose, words
+from tests.support import assert_matches_sql
 
 
 def plain_removal(rows, window: int = 50) -> list[tuple]:
@@ -78,4 +80,6 @@ def test_patchworks_of_overlapping_passages(spark, window, partitions):
 
 def test_query_digests_the_kept_words(spark, sample_dir, sample_docs):
     expected = ((*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in plain_removal(sample_docs.collect()))
-    assert bag(queries.repeated_passages(spark, sample_dir)) == bag(expected)
+    result = queries.repeated_passages(spark, sample_dir)
+    assert bag(result) == bag(expected)
+    assert_matches_sql(result, sample_dir, REPEATED_PASSAGES_SQL)

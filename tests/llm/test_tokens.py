@@ -21,6 +21,7 @@ from quayside.llm import bpe, corpus, queries
 from quayside.llm.batches import HashTable
 from quayside.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.samples import ODD_TEXTS, bag, documents
+from tests.support import plan_of
 
 BYTES = [bytes([byte]) for byte in range(256)]
 TRICKY_TEXTS = st.lists(st.text("ab th'sé1.\n\r\t▁ 東", max_size=40), min_size=1, max_size=6)
@@ -130,4 +131,4 @@ def test_counting_query_flags_long_texts_and_shuffles_nothing(spark, sample_dir,
     result = queries.document_token_counts(spark, sample_dir)
     counts = ((row, library_counter(corpus.PIECE_MODEL)(row.text)) for row in sample_docs.collect())
     assert bag(result) == bag((row.doc_id, len(row.text.encode()), count, count > 4096) for row, count in counts)
-    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(result)

@@ -15,7 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import queries, warc
+from quayside.llm.queries_sql import WARC_ROUND_TRIP_SQL
 from tests.llm.samples import bag
+from tests.support import assert_matches_sql
 
 CAPTURED = datetime(2024, 5, 1, 12, tzinfo=UTC)
 PAGE_COLUMNS = "page_id long, url string, html string"
@@ -62,7 +64,9 @@ def test_query_reports_every_page(spark, tmp_path, pages):
 
 def test_query_on_the_sample(spark, sample_dir):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet").collect()
-    assert bag(queries.warc_round_trip(spark, sample_dir)) == bag(plain_report(pages))
+    result = queries.warc_round_trip(spark, sample_dir)
+    assert bag(result) == bag(plain_report(pages))
+    assert_matches_sql(result, sample_dir, WARC_ROUND_TRIP_SQL)
 
 
 def test_each_payload_is_stored_once(archive):
