@@ -3,43 +3,54 @@
 Each pass is a few joins and aggregations whose result is written to the shared folder, so plans
 stay short and a lost executor costs one pass at most. Passes take shortcuts over what earlier
 ones found, so a chain of length n needs about log n of them. No node's neighbours are ever
-gathered in one place.
+gathered in one place, and joins on popular nodes are salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.keyed import join_per_key
+from quayside.operators.keyed import hot_keys, join_per_key, join_salted
 from quayside.operators.schemas import union_by_name
-from quayside.scratch import Scratch
+from quayside.scratch import Scratch, clearing_scratch, materialize
 
 # Around a cycle a lead doubles with every pass. This stops it short of overflow, far above any real wave.
 _LONGEST_LEAD = 2**40
 
 
-def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column) -> DataFrame:
-    """Repeat `step` until the aggregate `unsettled` is zero or stops changing."""
+def _settle(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column, may_repeat: bool = False
+) -> DataFrame:
+    """Repeat `step` until the aggregate `unsettled` is zero or, unless it `may_repeat`, stops changing."""
     before, held = None, None
     while True:
         scratch = Scratch(state.sparkSession, "pass")
-        state, measured = scratch.hold_and_measure(state, unsettled.alias("unsettled"))
+        with clearing_scratch():
+            state, measured = scratch.hold_and_measure(step(state) if held else state, unsettled.alias("unsettled"))
         if held:
             held.remove()
         now = measured["unsettled"]
-        if not now or now == before:
+        if not now or (now == before and not may_repeat):
             return state
-        before, held, state = now, scratch, step(state)
+        before, held = now, scratch
+
+
+def _popular(rows: DataFrame, *ends: str) -> DataFrame:
+    """The `hot_keys` among the nodes in the columns `ends`."""
+    nodes = rows.select(F.explode(F.array(*ends)).alias("node"))
+    return hot_keys(materialize(nodes.groupBy("node").agg(F.count("*").alias("n_rows"))), "node")
 
 
 def _double_jumps(state: DataFrame) -> DataFrame:
     """Move each node that is not yet `rooted` from its `ancestor` on to that one's ancestor."""
     further = state.selectExpr("node AS ancestor", "ancestor AS above", "depth AS more", "rooted AS ends")
-    climbing = state.where("NOT rooted").join(further, "ancestor")
-    return state.where("rooted").union(climbing.selectExpr("node", "above", "depth + more", "ends"))
+    climbing = state.where("NOT rooted")
+    climbed = join_salted(climbing, further, "ancestor", "node", hot=_popular(climbing, "ancestor"))
+    return state.where("rooted").union(climbed.selectExpr("node", "above", "depth + more", "ends"))
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
@@ -48,7 +59,8 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     A node whose parent is null or unknown is a root. On or below a cycle, root and depth are null.
     """
     known = nodes.selectExpr("node AS parent", "true AS is_child")
-    parents = nodes.where("parent IS NOT NULL").join(known, "parent", "left")
+    children = nodes.where("parent IS NOT NULL")
+    parents = join_salted(children, known, "parent", "node", "left", _popular(children, "parent"))
     start = parents.unionByName(nodes.where("parent IS NULL"), allowMissingColumns=True).selectExpr(
         "node", "if(is_child, parent, node) AS ancestor", "if(is_child, 1L, 0L) AS depth", "is_child IS NULL AS rooted"
     )
@@ -59,27 +71,33 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
 
 def _contract_stars(edges: DataFrame) -> DataFrame:
     """A large-star and a small-star step (Kiveris et al., "Connected Components in MapReduce and Beyond")."""
+    hot = _popular(edges, "high", "low")
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    edges = join_per_key(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    edges = join_salted(edges, lowest, "low", "high", "left", hot).selectExpr("high", "coalesce(lowest, low) AS low")
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = join_per_key(edges, lowest, ["high"])
+    moved = join_salted(edges, lowest, "high", "low", hot=hot)
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
+def leaders(links: DataFrame) -> DataFrame:
+    """(`node`, `leader`) for each node from which `links` (`source`, `target`) reach a lesser one: the least."""
+    edges = links.where("source != target").selectExpr(
+        "greatest(source, target) AS high", "least(source, target) AS low"
+    )
+    stars = _settle(edges.distinct(), _contract_stars, F.expr("sum(cast(xxhash64(high, low) AS decimal(38,0)))"))
+    return stars.selectExpr("high AS node", "low AS leader")
+
+
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(`node`, `leader`) for distinct nodes; the leader is the least node that links reach.
 
     `links` (`source`, `target`) hold in both directions. Those with an unknown end are ignored.
     """
-    for end in ("source", "target"):
-        links = links.join(nodes.withColumnRenamed("node", end), end, "left_semi")
-    edges = links.where("source != target").selectExpr(
-        "greatest(source, target) AS high", "least(source, target) AS low"
-    )
-    stars = _settle(edges.distinct(), _contract_stars, F.expr("sum(cast(xxhash64(high, low) AS decimal(38,0)))"))
-    return nodes.join(stars.withColumnRenamed("high", "node"), "node", "left").selectExpr(
-        "node", "coalesce(low, node) AS leader"
-    )
+    links = materialize(links.select("source", "target").where("source != target").distinct())
+    hot = _popular(links, "source", "target")
+    for end, other in permutations(("source", "target")):
+        links = join_salted(links, nodes.select(F.col("node").alias(end)), end, other, hot=hot)
+    return nodes.join(leaders(links), "node", "left").selectExpr("node", "coalesce(leader, node) AS leader")
 
 
 def _substitute_needs(bounds: DataFrame) -> DataFrame:
@@ -88,7 +106,7 @@ def _substitute_needs(bounds: DataFrame) -> DataFrame:
     A row says that the wave of `node` is at least `lead` more than that of `needs`, or at least
     `lead` if it needs nothing. So "c >= b + 1" with "b >= a + 1" and "b >= 0" becomes "c >= a + 2"
     and "c >= 1". This halves a chain in each pass, and adds no needs. `met` counts the needs that
-    turned out to be finished nodes.
+    turned out to be finished nodes in this pass.
     """
     known = (
         bounds.groupBy(F.col("node").alias("needed"))
@@ -112,6 +130,7 @@ def _substitute_needs(bounds: DataFrame) -> DataFrame:
     )
     return (
         bounds.where("needs IS NULL")
+        .withColumn("met", F.lit(0))
         .union(replaced)
         .groupBy("node", "needs")
         .agg(F.max("lead").alias("lead"), F.sum("met").alias("met"))
@@ -135,7 +154,7 @@ def dependency_waves(nodes: DataFrame, needs: DataFrame) -> DataFrame:
     for end in ("node", "needs"):
         edges = edges.join(nodes.withColumnRenamed("node", end), end, "left_semi")
     floors = nodes.selectExpr("node", "NULL AS needs", "0L AS lead")
-    start = edges.selectExpr("node", "needs", "1L AS lead").union(floors).selectExpr("*", "0L AS met")
+    start = edges.selectExpr("node", "needs", "1L AS lead").union(floors).selectExpr("*", "1L AS met")
     finished, scratch = [], Scratch(nodes.sparkSession, "waves")
 
     def step(bounds: DataFrame) -> DataFrame:
@@ -145,6 +164,6 @@ def dependency_waves(nodes: DataFrame, needs: DataFrame) -> DataFrame:
         return _substitute_needs(flagged.where("in_use").drop("in_use"))
 
     # Once a pass meets no need, every unfinished node waits for another unfinished one.
-    rest = _settle(start, step, F.expr("if(count(needs) > 0, 1 + sum(met), 0)"))
+    rest = _settle(start, step, F.expr("if(count(needs) > 0, sum(met), 0)"), may_repeat=True)
     bounds = union_by_name([*finished, rest])
     return bounds.groupBy("node").agg(F.expr("if(count(needs) = 0, int(max(lead)), NULL) AS wave"))

@@ -118,8 +118,8 @@ def infer_schemas(
     """
     schema = F.schema_of_variant_agg(F.parse_json(_with_twins(F.col(text), time_pattern)))
     too_wide = F.raise_error(f"A schema has over {MAX_SCHEMA_LENGTH:,} characters. Are some objects keyed by data?")
-    described = rows.groupBy(*by).agg(F.when(F.length(schema) > MAX_SCHEMA_LENGTH, too_wide).otherwise(schema).alias("s"))
-    typing = _Typing(time_type, keep_integers)
+    bounded = F.when(F.length(schema) > MAX_SCHEMA_LENGTH, too_wide).otherwise(schema)
+    described, typing = rows.groupBy(*by).agg(bounded.alias("seen")), _Typing(time_type, keep_integers)
     return {tuple(group): typing.of(_parse_schema(seen)) for *group, seen in _collect_minding_case(described)}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from quayside.functions.names import spark_identifier
 from quayside.scratch import Scratch
+from quayside.session import shuffle_partitions
 
 # This many integer keys, or a dictionary within both of the other bounds, make a broadcast of less than 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -79,6 +81,30 @@ def join_lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(counts: DataFrame, key: str) -> DataFrame:
+    """The keys with more than half a task's share of the rows, and the `n_salts` that bring them down to that.
+
+    `counts` is a written table of each key's `n_rows`. There are fewer than two hot keys per task.
+    """
+    total = counts.agg(F.sum("n_rows")).first()[0] or 0
+    portion = max(1, math.ceil(total / (2 * shuffle_partitions(counts.sparkSession))))
+    return counts.where(F.col("n_rows") > portion).select(key, F.ceil(F.col("n_rows") / portion).alias("n_salts"))
+
+
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a table of any size with one row per `key`, where one key may have most of the rows.
+
+    The rows of the `hot` keys, by default the `hot_keys` of `per_key`, are salted by their column `spread_by`.
+    """
+    hot = F.broadcast((hot_keys(per_key, key) if hot is None else hot).toDF(key, "n_salts"))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
+    repeated = per_key.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "n_salts")
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate with one row per key, in a way that lets Spark split a hot key's rows.
 
