@@ -75,7 +75,7 @@ def _database(spark: SparkSession, options: Namespace) -> RelationalSource:
 def _warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--format", help="write to a catalog namespace in this Spark format, instead of to a folder")
     parser.add_argument("--bucket", help="with --format: the connector loads through this temporary bucket")
-    parser.add_argument("--modified-sql", metavar="SQL", help="with --format: asks when the table :table_id last changed")
+    parser.add_argument("--modified-sql", metavar="SQL", help="with --format: asks when :table_id last changed")
 
 
 def _time_lookup(spark: SparkSession, options: Namespace) -> TimeLookup | None:

@@ -104,8 +104,17 @@ class CatalogDataset:
     def finish_replacing(self) -> None:
         """Complete a `replace_tables` that broke off among its renames. No other may be running."""
         names = self.table_names()
-        for last in (name.removeprefix(_LAST_DRAFT) for name in names if name.startswith(_LAST_DRAFT)):
-            self._move_in([name.removeprefix(_DRAFT) for name in names if name.startswith(_DRAFT)], last)
+        drafts, marked = ([name.removeprefix(p) for name in names if name.startswith(p)] for p in (_DRAFT, _LAST_DRAFT))
+        if marked:
+            self._move_in(drafts, *marked)
+        else:
+            for name in drafts:
+                self._retire(self.table(_DRAFT + name))
+
+    def finish_replacing_one(self, name: str) -> None:
+        """`finish_replacing` for a table that is replaced by itself, perhaps while others are."""
+        if self.table(_LAST_DRAFT + name).exists():
+            self._move_in([], name)
 
     @cached_property
     def _folder(self) -> str | None:
@@ -155,9 +164,11 @@ class CatalogTable(Target):
         if self.dataset.transactional:
             self.save(rows, "overwrite", overwriteSchema="true")
         else:
+            self.dataset.finish_replacing_one(self.table_name)
             self.dataset.replace_tables({self.table_name: rows}, accept)
 
     def append(self, rows: DataFrame) -> None:
+        self.dataset.finish_replacing_one(self.table_name)
         if not self.exists():
             self.overwrite(rows)
         elif (fitting := self._make_room(rows)) is None:
@@ -180,7 +191,8 @@ class CatalogTable(Target):
             return False
         deletions = delete.toDF(*(f"key_{number}" for number in range(len(keys)))).distinct()
         view = f"changes_{uuid.uuid4().hex}"
-        deletions.unionByName(fitting.select(F.struct("*").alias("added")), allowMissingColumns=True).createTempView(view)
+        additions = fitting.select(F.struct("*").alias("added"))
+        deletions.unionByName(additions, allowMissingColumns=True).createTempView(view)
         try:
             deletions.sparkSession.sql(merge_statement(self.name, view, keys, fitting.columns))
         finally:
@@ -191,7 +203,7 @@ class CatalogTable(Target):
         rows.write.saveAsTable(self.name, format=self.dataset.table_format, mode=mode, **self.dataset.options | options)
 
     def _make_room(self, rows: DataFrame) -> DataFrame | None:
-        """Add the new columns of `rows` to the table, and return `rows` with all of its columns; None if types clash."""
+        """Add the new columns of `rows` to the table, and return them with all its columns; None if types clash."""
         current = nullable(self.read().schema)
         merged = merge_types(current, rows.schema)
         if any(old != new for old, new in zip(current, merged)):

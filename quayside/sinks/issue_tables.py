@@ -118,7 +118,7 @@ class CatalogIssueTables(TypeTables):
         parts = filter(None, map(_CATALOG_NAME.fullmatch, self.dataset.table_names()))
         listed = ((unquote(found[1].upper().replace("_", "%")), found[2]) for found in parts)
         tables = [table for table in listed if only(*table)]
-        schemas = run_side_by_side(self.spark, lambda table: self.catalog_table(*table).read().schema, tables, at_once=8)
+        schemas = run_side_by_side(self.spark, lambda key: self.catalog_table(*key).read().schema, tables, at_once=8)
         return dict(zip(tables, schemas))
 
     def _scan(self, tables: set[TableKey], schema: StructType) -> DataFrame:

@@ -124,7 +124,8 @@ class TypeTables(ABC):
 
     def table(self, project_key: str, table_name: str) -> DataFrame:
         """One table as it is stored."""
-        return self.stored(lambda *table: table == (project_key, table_name.lower() if self.ignores_case else table_name))
+        wanted = project_key, table_name.lower() if self.ignores_case else table_name
+        return self.stored(lambda *table: table == wanted)
 
     def tag(self, prefix: str = "") -> Column:
         """`tag_of` the table that a row belongs in, from its columns or from those behind `prefix`."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,35 +72,51 @@ def deal_into_pieces(rows: DataFrame, n_pieces: int, n_tasks: int) -> DataFrame:
     input skews a piece. It sorts them first, so that it would deal them the same way in a retry.
     """
     first = f"bigint(spark_partition_id() * {_GOLDEN_RATIO}D % 1 * {n_pieces})"
-    turn = f"monotonically_increasing_id() % {2**33}"
-    dealt = rows.sortWithinPartitions(row_hash(rows.schema)).withColumn(_PIECE, F.expr(f"({first} + {turn}) % {n_pieces}"))
+    piece = F.expr(f"({first} + monotonically_increasing_id() % {2**33}) % {n_pieces}")
+    dealt = rows.sortWithinPartitions(row_hash(rows.schema)).withColumn(_PIECE, piece)
     return dealt.repartitionById(n_tasks, F.expr(f"int({_PIECE} % {n_tasks})"))
 
 
-def _send(
-    rows: DataFrame, target: Target | ConnectorTable, settings: WriteSettings, size_bytes: int | None
-) -> tuple[int, WriteCheck | None]:
+@contextmanager
+def _prepared(
+    rows: DataFrame, settings: WriteSettings, size_bytes: int | None, cuts_files: bool
+) -> Iterator[tuple[DataFrame, dict]]:
+    """`rows` staged and in pieces, with the options for a sink that `cuts_files` within a task.
+
+    They are metered after this, so each counts once even if map tasks have to run again.
+    """
+    with staged(rows, settings.staging) if settings.staging else nullcontext(rows) as source:
+        n_pieces = settings.piece_bytes and piece_count(size_bytes, settings.piece_bytes)
+        if not n_pieces:
+            yield source, {}
+        elif cuts_files:
+            yield deal_into_pieces(source, n_pieces, min(n_pieces, settings.max_tasks)), {"file_per": _PIECE}
+        else:
+            yield deal_into_pieces(source, n_pieces, n_pieces).drop(_PIECE), {}
+
+
+def _count_while(write: Callable[[DataFrame], None], rows: DataFrame) -> int:
+    counted = MeteredRows(rows, F.count("*").alias("n_rows"))
+    write(counted.rows)
+    return counted.reading().get("n_rows", 0)
+
+
+def _send(rows: DataFrame, target: Target, settings: WriteSettings, size: int | None) -> tuple[int, WriteCheck | None]:
     """Write `rows`, and return their number and the check of the write, if one is due."""
-    schema, options = rows.schema, {}
-    with staged(rows, settings.staging) if settings.staging else nullcontext(rows) as rows:
-        # Metering comes after the shuffle, so it counts each row once even if map tasks have to run again.
-        if n_pieces := settings.piece_bytes and piece_count(size_bytes, settings.piece_bytes):
-            if isinstance(target, ParquetTable):
-                rows, options = deal_into_pieces(rows, n_pieces, min(n_pieces, settings.max_tasks)), {"file_per": _PIECE}
-            else:
-                rows = deal_into_pieces(rows, n_pieces, n_pieces).drop(_PIECE)
+    with _prepared(rows, settings, size, cuts_files=isinstance(target, ParquetTable)) as (pieces, options):
         if settings.mode == "overwrite" and settings.confirmation:
-            if isinstance(target, ConnectorTable):
-                check = confirmed_handover(rows, target, settings.confirmation)
-            else:
-                check = confirmed_overwrite(rows, schema, target, settings.confirmation, **options)
+            check = confirmed_overwrite(pieces, rows.schema, target, settings.confirmation, **options)
             return check.n_sent, check
-        counted = MeteredRows(rows, F.count("*").alias("n_rows"))
-        if isinstance(target, ConnectorTable):
-            target.save(counted.rows, settings.mode)
-        else:
-            (target.append if settings.mode == "append" else target.overwrite)(counted.rows, **options)
-        return counted.reading().get("n_rows", 0), None
+        write = target.append if settings.mode == "append" else target.overwrite
+        return _count_while(partial(write, **options), pieces), None
+
+
+def _hand_over(rows: DataFrame, target: ConnectorTable, settings: WriteSettings, size: int | None) -> WriteResult:
+    with _prepared(rows, settings, size, cuts_files=False) as (pieces, _):
+        if settings.mode == "overwrite" and settings.confirmation:
+            check = confirmed_handover(pieces, target, settings.confirmation)
+            return WriteResult("sent", check.n_sent, check=check)
+        return WriteResult("sent", _count_while(partial(target.save, mode=settings.mode), pieces))
 
 
 def write_table(
@@ -112,8 +130,7 @@ def write_table(
     Raises `TargetExistsError` in error mode, and `UnconfirmedWriteError` if an overwrite did not land.
     """
     if isinstance(target, ConnectorTable):
-        n_rows, check = _send(rows, target, settings, size_bytes)
-        return WriteResult("sent", n_rows, check=check)
+        return _hand_over(rows, target, settings, size_bytes)
     existed = target.exists()
     if existed and settings.mode == "ignore":
         return WriteResult("ignored")

@@ -51,5 +51,6 @@ def upsert_issues(
 ) -> StreamingQuery:
     """Upsert each batch of the streaming `feed` into `tables`. No version is dropped for being late."""
     loader = IssueLoader(tables, fields, types, settings)
+    tables.recover()
     writer = feed.writeStream.foreachBatch(lambda arrived, _: apply_arrivals(arrived, loader))
     return start(writer, checkpoint, every)
