@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import offsets_of, ranges, run_starts, share, text_runs
 from quayside.llm.bm25 import BlockMaxIndex, inverse_frequency
-from quayside.llm.tables import hold, hold_and_measure, row_key, utf8, without_rows
+from quayside.llm.tables import ROW_KEY_TYPE, hold, hold_and_measure, row_key, utf8, without_rows
 from quayside.session import local_table
 
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
@@ -43,8 +43,7 @@ _MATCH = pa.schema(
         "answer_overlap": pa.float64(),
     }
 )
-_MATCH_COLUMNS = """key struct<doc_id: long, content: long>, item_id long, score double,
-                    question_overlap double, answer_overlap double"""
+_MATCH_COLUMNS = f"key {ROW_KEY_TYPE}, item_id long, score double, question_overlap double, answer_overlap double"
 
 
 @dataclass(frozen=True)
@@ -197,7 +196,7 @@ def _search_all(texts: DataFrame, search: _ItemSearch) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, key: Column, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    texts = docs.select(key.cast("struct<doc_id: long, content: long>").alias("key"), utf8("text").alias("text"))
+    texts = docs.select(key.alias("key"), utf8("text").alias("text"))
     passes = (_search_all(texts, search) for search in _searches(items, settings))
     return reduce(DataFrame.union, passes, local_table(docs.sparkSession, [], _MATCH_COLUMNS))
 

@@ -188,4 +188,5 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), key.alias("key"))
     groups = _groups(docs.select(rank.alias("rank"), fingerprint("text", settings).alias("fingerprint")), settings)
     keepers = hold(groups.groupBy("leader").agg(F.min("rank")["key"].alias(name)).select(name))
-    return docs.withColumn(name, key).join(keepers, name, "left_semi").dropDuplicates([name]).drop(name)
+    # After an inner join, unlike a semi join, Spark knows that equal rows are in one task already.
+    return docs.withColumn(name, key).join(keepers.hint("merge"), name).dropDuplicates([name]).drop(name)

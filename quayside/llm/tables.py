@@ -13,6 +13,9 @@ from quayside.functions.names import spark_identifier
 from quayside.scratch import Scratch
 from quayside.session import session_settings
 
+# A row key has this type before and after it is written, so a join on it needs no cast and its shuffle can be reused.
+ROW_KEY_TYPE = "struct<doc_id: long, content: long>"
+
 # This many row keys make a broadcast of less than 50 MB.
 MAX_BROADCAST_KEYS = 500_000
 
@@ -43,7 +46,7 @@ def content_hash(columns: Sequence[str]) -> Column:
 
 def row_key(columns: Sequence[str]) -> Column:
     """Finds a document's row again, also if its `doc_id` is null or repeated. Only equal rows share it."""
-    return F.struct(F.col("doc_id"), content_hash(columns).alias("content"))
+    return F.struct("doc_id", content_hash(columns)).cast(ROW_KEY_TYPE)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

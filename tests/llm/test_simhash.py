@@ -12,6 +12,7 @@ import xxhash
 from quayside.llm import queries
 from quayside.llm.simhash import SimHashSettings, drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import bag, documents, prose, words
+from tests.support import plan_of
 
 
 def plain_fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -81,6 +82,10 @@ def test_exactly_one_row_of_each_group_stays(docs):
     assert bag(kept.select("doc_id")) == bag(zip(least.values()))
 
 
+def test_dropping_shuffles_the_texts_once(sample_docs):
+    assert plan_of(drop_near_duplicates(sample_docs)).count("Exchange") == 2
+
+
 def test_query_writes_fingerprints_in_hexadecimal(spark, data_root):
     folder = str(data_root / "sf0.001")
     expected = plain_groups(spark.read.parquet(f"{folder}/documents.parquet").collect())
