@@ -16,6 +16,7 @@ from quayside.operators.pages import outline_pages, scan_issues, unreadable_page
 from quayside.operators.parsing import with_json_object
 from quayside.operators.records import check_records
 from quayside.scratch import staged
+from quayside.session import session_settings
 from quayside.sinks.target import Target
 
 
@@ -40,7 +41,10 @@ def load_json_records(fetches: DataFrame, records: Target, set_aside: Target) ->
         set_aside.overwrite(landed.where("NOT loadable").select(*fetches.columns))
         objects = landed.where("loadable").select(*fetches.columns)
         schema = infer_schemas(objects, "payload", (), tracker_time_pattern(), TimestampType(), keep_integers=True)[()]
-        records.overwrite(objects.withColumn("record", F.from_json("payload", roomy(storable(schema)))).drop("payload"))
+        typed = objects.withColumn("record", F.from_json("payload", roomy(storable(schema)))).drop("payload")
+        # Left to shred variants into typed columns, Spark would store integers and fractions alike.
+        with session_settings(typed.sparkSession, {"spark.sql.variant.inferShreddingSchema": "false"}):
+            records.overwrite(typed)
 
 
 def quarantine_records(feed: DataFrame, types: DataFrame, accepted: Target, rejected: Target) -> None:

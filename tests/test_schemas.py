@@ -161,6 +161,6 @@ def test_a_schema_without_end_is_refused(spark, monkeypatch):
 def test_a_fraction_is_no_integer_even_if_it_is_whole(spark, tmp_path):
     spent = [900, 900.0, 1.5, 2**53 + 1]
     records = [{"key": "T-1", "fields": {"timetracking": {"timeSpentSeconds": seconds}}} for seconds in spent]
-    feed_of(spark, *records).write.parquet(str(tmp_path / "issue_feed.parquet"))
+    feed_of(spark, *records).coalesce(1).write.parquet(str(tmp_path / "issue_feed.parquet"))
     loaded = json_infer_load(spark, str(tmp_path))
     assert_rows(loaded.select("fetch_id", "seconds_spent"), [(1, 900), (2, None), (3, None), (4, 2**53 + 1)])
