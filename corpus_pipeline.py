@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import bpe, corpus, decontamination, quality, simhash, surrogates
 from quayside.llm.tables import releasing_shuffles
-from quayside.scratch import Scratch
+from quayside.scratch import Scratch, clearing_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, previous = corpus.read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        folder, result = Scratch(spark, name), stage(spark, docs, sf_dir)
-        with releasing_shuffles(spark):
-            docs = folder.hold(result)
+        folder = Scratch(spark, name)
+        with clearing_scratch(), releasing_shuffles(spark):
+            docs = folder.hold(stage(spark, docs, sf_dir))
         if previous:
             previous.remove()
         previous = folder

@@ -31,6 +31,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# These are often left open or closed across blocks, and change nothing here, so they are not tracked.
+_FORMATTING = frozenset("b big em font i s small strike strong tt u".split())
 _CONTROLS = frozenset("button input label select textarea".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {tag: ended for ended in (("tr", "td", "th"), ("td", "th"), ("dd", "dt"), ("li",)) for tag in ended}
@@ -83,7 +85,8 @@ class _TreeBuilder(HTMLParser):
         self._nodes[self._open[0][2]][_END] = len(self._nodes)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
+        # The attributes of the whole page say nothing about its parts, and scripts undo a style that hides it.
+        attributes = {} if tag in ("html", "body") else {name: value or "" for name, value in attrs}
         hints = _HINT_OF.get(tag, 0)
         for name in attributes.keys() & ("class", "id", "role", "itemprop"):
             for word in _ATTRIBUTE_WORD.findall(attributes[name]):
@@ -99,13 +102,12 @@ class _TreeBuilder(HTMLParser):
             self._run.append(" ")
         elif is_block and not hidden:
             self._end_run()
-        if tag in _VOID:
+        if tag in _VOID or (tag in _FORMATTING and not attributes):
             return
         if is_block or hidden:
             block = tag
         if is_block and not hidden:
-            # The body's classes describe the whole page, not a part of it.
-            node = self._add(node, _GROUP_OF.get(tag, _GROUP_OF["div"]), 0 if tag == "body" else hints)
+            node = self._add(node, _GROUP_OF.get(tag, _GROUP_OF["div"]), hints)
         if LABEL_ATTRIBUTE in attributes:
             is_main = attributes[LABEL_ATTRIBUTE] != "false"
         self._open.append((tag, block, node, hidden, in_link or (tag == "a" and "href" in attributes), is_main))

@@ -23,7 +23,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import hold_and_measure, join_salted
+from quayside.llm.tables import hold_and_measure
+from quayside.operators.keyed import join_salted
 
 # An estimate in six dimensions takes under 400 bytes, so these make a broadcast of less than 40 MB.
 MAX_BROADCAST_ESTIMATES = 100_000
@@ -80,7 +81,7 @@ class Estimates:
         if self.n_pools <= MAX_BROADCAST_ESTIMATES:
             joined = points.join(F.broadcast(self.table), "pool", "left")
         else:
-            joined = join_salted(points, self.table, "pool", F.col("id"), "left")
+            joined = join_salted(points, self.table, "pool", "id", "left")
         whitened = (
             f"({' - '.join([axis, f'm{i}', *(f'l{i}_{k} * z{k}' for k in range(i))])}) / l{i}_{i} AS z{i}"
             for i, axis in enumerate(self.axes)

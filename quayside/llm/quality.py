@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import mcd
-from quayside.llm.tables import content_hash, hold, join_salted, let, row_key, without_rows
+from quayside.llm.tables import content_hash, hold, let, row_key, without_rows
+from quayside.operators.keyed import hot_keys, join_salted
 
 _SPACE = r"\x20\x09-\x0D"
 _REPEAT_WINDOW = 5
@@ -107,8 +108,8 @@ def _pools(measured: DataFrame, min_size: int) -> DataFrame:
     """Per `cohort`, which is a language and source: its `n_rows`, and the `pool` whose estimate judges it."""
     sizes = F.count("*").alias("n_rows"), F.expr("count_if(NOT base_failed) AS n")
     cohorts = hold(measured.groupBy("cohort", "language").agg(*sizes))
-    languages = cohorts.groupBy("language").agg(F.count("*").alias("n_rows"), F.sum("n").alias("in_language"))
-    both = join_salted(cohorts, languages.drop("n_rows"), "language", F.col("cohort"), counts=languages)
+    languages = hold(cohorts.groupBy("language").agg(F.count("*").alias("n_rows"), F.sum("n").alias("in_language")))
+    both = join_salted(cohorts, languages.drop("n_rows"), "language", "cohort", hot=hot_keys(languages, "language"))
     pool = f"CASE WHEN n >= {min_size} THEN cohort WHEN in_language >= {min_size} THEN language ELSE 0L END AS pool"
     return hold(both.selectExpr("cohort", "n_rows", pool))
 
@@ -118,7 +119,7 @@ def _points(measured: DataFrame, pools: DataFrame) -> DataFrame:
     columns = ("text_hash AS id", "explode(array(cohort, language, 0L)) AS pool", *_STATISTICS)
     memberships = hold(measured.where("NOT base_failed").selectExpr(*columns).distinct())
     sizes = hold(memberships.groupBy("pool").agg(F.count("*").alias("n_rows")))
-    return hold(join_salted(memberships, pools.select("pool").distinct(), "pool", F.col("id"), counts=sizes))
+    return hold(join_salted(memberships, pools.select("pool").distinct(), "pool", "id", hot=hot_keys(sizes, "pool")))
 
 
 def _judge(docs: DataFrame, row_id: Column, settings: QualitySettings) -> DataFrame:
@@ -135,7 +136,7 @@ def _judge(docs: DataFrame, row_id: Column, settings: QualitySettings) -> DataFr
     measured = hold(counts.selectExpr("*", failed, *vector))
     pools = _pools(measured, settings.min_group_size)
     estimates = mcd.fit(_points(measured, pools), list(_STATISTICS))
-    scored = estimates.with_distance(join_salted(measured, pools, "cohort", F.col("id")).drop("n_rows"))
+    scored = estimates.with_distance(join_salted(measured, pools, "cohort", "id").drop("n_rows"))
     cutoff = mcd.chi_square_quantile(1 - settings.outlier_level, len(_STATISTICS)) ** 0.5
     distance = F.sqrt(F.col("distance") / (1 + settings.noisy_words / F.nullif("n_words", F.lit(0))))
     kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)

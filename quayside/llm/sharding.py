@@ -16,7 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import content_hash, let, shuffle_partitions, unused_name
+from quayside.llm.tables import content_hash, let, unused_name
+from quayside.session import shuffle_partitions
 
 _LEAST_KEY = -(2**63)
 _MAX_SKETCH_SIZE = 2**16 - 1

@@ -22,16 +22,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import (
-    hold,
-    hold_and_measure,
-    join_salted,
-    row_key,
-    shuffle_partitions,
-    unused_name,
-    utf8,
-)
-from quayside.operators.graphs import connected_groups
+from quayside.llm.tables import hold, hold_and_measure, row_key, unused_name, utf8
+from quayside.operators.graphs import leaders
+from quayside.operators.keyed import hot_keys, join_salted
+from quayside.session import shuffle_partitions
 
 # A task compares this many pairs at once, which fit the processor's cache.
 _PAIRS_AT_ONCE = 1 << 16
@@ -46,7 +40,7 @@ class SimHashSettings:
     shingle_words: int = 3
     radius: int = 3
     seed: int = 42
-    tile_size: int = 2048
+    tile_size: int = 8192
     shelf_size: int = 16384
 
     def __post_init__(self):
@@ -96,7 +90,7 @@ def _tile_pairs(shelved: DataFrame, settings: SimHashSettings) -> DataFrame:
     racks = hold(shelved.groupBy("rack").agg(F.count("*").alias("n_rows")))
     n_tiles = F.ceil(F.col("n_rows") / settings.tile_size)
     tiles = hold(
-        join_salted(shelved, racks, "rack", F.col("fingerprint"))
+        join_salted(shelved, racks, "rack", "fingerprint")
         .groupBy("rack", F.pmod(F.hash("fingerprint"), n_tiles).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
@@ -157,9 +151,8 @@ def _groups(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
         n_fingerprints=F.count("*"),
     )
     shelved = _shelved(distinct, measured["n_fingerprints"], settings)
-    links = hold(_links(_tile_pairs(shelved, settings), settings.radius))
-    leaders = connected_groups(distinct.selectExpr("fingerprint AS node"), links)
-    return distinct.join(leaders.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    led = leaders(_links(_tile_pairs(shelved, settings), settings.radius)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "fingerprint"))
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -172,11 +165,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
     rows = hold(docs.select("doc_id", fingerprint("text", settings).alias("fingerprint")))
     groups = hold(_groups(rows.withColumn("rank", F.col("doc_id")), settings))
     components = hold(groups.groupBy("leader").agg(F.count("*").alias("n_rows"), F.min("rank").alias("component_id")))
-    named = join_salted(groups.withColumnRenamed("n_rows", "n_docs"), components, "leader", F.col("fingerprint"))
-    per_fingerprint = hold(named.selectExpr("fingerprint", "component_id", "n_docs AS n_rows"))
-    return join_salted(rows, per_fingerprint, "fingerprint", F.col("doc_id")).select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    named = join_salted(groups.select("fingerprint", "leader"), components, "leader", "fingerprint")
+    joined = join_salted(rows, named, "fingerprint", "doc_id", hot=hot_keys(groups, "fingerprint"))
+    return joined.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:

@@ -30,7 +30,8 @@ from quayside.llm.entities import (
     mention_pattern,
 )
 from quayside.llm.person_names import ENDINGS, FEMALE_SURNAME_ENDING, GIVEN_NAMES, SOUNDS
-from quayside.llm.tables import hold, hold_and_measure, join_salted, let, row_key, unused_name
+from quayside.llm.tables import hold, hold_and_measure, let, row_key, unused_name
+from quayside.operators.keyed import join_salted
 
 # After this many collisions a format counts as used up, and each further draw is one digit longer.
 _DRAWS_IN_FORMAT = 12
@@ -219,7 +220,7 @@ def replace_personal_data(
     )
     owner, name = unused_name(docs, "owner"), unused_name(docs, "edits")
     per_document = hold(
-        join_salted(mentions, surrogates, "entity", F.col("key"))
+        join_salted(mentions, surrogates, "entity", "key")
         .withColumn("replacement", replacement)
         .groupBy(F.col("key").alias(owner))
         .agg(summary.alias(name))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
@@ -17,7 +16,7 @@ from quayside.session import session_settings
 ROW_KEY_TYPE = "struct<doc_id: long, content: long>"
 
 # This many row keys make a broadcast of less than 50 MB.
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_KEYS = 300_000
 
 
 def utf8(text: str) -> Column:
@@ -49,10 +48,6 @@ def row_key(columns: Sequence[str]) -> Column:
     return F.struct("doc_id", content_hash(columns)).cast(ROW_KEY_TYPE)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """In this block, Spark frees the shuffle files of a write as soon as the write is complete."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
@@ -81,28 +76,3 @@ def without_rows(docs: DataFrame, keys: DataFrame, max_broadcast_keys: int = MAX
     if measured["n_keys"] <= max_broadcast_keys:
         keys = F.broadcast(keys)
     return docs.join(keys, row_key(docs.columns) == F.col(name), "left_anti")
-
-
-def join_salted(
-    rows: DataFrame,
-    per_key: DataFrame,
-    key: str,
-    spread_by: Column,
-    how: str = "inner",
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """Join `rows` to a table with a row or two per `key`, where one key may have most of the rows.
-
-    `counts`, by default `per_key` itself, is a written table of each key's `n_rows`. A key with more
-    than half a task's share is salted by `spread_by`, so that it spans as many tasks as it needs.
-    There are fewer than two such keys per task, which bounds their broadcast.
-    """
-    counts = per_key if counts is None else counts
-    total = counts.agg(F.sum("n_rows")).first()[0] or 0
-    portion = max(1, math.ceil(total / (2 * shuffle_partitions(rows.sparkSession))))
-    hot = counts.where(F.col("n_rows") > portion).select(key, F.ceil(F.col("n_rows") / portion).alias("n_salts"))
-    left, right = (side.join(F.broadcast(hot.distinct()), key, "left") for side in (rows, per_key))
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    salted = left.withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts)).drop("n_salts")
-    repeated = right.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("n_salts")
-    return salted.join(repeated, [key, "salt"], how).drop("salt")

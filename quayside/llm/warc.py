@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import SLICE_BYTES
-from quayside.llm.tables import hold, join_salted, releasing_shuffles, utf8
+from quayside.llm.tables import hold, releasing_shuffles, utf8
+from quayside.operators.keyed import hot_keys, join_salted
 
 _RECORD_END = "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -115,7 +116,7 @@ class WarcArchive:
         page = F.struct(F.col("page_id").alias("id"), _target_uri(F.col("url")).alias("uri"))
         described = hold(pages.select(page.alias("page"), *_described(payload)))
         groups = _verified_groups(described, F.max("page").alias("original"))
-        typed = join_salted(described, groups, "address", F.col("page")).withColumn(
+        typed = join_salted(described, groups, "address", "page").withColumn(
             "embedded", (F.col("page") == F.col("original")) | (F.col("n_bytes") < min_revisit_bytes)
         )
         self._write(typed.withColumn("head", _page_head(captured_at)), pages.select(payload.alias("payload")))
@@ -143,7 +144,7 @@ class WarcArchive:
         """(`head`, `payload`, `embedded`) of every record. Reading a lost or altered payload fails."""
         headers = self.headers()
         uses = hold(headers.groupBy("address").agg(F.count("*").alias("n_rows")))
-        joined = join_salted(headers, self.payloads(), "address", F.col("head"), "left", counts=uses)
+        joined = join_salted(headers, self.payloads(), "address", "head", "left", hot_keys(uses, "address"))
         damaged = F.raise_error(F.concat(F.lit("The archive has lost or altered the payload "), "address"))
         payload = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload")).otherwise(damaged)
         return joined.select("head", payload.alias("payload"), "embedded")

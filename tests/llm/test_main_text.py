@@ -56,9 +56,10 @@ def model(spark) -> BoostedTrees:
         ("<title>t</title><script>a='</p><p>'</script><style>p{}</style><!-- c -->one<hr>two", ["one", "two"]),
         ("<div>a<div hidden><p>b</div>c<span style='display: none'>d</span></div></div></i>e", ["ac", "e"]),
         ("<![if x]>a<![nonsense[ b ]]> 1 < 2 <p", ["a 1 < 2"]),
+        ("<body style='display:none'><b>a<p>mis</b>nested", ["a", "misnested"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=["inline", "unseen", "hidden", "broken", "deep"],
+    ids=["inline", "unseen", "hidden", "broken", "misnested", "deep"],
 )
 def test_blocks_of_text(markup, blocks):
     assert [text.removesuffix(" <p") for text in Forest([markup]).texts if text] == blocks
