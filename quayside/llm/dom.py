@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 
@@ -57,16 +57,28 @@ _WANTED = _BIT["article"] | _BIT["content"]
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, an element of raw text, a tag, or a declaration. As in browsers, one that is never closed
+# runs to the end of the page, so no part of a page is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<raw>script|style|title)(?=[\s>])(?![^<>]*/>).*?(?:</(?P=raw)[^>]*+>?|\Z)
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+
 # What is stored of a node. Its subtree is the nodes from itself up to `end`.
 _FIELDS = ("end", "controls", "parent", "depth", "group", "hints", "chars", "link_chars", "is_main")
 _END, _N_CONTROLS, _DEPTH, _GROUP = map(_FIELDS.index, ("end", "controls", "depth", "group"))
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Appends the nodes of one page to `nodes`, in page order, and their texts to `texts`."""
 
     def __init__(self, nodes: list[list[int]], texts: list[str]):
-        super().__init__()
         self._nodes, self._texts = nodes, texts
         self._run: list[str] = []
         self._link_chars = 0
@@ -77,16 +89,23 @@ class _TreeBuilder(HTMLParser):
         texts.append("")
 
     def read(self, html: str) -> None:
-        # Browsers take marked sections for comments, and the parser refuses those that it does not know.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
+        html, position = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html), 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[position : markup.start()])
+            position, (_, is_end, tag, rest) = markup.end(), markup.groups()
+            if tag and not is_end:
+                attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+                self._start_tag(tag.lower(), attributes)
+            if tag and (is_end or rest.endswith(('"/', "'/", " /")) or rest == "/"):
+                self._end_tag(tag.lower())
+        self._text(html[position:])
         self._close_above(1)
         self._end_run()
         self._nodes[self._open[0][2]][_END] = len(self._nodes)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         # The attributes of the whole page say nothing about its parts, and scripts undo a style that hides it.
-        attributes = {} if tag in ("html", "body") else {name: value or "" for name, value in attrs}
+        attributes = {} if tag in ("html", "body") else attributes
         hints = _HINT_OF.get(tag, 0)
         for name in attributes.keys() & ("class", "id", "role", "itemprop"):
             for word in _ATTRIBUTE_WORD.findall(attributes[name]):
@@ -94,7 +113,7 @@ class _TreeBuilder(HTMLParser):
         is_block = tag in _GROUP_OF or bool(hints & _BIT["advert"])
         if tag in _GROUP_OF:
             while (block := self._open[-1][1]) == "p" or block in _ENDS.get(tag, ()):
-                self.handle_endtag(block)
+                self._end_tag(block)
         _, block, node, hidden, in_link, is_main = self._open[-1]
         self._nodes[node][_N_CONTROLS] += tag in _CONTROLS
         hidden |= tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
@@ -113,7 +132,7 @@ class _TreeBuilder(HTMLParser):
         self._open.append((tag, block, node, hidden, in_link or (tag == "a" and "href" in attributes), is_main))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._n_open[tag]:
             level = len(self._open) - 1
             while self._open[level][0] != tag:
@@ -122,10 +141,10 @@ class _TreeBuilder(HTMLParser):
         elif tag in ("p", "br"):
             self._run.append(" ")
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
         *_, hidden, in_link, _ = self._open[-1]
-        if not hidden:
-            self._run.append(data)
+        if data and not hidden:
+            self._run.append(unescape(data))
             self._link_chars += in_link and len(data.strip())
 
     def _add(self, parent: int, group: int, hints: int, text: str = "") -> int:

@@ -56,7 +56,7 @@ _TITLE = rf"{_any_of(_KIND_AFTER_TITLE)}\.? "
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -](?:\p{{Lu}})){_START}"
     rf"(?:(?:{_TITLE}){{1,3}}+|{_any_of(_KIND_OF_GIVEN)}[ -](?:\p{{Lu}}\. )?)"
-    rf"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}{_END}"
+    rf"{_NAME_WORD}(?:[ -](?!{_TITLE}){_NAME_WORD}){{0,2}}{_END}"
 )
 
 

@@ -62,7 +62,12 @@ def model(spark) -> BoostedTrees:
     ids=["inline", "unseen", "hidden", "broken", "misnested", "deep"],
 )
 def test_blocks_of_text(markup, blocks):
-    assert [text.removesuffix(" <p") for text in Forest([markup]).texts if text] == blocks
+    assert [text for text in Forest([markup]).texts if text] == blocks
+
+
+@pytest.mark.parametrize("opening", ["<a href='", "<!--", "<script ", "<span></div>", "</", "<x y=", "<svg/>"])
+def test_markup_that_is_never_closed_takes_linear_time(opening):
+    assert "".join(Forest([f"&#{'9' * 5000};{opening * 200_000}"]).texts) == "\N{REPLACEMENT CHARACTER}"
 
 
 def test_features_of_a_page_do_not_depend_on_its_neighbours_or_labels():

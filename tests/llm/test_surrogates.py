@@ -32,6 +32,7 @@ FORMATS = {
     "ghp_0made0up0for0the0Test0only": r"ghp_[a-z\d]{17}[A-Z][a-z\d]{8}",
     "Mrs. Zorla Pimm": r"Mrs\. [A-Z][a-z]+a [A-Z][a-z]+",
     "Herr Dr. Zorlan McPimm-Oak": r"Herr Dr\. [A-Z][a-z]+[dot] [A-Z][a-z]+-[A-Z][a-z]+",
+    "Mr. Pimm Mrs. Pimm": r"Mr\. (\w+) Mrs\. \1",
     "Ольга Петрова": r"[А-Я][а-я]+ [А-Я][а-я]+(ова|ина|ская)",
     "Иван Петров": r"[А-Я][а-я]+ [А-Я][а-я]+(ов|ин|ский)",
     "Νίκος Παππάς": r"[Α-Ω]\w+ς [Α-Ω]\w+ς",
