@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import bpe, corpus, decontamination, quality, simhash, surrogates
-from quayside.llm.tables import releasing_shuffles
+from quayside.llm.tables import frugally
 from quayside.scratch import Scratch, clearing_scratch
 
 
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = corpus.read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = Scratch(spark, name)
-        with clearing_scratch(), releasing_shuffles(spark):
+        with clearing_scratch(), frugally(spark):
             docs = folder.hold(stage(spark, docs, sf_dir))
         if previous:
             previous.remove()

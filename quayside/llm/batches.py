@@ -12,7 +12,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 # Tasks work on this much text at a time, whatever the size of the batches that Spark hands them.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # 2**64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)

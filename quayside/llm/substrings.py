@@ -48,7 +48,7 @@ DIFFERENCE_COVERS = {
 _OPEN, _COPIED, _CONTESTED = 0, 1, 2
 
 # A task settles what it can among this much text before anything is shuffled.
-_SETTLED_TOGETHER = 16 << 20
+_SETTLED_TOGETHER = 8 << 20
 
 _ROW = ["doc_id", "text_hash"]
 _MARKS = "key long, detail long, doc_id long, text_hash int, positions array<int>, verdict byte"

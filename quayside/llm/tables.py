@@ -48,21 +48,25 @@ def row_key(columns: Sequence[str]) -> Column:
     return F.struct("doc_id", content_hash(columns)).cast(ROW_KEY_TYPE)
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """In this block, Spark frees the shuffle files of a write as soon as the write is complete."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def frugally(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block, Spark frees a write's shuffle files when it is complete, and hands Python small batches."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    }
+    return session_settings(spark, settings)
 
 
 def hold_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Write `rows` to the shared folder, where they outlive any executor, and aggregate them on the way."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
         return Scratch(rows.sparkSession, "corpus").hold_and_measure(rows, *named)
 
 
 def hold(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, where they outlive any executor, and read them back."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return Scratch(rows.sparkSession, "corpus").hold(rows)
 
 

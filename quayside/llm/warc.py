@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import SLICE_BYTES
-from quayside.llm.tables import hold, releasing_shuffles, utf8
+from quayside.llm.tables import frugally, hold, utf8
 from quayside.operators.keyed import hot_keys, join_salted
 
 _RECORD_END = "\r\n\r\n"
@@ -130,7 +130,7 @@ class WarcArchive:
     def _write(self, headers: DataFrame, payloads: DataFrame) -> None:
         # Each task drops its own copies first, so a payload is shuffled once per task at most.
         distinct = payloads.select(F.sha2("payload", 256).alias("address"), "payload").dropDuplicates(["address"])
-        with releasing_shuffles(self._spark):
+        with frugally(self._spark):
             distinct.write.parquet(self._payloads, compression="zstd")
             headers.select("address", "head", "embedded").write.parquet(self._headers, compression="zstd")
 
