@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.json_text import may_hold_member
 from quayside.functions.json_values import elements_at, integer_at, is_object, length_at, string_at
 from quayside.operators.columns import with_costly_columns
-from quayside.operators.keyed import join_lookup, join_per_key, latest_per_key
+from quayside.operators.keyed import join_lookup, join_per_key, join_salted, latest_per_key
 from quayside.operators.parsing import with_json_object
 from quayside.operators.records import rejection_reason, with_issue_identity
 from quayside.operators.sequence import with_sequence
@@ -86,14 +86,35 @@ def _counting(outlines: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(before_end, ["scan_id", "start_at"], ["page_id"])
 
 
+def _page_notes(outlines: DataFrame) -> DataFrame:
+    """For each page that is not taken as it is: that it is `passed_over`, or the `sightings` of its repeated keys.
+
+    Those are by position: how often the scan saw the key, or 0 if it saw it again later.
+    """
+    counting = materialize(_counting(outlines, "keys"))
+    passed_over = outlines.where("n_issues > 0").join(counting, "page_id", "left_anti")
+    places = counting.selectExpr("* EXCEPT (keys)", "posexplode(keys) AS (position, key)").where("key IS NOT NULL")
+    issues = places.selectExpr("(scan_id, key) AS issue", "(start_at, position, page_id) AS at")
+    per_issue = issues.groupBy("issue").agg(F.count("*").alias("n_rows"), F.max("at").alias("last"))
+    sightings = (
+        join_salted(issues, materialize(per_issue.where("n_rows > 1")), "issue", "at")
+        .groupBy("at.page_id")
+        .agg(F.expr("map_from_entries(collect_list((at.position, if(at = last, n_rows, 0)))) AS sightings"))
+    )
+    return passed_over.selectExpr("page_id", "true AS passed_over").unionByName(sightings, allowMissingColumns=True)
+
+
 def scan_issues(pages: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Each scan's issues, once per key: the last one seen on the pages that count, and `times_seen`."""
-    # Few pages are passed over, so listing those instead of the others spares the bodies a shuffle.
-    passed_over = outlines.where("n_issues > 0").select("page_id").join(_counting(outlines), "page_id", "left_anti")
+    """Each scan's issues, once per key: the last one seen on the pages that count, and `times_seen`.
+
+    Repeats are found among the keys of the `outlines`. If few pages have any, no payload is shuffled.
+    """
+    noted = pages.join(materialize(_page_notes(outlines)), "page_id", "left").where("passed_over IS NULL")
     record = F.col("record")
-    issues = (
-        unpack_pages(pages.join(materialize(passed_over), "page_id", "left_anti"))
-        .where("jira IS NOT NULL")
+    return (
+        unpack_pages(noted)
+        .withColumn("times_seen", F.expr("coalesce(try_element_at(sightings, position), 1)"))
+        .where("jira IS NOT NULL AND times_seen > 0")
         .select(
             "scan_id",
             F.col("jira").alias("issue_key"),
@@ -104,9 +125,9 @@ def scan_issues(pages: DataFrame, outlines: DataFrame) -> DataFrame:
             string_at(record, "$.fields.updated").alias("updated_text"),
             length_at(record, "$.changelog.histories").alias("n_histories"),
             "payload",
+            "times_seen",
         )
     )
-    return latest_per_key(issues, ["issue_key", "scan_id"], ["start_at", "position"], F.count("*").alias("times_seen"))
 
 
 def audit_scans(pages: DataFrame) -> DataFrame:

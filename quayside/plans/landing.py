@@ -22,7 +22,7 @@ from quayside.sinks.target import Target
 
 def land_scans(pages: DataFrame, issues: Target, set_aside: Target) -> None:
     """Write each scan's issues, whole and once per key, and set the unreadable pages aside."""
-    with staged(outline_pages(pages).drop("keys")) as outlines:
+    with staged(outline_pages(pages)) as outlines:
         set_aside.overwrite(unreadable_pages(outlines))
         issues.overwrite(scan_issues(pages, outlines))
 
