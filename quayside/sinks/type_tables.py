@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -172,19 +172,8 @@ class TypeTables(ABC):
             keys = scratch.hold(keys) if stored else keys
             changing = self._changing(stored, keys, arrivals, clear)
             gaining = {table for table, gains in changing.items() if gains}
-            old = _by_schema({table: stored.get(table, _NO_COLUMNS) for table in changing})
-            new = [*(arrivals.typed(gaining) if gaining else []), (changing.keys() - gaining, None)]
-            cleared = {table for table in changing if table[0] in clear}
-            self._publish(
-                [
-                    self._rewrite(tables, schema, None if is_cleared else keys, added, whole=tables == getting)
-                    for having, schema in old
-                    for getting, added in new
-                    for is_cleared in (False, True)
-                    if (tables := {table for table in having & getting if (table in cleared) == is_cleared})
-                ],
-                keys,
-            )
+            parts = [*(arrivals.typed(gaining) if gaining else []), (changing.keys() - gaining, None)]
+            self._publish([rewrite for part in parts for rewrite in self._rewrites(*part, stored, keys, clear)], keys)
         return sorted(changing)
 
     def set_aside(self, rejected: DataFrame) -> None:
@@ -223,26 +212,33 @@ class TypeTables(ABC):
         )
         return {(row.project_key, row.name): row.arrives for row in collect_metadata(tables.where("differs"), "tables")}
 
-    def _rewrite(
-        self, tables: set[TableKey], schema: StructType, keys: DataFrame | None, added: DataFrame | None, whole: bool
-    ) -> Rewrite:
-        """Without `keys`, no row stays. Unless it is `whole`, `added` has rows for other tables too."""
-        stay = None
-        if schema and keys is not None:
-            held = self._scan(tables, schema)
-            stay = held.join(keys, _has_key(held, keys), "left_anti")
-        if added is None:
-            return Rewrite(tables, schema, stay, None)
-        if not whole:
-            added = added.where(self.tag(f"{ROUTE}.").isin(list(map(tag_of, tables))))
-        return Rewrite(tables, merge_types(_NO_COLUMNS if stay is None else schema, added.schema, roomy), stay, added)
+    def _rewrites(
+        self,
+        tables: set[TableKey],
+        added: DataFrame | None,
+        stored: dict[TableKey, StructType],
+        keys: DataFrame,
+        clear: Collection[str],
+    ) -> Iterator[Rewrite]:
+        """The next contents of `tables`, which share the rows `added`, by the schema that they have now."""
+        keeping = {table: stored[table] for table in tables if table in stored and table[0] not in clear}
+        # A table that starts afresh takes the schema of its new rows. Without any, it keeps the one it has.
+        afresh = {table: stored[table] if added is None else _NO_COLUMNS for table in tables - keeping.keys()}
+        for some, schema in [*_by_schema(keeping), *_by_schema(afresh)]:
+            stay, own = None, added
+            if some <= keeping.keys():
+                held = self._scan(some, schema)
+                stay = held.join(keys, _has_key(held, keys), "left_anti")
+            if added is not None and some != tables:
+                own = added.where(self.tag(f"{ROUTE}.").isin(list(map(tag_of, some))))
+            yield Rewrite(some, schema if own is None else merge_types(schema, own.schema, roomy), stay, own)
 
 
 def _has_key(rows: DataFrame, keys: DataFrame) -> list[Column]:
     return [rows[ROUTE][name] == keys[f"deleted_{name}"] for name in ISSUE_KEY]
 
 
-def _by_schema(schemas: dict[TableKey, StructType]) -> Iterable[tuple[set[TableKey], StructType]]:
+def _by_schema(schemas: dict[TableKey, StructType]) -> list[tuple[set[TableKey], StructType]]:
     groups = defaultdict(set)
     for table, schema in schemas.items():
         groups[id(schema)].add(table)
