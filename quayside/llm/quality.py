@@ -22,6 +22,9 @@ from quayside.operators.keyed import hot_keys, join_salted
 _SPACE = r"\x20\x09-\x0D"
 _REPEAT_WINDOW = 5
 
+# Groups of documents go by a hash of their language and source, or of their language. This is that of all.
+_CORPUS = "0L"
+
 # Each statistic, transformed so that its noise is about normal, and its least meaningful spread.
 _STATISTICS = {
     "word_length": ("ln((1 + n_letters) / n_words)", 0.08),
@@ -38,7 +41,7 @@ class QualitySettings:
     """`outlier_level` is the share of a normal population that would be rejected.
 
     A short text's statistics are noisy: their variance is taken to be twice the usual at
-    `noisy_words` words. A language and source with fewer than `min_group_size` documents is judged
+    `noisy_words` words. A language and source with fewer than `min_group_size` distinct texts is judged
     by the estimate of its language, and a language that small by that of the whole corpus.
     """
 
@@ -104,22 +107,21 @@ def _counts(text: Column) -> Column:
     return F.inline(F.zip_with(F.array(words), F.array(lines), counted))
 
 
-def _pools(measured: DataFrame, min_size: int) -> DataFrame:
-    """Per `cohort`, which is a language and source: its `n_rows`, and the `pool` whose estimate judges it."""
-    sizes = F.count("*").alias("n_rows"), F.expr("count_if(NOT base_failed) AS n")
-    cohorts = hold(measured.groupBy("cohort", "language").agg(*sizes))
-    languages = hold(cohorts.groupBy("language").agg(F.count("*").alias("n_rows"), F.sum("n").alias("in_language")))
-    both = join_salted(cohorts, languages.drop("n_rows"), "language", "cohort", hot=hot_keys(languages, "language"))
-    pool = f"CASE WHEN n >= {min_size} THEN cohort WHEN in_language >= {min_size} THEN language ELSE 0L END AS pool"
-    return hold(both.selectExpr("cohort", "n_rows", pool))
-
+def _pools_and_points(measured: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """The `pool` whose estimate judges each `cohort` (a language and source), and those pools' distinct texts.
 
-def _points(measured: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each distinct text once for its cohort, its language and the corpus, as far as these judge anything."""
-    columns = ("text_hash AS id", "explode(array(cohort, language, 0L)) AS pool", *_STATISTICS)
+    It is the cohort itself, its language or the corpus: the first with `min_size` such texts.
+    """
+    columns = ("text_hash AS id", f"explode(array(cohort, language, {_CORPUS})) AS pool", *_STATISTICS)
     memberships = hold(measured.where("NOT base_failed").selectExpr(*columns).distinct())
     sizes = hold(memberships.groupBy("pool").agg(F.count("*").alias("n_rows")))
-    return hold(join_salted(memberships, pools.select("pool").distinct(), "pool", "id", hot=hot_keys(sizes, "pool")))
+    cohorts = hold(measured.groupBy("cohort", "language").agg(F.count("*").alias("n_rows")))
+    hot = hot_keys(sizes, "pool")
+    for level in ("cohort", "language"):
+        large = sizes.where(F.col("n_rows") >= min_size).selectExpr(f"pool AS {level}", f"pool AS large_{level}")
+        cohorts = join_salted(cohorts, large, level, "cohort", "left", hot)
+    pools = hold(cohorts.selectExpr("cohort", "n_rows", f"coalesce(large_cohort, large_language, {_CORPUS}) AS pool"))
+    return pools, hold(join_salted(memberships, pools.select("pool").distinct(), "pool", "id", hot=hot))
 
 
 def _judge(docs: DataFrame, row_id: Column, settings: QualitySettings) -> DataFrame:
@@ -134,8 +136,8 @@ def _judge(docs: DataFrame, row_id: Column, settings: QualitySettings) -> DataFr
     failed = f"{too_short} OR 100 * n_repeat_words > {settings.max_repeat_percent} * n_words AS base_failed"
     vector = (f"if(base_failed, NULL, ({value}) / {unit}D) AS {name}" for name, (value, unit) in _STATISTICS.items())
     measured = hold(counts.selectExpr("*", failed, *vector))
-    pools = _pools(measured, settings.min_group_size)
-    estimates = mcd.fit(_points(measured, pools), list(_STATISTICS))
+    pools, points = _pools_and_points(measured, settings.min_group_size)
+    estimates = mcd.fit(points, list(_STATISTICS))
     scored = estimates.with_distance(join_salted(measured, pools, "cohort", "id").drop("n_rows"))
     cutoff = mcd.chi_square_quantile(1 - settings.outlier_level, len(_STATISTICS)) ** 0.5
     distance = F.sqrt(F.col("distance") / (1 + settings.noisy_words / F.nullif("n_words", F.lit(0))))

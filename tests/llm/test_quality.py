@@ -79,7 +79,8 @@ def test_a_document_is_judged_among_its_own_language_and_source(spark):
 
 
 def test_a_crowd_of_junk_copies_does_not_become_the_norm(spark):
-    docs = documents(spark, [prose(seed, 80) for seed in range(60)] + [prose(99, 80).replace(" ", "### ")] * 200)
+    texts = [prose(seed, 80) for seed in range(60)] + [prose(99, 80).replace(" ", "### ")] * 300
+    docs = documents(spark, texts).withColumn("source", F.expr("if(doc_id < 260, 'mostly copies', 'only copies')"))
     assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == list(range(60))
 
 
