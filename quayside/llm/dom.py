@@ -55,6 +55,8 @@ _BIT = {hint: 1 << place for place, hint in enumerate(HINTS)}
 _HINT_OF = {word: _BIT[hint] for hint, words in HINTS.items() for word in words.split()}
 _WANTED = _BIT["article"] | _BIT["content"]
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class like "has-comments" or "tag-social" tells something about an element, not what it is.
+_QUALIFYING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A comment, an element of raw text, a tag, or a declaration. As in browsers, one that is never closed
@@ -108,7 +110,7 @@ class _TreeBuilder:
         attributes = {} if tag in ("html", "body") else attributes
         hints = _HINT_OF.get(tag, 0)
         for name in attributes.keys() & ("class", "id", "role", "itemprop"):
-            for word in _ATTRIBUTE_WORD.findall(attributes[name]):
+            for word in _ATTRIBUTE_WORD.findall(_QUALIFYING_CLASS.sub("", attributes[name])):
                 hints |= _HINT_OF.get(word.lower(), 0)
         is_block = tag in _GROUP_OF or bool(hints & _BIT["advert"])
         if tag in _GROUP_OF:

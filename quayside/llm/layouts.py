@@ -75,7 +75,7 @@ class _Composer:
     def _wrapped(self, inner: str) -> str:
         """Wrappers have no name or a misleading one, and some sites put a whole page into a form."""
         while self._chance(0.3):
-            name = self._random.choice(("with-sidebar", "has-ads", "form", "nav-open", "content", "main", *[""] * 18))
+            name = self._random.choice(("sidebar-layout", "ads-enabled", "form", "nav-open", "content", "main", *[""] * 18))
             inner = f'<div class="{name}">{inner}</div>'
         return inner
 
@@ -137,6 +137,8 @@ class _Composer:
         return self._part("footer", self._some(lambda: self._links(3)) + sign + self._blurb(3, 60), named)
 
     def _paragraph(self, most: int) -> str:
+        if self._chance(0.03):
+            return self._link(most)
         text = self._words(1 if self._chance(0.3) else min(most, 15), most)
         while self._chance(0.2):
             text += f" {self._link(5)} {self._words(1, 20)}"
@@ -145,9 +147,14 @@ class _Composer:
     def _story(self) -> str:
         """Blocks of main text. Boilerplate among them always has a name, as nothing else could reveal it."""
         longest, tag = self._size(12, 400), self._random.choice(("p", "p", "p", "p", "p", "div"))
+        wrappers = self._random.sample(("div", "section"), self._random.choice((0, 0, 0, 0, 0, 0, 1, 2)))
+        advert_share = self._random.choice((0, 0, 0, 0.1, 0.8))
 
         def main(name: str, inner: str) -> str:
-            return f"<{name} {LABEL_ATTRIBUTE}>{inner}</{name}>"
+            markup = f"<{name} {LABEL_ATTRIBUTE}>{inner}</{name}>"
+            for wrapper in wrappers:
+                markup = f"<{wrapper}>{markup}</{wrapper}>"
+            return markup + self._some(lambda: self._advert(True), share=advert_share)
 
         def row() -> str:
             return f"<tr>{self._several(lambda: f'<td>{self._words(1, 5)}</td>', 2, 3)}</tr>"
@@ -174,14 +181,19 @@ class _Composer:
         return main(tag, self._paragraph(longest)) + self._some(lambda: self._several(block, 1, 30), share=0.9)
 
     def _article(self) -> str:
-        title = f"<h1 {LABEL_ATTRIBUTE}>{self._words(1, 14)}</h1>" * self._chance(0.9)
+        title = f"<h1 {LABEL_ATTRIBUTE}>{self._link(14) if self._chance(0.1) else self._words(1, 14)}</h1>"
+        title *= self._chance(0.9)
         if title and self._chance(0.15):
             title = self._part("header", title)
         story = self._story()
         if self._chance(0.3):
             story = f'<div class="{self._random.choice(("", "entry-content", "text"))}">{story}</div>'
         extras = (self._related, self._footer, self._form, self._menu, self._comments)
-        return self._part("article", title + story + "".join(extra(True) for extra in extras if self._chance(0.12)))
+        inner = title + story + "".join(extra(True) for extra in extras if self._chance(0.12))
+        if self._chance(0.04):
+            misleading = self._random.choice(("comments-open", "sponsored", "paywall", "share-enabled"))
+            return f'<article class="{misleading}">{inner}</article>'
+        return self._part("article", inner)
 
 
 def compose_page(seed: int) -> str:

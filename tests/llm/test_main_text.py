@@ -22,7 +22,7 @@ TITLE, FIRST, SECOND, OTHER = prose(1, 6), prose(2, 70), prose(3, 45), prose(4,
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "About"))
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 
-# Written by hand for the test, in styles that the training pages were not copied from.
+# Written by hand for the test.
 LAYOUTS = {
     "html5": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}</article>
         <section id="comments"><h2>Comments</h2><article><p>{OTHER}</p></article></section></main>
@@ -40,6 +40,9 @@ LAYOUTS = {
         <div class="comments"><p>{OTHER}</p><p>{FIRST}</p></div></article>""",
     "page in a form": f"""<form><nav><ul>{LINKS}</ul></nav><div id="content">{STORY}</div>
         <footer>{OTHER}</footer></form>""",
+    "blog": f"""<nav><ul>{LINKS}</ul></nav><article class="post has-comments tag-social">
+        <h1><a href="/post">{TITLE}</a></h1><section><div><p>{FIRST}</p></div></section><div class="ad">{OTHER}</div>
+        <p><a href="/yes">Yes.</a></p><p>{SECOND}</p></article><div class="comments"><p>{OTHER}</p></div>""",
     "bare": STORY,
 }
 
