@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.keyed import hot_keys, join_per_key, join_salted
 from quayside.operators.schemas import union_by_name
-from quayside.scratch import Scratch, clearing_scratch, materialize
+from quayside.scratch import Scratch, clearing_scratch, in_even_files, materialize
 
 # Around a cycle a lead doubles with every pass. This stops it short of overflow, far above any real wave.
 _LONGEST_LEAD = 2**40
@@ -30,7 +30,8 @@ def _settle(
     while True:
         scratch = Scratch(state.sparkSession, "pass")
         with clearing_scratch():
-            state, measured = scratch.hold_and_measure(step(state) if held else state, unsettled.alias("unsettled"))
+            following = in_even_files(step(state) if held else state)
+            state, measured = scratch.hold_and_measure(following, unsettled.alias("unsettled"))
         if held:
             held.remove()
         now = measured["unsettled"]
@@ -42,7 +43,7 @@ def _settle(
 def _popular(rows: DataFrame, *ends: str) -> DataFrame:
     """The `hot_keys` among the nodes in the columns `ends`."""
     nodes = rows.select(F.explode(F.array(*ends)).alias("node"))
-    return hot_keys(materialize(nodes.groupBy("node").agg(F.count("*").alias("n_rows"))), "node")
+    return hot_keys(materialize(in_even_files(nodes.groupBy("node").agg(F.count("*").alias("n_rows")))), "node")
 
 
 def _double_jumps(state: DataFrame) -> DataFrame:

@@ -80,6 +80,11 @@ def clearing_scratch() -> Iterator[None]:
             scratch.remove()
 
 
+def in_even_files(rows: DataFrame) -> DataFrame:
+    """Narrow `rows` dealt so that they fill files of Spark's advisory size, not a tiny one per task that made them."""
+    return rows.hint("rebalance", rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once. The copy lasts to the end of `clearing_scratch`, or else of the application."""
     return Scratch(rows.sparkSession, "step").hold(rows)
