@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 
+from quayside.reports import models
 from quayside.reports.models import predict_upload_seconds, suggest_types
 from quayside.session import local_table
 from tests.support import assert_rows
@@ -52,3 +53,19 @@ def test_words_speak_for_a_type_then_the_project_then_the_commonest_type(spark):
 def test_no_type_is_suggested_without_examples(spark):
     suggested = suggest_types(local_table(spark, [], EXAMPLE_COLUMNS), issues(spark, ("1", "A", "crash")))
     assert_rows(suggested, [("1", "A", None)])
+
+
+def test_the_commonest_type_is_suggested_without_a_term_that_all_issues_join_on(spark, monkeypatch):
+    joined_terms, join = [], models.join_lookup
+
+    def spy(rows, lookup, keys):
+        if keys == ["term"]:
+            joined_terms.extend(row.term for row in rows.collect())
+        return join(rows, lookup, keys)
+
+    monkeypatch.setattr(models, "join_lookup", spy)
+    seen = [("A", "crash", "Bug")] * 40 + [("A", "plan", "Task")] * 30
+    examples = local_table(spark, seen, EXAMPLE_COLUMNS)
+    issues = local_table(spark, [("B", "unheard"), ("C", None), ("D", "plan")], "project_key string, summary string")
+    assert_rows(suggest_types(examples, issues), [("B", "Bug"), ("C", "Bug"), ("D", "Task")])
+    assert len(joined_terms) == len(set(joined_terms)) == 5
