@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.names import spark_identifier
-from quayside.scratch import Scratch
+from quayside.scratch import Scratch, in_even_files
 from quayside.session import session_settings
 
 # A row key has this type before and after it is written, so a join on it needs no cast and its shuffle can be reused.
@@ -58,16 +58,16 @@ def frugally(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def hold_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Write `rows` to the shared folder, where they outlive any executor, and aggregate them on the way."""
+    """Write narrow `rows` to the shared folder, where they outlive any executor, and aggregate them on the way."""
     with frugally(rows.sparkSession):
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return Scratch(rows.sparkSession, "corpus").hold_and_measure(rows, *named)
+        return Scratch(rows.sparkSession, "corpus").hold_and_measure(in_even_files(rows), *named)
 
 
 def hold(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, where they outlive any executor, and read them back."""
+    """Write narrow `rows` to the shared folder, where they outlive any executor, and read them back."""
     with frugally(rows.sparkSession):
-        return Scratch(rows.sparkSession, "corpus").hold(rows)
+        return Scratch(rows.sparkSession, "corpus").hold(in_even_files(rows))
 
 
 def without_rows(docs: DataFrame, keys: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
