@@ -13,6 +13,7 @@ from collections.abc import Callable
 from quayside.llm.dom import HINTS, LABEL_ATTRIBUTE
 
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore".split()
+_WRAPPER_CLASSES = ("sidebar-layout", "ads-enabled", "form", "nav-open", "content", "main", *[""] * 18)
 # The HTML5 elements for parts of a page.
 _ELEMENTS = {
     "article": "article",
@@ -75,8 +76,7 @@ class _Composer:
     def _wrapped(self, inner: str) -> str:
         """Wrappers have no name or a misleading one, and some sites put a whole page into a form."""
         while self._chance(0.3):
-            name = self._random.choice(("sidebar-layout", "ads-enabled", "form", "nav-open", "content", "main", *[""] * 18))
-            inner = f'<div class="{name}">{inner}</div>'
+            inner = f'<div class="{self._random.choice(_WRAPPER_CLASSES)}">{inner}</div>'
         return inner
 
     def _links(self, most_words: int) -> str:
