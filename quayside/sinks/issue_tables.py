@@ -67,7 +67,7 @@ class IssueTables(TypeTables):
     def _scan(self, tables: set[TableKey], schema: StructType) -> DataFrame:
         return read_parquet(self.spark, (self._folders[table].path for table in sorted(tables)), schema)
 
-    def _publish(self, rewrites: list[Rewrite], deleted: DataFrame | None = None) -> None:
+    def _publish(self, rewrites: list[Rewrite]) -> None:
         alike = defaultdict(list)
         for rewrite in rewrites:
             alike[nullable(rewrite.schema).json()].append(rewrite)
@@ -124,7 +124,7 @@ class CatalogIssueTables(TypeTables):
     def _scan(self, tables: set[TableKey], schema: StructType) -> DataFrame:
         return union_by_name(self.catalog_table(*table).read() for table in tables)
 
-    def _publish(self, rewrites: list[Rewrite], deleted: DataFrame | None = None) -> None:
+    def _publish(self, rewrites: list[Rewrite]) -> None:
         named = [(self.catalog_table(*table), rewrite) for rewrite in rewrites for table in rewrite.tables]
         if named and not self.dataset.transactional:
             self.dataset.replace_tables({table.table_name: rewrite.rows(self.spark) for table, rewrite in named})
@@ -132,5 +132,5 @@ class CatalogIssueTables(TypeTables):
         keys = [f"{ROUTE}.{name}" for name in ISSUE_KEY]
         for table, rewrite in named:
             added = None if rewrite.added is None else conform(rewrite.added, rewrite.schema)
-            if rewrite.stay is None or not table.merge_in_place(deleted, keys, added):
+            if rewrite.stay is None or not table.merge_in_place(rewrite.deleted, keys, added):
                 table.overwrite(rewrite.rows(self.spark))

@@ -24,7 +24,7 @@ from quayside.operators.records import ISSUE_KEY
 from quayside.operators.schemas import conform, empty_table, merge_types, union_by_name
 from quayside.operators.shaping import ROUTE, ROUTE_COLUMNS, route_sql
 from quayside.scratch import Scratch
-from quayside.session import collect_metadata
+from quayside.session import collect_metadata, on_all_cores, shuffle_partitions
 from quayside.sinks.target import Target
 
 # A project's key and a table's name.
@@ -36,6 +36,9 @@ Parts = list[tuple[set[TableKey], DataFrame]]
 _REJECT_KEY = ["fetch_id", "position", "fetched_at"]
 _NO_COLUMNS = StructType()
 
+# The metrics of this many scans add only a few kilobytes to the result of a task.
+_FEW_SCANS = 8
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -47,12 +50,16 @@ class Arrivals:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The next contents of `tables`: the rows that `stay` and those `added`, under one `schema`."""
+    """The next contents of `tables`: the rows that `stay` and those `added`, under one `schema`.
+
+    Where rows stay, `deleted` has the keys of those that do not.
+    """
 
     tables: set[TableKey]
     schema: StructType
     stay: DataFrame | None
     added: DataFrame | None
+    deleted: DataFrame | None = None
 
     def rows(self, spark: SparkSession) -> DataFrame:
         parts = [conform(part, self.schema) for part in (self.stay, self.added) if part is not None]
@@ -90,7 +97,7 @@ class TypeTables(ABC):
         """The rows of tables that have one schema."""
 
     @abstractmethod
-    def _publish(self, rewrites: list[Rewrite], deleted: DataFrame | None = None) -> None:
+    def _publish(self, rewrites: list[Rewrite]) -> None:
         """Give the tables their next contents. A failure while they are written changes none of them."""
 
     def recover(self) -> None:
@@ -112,7 +119,7 @@ class TypeTables(ABC):
         """
         scans = [self._scan(tables, schema) for tables, schema in _by_schema(self._schemas(only))]
         nothing = self.spark.range(0).selectExpr(*(f"string(NULL) AS {name}" for name in ROUTE_COLUMNS), "id AS digest")
-        return union_by_name(map(each, scans or [nothing.selectExpr(route_sql(), "jira")]))
+        return _together([each(scan) for scan in scans or [nothing.selectExpr(route_sql(), "jira")]])
 
     def read(
         self,
@@ -143,7 +150,7 @@ class TypeTables(ABC):
             routed = join_lookup(export, routes, TYPE_KEY).withColumn(ROUTE, F.expr(route_sql("bigint(NULL)")))
             rows = routed.drop("project_key", "table_name", "type_name")
             if self.written_apart:
-                held = scratch.hold(rows.withColumn("_table", self.tag(f"{ROUTE}.")), partition_by=["_table"])
+                held = _hold_apart(rows.withColumn("_table", self.tag(f"{ROUTE}.")), scratch)
                 parts = [({table}, held.where(F.col("_table") == tag_of(table)).drop("_table")) for table in tables]
             else:
                 parts = [(tables, rows)] if tables else []
@@ -167,13 +174,11 @@ class TypeTables(ABC):
         """
         stored = self._schemas(lambda project, _: within(project))
         with Scratch(self.spark, "merge") as scratch:
-            # Written down, the keys have a known size. If Spark finds it small, the rows that stay join unshuffled.
-            keys = delete.select(*(F.col(name).alias(f"deleted_{name}") for name in ISSUE_KEY))
-            keys = scratch.hold(keys) if stored else keys
-            changing = self._changing(stored, keys, arrivals, clear)
+            leaving = self._leaving(stored, delete, clear, scratch) if stored else None
+            changing = self._changing(leaving, arrivals)
             gaining = {table for table, gains in changing.items() if gains}
             parts = [*(arrivals.typed(gaining) if gaining else []), (changing.keys() - gaining, None)]
-            self._publish([rewrite for part in parts for rewrite in self._rewrites(*part, stored, keys, clear)], keys)
+            self._publish([rewrite for part in parts for rewrite in self._rewrites(*part, stored, leaving, clear)])
         return sorted(changing)
 
     def set_aside(self, rejected: DataFrame) -> None:
@@ -191,16 +196,23 @@ class TypeTables(ABC):
         name = F.col(f"{prefix}table_name")
         return F.lower(name) if self.ignores_case else name
 
-    def _changing(
-        self, stored: dict[TableKey, StructType], keys: DataFrame, arrivals: Arrivals | None, clear: Collection[str]
-    ) -> dict[TableKey, bool]:
+    def _leaving(
+        self, stored: dict[TableKey, StructType], delete: DataFrame, clear: Collection[str], scratch: Scratch
+    ) -> DataFrame:
+        """The routes of the stored rows that go, each with its `n_rows` and the tag of its `_table`."""
+        # Written down, keys have a known size. If Spark finds it small, the stored rows join unshuffled.
+        keys = scratch.hold(_deleted_keys(delete))
+        held = _together([self._scan(tables, schema).select(ROUTE) for tables, schema in _by_schema(stored)])
+        goes = F.isnotnull("deleted_jira") | F.col(f"{ROUTE}.project_key").isin(list(clear))
+        routes = held.join(keys, _has_key(held, keys), "left").where(goes).select(f"{ROUTE}.*")
+        leaving = routes.groupBy(*routes.columns).agg(F.count("*").alias("n_rows")).withColumn("_table", self.tag())
+        return _hold_apart(leaving, scratch) if self.written_apart else scratch.hold(leaving)
+
+    def _changing(self, leaving: DataFrame | None, arrivals: Arrivals | None) -> dict[TableKey, bool]:
         """The tables that would not get back exactly the rows they lose, and whether any rows arrive for each."""
         moves = [arrivals.routes.selectExpr(*ROUTE_COLUMNS, "digest", "1 AS weight")] if arrivals else []
-        if stored:
-            held = union_by_name(self._scan(tables, schema).select(ROUTE) for tables, schema in _by_schema(stored))
-            goes = F.isnotnull("deleted_jira") | F.col(f"{ROUTE}.project_key").isin(list(clear))
-            leaving = held.join(keys, _has_key(held, keys), "left").where(goes)
-            moves.append(leaving.selectExpr(f"{ROUTE}.*", "-1 AS weight"))
+        if leaving is not None:
+            moves.append(leaving.selectExpr(*ROUTE_COLUMNS, "digest", "-n_rows AS weight"))
         if not moves:
             return {}
         tables = (
@@ -217,7 +229,7 @@ class TypeTables(ABC):
         tables: set[TableKey],
         added: DataFrame | None,
         stored: dict[TableKey, StructType],
-        keys: DataFrame,
+        leaving: DataFrame | None,
         clear: Collection[str],
     ) -> Iterator[Rewrite]:
         """The next contents of `tables`, which share the rows `added`, by the schema that they have now."""
@@ -225,13 +237,36 @@ class TypeTables(ABC):
         # A table that starts afresh takes the schema of its new rows. Without any, it keeps the one it has.
         afresh = {table: stored[table] if added is None else _NO_COLUMNS for table in tables - keeping.keys()}
         for some, schema in [*_by_schema(keeping), *_by_schema(afresh)]:
-            stay, own = None, added
+            stay, keys, own = None, None, added
             if some <= keeping.keys():
+                # Each rewrite may broadcast its keys, so it gets only those that its own tables lose.
+                keys = _deleted_keys(leaving.where(f"_table IN ({', '.join(repr(tag_of(table)) for table in some)})"))
                 held = self._scan(some, schema)
                 stay = held.join(keys, _has_key(held, keys), "left_anti")
             if added is not None and some != tables:
                 own = added.where(self.tag(f"{ROUTE}.").isin(list(map(tag_of, some))))
-            yield Rewrite(some, schema if own is None else merge_types(schema, own.schema, roomy), stay, own)
+            yield Rewrite(some, schema if own is None else merge_types(schema, own.schema, roomy), stay, own, keys)
+
+
+def _together(scans: list[DataFrame]) -> DataFrame:
+    """The rows of all `scans`. Many are read by no more tasks than a shuffle has, or one per core.
+
+    Spark would split each scan by itself, and every task sends back the metrics of all scans in the union.
+    """
+    rows, spark = union_by_name(scans), scans[0].sparkSession
+    if len(scans) <= _FEW_SCANS:
+        return rows
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
+def _hold_apart(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Write `rows` down in a folder per `_table`. A small table gets one file, not one from every task."""
+    with on_all_cores(rows.sparkSession):
+        return scratch.hold(rows.hint("rebalance", "_table"), partition_by=["_table"])
+
+
+def _deleted_keys(issues: DataFrame) -> DataFrame:
+    return issues.selectExpr(*(f"{name} AS deleted_{name}" for name in ISSUE_KEY))
 
 
 def _has_key(rows: DataFrame, keys: DataFrame) -> list[Column]:

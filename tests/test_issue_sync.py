@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans.issue_export import export_tables
 from quayside.plans.issue_sync import SyncResult, SyncSettings, repair_issues, sync_issues
+from quayside.session import session_settings, shuffle_partitions
 from quayside.sinks.catalog import CatalogDataset
 from quayside.sinks.issue_tables import CatalogIssueTables, IssueTables
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
@@ -245,6 +246,32 @@ def test_odd_project_keys_get_tables_of_their_own(spark, any_tables):
     assert [any_tables.table(key, "_1_b").count() for key in projects] == [1, 0, 1, 1, 1, 0, 1]
 
 
+def test_many_catalog_tables_get_a_file_each_and_share_the_tasks_that_read_them(spark, catalog_tables):
+    export = spark.range(0, 120, 1, 4).selectExpr("'P' || id % 10 AS project_key", "'Bug' AS type_name", "'K' AS jira")
+    catalog_tables.restore(export, dictionaries(spark)[1])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        rows = catalog_tables.read()
+        assert rows.rdd.getNumPartitions() <= max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    assert len(rows.inputFiles()) == 10
+    assert_rows(rows.groupBy("project_key").count(), [(f"P{number}", 12) for number in range(10)])
+
+
+def test_a_table_is_joined_only_to_the_keys_that_it_loses(spark, catalog_tables, monkeypatch):
+    going = [("T", "Bug", "T-1"), ("T", "Bug", "T-1"), ("T", "Task", "T-2"), ("U", "Bug", "U-1")]
+    staying = [("T", "Bug", None), ("T", "Task", "T-3"), ("U", "Bug", "T-1")]
+    columns, rows, joined = ["project_key", "type_name", "jira"], Rewrite.rows, {}
+
+    def note_keys(rewrite, spark):
+        joined[min(rewrite.tables)] = [row.deleted_jira for row in rewrite.deleted.collect()]
+        return rows(rewrite, spark)
+
+    catalog_tables.restore(spark.createDataFrame(going + staying, columns), dictionaries(spark)[1])
+    monkeypatch.setattr(Rewrite, "rows", note_keys)
+    catalog_tables.merge(delete=spark.createDataFrame([*going, ("T", "Bug", "T-9")], columns))
+    assert joined == {("T", "bug"): ["T-1"], ("T", "task"): ["T-2"], ("U", "bug"): ["U-1"]}
+    assert_rows(catalog_tables.read().select(*columns), staying)
+
+
 def test_a_full_load_backfills_and_drops_but_spares_other_projects(tables):
     sync(tables, record("T-1", "Task"), record("T-2", "Epic"))
     sync(tables, record("U-1"), project="U")
