@@ -46,6 +46,13 @@ def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"})
 
 
+def in_splits_of(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
+    """Give a task at most `max_bytes` of files to read, or less if the session already does."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    current = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(setting))
+    return session_settings(spark, {setting: str(max_bytes)} if current > max_bytes else {})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

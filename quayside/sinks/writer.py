@@ -15,10 +15,12 @@ from quayside.functions.comparison import row_hash
 from quayside.functions.sizes import PIECE_BYTES, piece_count
 from quayside.operators.schemas import name_delta
 from quayside.scratch import staged
+from quayside.session import in_splits_of
 from quayside.sinks.confirm import Confirmation, MeteredRows, WriteCheck, confirmed_handover, confirmed_overwrite
 from quayside.sinks.connector import ConnectorTable
 from quayside.sinks.parquet import ParquetTable
 from quayside.sinks.target import Target
+from quayside.storage import is_file_scan
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,9 @@ _PIECE = "quayside_piece"
 # Multiples of this, without their whole parts, lie as evenly between 0 and 1 as any can.
 _GOLDEN_RATIO = 0.6180339887498949
 
+# A shuffle into many pieces buffers all that a task has read, uncompressed, so a task reads only this much of files.
+_SPLIT_BYTES = 32 << 20
+
 
 class TargetExistsError(RuntimeError):
     """A write in error mode met an existing target."""
@@ -69,12 +74,13 @@ def deal_into_pieces(rows: DataFrame, n_pieces: int, n_tasks: int) -> DataFrame:
     """Give each row a piece's number, and bring each piece together in one of `n_tasks`.
 
     Every task deals its rows out in turn, each from another piece on, so neither a key nor uneven
-    input skews a piece. It sorts them first, so that it would deal them the same way in a retry.
+    input skews a piece. A retry must deal them the same way. Files keep their order, so their rows are
+    dealt as they are read. Any others, such as those from a database or a shuffle, are sorted first.
     """
     first = f"bigint(spark_partition_id() * {_GOLDEN_RATIO}D % 1 * {n_pieces})"
     piece = F.expr(f"({first} + monotonically_increasing_id() % {2**33}) % {n_pieces}")
-    dealt = rows.sortWithinPartitions(row_hash(rows.schema)).withColumn(_PIECE, piece)
-    return dealt.repartitionById(n_tasks, F.expr(f"int({_PIECE} % {n_tasks})"))
+    ordered = rows if is_file_scan(rows) else rows.sortWithinPartitions(row_hash(rows.schema))
+    return ordered.withColumn(_PIECE, piece).repartitionById(n_tasks, F.expr(f"int({_PIECE} % {n_tasks})"))
 
 
 @contextmanager
@@ -89,10 +95,12 @@ def _prepared(
         n_pieces = settings.piece_bytes and piece_count(size_bytes, settings.piece_bytes)
         if not n_pieces:
             yield source, {}
-        elif cuts_files:
-            yield deal_into_pieces(source, n_pieces, min(n_pieces, settings.max_tasks)), {"file_per": _PIECE}
-        else:
-            yield deal_into_pieces(source, n_pieces, n_pieces).drop(_PIECE), {}
+            return
+        with in_splits_of(rows.sparkSession, _SPLIT_BYTES):
+            if cuts_files:
+                yield deal_into_pieces(source, n_pieces, min(n_pieces, settings.max_tasks)), {"file_per": _PIECE}
+            else:
+                yield deal_into_pieces(source, n_pieces, n_pieces).drop(_PIECE), {}
 
 
 def _count_while(write: Callable[[DataFrame], None], rows: DataFrame) -> int:

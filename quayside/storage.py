@@ -23,6 +23,14 @@ def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType |
         return reader.parquet(*(_WILDCARD.sub(r"\\\g<0>", path) for path in paths))
 
 
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether `rows` come straight from files, so that a task that runs again reads them in the same order."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter") and step.deterministic():
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and len(rows._jdf.inputFiles()) > 0
+
+
 class StoragePath:
     """A file or folder, addressed through the session's Hadoop configuration. `folder / name` is its entry."""
 

@@ -20,9 +20,9 @@ from quayside.sinks.catalog import CatalogDataset
 from quayside.sinks.confirm import Confirmation, UnconfirmedWriteError
 from quayside.sinks.connector import ConnectorDataset, connector_options
 from quayside.sinks.parquet import ParquetDataset, ParquetTable
-from quayside.sinks.writer import TargetExistsError, WriteSettings, write_table
+from quayside.sinks.writer import TargetExistsError, WriteSettings, deal_into_pieces, write_table
 from quayside.storage import StoragePath
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 AT_ONCE = WriteSettings(confirmation=Confirmation(seconds_apart=0))
 
@@ -194,6 +194,30 @@ def test_uneven_input_gives_exactly_one_even_file_per_piece(spark, tmp_path, max
     assert_rows(spark.read.parquet(str(tmp_path)), zip(range(2990)))
 
 
+def test_rows_are_sorted_before_dealing_only_if_a_retry_could_see_another_order(spark, tmp_path):
+    spark.range(0, 600, 1, 2).write.parquet(str(tmp_path / "source"))
+    rows = spark.read.parquet(str(tmp_path / "source")).where("id % 2 = 0").selectExpr("string(id) AS text")
+    dealt = deal_into_pieces(rows, 6, 6)
+    assert "Sort " not in plan_of(dealt)
+    assert_rows(dealt.groupBy(F.spark_partition_id()).count(), [(piece, 50) for piece in range(6)])
+    for unsteady in (rows.distinct(), rows.repartition("text"), rows.where("rand() < 0.5")):
+        assert "Sort " in plan_of(deal_into_pieces(unsteady, 6, 6))
+
+
+@pytest.mark.parametrize(("own", "expected"), [("1g", str(32 << 20)), ("1m", "1m")])
+def test_a_write_in_pieces_reads_small_splits_and_restores_the_setting(spark, tmp_path, own, expected):
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+
+    class Watched(ParquetTable):
+        def overwrite(self, rows, **options):
+            seen.append(spark.conf.get(setting))
+            super().overwrite(rows, **options)
+
+    with session_settings(spark, {setting: own}):
+        write_table(numbers(spark, 1), Watched(spark, str(tmp_path / "copy")), WriteSettings(confirmation=None), 1)
+        assert (seen, spark.conf.get(setting)) == ([expected], own)
+
+
 def test_an_empty_table_with_a_stale_size_can_still_be_read(spark, target):
     write_table(numbers(spark), target, WriteSettings(piece_bytes=1), size_bytes=5)
     assert (target.read().columns, target.read().count()) == (["n"], 0)
